@@ -1,9 +1,17 @@
 """Calendar fields in UTC, whatever the session's time zone."""
 
+from datetime import UTC, datetime
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
+def as_utc(time: datetime | str) -> datetime:
+    """A time, or its ISO text, in UTC. One without a zone is taken to be in UTC already."""
+    time = datetime.fromisoformat(time) if isinstance(time, str) else time
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def utc_hour(time: str) -> str:
     """The hour of the day, 0 to 23."""
     return f"pmod(unix_seconds({time}), {SECONDS_PER_DAY}) div {SECONDS_PER_HOUR}"

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.errors import EmptyLoadError
 from reelwright.functions.numbers import half_even
 from reelwright.jobs.runs import recorded_run
-from reelwright.operators import cleaning, dimensions, exploration, quality
+from reelwright.operators import cleaning, dimensions, exploration
 from reelwright.operators.frames import with_totals
 from reelwright.operators.genres import genre_links
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.session import concurrently
-from reelwright.settings import AS_OF
 from reelwright.sources.store import Release, Store
 from reelwright.sources.tables import DELIVERED_TABLES
 
@@ -25,7 +24,11 @@ STAR_TABLES = ("users", "movies", "genres", "movie_genres", "ratings")
 
 
 def etl_full_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Clean a delivery, fill the store with it and return one row on what the store holds.
 
@@ -37,18 +40,15 @@ def etl_full_load(
 def load(inputs: Inputs, store: Store, strict: bool = False) -> DataFrame:
     """``etl_full_load`` for inputs and a store that are already open."""
     with recorded_run(store, "full_load", None if strict else EmptyLoadError), store.release() as release:
-        raw_ratings, raw_movies, tags = map(inputs.raw, DELIVERED_TABLES)
-
-        def report_quality() -> None:
-            release.write_table("quality_report", quality.quality_report(raw_ratings, raw_movies, inputs.as_of), "json")
-
-        def report_genres() -> None:
-            totals = exploration.movie_totals(release.table("clean_ratings"))
-            statistics = exploration.genre_statistics(totals, release.table("clean_movies"))
-            release.write_table("genre_statistics", statistics, "json")
-
-        concurrently(inputs.spark, lambda: write_tables(release, inputs), report_quality)
-        summary, _ = concurrently(inputs.spark, lambda: _write_summary(release, tags), report_genres)
+        *_, tags = map(inputs.raw, DELIVERED_TABLES)
+        concurrently(
+            inputs.spark,
+            lambda: write_tables(release, inputs),
+            lambda: release.write_table("quality_report", inputs.quality_report(), "json"),
+        )
+        summary, _ = concurrently(
+            inputs.spark, lambda: _write_summary(release, tags), lambda: _write_genre_statistics(release)
+        )
         if summary.first().status == "failed":
             raise EmptyLoadError(f"{inputs.folder} gave no movies or no ratings to load")
     return summary
@@ -97,6 +97,11 @@ def _write_ratings(release: Release, inputs: Inputs) -> DataFrame:
     return release.write_table("users", dimensions.user_dimension(ratings))
 
 
+def _write_genre_statistics(release: Release) -> None:
+    totals = exploration.movie_totals(release.table("clean_ratings"))
+    release.write_table("genre_statistics", exploration.genre_statistics(totals, release.table("clean_movies")), "json")
+
+
 def _write_summary(release: Release, tags: DataFrame) -> DataFrame:
     summary = with_totals(store_contents(release), tags.selectExpr("count(*) AS tags_read")).selectExpr(
         "* EXCEPT (average_rating)",

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.functions.columns import literal
 from reelwright.jobs.full_load import store_contents, write_catalogue
 from reelwright.jobs.runs import recorded_run
-from reelwright.operators import changes, cleaning, dimensions, quality
+from reelwright.operators import changes, cleaning, dimensions
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import stack
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
-from reelwright.settings import AS_OF
 from reelwright.sources.store import Release, Store
 from reelwright.sources.tables import read_table
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Merge a delivery of ratings, and of movies if it has any, into the store that a full load wrote.
 
     The store ends as a full load of all deliveries would leave it, but keeps its surrogate keys, and
@@ -94,10 +93,8 @@ def _merge_clean_ratings(release: Release, judged: DataFrame) -> DataFrame:
 
 
 def _check_quality(release: Release, delivery: Inputs) -> None:
-    def report_delivery() -> None:
-        report = quality.quality_report(delivery.raw("ratings"), delivery.raw("movies"), delivery.as_of)
-        release.write_table("delivery_quality_report", report, "json")
-
     concurrently(
-        delivery.spark, report_delivery, lambda: release.write_table("refresh_summary", store_contents(release), "json")
+        delivery.spark,
+        lambda: release.write_table("delivery_quality_report", delivery.quality_report(), "json"),
+        lambda: release.write_table("refresh_summary", store_contents(release), "json"),
     )

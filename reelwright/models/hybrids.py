@@ -47,11 +47,14 @@ class WeightedHybrid(RatingPredictor):
         return blending.blend(lists, self.weights, n)
 
     def predict(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
-        estimates = stack(
+        return blending.blend_estimates(pairs, self.estimates(pairs, history), self.weights)
+
+    def estimates(self, pairs: DataFrame, history: DataFrame) -> DataFrame:
+        """Every model's own ``estimate`` for the pairs, told apart by ``model_name``."""
+        return stack(
             model.predict(pairs, history).selectExpr(f"{literal(name)} AS model_name", *PAIR, "prediction AS estimate")
             for name, model in self.models.items()
         )
-        return blending.blend_estimates(pairs, estimates, self.weights)
 
 
 @dataclass(frozen=True)

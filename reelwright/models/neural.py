@@ -23,7 +23,7 @@ from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
 from reelwright.settings import LIST_LENGTH, MIN_RATING, RATING_SPAN, SEED
 
-PASSES_PER_MERGE = 3
+PASSES_PER_MERGE = 5
 # What is predicted for a user or movie that the network has not seen.
 UNKNOWN_RATING = 2.5
 
@@ -39,10 +39,12 @@ class NeuralLearner(Learner):
     embedding_size: int = 64
     first_units: int = 128
     second_units: int = 64
-    batch_size: int = 256
-    learning_rate: float = 0.001
+    batch_size: int = 512
+    learning_rate: float = 0.0001
     embedding_rate: float = 0.1
-    embedding_decay: float = 0.05
+    # Most users have few examples, so their embeddings need the stronger pull to zero.
+    user_decay: float = 0.5
+    movie_decay: float = 0.01
     seed: int = SEED
 
     tables: ClassVar = {"user": ["user_id"], "movie": ["movie_id"]}
@@ -71,7 +73,7 @@ class NeuralLearner(Learner):
         fitted = np.flatnonzero(~shard.columns["is_held_out"])
         for _ in range(n_passes):
             for batch in shuffled_batches(fitted, self.batch_size, rng):
-                self._learn_from(shard, batch, optimiser)
+                self.learn_from(shard, batch, optimiser)
 
     def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
         rows = shard.columns[f"{table}_id"][~shard.columns["is_held_out"]]
@@ -86,7 +88,8 @@ class NeuralLearner(Learner):
     def _inputs(self, shard: Shard, batch: np.ndarray | slice) -> np.ndarray:
         return np.hstack([shard.weights[table][shard.columns[f"{table}_id"][batch]] for table in self.tables])
 
-    def _learn_from(self, shard: Shard, batch: np.ndarray, optimiser: Adam) -> None:
+    def learn_from(self, shard: Shard, batch: np.ndarray, optimiser: Adam) -> None:
+        """One gradient step on the examples with the given numbers."""
         inputs = self._inputs(shard, batch)
         first, second, logits = _forward(optimiser.layers, inputs)
         outputs = sigmoid(logits)
@@ -101,10 +104,15 @@ class NeuralLearner(Learner):
             if below is not inputs:
                 slope *= below > 0
         optimiser.step()
-        for table, gradients in zip(self.tables, np.hsplit(slope + self.embedding_decay * inputs, 2)):
+        decay = np.repeat(np.float32([self.user_decay, self.movie_decay]), self.embedding_size)
+        for table, gradients in zip(self.tables, np.hsplit(slope + decay * inputs, 2)):
             descend_rows(shard.weights[table], shard.columns[f"{table}_id"][batch], gradients, self.embedding_rate)
 
 
+# The settings for learning rating values rather than likes.
+RATING_LEARNER = NeuralLearner("squared", learning_rate=0.0002, embedding_rate=1.0, user_decay=0.003, movie_decay=0.003)
+
+
 class Epoch(NamedTuple):
     """The errors after one pass of training with early stopping."""
 
@@ -140,7 +148,7 @@ class NeuralModel(RatingPredictor):
         max_passes: int = 100,
         patience: int = 10,
         min_gain: float = 0.001,
-        learner: NeuralLearner = NeuralLearner(loss="squared"),
+        learner: NeuralLearner = RATING_LEARNER,
     ) -> tuple[Self, list[Epoch]]:
         """Learn ratings until ``patience`` passes in a row fail to lower the validation error by ``min_gain``.
 

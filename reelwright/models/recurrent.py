@@ -65,7 +65,7 @@ class RecurrentLearner(Learner):
         optimiser = Adam(self.layout, shard.weights[NETWORK], self.learning_rate)
         for _ in range(n_passes):
             for batch in shuffled_batches(np.arange(len(shard.columns["length"])), self.batch_size, rng):
-                self._learn_from(shard, batch, optimiser)
+                self.learn_from(shard, batch, optimiser)
 
     def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
         rows = shard.columns["movie_id"] if table == "target" else shard.columns["history"][:, -1]
@@ -98,7 +98,8 @@ class RecurrentLearner(Learner):
 
         return values[finals], backpropagate
 
-    def _learn_from(self, shard: Shard, batch: np.ndarray, optimiser: Adam) -> None:
+    def learn_from(self, shard: Shard, batch: np.ndarray, optimiser: Adam) -> None:
+        """One gradient step on the examples with the given numbers."""
         padded, lengths = shard.columns["history"][batch], shard.columns["length"][batch]
         watched = padded[np.arange(padded.shape[1], 0, -1) <= lengths[:, None]]
         states, backpropagate = self.encode(optimiser.layers, shard.weights["watched"][watched], lengths)

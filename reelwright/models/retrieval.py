@@ -85,5 +85,5 @@ def _best_of_tile(users: pa.Table, movies: pa.Table, scorer: Scorer, n: int) ->
         scores = scorer(user_vectors[chunk], movie_vectors)
         ruled_out = slice(starts[chunk.start], starts[chunk.stop])
         scores[seen_rows[ruled_out] - chunk.start, seen_columns[ruled_out]] = -np.inf
-        rows, columns = best_cells(scores, n, np.full(len(scores), np.finfo(scores.dtype).min))
+        rows, columns = best_cells(scores, n, np.full(len(scores), np.finfo(np.float32).min))
         yield {"user_id": user_ids[chunk][rows], "movie_id": movie_ids[columns], "score": scores[rows, columns]}

@@ -128,7 +128,7 @@ class Trainer:
         turn = f"xxhash64({', '.join(examples.columns)})"
         shard = f"int(pmod(xxhash64({group}, pmod({turn}, coalesce(n_parts, 1))), {self._n_shards}))"
         tasks = f"explode(sequence({shard}, {self._n_tasks - 1}, {self._n_shards}))"
-        self._examples = examples.join(materialize(split), group, "left").selectExpr(
+        self.examples = examples.join(materialize(split), group, "left").selectExpr(
             *examples.columns, f"{turn} AS turn", f"{tasks} AS task"
         )
 
@@ -167,7 +167,7 @@ class Trainer:
 
     def _train(self, state: DataFrame | None, bursts: Sequence[range], measured: Collection[int]) -> DataFrame:
         train = partial(_train_shard, self._learners, self._n_shards, bursts, measured)
-        tasks = self._examples.repartitionById(self._n_tasks, "task").groupBy("task")
+        tasks = self.examples.repartitionById(self._n_tasks, "task").groupBy("task")
         if state is None:
             return tasks.applyInArrow(lambda examples: train(examples, None), from_arrow_schema(_CHANGES))
         held = state.where("vector IS NOT NULL").repartitionById(self._n_tasks, "task").groupBy("task")

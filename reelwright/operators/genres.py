@@ -7,6 +7,7 @@ from reelwright.functions.text import strip
 from reelwright.operators.cleaning import NO_GENRES
 
 UNKNOWN_GENRE = "Unknown"
+GENRE_COLUMNS = ("genres_list", "genres_normalized")
 
 # Standard genre names; each is recognised in any case.
 STANDARD_GENRES = (

@@ -1,6 +1,6 @@
 """Profiles and checks of raw deliveries."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -66,6 +66,19 @@ def approximate_overview(ratings: DataFrame, train_share: float = 0.8) -> DataFr
     return estimates.selectExpr("* EXCEPT (cut_epoch)", f"1 - {density} AS sparsity", "cut_epoch")
 
 
+def value_ranges(table_name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column, how many values it has other than null and NaN, and the lowest and highest as text."""
+    present = {column: f"if(isnan({column}), NULL, {column})" for column in columns}
+    ranges = [
+        f"struct('{column}' AS column_name, count({value}) AS n_values, "
+        f"string(min({value})) AS lowest, string(max({value})) AS highest)"
+        for column, value in present.items()
+    ]
+    return rows.selectExpr(f"array({', '.join(ranges)}) AS ranges").selectExpr(
+        f"'{table_name}' AS table_name", "inline(ranges)"
+    )
+
+
 def quality_report(ratings: DataFrame, movies: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """What cleaning removes from raw ratings, from raw movies and 'overall', and whether enough is left."""
     datasets = materialize(stack([_rating_losses(ratings, as_of), _movie_losses(movies, as_of)]))

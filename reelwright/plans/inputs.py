@@ -1,25 +1,42 @@
 """The tables of one data folder, and the intermediate tables that many queries derive from them."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.operators import cleaning, enrichment, exploration, features, genres, tfidf
+from reelwright.errors import MissingInputError
+from reelwright.functions.columns import literal
+from reelwright.functions.times import as_utc
+from reelwright.operators import cleaning, enrichment, exploration, features, genres, quality, tfidf
 from reelwright.runtime.scratch import materialize
-from reelwright.settings import AS_OF
+from reelwright.runtime.session import configured_time
+from reelwright.settings import AS_OF, RECENT_FROM, SCORED_AT
+from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table
 
 
 class Inputs:
     """Derives each table at most once. Those described as stored are computed when they are first used.
 
-    Raw ``tables`` given by name take the place of the folder's.
+    Raw ``tables`` given by name take the place of the folder's. The folder may also be a store: where it
+    has no raw table, the cleaned or enriched one that a job published there is used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime = AS_OF, **tables: DataFrame):
-        self.spark, self.folder, self.as_of = spark, folder, as_of
-        self._raw = tables
+    def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None, **tables: DataFrame):
+        self.spark, self.folder, self._raw = spark, folder, tables
+        self.as_of = as_utc(as_of) if as_of else configured_time(self.spark, "asOf", AS_OF)
+
+    @property
+    def is_after_scoring(self) -> str:
+        """Holds for the cleaned ratings that the deployed models had not seen."""
+        return f"(rated_at >= {literal(configured_time(self.spark, 'scoredAt', SCORED_AT))})"
+
+    @property
+    def is_recent(self) -> str:
+        """Holds for the cleaned ratings on which drift would show."""
+        return f"(rated_at >= {literal(configured_time(self.spark, 'recentFrom', RECENT_FROM))})"
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was delivered."""
@@ -27,10 +44,14 @@ class Inputs:
             self._raw[name] = read_table(self.spark, self.folder, name)
         return self._raw[name]
 
+    def quality_report(self) -> DataFrame:
+        """What cleaning removes from the raw ratings and movies."""
+        return quality.quality_report(self.raw("ratings"), self.raw("movies"), self.as_of)
+
     @cached_property
     def ratings(self) -> DataFrame:
         """The cleaned ratings."""
-        return cleaning.clean_ratings(self.raw("ratings"), self.as_of)
+        return self._derived("clean_ratings", lambda: cleaning.clean_ratings(self.raw("ratings"), self.as_of))
 
     @cached_property
     def stored_ratings(self) -> DataFrame:
@@ -45,12 +66,14 @@ class Inputs:
     @cached_property
     def movies(self) -> DataFrame:
         """The cleaned movies."""
-        return cleaning.clean_movies(self.raw("movies"), self.as_of)
+        return self._catalogue.drop(*genres.GENRE_COLUMNS)
 
     @cached_property
     def genres(self) -> DataFrame:
         """The normalised genres of the cleaned movies."""
-        return genres.normalize_genres(self.movies, self.raw("genre_aliases"))
+        if set(genres.GENRE_COLUMNS) <= set(self._catalogue.columns):
+            return self._catalogue.select("movie_id", *genres.GENRE_COLUMNS)
+        return genres.normalize_genres(self._catalogue, self.raw("genre_aliases"))
 
     @cached_property
     def attempts(self) -> DataFrame:
@@ -60,7 +83,7 @@ class Inputs:
     @cached_property
     def enriched(self) -> DataFrame:
         """The movies that could be enriched."""
-        return enrichment.enriched_movies(self.attempts)
+        return self._derived("enriched_movies", lambda: enrichment.enriched_movies(self.attempts))
 
     def stored_enriched(self, *columns: str) -> DataFrame:
         """The id and some columns of the enriched movies, stored."""
@@ -95,3 +118,15 @@ class Inputs:
     def metadata_vectors(self) -> DataFrame:
         """The vectors of genres and numbers, stored."""
         return materialize(features.metadata_vectors(self.content_cells))
+
+    @cached_property
+    def _catalogue(self) -> DataFrame:
+        return self._derived("clean_movies", lambda: cleaning.clean_movies(self.raw("movies"), self.as_of))
+
+    def _derived(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        try:
+            return derive()
+        except MissingInputError:
+            if name in (store := Store(self.spark, self.folder)):
+                return store.table(name)
+            raise

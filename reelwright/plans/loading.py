@@ -30,13 +30,18 @@ def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.integrity_checks(inputs.raw("ratings"), inputs.raw("movies"))
 
 
+def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the lowest and highest id, rating, time and release year of a delivery, where wrong units stand out."""
+    inputs = Inputs(spark, data_dir)
+    of_ratings = quality.value_ranges("ratings", inputs.raw("ratings"), ["user_id", "movie_id", "rating", "ts_epoch"])
+    return of_ratings.unionByName(quality.value_ranges("movies", inputs.movies, ["movie_id", "release_year"]))
+
+
 def data_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Report what cleaning removes and whether enough is left. If ``strict``, a failed gate also raises."""
-    inputs = Inputs(spark, data_dir)
-    report = quality.quality_report(inputs.raw("ratings"), inputs.raw("movies"))
-    report = publish(report, "quality_report", output_dir, "json")
+    report = publish(Inputs(spark, data_dir).quality_report(), "quality_report", output_dir, "json")
     if strict:
         quality.require_quality(report)
     return report

@@ -5,14 +5,13 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.functions.columns import literal
 from reelwright.operators import blending
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import reshuffled
 from reelwright.plans.deployment import Deployment, scored_users
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
-from reelwright.settings import DEPLOYED_MODELS, LIST_LENGTH, SCORED_AT
+from reelwright.settings import DEPLOYED_MODELS, LIST_LENGTH
 from reelwright.sources.store import publish
 
 ESTIMATE_WEIGHTS = MappingProxyType({"collab": 0.5, "content": 0.2, "neural": 0.3})
@@ -53,14 +52,15 @@ def hybrid_predictions(
 ) -> DataFrame:
     """Predict the later ratings of scored users as the weighted mean of the models' estimates."""
     inputs = Inputs(spark, data_dir)
-    later = inputs.ratings.where(f"rated_at >= {literal(SCORED_AT)}").select(*PAIR, "rating")
+    later = inputs.ratings.where(inputs.is_after_scoring).select(*PAIR, "rating")
     asked = later.join(reshuffled(scored_users(inputs)), "user_id", "left_semi")
     return blending.blend_estimates(asked, inputs.raw("model_scores"), weights)
 
 
 def hybrid_switch_by_profile(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Serve collaborative lists to users with enough history and content lists to the others."""
-    history = Inputs(spark, data_dir).ratings.where(f"rated_at < {literal(SCORED_AT)}")
+    inputs = Inputs(spark, data_dir)
+    history = inputs.ratings.where(f"NOT {inputs.is_after_scoring}")
     return blending.switch_by_profile(materialize(ranked_lists(spark, data_dir, n)), history, DEPLOYED_MODELS, n)
 
 

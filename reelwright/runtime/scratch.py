@@ -29,15 +29,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-@cache
-def _scratch_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get("spark.checkpoint.dir", None) or _fallback_folder(spark.sparkContext)
-    return Files(spark, shared).create_temporary_folder(shared, "reelwright")
-
-
-def _fallback_folder(context: SparkContext) -> str:
+def fallback_folder(context: SparkContext) -> str:
+    """Where intermediate tables go if ``spark.checkpoint.dir`` is not set."""
     if folder := context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise ReelwrightError("set spark.checkpoint.dir to a folder that all executors can reach")
     return tempfile.gettempdir()
+
+
+@cache
+def _scratch_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or fallback_folder(spark.sparkContext)
+    return Files(spark, shared).create_temporary_folder(shared, "reelwright")

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from reelwright.functions.times import as_utc
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def configured_time(spark: SparkSession, setting: str, default: datetime) -> datetime:
+    """The time that the session gives as ISO text under ``spark.reelwright.<setting>``, or else the default."""
+    return as_utc(spark.conf.get(f"spark.reelwright.{setting}", None) or default)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:

@@ -16,11 +16,13 @@ RELEVANT_RATING = 4.0
 LIST_LENGTH = 10
 SEED = 42
 
-# The time that jobs take as "now" unless told otherwise; fixed, so that reruns agree.
+# Default times, fixed so that reruns agree. Each gives way to the Spark setting named in its comment.
+# What jobs take as "now" (spark.reelwright.asOf).
 AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
-# When the deployed models exported their scores: earlier ratings are history, later ones test them.
+# When the deployed models were scored: earlier ratings are history, later ones test them (spark.reelwright.scoredAt).
 SCORED_AT = datetime(2024, 1, 1, tzinfo=UTC)
-# Ratings from this time on are the recent ones that a drift check compares with those before.
+# From when on ratings are the recent ones that a drift check looks at (spark.reelwright.recentFrom).
 RECENT_FROM = datetime(2024, 7, 1, tzinfo=UTC)
+
 # The deployed models, in order of preference.
 DEPLOYED_MODELS = ("collab", "content", "neural")

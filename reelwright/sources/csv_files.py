@@ -18,6 +18,7 @@ CSV_DIALECT = {
 HEADER_ALIASES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "ts_epoch", "tag": "tag_text"}
 
 _LIST_TYPE = "array<string>"
+_AS_FIELD = {"double": "nanvl({}, NULL)", "string": "nullif({}, '')", "array": "to_json({})", "struct": "to_json({})"}
 
 
 def read_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
@@ -44,6 +45,15 @@ def read_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     )
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files that ``read_csv`` can read.
+
+    Null, NaN and empty text all become empty fields; lists and other nested values become JSON text.
+    """
+    fields = [_AS_FIELD.get(kind.partition("<")[0], "{}").format(f"`{name}`") for name, kind in rows.dtypes]
+    rows.selectExpr(*fields).toDF(*rows.columns).write.options(**CSV_DIALECT).csv(path)
+
+
 def _number_lines(records: DataFrame) -> DataFrame:
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
     return number_rows(records.selectExpr("*", f"{place} AS file_place"), ["file_place"], "line_no", start=1)

@@ -23,11 +23,19 @@ def read_table(spark: SparkSession, folder: str, name: str, *, optional: bool =
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()))
     if files.exists(csv_path):
         return read_csv(spark, csv_path, name)
+    if name == "genre_aliases" and files.exists(f"{folder}/{name}.json"):
+        return read_alias_object(spark, f"{folder}/{name}.json")
     if optional or name in OPTIONAL_TABLES:
         return spark.createDataFrame([], ddl(declared)).limit(0)
     raise MissingInputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
+def read_alias_object(spark: SparkSession, path: str) -> DataFrame:
+    """Read genre aliases from a hand-written JSON object that maps each spelling to its genre."""
+    aliases = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
+    return spark.read.text(path, wholetext=True).selectExpr(f"explode({aliases}) AS (spelling, genre)")
+
+
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of a delivery's ratings, movies and tags, typed but not cleaned, with its dataset."""
     return stack(read_table(spark, folder, name).selectExpr(f"'{name}' AS dataset", "*") for name in DELIVERED_TABLES)

@@ -8,9 +8,15 @@ import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    """The names of all results that have a statement."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def duckdb_sql(name: str) -> str:
     """The self-contained statement of one result."""
     return with_dependencies(_read(name))
@@ -33,5 +39,5 @@ def _uses(statement: str) -> list[str]:
 
 
 def _read(name: str) -> str:
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
     return path.read_text(encoding="utf-8")

@@ -10,7 +10,7 @@ from reelwright.operators.cleaning import PAIR, judge_lines
 from reelwright.operators.exploration import ROUNDED_MEAN
 from reelwright.operators.popularity import COLD_START_SCORE, MIN_POPULAR_RATINGS
 from reelwright.runtime.scratch import materialize
-from reelwright.runtime.session import concurrently
+from reelwright.runtime.session import concurrently, configured_time
 from reelwright.settings import AS_OF
 from reelwright.sources.store import Release, Store
 from reelwright.sources.tables import stream_table
@@ -18,28 +18,21 @@ from reelwright.streaming.sink import FILES_PER_BATCH, catch_up
 
 
 def stream_ratings_upsert(
-    spark: SparkSession,
-    arrivals_dir: str,
-    output_dir: str | None = None,
-    as_of: datetime = AS_OF,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, arrivals_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Bring the stored cleaned ratings up to date with the rating files that have arrived, and return them."""
     lines = stream_table(spark, arrivals_dir, "ratings", files_per_batch)
-    return catch_up(lines, Store(spark, output_dir), partial(merge_ratings, as_of=as_of), "clean_ratings")
+    merge = partial(merge_ratings, as_of=configured_time(spark, "asOf", AS_OF))
+    return catch_up(lines, Store(spark, output_dir), merge, "clean_ratings")
 
 
 def stream_movie_popularity(
-    spark: SparkSession,
-    arrivals_dir: str,
-    output_dir: str | None = None,
-    as_of: datetime = AS_OF,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, arrivals_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Bring every movie's stored rating count, mean and cold-start score up to date, and return them."""
     lines = stream_table(spark, arrivals_dir, "ratings", files_per_batch)
-    popularity = catch_up(lines, Store(spark, output_dir), partial(merge_popularity, as_of=as_of), "movie_popularity")
-    return popularity.drop("rating_sum")
+    merge = partial(merge_popularity, as_of=configured_time(spark, "asOf", AS_OF))
+    return catch_up(lines, Store(spark, output_dir), merge, "movie_popularity").drop("rating_sum")
 
 
 def merge_ratings(release: Release, batch: DataFrame, as_of: datetime = AS_OF) -> None:
