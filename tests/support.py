@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -63,12 +66,33 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, wanted: DataFrame | pa
     """Compare regardless of row order, and floating-point values up to rounding errors."""
     if not isinstance(actual, list) and not isinstance(wanted, list):
         assert actual.schema.names == wanted.schema.names
-    actual, wanted = (sorted(side, key=_sort_key) if isinstance(side, list) else rows_of(side) for side in (actual, wanted))
+    actual, wanted = _in_order(actual), _in_order(wanted)
     differing = [(got, want) for got, want in zip(actual, wanted) if not _close(got, want)]
     assert not differing, f"{len(differing)} rows differ; first got {differing[0][0]}, not {differing[0][1]}"
     assert len(actual) == len(wanted)
 
 
+def assert_ranked(lists: DataFrame | pa.Table, owner: str, item: str, score: str) -> dict[object, list]:
+    """Check that ranks have no gaps, items no repeats and scores never rise. Returns each owner's items."""
+    entries = defaultdict(list)
+    for key, *entry in rows_of(lists, owner, "rank", item, score):
+        entries[key].append(entry)
+    for ranks, items, scores in (zip(*entry) for entry in entries.values()):
+        assert ranks == tuple(range(1, len(ranks) + 1))
+        assert len(set(items)) == len(items)
+        assert all(higher >= lower - 1e-9 for higher, lower in pairwise(scores))
+    return {key: [item for _, item, _ in entry] for key, entry in entries.items()}
+
+
+def run_records(store_dir: Path, job: str) -> list[dict]:
+    """The records of a job's runs, oldest first."""
+    return [json.loads(path.read_text()) for path in sorted(store_dir.glob(f"_runs/{job}/[!.]*.json"))]
+
+
+def _in_order(rows: DataFrame | pa.Table | list) -> list[tuple]:
+    return sorted(rows, key=_sort_key) if isinstance(rows, list) else rows_of(rows)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
@@ -77,7 +101,7 @@ def _plain(value: object) -> object:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding errors cannot change the order."""
-    exact = [(0, value, "") if isinstance(value, int) else (1, 0, str(value)) for value in row if not isinstance(value, float)]
+    exact = [(0, value) if isinstance(value, int) else (1, str(value)) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float) and not math.isnan(value)]
 
 
