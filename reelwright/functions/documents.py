@@ -1,7 +1,7 @@
 """Strict, typed access to JSON documents.
 
 ``from_json`` accepts trailing rubbish, turns numbers into text and drops a whole list for one odd
-entry. These helpers go through the variant type instead, so each member is judged by itself.
+entry. These helpers go through the variant type instead, so each member is checked by itself.
 """
 
 Shape = str | list[dict]

@@ -5,6 +5,7 @@ movie nor handles one twice.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,11 @@ from reelwright.sources.store import Store
 
 
 def enrich_movies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, catalogue_dir: str | None = None, batches: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalogue_dir: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Enrich all cleaned movies afresh, save them with the failures and a summary, and return their main columns.
 
@@ -39,8 +44,8 @@ def enrich_resume(
     ignore_progress: bool = False,
 ) -> DataFrame:
     """Enrich only the movies that earlier runs into ``output_dir`` did not finish, and return their outcomes."""
-    inputs = Inputs(spark, data_dir)
-    return enrich(_cleaned_movies(inputs, catalogue_dir), inputs, Store(spark, output_dir), not ignore_progress, batches)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    return enrich(_cleaned_movies(inputs, catalogue_dir), inputs, store, resume=not ignore_progress, batches=batches)
 
 
 def enrich(movies: DataFrame, inputs: Inputs, store: Store, resume: bool = True, batches: int = 1) -> DataFrame:
@@ -66,13 +71,14 @@ def _cleaned_movies(inputs: Inputs, catalogue_dir: str | None) -> DataFrame:
 
 def _publish(store: Store, attempts: DataFrame, keep_earlier: bool) -> None:
     now = literal(datetime.now(UTC))
+    results = {
+        "enriched_movies": enrichment.enriched_movies(attempts).selectExpr("*", f"{now} AS enriched_at"),
+        "failed_movies": enrichment.failed_movies(enrichment.outcomes(attempts)),
+        "enrich_progress": attempts.selectExpr("movie_id", f"{now} AS saved_at"),
+    }
     with store.release() as release:
         write = release.append_rows if keep_earlier else release.write_table
-        enriched, failed, _ = concurrently(
-            store.spark,
-            lambda: write("enriched_movies", enrichment.enriched_movies(attempts).selectExpr("*", f"{now} enriched_at")),
-            lambda: write("failed_movies", enrichment.failed_movies(enrichment.outcomes(attempts))),
-            lambda: write("enrich_progress", attempts.selectExpr("movie_id", f"{now} AS saved_at")),
-        )
-        so_far = [enriched.selectExpr("*", f"'{enrichment.ENRICHED}' AS outcome"), failed.selectExpr("reason outcome")]
-        release.write_table("enrichment_summary", enrichment.summarize(stack(so_far)), "json")
+        enriched, failed, _ = concurrently(store.spark, *(partial(write, *result) for result in results.items()))
+        successes = enriched.selectExpr("*", f"'{enrichment.ENRICHED}' AS outcome")
+        so_far = stack([successes, failed.selectExpr("reason AS outcome")])
+        release.write_table("enrichment_summary", enrichment.summarize(so_far), "json")

@@ -38,14 +38,14 @@ def merge_delivery(delivery: Inputs, store: Store) -> DataFrame:
             lambda: _merge_catalogue(release, delivery),
         )
         lines = winners.drop("replaces")
-        judged = _judge(stack([lines, _reopened_lines(store, lines, movies, delivery.as_of)]), movies, delivery.as_of)
+        vetted = _vet(stack([lines, _reopened_lines(store, lines, movies, delivery.as_of)]), movies, delivery.as_of)
         users, _ = concurrently(
             store.spark,
-            lambda: _merge_clean_ratings(release, judged),
+            lambda: _merge_clean_ratings(release, vetted),
             lambda: release.merge_rows("rating_lines", lines.selectExpr("*", "false AS is_deleted"), PAIR),
         )
 
-        fact_changes = judged.selectExpr(*PAIR, "rating", "rated_at", "is_deleted OR NOT is_listed AS is_deleted")
+        fact_changes = vetted.selectExpr(*PAIR, "rating", "rated_at", "is_deleted OR NOT is_listed AS is_deleted")
         written = dimensions.rating_facts(fact_changes.where("NOT is_deleted"), users, movies)
         deleted = dimensions.rating_facts(fact_changes.where("is_deleted"), old_users, old_movies)
         release.merge_rows("ratings", stack([written, deleted]), ["user_key", "movie_key"])
@@ -60,7 +60,7 @@ def _merge_catalogue(release: Release, delivery: Inputs) -> DataFrame:
 
 
 def _reopened_lines(store: Store, winners: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
-    """Stored lines that must be judged again: their movie came or went, or the as-of time moved past them."""
+    """Stored lines that must be vetted again: their movie came or went, or the as-of time moved past them."""
     listings = stack([store.table("movies"), movies]).groupBy("movie_id").count()
     came_or_went = materialize(listings.where("count = 1").selectExpr("movie_id", "true AS came_or_went"))
     then, now = (f"unix_seconds({literal(time)})" for time in (datetime.fromisoformat(store.document("as_of")), as_of))
@@ -72,24 +72,25 @@ def _reopened_lines(store: Store, winners: DataFrame, movies: DataFrame, as_of:
     )
 
 
-def _judge(lines: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
-    judged = cleaning.judge_lines(lines, as_of)
-    listed = judged.join(movies.select("movie_id", "movie_key"), "movie_id", "left")
-    return materialize(listed.selectExpr(*judged.columns, "movie_key IS NOT NULL AS is_listed"))
+def _vet(lines: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
+    vetted = cleaning.vet_lines(lines, as_of)
+    listed = vetted.join(movies.select("movie_id", "movie_key"), "movie_id", "left")
+    return materialize(listed.selectExpr(*vetted.columns, "movie_key IS NOT NULL AS is_listed"))
 
 
-def _merge_clean_ratings(release: Release, judged: DataFrame) -> DataFrame:
+def _merge_clean_ratings(release: Release, vetted: DataFrame) -> DataFrame:
     """Merge the cleaned ratings and return the user dimension that goes with them."""
-    ratings = release.merge_rows("clean_ratings", judged.drop("is_listed"), PAIR)
+    ratings = release.merge_rows("clean_ratings", vetted.drop("is_listed"), PAIR)
     old_users = release.table("users")
     # Only a user who has lost a rating can have lost their last one.
-    doubtful = materialize(judged.where("is_deleted").select("user_id").distinct())
+    doubtful = materialize(vetted.where("is_deleted").select("user_id").distinct())
     members = [
         old_users.join(doubtful, "user_id", "left_anti"),
-        ratings.join(doubtful, "user_id", "left_semi"),
-        judged.where("NOT is_deleted"),
+        ratings.select("user_id").distinct().join(doubtful, "user_id", "left_semi"),
+        vetted.where("NOT is_deleted"),
     ]
-    return release.write_table("users", dimensions.user_dimension(stack(members), old_users))
+    current = materialize(stack(members).select("user_id").distinct())
+    return release.write_table("users", dimensions.assign_keys(current, "user_id", "user_key", old_users))
 
 
 def _check_quality(release: Release, delivery: Inputs) -> None:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelwright.functions.columns import named
-from reelwright.functions.numbers import clip_rating
+from reelwright.functions.numbers import clip_rating, is_finite
 from reelwright.models.base import RatingPredictor
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import reshuffled
@@ -31,18 +31,27 @@ class NeighbourRecommender(RatingPredictor):
     fallback_totals: DataFrame | None = None
 
     def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        """A candidate scores the sum of similarity times relative rating over the liked movies that offer it.
+        """``personal_lists`` and the fallback. The additional column ``source`` is 'content' or 'popular'."""
+        return self.with_fallback(self.personal_lists(history.join(users, "user_id", "left_semi"), n), users, n)
 
-        The additional column ``source`` is 'content' or 'popular'.
+    def personal_lists(self, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+        """Lists for all users of ``history`` who have a candidate.
+
+        A candidate scores the sum of similarity times relative rating over the liked movies that offer it.
         """
-        history = history.join(users, "user_id", "left_semi")
         offers = (
             history.where(f"rating >= {RELEVANT_RATING}")
             .join(self._neighbour_lists(OFFERED_NEIGHBOURS), "movie_id")
             .selectExpr("user_id", "rating", "inline(neighbours) AS (movie_id, similarity)")
+            .selectExpr(*PAIR, f"similarity * rating / {MAX_RATING}D AS score")
         )
-        candidates = offers.groupBy(*PAIR).agg(*named(score=f"sum(similarity * rating / {MAX_RATING}D)"))
-        personal = top_per_group(candidates.join(history, PAIR, "left_anti"), ["user_id"], BY_SCORE, n)
+        # Rated movies veto themselves within the sum, which spares the many candidates an anti join.
+        vetoes = history.selectExpr(*PAIR, "double('-inf') AS score")
+        candidates = offers.unionByName(vetoes).groupBy(*PAIR).agg(*named(score="sum(score)"))
+        return top_per_group(candidates.where(is_finite("score")), ["user_id"], BY_SCORE, n)
+
+    def with_fallback(self, personal: DataFrame, users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+        """Personal lists, and the fallback list, if there is one, for the other ``users``."""
         personal = personal.selectExpr("*", "'content' AS source")
         if self.fallback_totals is None:
             return personal

@@ -53,8 +53,8 @@ def best_unseen_bounded(
     )
     rest = shards.where("block > 0")
     visits = route(materialize(probes), rest, len(rest.first().point), product_ceiling)
-    visitors = _with_seen(visits.join(users, "user_id"), rest, seen)
-    later = tiles.meet_unevenly(visitors, "user_id", rest, partial(_best_of_tile, scorer=scorer, n=n), _SCORES)
+    kernel = partial(_best_of_tile, scorer=scorer, n=n)
+    later = tiles.meet_unevenly(_with_seen(visits, rest, seen), users, rest, kernel, _SCORES)
     return top_per_group(stack([first, later]), ["user_id"], BY_SCORE, n)
 
 
@@ -70,9 +70,8 @@ def _with_seen(visitors: DataFrame, shards: DataFrame, seen: DataFrame) -> DataF
     """Add the movies of the visited shard that the user has seen: a list no longer than a shard."""
     located = seen.join(shards.select("movie_id", "block"), "movie_id")
     lists = located.groupBy("user_id", "block").agg(*named(seen="collect_list(movie_id)"))
-    return visitors.join(lists, ["user_id", "block"], "left").selectExpr(
-        "user_id", "block", "vector", "coalesce(seen, array()) AS seen"
-    )
+    joined = visitors.join(lists, ["user_id", "block"], "left")
+    return joined.selectExpr(*visitors.columns, "coalesce(seen, array()) AS seen")
 
 
 def _best_of_tile(users: pa.Table, movies: pa.Table, scorer: Scorer, n: int) -> Iterator[dict]:

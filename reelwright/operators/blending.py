@@ -12,7 +12,7 @@ from reelwright.functions.columns import literal, lookup, named, ordered_list
 from reelwright.functions.numbers import comparable, half_even, highest_first, is_finite, ratio, ratio_or_zero
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.evaluation import CUTOFFS
-from reelwright.operators.frames import reshuffled, with_totals
+from reelwright.operators.frames import reshuffled, spread_by, with_totals
 from reelwright.operators.popularity import BY_SCORE
 from reelwright.operators.ranking import first_per_group, top_overall, top_per_group
 from reelwright.runtime.scratch import materialize
@@ -68,8 +68,8 @@ def weight_grid(models: Sequence[str], sums: Iterable[int]) -> list[dict[str, in
 def search_weights(lists: DataFrame, validation: DataFrame, grid: Sequence[Mapping[str, int]]) -> DataFrame:
     """Score every weighting of a ``weight_grid`` by its blend's mean precision at the cutoffs."""
     models = list(grid[0])
-    judged = validation.select("user_id").distinct()
-    offers = lists.where(f"rank <= {SEARCH_DEPTH} AND {_is_among(models)}").join(judged, "user_id")
+    validated = validation.select("user_id").distinct()
+    offers = lists.where(f"rank <= {SEARCH_DEPTH} AND {_is_among(models)}").join(validated, "user_id")
     scores = ", ".join(f"sum(if(model_name = {literal(model)}, score, 0D))" for model in models)
     candidates = materialize(offers.groupBy(*PAIR).agg(*named(scores=f"array({scores})")))
     hits = candidates.join(validation.where(f"rating >= {RELEVANT_RATING}"), PAIR, "left_semi")
@@ -147,7 +147,8 @@ def _blended_ranks(hits: DataFrame, candidates: DataFrame, trials: Sequence[Sequ
 
     rivals = candidates.selectExpr("user_id", "movie_id AS rival_id", "scores AS rival_scores")
     return (
-        hits.join(rivals, "user_id")
+        spread_by(hits, "user_id")
+        .join(rivals, "user_id")
         .selectExpr("*", f"posexplode({literal(trials)}) AS (trial, weights)")
         .selectExpr("*", f"{blended('scores')} AS own", f"{blended('rival_scores')} AS other")
         .groupBy("trial", *PAIR)

@@ -43,7 +43,7 @@ def rejection_reason(as_of: datetime) -> str:
     END"""
 
 
-def judge_lines(lines: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+def vet_lines(lines: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Rating lines in their cleaned form, with ``is_deleted`` set for those that cleaning drops."""
     is_valid = f"{rejection_reason(as_of)} IS NULL"
     return lines.selectExpr(
@@ -57,12 +57,12 @@ def judge_lines(lines: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
 
 def valid_ratings(lines: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """The complete lines with a rating on the scale and a time no later than ``as_of``."""
-    return judge_lines(lines, as_of).where("NOT is_deleted").drop("is_deleted")
+    return vet_lines(lines, as_of).where("NOT is_deleted").drop("is_deleted")
 
 
 def clean_ratings(ratings: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """One valid rating per user and movie. The last line decides: if it is invalid, the pair is gone."""
-    return valid_ratings(latest_lines(ratings), as_of)
+    return valid_ratings(latest_lines(identified(ratings)), as_of)
 
 
 def clean_movies(movies: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

@@ -20,9 +20,9 @@ def assign_keys(members: DataFrame, natural_key: str, key: str, existing: DataFr
     return members.join(known, natural_key).unionByName(newcomers)
 
 
-def user_dimension(ratings: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def user_dimension(ratings: DataFrame) -> DataFrame:
     """One keyed row per user of the cleaned ratings."""
-    return assign_keys(ratings.select("user_id").distinct(), "user_id", "user_key", existing)
+    return assign_keys(ratings.select("user_id").distinct(), "user_id", "user_key")
 
 
 def movie_dimension(movies: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -43,8 +43,8 @@ def user_metrics(lists: DataFrame, test: DataFrame, cutoffs: Sequence[int] = CUT
         f"int(count_if(rank <= {k} AND {_IS_RELEVANT})) AS hits, {_gain_within(k)} AS gain)"
         for k in cutoffs
     ]
-    judged = lists.where(f"rank <= {max(cutoffs)}").join(test, PAIR, "left")
-    achieved = judged.groupBy(*LIST).agg(*named(cuts=f"array({', '.join(cuts)})"))
+    marked = lists.where(f"rank <= {max(cutoffs)}").join(test, PAIR, "left")
+    achieved = marked.groupBy(*LIST).agg(*named(cuts=f"array({', '.join(cuts)})"))
 
     favourites = top_per_group(test, ["user_id"], ["-rating", "movie_id"], max(cutoffs))
     ideal = favourites.groupBy("user_id").agg(*named(ideals=f"array({', '.join(map(_gain_within, cutoffs))})"))

@@ -8,6 +8,7 @@ from reelwright.errors import ReelwrightError
 from reelwright.functions.columns import named, ordered_list
 from reelwright.functions.numbers import is_finite, percent, ratio, ratio_or_zero
 from reelwright.operators.frames import reshuffled, stack, with_totals
+from reelwright.operators.ranking import exact_medians
 from reelwright.operators.sampling import index_ids
 from reelwright.operators.vectors import unit_vectors
 
@@ -98,10 +99,7 @@ def correlations(numeric: DataFrame) -> DataFrame:
 
 def content_cells(enriched: DataFrame) -> DataFrame:
     """One row per movie and feature: its genres, leading actors, directors and three scaled numbers."""
-    # Years, votes and minutes take few distinct values, and an exact median keeps one counter for each.
-    medians = enriched.selectExpr(
-        "median(release_year) AS usual_year", "median(vote_average) AS usual_vote", "median(runtime) AS usual_runtime"
-    )
+    medians = exact_medians(enriched, usual_year="release_year", usual_vote="vote_average", usual_runtime="runtime")
     return stack([_label_cells(enriched), _number_cells(with_totals(enriched, medians), enriched)])
 
 

@@ -31,3 +31,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly row-level work. Large scans pass unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by an evenly spread key ahead of work that is costly for its bytes.
+
+    Adaptive execution sizes tasks by bytes alone and would leave most cores idle.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *key)

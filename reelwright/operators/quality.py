@@ -141,8 +141,8 @@ def integrity_checks(ratings: DataFrame, movies: DataFrame, as_of: datetime = AS
 
 def _rating_losses(ratings: DataFrame, as_of: datetime) -> DataFrame:
     null_cells = "int(user_id IS NULL) + int(movie_id IS NULL) + int(ts_epoch IS NULL)"
-    judged = latest_lines(ratings).selectExpr("*", f"{rejection_reason(as_of)} AS reason")
-    counts = judged.selectExpr(
+    vetted = latest_lines(ratings).selectExpr("*", f"{rejection_reason(as_of)} AS reason")
+    counts = vetted.selectExpr(
         "count(*) AS n_pairs",
         "count_if(reason IS NULL) AS final_count",
         "count_if(reason = 'invalid') AS invalid_removed",

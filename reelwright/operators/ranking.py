@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.columns import literal, named
-from reelwright.operators.frames import reshuffled
+from reelwright.operators.frames import with_totals
 from reelwright.runtime.scratch import materialize
 
 # monotonically_increasing_id() holds the row's number in its partition in this many low bits.
@@ -40,23 +40,28 @@ def top_overall(rows: DataFrame, order: Sequence[str], n: int, rank: str = "rank
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows without gaps: sort them in ranges, then add the sizes of the earlier ranges."""
-    keys = [F.expr(key) for key in order]
-    ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    placed = materialize(ranges.selectExpr("*", "monotonically_increasing_id() AS _slot"))
-    range_of_row = f"int(shiftright(_slot, {_ROW_BITS}))"
-    sizes = dict(placed.groupBy(F.expr(range_of_row)).count().collect())
+    placed = _sort_into_ranges(rows, order)
+    sizes = dict(placed.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    number = f"{literal(list(starts))}[{range_of_row}] + (_slot & {(1 << _ROW_BITS) - 1}L)"
-    return placed.selectExpr("* EXCEPT (_slot)", f"{number} AS {name}")
+    return placed.selectExpr("* EXCEPT (_range, _row)", f"{literal(list(starts))}[_range] + _row AS {name}")
+
 
+def rank_in_groups(rows: DataFrame, group: str, order: Sequence[str], rank: str, **sums: str) -> DataFrame:
+    """Rank every row within its group from 1, and add the group's ``sums`` of some expressions.
 
-def rank_in_groups(rows: DataFrame, group: str, order: Sequence[str], rank: str, **totals: str) -> DataFrame:
-    """Rank every row within its group from 1, however large that is, and add aggregates over the group."""
-    numbered = number_rows(rows, [group, *order], "_number")
-    extents = numbered.groupBy(group).agg(*named(_first="min(_number)", **totals))
-    return numbered.join(reshuffled(extents), group).selectExpr(
-        f"* EXCEPT ({', '.join(['_number', '_first', *totals])})", f"int(_number - _first + 1) AS {rank}", *totals
+    A large group spans many sorted ranges, and only one summary row per range is brought together.
+    """
+    placed = _sort_into_ranges(rows, [group, *order])
+    parts = placed.groupBy(group, "_range").agg(
+        *named(_first="min(_row)", _size="count(*)", **{name: f"sum({term})" for name, term in sums.items()})
+    )
+    summaries = parts.selectExpr(
+        group,
+        "_range",
+        f"sum(_size) OVER (PARTITION BY {group} ORDER BY _range) - _size - _first + 1 AS _shift",
+        *(f"sum({name}) OVER (PARTITION BY {group}) AS {name}" for name in sums),
     )
+    return placed.join(summaries, [group, "_range"]).selectExpr(*rows.columns, f"int(_row + _shift) AS {rank}", *sums)
 
 
 def among_first(rows: DataFrame, order: Sequence[str], count: int, n_rows: int, sample_rows: int = 10_000) -> str:
@@ -87,6 +92,30 @@ def among_first(rows: DataFrame, order: Sequence[str], count: int, n_rows: int,
     return f"{key} < {cut}"
 
 
+def exact_medians(rows: DataFrame, **columns: str) -> DataFrame:
+    """One row with the median of each column's non-null values, under the given names.
+
+    Spark's median keeps every distinct value in one task. So a sketch first brackets the middle, and
+    all values are clamped into that bracket, which leaves the median as it is and very few of them.
+    """
+    brackets = {
+        f"_{name}": f"approx_percentile({value}, array(0.4999, 0.5001), 100000)" for name, value in columns.items()
+    }
+    medians = {
+        name: f"median(nvl2({value}, least(greatest({value}, _{name}[0]), _{name}[1]), NULL))"
+        for name, value in columns.items()
+    }
+    return with_totals(rows, rows.agg(*named(**brackets))).agg(*named(**medians))
+
+
+def _sort_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, stored, with the number of their ``_range`` in the order and of their ``_row`` within it."""
+    keys = [F.expr(key) for key in order]
+    ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    row = f"monotonically_increasing_id() & {(1 << _ROW_BITS) - 1}L"
+    return materialize(ranges.selectExpr("*", "spark_partition_id() AS _range", f"{row} AS _row"))
+
+
 def _keys_at_shares(few_keys: DataFrame, shares: Sequence[float]) -> list[str]:
     """The keys found at the given fractions of a bounded set of keys, as SQL constants."""
     in_order = few_keys.selectExpr("sort_array(collect_list(key)) AS keys")

@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from reelwright.functions.columns import named, ordered_list
 from reelwright.functions.numbers import highest_first
 from reelwright.functions.text import adjacent_pairs, letter_words
-from reelwright.operators.frames import with_totals
+from reelwright.operators.frames import spread_by, with_totals
 from reelwright.operators.ranking import top_overall
 from reelwright.operators.vectors import unit_vectors
 
 MIN_TOKEN_LENGTH = 3
 MAX_TERMS = 5000
 
-_TERMS = f"concat(tokens, {adjacent_pairs('tokens')})"
-
 
 def tokenize(movies: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The lemmatised words of every non-empty overview, in order and without stop words."""
-    words = movies.where("overview != ''").selectExpr(
+    # The texts are shuffled rather than their words, which then regroup where they are.
+    words = spread_by(movies.where("overview != ''"), "movie_id").selectExpr(
         "movie_id", f"posexplode_outer({letter_words('overview', MIN_TOKEN_LENGTH)}) AS (place, word)"
     )
     tokens = words.join(lexicon, "word", "left").selectExpr(
@@ -31,11 +30,8 @@ def fit_vocabulary(
     documents: DataFrame, max_terms: int = MAX_TERMS, min_docs: int = 2, max_doc_share: float = 0.8
 ) -> DataFrame:
     """The most frequent words and word pairs that are neither too rare nor too common, with their idf."""
-    # In sorted order a repeat follows its first occurrence, so documents are counted in the same
-    # aggregate as occurrences, with no shuffle by document and term.
-    marked = "transform(terms, (term, place) -> struct(term, term <=> get(terms, place - 1) AS is_repeat))"
-    occurrences = documents.selectExpr(f"sort_array({_TERMS}) AS terms").selectExpr(f"inline({marked})")
-    counts = occurrences.groupBy("term").agg(*named(doc_count="count_if(NOT is_repeat)", term_count="count(*)"))
+    terms = _term_counts(documents).where("term IS NOT NULL")
+    counts = terms.groupBy("term").agg(*named(doc_count="count(*)", term_count="sum(occurrences)"))
     eligible = with_totals(counts, documents.selectExpr("count(*) AS n_docs")).where(
         f"doc_count BETWEEN {min_docs} AND {max_doc_share} * n_docs"
     )
@@ -47,9 +43,8 @@ def fit_vocabulary(
 
 def text_vectors(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every document's unit vector over ``term_index``; empty if it holds no term of the vocabulary."""
-    terms = documents.selectExpr("movie_id", f"explode_outer({_TERMS}) AS term")
-    counts = terms.join(vocabulary, "term", "left").groupBy("movie_id", "term_index", "idf").count()
-    return unit_vectors(counts.selectExpr("movie_id", "term_index AS feature", "count * idf AS value"))
+    known = _term_counts(documents).join(vocabulary, "term", "left")
+    return unit_vectors(known.selectExpr("movie_id", "term_index AS feature", "occurrences * idf AS value"))
 
 
 def term_weights(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -62,3 +57,17 @@ def rank_terms(vocabulary: DataFrame, weights: DataFrame) -> DataFrame:
     """The vocabulary with each term's total of ``term_weights`` and its rank by that."""
     totals = vocabulary.join(weights.groupBy("term").agg(*named(total_weight="sum(weight)")), "term")
     return top_overall(totals, [highest_first("total_weight"), "term_index"], vocabulary.count(), "weight_rank")
+
+
+def _term_counts(documents: DataFrame) -> DataFrame:
+    """The ``occurrences`` of every word and word pair per document, or one null row if it has none.
+
+    They are the run lengths in the document's sorted terms, which takes no shuffle.
+    """
+    run_ends = "array_compact(transform(terms, (term, index) -> if(term = get(terms, index + 1), NULL, index)))"
+    runs = "transform(ends, (index, run) -> struct(terms[index], index - coalesce(get(ends, run - 1), -1)))"
+    return (
+        documents.selectExpr("movie_id", f"sort_array(concat(tokens, {adjacent_pairs('tokens')})) AS terms")
+        .selectExpr("*", f"{run_ends} AS ends")
+        .selectExpr("movie_id", f"inline_outer({runs}) AS (term, occurrences)")
+    )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.models.base import LIST_COLUMNS, users_of
 from reelwright.models.baselines import PopularityBaseline, RandomBaseline
 from reelwright.models.content import CONSULTED_NEIGHBOURS, OFFERED_NEIGHBOURS, NeighbourRecommender
 from reelwright.operators import popularity, sequences, splits
@@ -27,19 +26,15 @@ def stored_metadata_neighbours(inputs: Inputs, k: int = OFFERED_NEIGHBOURS) -> D
 def text_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Recommend movies to every user from the overviews of those they liked, or else popular ones."""
     inputs = Inputs(spark, data_dir)
-    users, nearest = concurrently(
-        spark, lambda: users_of(inputs.stored_ratings), lambda: stored_text_neighbours(inputs)
-    )
-    return NeighbourRecommender(nearest, movie_totals(inputs.stored_ratings)).recommend(users, inputs.stored_ratings, n)
+    ratings, nearest = concurrently(spark, lambda: inputs.stored_ratings, lambda: stored_text_neighbours(inputs))
+    model = NeighbourRecommender(nearest, movie_totals(ratings))
+    return model.with_fallback(model.personal_lists(ratings, n), ratings.select("user_id").distinct(), n)
 
 
 def metadata_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Recommend movies to every user from the genres and numbers of those they liked."""
     inputs = Inputs(spark, data_dir)
-    users, nearest = concurrently(
-        spark, lambda: users_of(inputs.stored_ratings), lambda: stored_metadata_neighbours(inputs)
-    )
-    return NeighbourRecommender(nearest).recommend(users, inputs.stored_ratings, n).select(*LIST_COLUMNS)
+    return NeighbourRecommender(stored_metadata_neighbours(inputs)).personal_lists(inputs.ratings, n)
 
 
 def text_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

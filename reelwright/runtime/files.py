@@ -1,6 +1,8 @@
 """Small files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +37,20 @@ class Files:
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a new, uniquely named folder that is removed again when the application ends."""
+        folder = self._create_unique_folder(parent, prefix)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a new, uniquely named folder that is removed again when the block ends."""
+        folder = self._create_unique_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def _create_unique_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
         return folder

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.errors import ReelwrightError
 from reelwright.runtime.files import Files
 
+_FOLDERS: dict[str, str] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the application."""
@@ -23,10 +26,15 @@ def materialize(table: DataFrame) -> DataFrame:
     table's true size: in a join it is broadcast only if it is small enough, and otherwise shuffled
     afresh, which is what lets adaptive execution split the hot keys of the other side.
     """
-    spark = table.sparkSession
-    path = scratch_path(spark, "table")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _write_and_read(table, scratch_path(table.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(table: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for streams and other applications that never end."""
+    parent = _scratch_folder(table.sparkSession)
+    with Files(table.sparkSession, parent).temporary_folder(parent, "batch") as folder:
+        yield _write_and_read(table, f"{folder}/table")
 
 
 def fallback_folder(context: SparkContext) -> str:
@@ -38,7 +46,14 @@ def fallback_folder(context: SparkContext) -> str:
     return tempfile.gettempdir()
 
 
-@cache
+def _write_and_read(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
+    """The application's own folder within the shared one."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or fallback_folder(spark.sparkContext)
-    return Files(spark, shared).create_temporary_folder(shared, "reelwright")
+    if shared not in _FOLDERS:
+        _FOLDERS[shared] = Files(spark, shared).create_temporary_folder(shared, "reelwright")
+    return _FOLDERS[shared]

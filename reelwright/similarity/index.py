@@ -5,9 +5,9 @@ The most frequent features become coordinate axes; all others are rare. The corp
 * along a space-filling curve over the axes, for matches that share no rare feature, and
 * as one posting list per rare feature, for matches that do.
 
-Both layouts are cut into blocks. A probe first searches the block where it would lie on the curve,
-which gives it a floor: the similarity of its k-th match there. It then visits only those other blocks
-whose proven ceiling reaches that floor, so no true match is missed.
+Both layouts are cut into blocks. A probe first searches where good matches are likeliest: its own block
+on the curve, and the heads of the lists of its heaviest rare features. The k-th match found there is its
+floor. It then visits just those blocks whose proven ceiling reaches the floor, so no true match is missed.
 """
 
 from collections.abc import Iterator
@@ -21,45 +21,54 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 from reelwright.functions.arrays import TIE_MARGIN, to_blobs, to_lists
 from reelwright.functions.columns import literal, named
 from reelwright.operators.frames import stack
-from reelwright.operators.ranking import number_rows, top_overall
+from reelwright.operators.ranking import number_rows, top_overall, top_per_group
 from reelwright.runtime.scratch import materialize
-from reelwright.runtime.session import concurrently
 from reelwright.similarity.routing import cosine_ceiling, route
-from reelwright.similarity.sparse import HITS, Cells, best_matches
-from reelwright.similarity.tiles import Kernel, meet_in_place, meet_unevenly
+from reelwright.similarity.sparse import HITS, Cells, best_hits, best_matches
+from reelwright.similarity.tiles import meet_in_place, meet_unevenly
 
 N_AXES = 32
 
 _CURVE_BITS = 14
+_FIRST_LISTS = 3
 
 
-def indexed_hits(
-    probes: DataFrame, corpus: DataFrame, k: int, block_rows: int, slack: float = 0.0, n_axes: int = N_AXES
-) -> DataFrame:
-    """Hits that include every probe's ``k`` best matches at or above its ``floor``; some may be repeated.
+def indexed_search(probes: DataFrame, corpus: DataFrame, k: int, block_rows: int, slack: float = 0.0) -> DataFrame:
+    """Every probe's ``k`` best matches at or above its ``floor``.
 
-    With a ``slack`` above 0, blocks are also skipped if they cannot close that share of the gap
-    between the floor and a perfect match.
+    A ``slack`` above 0 makes the search approximate: a match may be missed, but only if it falls short
+    of a perfect one by at least ``1 - slack`` times as much as the last match returned.
     """
     kernel = partial(best_matches, k=k)
     frequencies = materialize(corpus.selectExpr("explode(features) AS feature").groupBy("feature").count())
-    common = top_overall(frequencies, ["-count", "feature"], n_axes)
+    common = top_overall(frequencies, ["-count", "feature"], N_AXES)
     axes = common.toArrow().sort_by("rank")["feature"].combine_chunks()
 
-    probes, blocks = _lay_out_on_curve(probes, corpus, axes, block_rows)
-    at_home = materialize(meet_in_place(probes.drop("point"), blocks.drop("point"), kernel, HITS))
-    reached = at_home.groupBy("movie_id").agg(*named(kth=f"if(count(*) = {k}, min(similarity), NULL)"))
-    raised = f"greatest(floor, kth + {literal(slack)} * (1 - kth))"
-    probes = materialize(
-        probes.join(reached, "movie_id", "left").selectExpr(
-            "* EXCEPT (floor, kth)", "greatest(floor, kth) AS floor", f"{raised} AS worth_a_visit"
-        )
-    )
-    searches = [partial(_search_curve, probes, blocks, len(axes) + 1, kernel)]
-    if len(axes) == n_axes:
-        rare = frequencies.join(common, "feature", "left_anti")
-        searches.append(partial(_search_postings, probes, corpus, rare, block_rows, kernel))
-    return stack([at_home, *concurrently(corpus.sparkSession, *searches)])
+    def visit(visits: DataFrame, visitors: DataFrame, blocks: DataFrame) -> DataFrame:
+        return meet_unevenly(visits, visitors.select(*probes.columns), blocks, kernel, HITS)
+
+    placed, curve = _lay_out_on_curve(probes, corpus, axes, block_rows)
+    best = materialize(meet_in_place(placed.drop("point"), curve.drop("point"), kernel, HITS))
+    placed, from_lists = _raise_floors(placed, best, k, slack), []
+    if len(axes) == N_AXES:
+        postings = _Postings(probes, corpus, materialize(frequencies.join(common, "feature", "left_anti")), block_rows)
+        first_visits = postings.likeliest_visits()
+        best = best_hits(stack([best, visit(first_visits, placed, postings.blocks)]), k)
+        placed = _raise_floors(placed, best, k, slack)
+        other_visits = postings.promising_visits(placed).join(first_visits, ["movie_id", "block"], "left_anti")
+        from_lists.append(visit(other_visits, placed, postings.blocks))
+
+    nearby = route(placed.selectExpr("movie_id", "point", "aim AS floor"), curve, len(axes) + 1, cosine_ceiling)
+    from_curve = visit(nearby.join(placed, ["movie_id", "block"], "left_anti"), placed, curve.drop("point"))
+    return best_hits(stack([best, from_curve, *from_lists]), k)
+
+
+def _raise_floors(probes: DataFrame, best: DataFrame, k: int, slack: float) -> DataFrame:
+    """Probes with the floor of their best hits so far, and the ``aim`` that makes a block worth a visit."""
+    reached = best.groupBy("movie_id").agg(*named(kth=f"if(count(*) = {k}, min(similarity), NULL)"))
+    raised = probes.drop("aim").join(reached, "movie_id", "left")
+    aim = f"greatest(floor, kth + {literal(slack)} * (1 - kth))"
+    return materialize(raised.selectExpr("* EXCEPT (floor, kth)", "greatest(floor, kth) AS floor", f"{aim} AS aim"))
 
 
 def _lay_out_on_curve(
@@ -91,38 +100,35 @@ def _locate(batches: Iterator[pa.RecordBatch], axes: pa.Array) -> Iterator[pa.Re
         yield batch.append_column("spot", to_blobs(spots))
 
 
-def _search_curve(probes: DataFrame, blocks: DataFrame, width: int, kernel: Kernel) -> DataFrame:
-    promising = route(probes.selectExpr("movie_id", "point", "worth_a_visit AS floor"), blocks, width, cosine_ceiling)
-    elsewhere = promising.join(probes, ["movie_id", "block"], "left_anti")
-    return _visit(elsewhere, probes, blocks.drop("point"), kernel)
-
-
-def _search_postings(
-    probes: DataFrame, corpus: DataFrame, rare: DataFrame, block_rows: int, kernel: Kernel
-) -> DataFrame:
-    """Two vectors whose rarest shared feature is f are at most as similar as the product of their tails at f."""
-    rare = materialize(rare)
-    postings = number_rows(_tails(corpus, rare), ["feature", "-tail", "movie_id"], "place").selectExpr(
-        "movie_id", "feature", "tail", f"place div {block_rows} AS block"
-    )
-    spans = materialize(postings.groupBy("feature", "block").agg(*named(longest_tail="max(tail)")))
-    promising = (
-        _tails(probes, rare, "worth_a_visit")
-        .join(spans, "feature")
-        .where(f"tail * longest_tail >= worth_a_visit - {literal(TIE_MARGIN)}")
-    )
-    blocks = postings.select("movie_id", "block").distinct().join(corpus, "movie_id")
-    return _visit(promising.select("movie_id", "block").distinct(), probes, blocks, kernel)
-
-
-def _tails(vectors: DataFrame, rare: DataFrame, *carried: str) -> DataFrame:
-    """Per vector and rare feature, the ``tail``: the length that is left without all still rarer features."""
-    cells = vectors.selectExpr("movie_id", *carried, "inline(arrays_zip(features, weights)) AS (feature, weight)")
-    rarer = "PARTITION BY movie_id ORDER BY count, feature ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    tail = f"sqrt(greatest(1 - coalesce(sum(weight * weight) OVER ({rarer}), 0D), 0D) + 1e-14)"
-    return cells.join(rare, "feature").selectExpr("movie_id", *carried, "feature", f"{tail} AS tail")
+class _Postings:
+    """The posting lists of the rare features, cut into ``blocks``.
 
+    A vector's tail at a feature is its length without all still rarer features. Two vectors whose rarest
+    shared feature is f are at most as similar as the product of their tails at f. Lists start with the
+    longest tails, so a probe needs only the first part of a long list.
+    """
 
-def _visit(visits: DataFrame, probes: DataFrame, blocks: DataFrame, kernel: Kernel) -> DataFrame:
-    visitors = visits.join(probes.select("movie_id", "features", "weights", "floor"), "movie_id")
-    return meet_unevenly(visitors, "movie_id", blocks, kernel, HITS)
+    def __init__(self, probes: DataFrame, corpus: DataFrame, rare: DataFrame, block_rows: int):
+        postings = number_rows(self._tails(corpus, rare), ["feature", "-tail", "movie_id"], "place")
+        postings = postings.selectExpr("*", f"place div {block_rows} AS block")
+        self.blocks = postings.select("movie_id", "block").distinct().join(corpus, "movie_id")
+        self._spans = materialize(postings.groupBy("feature", "block").agg(*named(longest_tail="max(tail)")))
+        self._asked = materialize(self._tails(probes, rare))
+
+    def likeliest_visits(self) -> DataFrame:
+        heads = materialize(self._spans.groupBy("feature").agg(*named(block="min(block)")))
+        heaviest = top_per_group(self._asked, ["movie_id"], ["-abs(weight)", "-tail"], _FIRST_LISTS)
+        return materialize(heaviest.join(heads, "feature").select("movie_id", "block").distinct())
+
+    def promising_visits(self, probes: DataFrame) -> DataFrame:
+        aiming = self._asked.join(probes.selectExpr("movie_id", f"aim - {literal(TIE_MARGIN)} AS aim"), "movie_id")
+        promising = aiming.where("tail >= aim").join(self._spans, "feature").where("tail * longest_tail >= aim")
+        return promising.select("movie_id", "block").distinct()
+
+    @staticmethod
+    def _tails(vectors: DataFrame, rare: DataFrame) -> DataFrame:
+        cells = vectors.selectExpr("movie_id", "inline(arrays_zip(features, weights)) AS (feature, weight)")
+        rarer = "PARTITION BY movie_id ORDER BY count, feature ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        # The small addition keeps rounding errors on the safe side.
+        tail = f"sqrt(greatest(1 - coalesce(sum(weight * weight) OVER ({rarer}), 0D), 0D) + 1e-14)"
+        return cells.join(rare, "feature").selectExpr("movie_id", "feature", "weight", f"{tail} AS tail")

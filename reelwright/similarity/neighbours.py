@@ -10,20 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reelwright.functions.columns import literal, named
-from reelwright.functions.numbers import COMPARED_DECIMALS, highest_first, ratio
+from reelwright.functions.numbers import COMPARED_DECIMALS, ratio
 from reelwright.operators.frames import with_totals
 from reelwright.operators.ranking import number_rows, top_per_group
 from reelwright.runtime.scratch import materialize
-from reelwright.similarity.index import indexed_hits
-from reelwright.similarity.sparse import HITS, PAIR_TOTALS, best_matches, pair_totals
-from reelwright.similarity.tiles import SHARD_ROWS, hash_blocks, meet_evenly, meet_in_place, scan
+from reelwright.similarity.index import indexed_search
+from reelwright.similarity.sparse import BY_SIMILARITY, HITS, PAIR_TOTALS, best_hits, best_matches, pair_totals
+from reelwright.similarity.tiles import SHARD_ROWS, count_blocks, meet_in_place, scan
 
 # Thresholds on the similarity: none, at least 0.1, and strictly above 0.1.
 ANY_SIMILARITY = -1.0
 FROM_A_TENTH = 0.1
 ABOVE_A_TENTH = 0.1 + 10.0**-COMPARED_DECIMALS
 
-_BY_SIMILARITY = [highest_first("similarity"), "neighbour_id"]
+# A search through the index costs about as much as scanning one shard per this many features of a vector.
+_FEATURES_PER_SHARD = 3
+_BLOCKS_PER_SHARD = 16
 # 128 bits that tell vectors apart.
 _DIGEST = "struct(xxhash64(features, weights) AS high, xxhash64(weights, features) AS low) AS digest"
 
@@ -32,22 +34,15 @@ Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
 def exact_search(probes: DataFrame, corpus: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """A corpus that fits one task is copied to each lane of probes; a larger one is indexed."""
-    if corpus.count() > shard_rows:
-        return pruned_search(probes, corpus, k, block_rows=max(1, shard_rows // 16))
-    lanes, shard = hash_blocks(probes, "movie_id", 1), hash_blocks(corpus, "movie_id", 1)
-    return meet_evenly(lanes, "movie_id", probes.count(), shard, 1, partial(best_matches, k=k), HITS)
-
-
-def pruned_search(probes: DataFrame, corpus: DataFrame, k: int, block_rows: int, slack: float = 0.0) -> DataFrame:
-    """Search through the index. With ``slack`` it is approximate, but a match is only missed if its
-    distance from a perfect one is more than ``1 - slack`` times that of the last match returned.
-    """
-    return _best_of(indexed_hits(probes, corpus, k, block_rows, slack), k)
+    """Probes pass through all of a corpus that fits a few shards, and through an index of a larger one."""
+    n_rows, n_features = corpus.selectExpr("count(*)", "coalesce(avg(size(features)), 0D)").first()
+    if n_rows / shard_rows > max(2, n_features / _FEATURES_PER_SHARD):
+        return indexed_search(probes, corpus, k, block_rows=count_blocks(shard_rows, _BLOCKS_PER_SHARD))
+    return scan(probes, corpus, partial(best_matches, k=k), HITS, shard_rows)
 
 
 def strong_feature_search(
-    probes: DataFrame, corpus: DataFrame, k: int, n_features: int = 12, block_rows: int = 256
+    probes: DataFrame, corpus: DataFrame, k: int, n_features: int = 8, block_rows: int = 1024
 ) -> DataFrame:
     """Approximate search for long sparse vectors, in time proportional to their number.
 
@@ -65,7 +60,7 @@ def strong_feature_search(
         for side in ("floor IS NOT NULL", "floor IS NULL")
     )
     asking, asked = materialize(asking.join(probes, "movie_id")), asked.join(corpus, "movie_id")
-    return _best_of(meet_in_place(asking, asked, partial(best_matches, k=k), HITS), k)
+    return best_hits(meet_in_place(asking, asked, partial(best_matches, k=k), HITS), k)
 
 
 def nearest_movies(vectors: DataFrame, k: int, threshold: float, search: Search = exact_search) -> DataFrame:
@@ -81,7 +76,7 @@ def nearest_movies(vectors: DataFrame, k: int, threshold: float, search: Search
     searchers = members.join(searched.selectExpr("digest", "movie_id AS searched_id"), "digest")
     shared = searchers.join(hits.withColumnRenamed("movie_id", "searched_id"), "searched_id")
     others = shared.where("neighbour_id != movie_id").select("movie_id", "neighbour_id", "similarity")
-    return top_per_group(others, ["movie_id"], _BY_SIMILARITY, k)
+    return top_per_group(others, ["movie_id"], BY_SIMILARITY, k)
 
 
 def nearest_among(
@@ -89,7 +84,7 @@ def nearest_among(
 ) -> DataFrame:
     """The ``k`` movies of a stored corpus most similar to each of some other movies, from ``threshold`` on."""
     eligible = _first_copies(corpus.selectExpr("*", _DIGEST), k).select(*corpus.columns)
-    return top_per_group(search(_as_probes(vectors, threshold), eligible, k), ["movie_id"], _BY_SIMILARITY, k)
+    return top_per_group(search(_as_probes(vectors, threshold), eligible, k), ["movie_id"], BY_SIMILARITY, k)
 
 
 def similarity_statistics(vectors: DataFrame, threshold: float, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -119,8 +114,3 @@ def _first_copies(members: DataFrame, k: int) -> DataFrame:
 
 def _as_probes(vectors: DataFrame, threshold: float) -> DataFrame:
     return vectors.selectExpr("movie_id", "features", "weights", f"{literal(threshold)} AS floor")
-
-
-def _best_of(hits: DataFrame, k: int) -> DataFrame:
-    distinct = hits.groupBy("movie_id", "neighbour_id").agg(*named(similarity="max(similarity)"))
-    return materialize(top_per_group(distinct, ["movie_id"], _BY_SIMILARITY, k).drop("rank"))

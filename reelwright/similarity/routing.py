@@ -45,10 +45,9 @@ def route(probes: DataFrame, blocks: DataFrame, width: int, ceiling: Ceiling, fa
         levels.append(_enclose(levels[-1], width, fan_out))
 
     kernel = partial(_promising_boxes, key=key, ceiling=ceiling)
-    arrived = probes.selectExpr("*", "0L AS block")
+    visits = probes.selectExpr(key, "0L AS block")
     for boxes in reversed(levels):
-        visits = meet_unevenly(arrived, key, boxes, kernel, f"{key} bigint, block bigint")
-        arrived = visits.join(probes, key)
+        visits = meet_unevenly(visits, probes, boxes, kernel, f"{key} bigint, block bigint")
     return visits
 
 

@@ -1,14 +1,20 @@
-"""Tile kernels for sparse unit vectors."""
+"""Tile kernels for sparse unit vectors, and the merging of their hits."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from reelwright.functions.arrays import TIE_MARGIN, best_cells, chunks, flatten, owners, reaches
+from reelwright.functions.columns import named
+from reelwright.functions.numbers import highest_first
+from reelwright.operators.ranking import top_per_group
+from reelwright.runtime.scratch import materialize
 
 HITS = "movie_id bigint, neighbour_id bigint, similarity double"
+BY_SIMILARITY = [highest_first("similarity"), "neighbour_id"]
 PAIR_TOTALS = "n_pairs bigint, total double, lowest double, highest double"
 
 # Scores are held for this many pairs at a time.
@@ -48,6 +54,12 @@ def best_matches(probes: pa.Table, block: pa.Table, k: int) -> Iterator[dict]:
         yield {"movie_id": probe_ids[chunk][rows], "neighbour_id": block_ids[columns], "similarity": found}
 
 
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Every probe's ``k`` best of hits from several tiles, each once, stored."""
+    distinct = hits.groupBy("movie_id", "neighbour_id").agg(*named(similarity="max(similarity)"))
+    return materialize(top_per_group(distinct, ["movie_id"], BY_SIMILARITY, k).drop("rank"))
+
+
 def pair_totals(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator[dict]:
     """Count, sum and range of the similarities that reach the threshold. A row stands for its ``copies``."""
     probe_copies, block_copies = np.asarray(probes["copies"]), np.asarray(block["copies"])

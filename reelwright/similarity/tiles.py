@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from reelwright.functions.columns import named
 from reelwright.runtime.scratch import materialize
+from reelwright.runtime.session import concurrently
 
 # The most searched rows, and the most probes, that one task holds.
 SHARD_ROWS = 65_536
@@ -45,10 +46,10 @@ def scan(
     probes: DataFrame, searched: DataFrame, kernel: Kernel, schema: str, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """Run every probe past every shard of a stored table. The first column of each side is its key."""
-    n_blocks = count_blocks(searched.count(), shard_rows)
+    n_probes, n_searched = concurrently(probes.sparkSession, probes.count, searched.count)
+    n_blocks = count_blocks(n_searched, shard_rows)
     shards = hash_blocks(searched, searched.columns[0], n_blocks)
-    everywhere = to_every_block(probes, n_blocks)
-    return meet_evenly(everywhere, probes.columns[0], probes.count(), shards, n_blocks, kernel, schema)
+    return meet_evenly(to_every_block(probes, n_blocks), probes.columns[0], n_probes, shards, n_blocks, kernel, schema)
 
 
 def meet_evenly(
@@ -65,14 +66,18 @@ def meet_evenly(
     return _run(*tiles, kernel, schema)
 
 
-def meet_unevenly(probes: DataFrame, key: str, blocks: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run a kernel on tiles when some blocks may draw far more probes than others."""
-    probes = materialize(probes)
-    lanes = materialize(probes.groupBy("block").agg(*named(n_lanes=f"ceil(count(*) / {LANE_ROWS})", n="count(*)")))
-    left = probes.join(lanes, "block").selectExpr(*probes.columns, f"pmod(xxhash64({key}), n_lanes) AS lane")
-    right = blocks.join(lanes, "block").selectExpr(*blocks.columns, "explode(sequence(0L, n_lanes - 1)) AS lane")
-    n_probes = lanes.selectExpr("coalesce(sum(n), 0)").first()[0]
-    return _run(*(_grouped(side, ["block", "lane"], n_probes) for side in (left, right)), kernel, schema)
+def meet_unevenly(visits: DataFrame, probes: DataFrame, blocks: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Run a kernel on tiles when some blocks may draw far more visits than others.
+
+    A visit names a ``block`` and a probe, by the first column of the probes.
+    """
+    key, visits = probes.columns[0], materialize(visits)
+    lanes = materialize(visits.groupBy("block").agg(*named(n_lanes=f"ceil(count(*) / {LANE_ROWS})", n="count(*)")))
+    dealt = visits.join(lanes, "block").selectExpr(*visits.columns, f"pmod(xxhash64({key}), n_lanes) AS lane")
+    copied = blocks.join(lanes, "block").selectExpr(*blocks.columns, "explode(sequence(0L, n_lanes - 1)) AS lane")
+    n_visits = lanes.selectExpr("coalesce(sum(n), 0)").first()[0]
+    tiles = (_grouped(side, ["block", "lane"], n_visits) for side in (dealt.join(probes, key), copied))
+    return _run(*tiles, kernel, schema)
 
 
 def meet_in_place(probes: DataFrame, blocks: DataFrame, kernel: Kernel, schema: str) -> DataFrame:

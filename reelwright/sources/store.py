@@ -23,8 +23,10 @@ from reelwright.runtime.scratch import scratch_path
 from reelwright.runtime.session import concurrently
 from reelwright.sources.csv_files import CSV_DIALECT
 
-# A merged table is rewritten once more than this many change sets have piled up on it.
+# A merged table's change sets are folded into one when there are more than this many,
 MAX_CHANGE_SETS = 8
+# or into the table itself if by then they amount to this share of its rows.
+REWRITE_SHARE = 0.2
 
 _OPTIONS = {
     "parquet": {},
@@ -58,6 +60,11 @@ class Store:
         """Where the files of a written or appended output lie, for tools other than Spark."""
         return [f"{self.root}/{path}" for path in self._output(name)["paths"]]
 
+    def live_paths(self) -> set[str]:
+        """The files and folders that the current outputs need. Other versions may be expired from outside."""
+        parts = (output["paths"] + output.get("change_sets", []) for output in self._outputs.values())
+        return {f"{self.root}/{path}" for paths in parts for path in paths}
+
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Collect writes and publish them when the block ends without an error."""
@@ -131,8 +138,9 @@ class Release:
         output = self.outputs[name]
         change_sets = [*output.get("change_sets", []), self._save(name, changes, "parquet")]
         self.outputs[name] = {**output, "key": list(key), "change_sets": change_sets}
-        merged = self.table(name)
-        return self.write_table(name, merged) if len(change_sets) > MAX_CHANGE_SETS else merged
+        if len(change_sets) > MAX_CHANGE_SETS:
+            self._fold_changes(name)
+        return self.table(name)
 
     def write_document(self, name: str, content: Any) -> None:
         """Replace a small JSON document."""
@@ -140,6 +148,14 @@ class Release:
         self.store.files.create_text(f"{self.store.root}/{path}", json.dumps(content, indent=2, default=str))
         self.outputs[name] = {"format": "document", "paths": [path]}
 
+    def _fold_changes(self, name: str) -> None:
+        output = self.outputs[name]
+        changes = _latest_changes(self.store, output)
+        if changes.count() >= REWRITE_SHARE * _written_rows(self.store, output).count():
+            self.write_table(name, self.table(name))
+        else:
+            self.outputs[name] = {**output, "change_sets": [self._save(name, changes, "parquet")]}
+
     def _save(self, name: str, rows: DataFrame, file_format: str) -> str:
         path = f"{name}/{uuid.uuid4().hex}"
         rows.write.save(f"{self.store.root}/{path}", file_format, **_OPTIONS[file_format])
@@ -153,15 +169,24 @@ def publish(rows: DataFrame, name: str, root: str | None, file_format: str = "pa
 
 
 def _read(store: Store, output: dict) -> DataFrame:
-    schema, file_format = StructType.fromJson(output["schema"]), output["format"]
-    paths = [f"{store.root}/{path}" for path in output["paths"]]
-    rows = store.spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
+    rows = _written_rows(store, output)
     if "change_sets" not in output:
         return rows
-    reader = store.spark.read.schema(StructType(list(schema)).add("is_deleted", "boolean"))
+    changes = _latest_changes(store, output)
+    untouched = rows.join(changes, output["key"], "left_anti")
+    return stack([untouched, changes.where("NOT is_deleted")]).select(*rows.columns)
+
+
+def _written_rows(store: Store, output: dict) -> DataFrame:
+    paths = [f"{store.root}/{path}" for path in output["paths"]]
+    schema, file_format = StructType.fromJson(output["schema"]), output["format"]
+    return store.spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
+
+
+def _latest_changes(store: Store, output: dict) -> DataFrame:
+    reader = store.spark.read.schema(StructType.fromJson(output["schema"]).add("is_deleted", "boolean"))
     changes = stack(
         reader.parquet(f"{store.root}/{path}").selectExpr("*", f"{age} AS change_age")
         for age, path in enumerate(reversed(output["change_sets"]))
     )
-    current = first_per_group(changes, output["key"], ["change_age"]).where("NOT is_deleted")
-    return stack([rows.join(changes, output["key"], "left_anti"), current]).select(*schema.names)
+    return first_per_group(changes, output["key"], ["change_age"]).drop("change_age")

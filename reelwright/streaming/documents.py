@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import enrichment
 from reelwright.plans.inputs import Inputs
-from reelwright.runtime.scratch import materialize
+from reelwright.runtime.scratch import materialize, materialized
 from reelwright.runtime.session import concurrently
 from reelwright.sources.store import Release, Store
 from reelwright.sources.tables import stream_table
@@ -39,11 +39,11 @@ def merge_documents(release: Release, batch: DataFrame, searched: DataFrame) ->
     if (known := release.table_or_none("document_times")) is not None:
         compared = attempts.join(known.selectExpr("movie_id", "fetched_at AS known_at"), "movie_id", "left")
         attempts = compared.where("known_at IS NULL OR fetched_at > known_at").drop("known_at")
-    newer = materialize(attempts)
-    times = newer.selectExpr("movie_id", "fetched_at", "false AS is_deleted")
-    movies = newer.selectExpr("* EXCEPT (outcome)", f"outcome != '{enrichment.ENRICHED}' AS is_deleted")
-    concurrently(
-        release.store.spark,
-        partial(release.merge_rows, "document_times", times, ["movie_id"]),
-        partial(release.merge_rows, "enriched_movies", movies, ["movie_id"]),
-    )
+    with materialized(attempts) as newer:
+        times = newer.selectExpr("movie_id", "fetched_at", "false AS is_deleted")
+        movies = newer.selectExpr("* EXCEPT (outcome)", f"outcome != '{enrichment.ENRICHED}' AS is_deleted")
+        concurrently(
+            release.store.spark,
+            partial(release.merge_rows, "document_times", times, ["movie_id"]),
+            partial(release.merge_rows, "enriched_movies", movies, ["movie_id"]),
+        )

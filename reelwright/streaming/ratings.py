@@ -1,15 +1,16 @@
 """Cleaned ratings and movie popularity from a stream of raw rating lines."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import changes
-from reelwright.operators.cleaning import PAIR, judge_lines
+from reelwright.operators.cleaning import PAIR, vet_lines
 from reelwright.operators.exploration import ROUNDED_MEAN
 from reelwright.operators.popularity import COLD_START_SCORE, MIN_POPULAR_RATINGS
-from reelwright.runtime.scratch import materialize
+from reelwright.runtime.scratch import materialized
 from reelwright.runtime.session import concurrently, configured_time
 from reelwright.settings import AS_OF
 from reelwright.sources.store import Release, Store
@@ -37,31 +38,32 @@ def stream_movie_popularity(
 
 def merge_ratings(release: Release, batch: DataFrame, as_of: datetime = AS_OF) -> None:
     """A winning line inserts or replaces its pair in ``clean_ratings`` if it is valid, and deletes it if not."""
-    winners = _winners(release, batch)
-    _merge_with_lines(release, winners, "clean_ratings", judge_lines(winners, as_of), PAIR)
+    _merge_lines(release, batch, "clean_ratings", PAIR, partial(vet_lines, as_of=as_of))
 
 
 def merge_popularity(release: Release, batch: DataFrame, as_of: datetime = AS_OF) -> None:
     """A winning line withdraws its pair's earlier rating from ``movie_popularity``, and adds its own if valid."""
-    winners = _winners(release, batch)
-    totals = changes.changed_totals(winners, release.table_or_none("movie_popularity"), as_of)
-    popularity = totals.selectExpr("*", f"{ROUNDED_MEAN} AS avg_rating").selectExpr(
-        "*",
-        f"if(num_ratings >= {MIN_POPULAR_RATINGS}, {COLD_START_SCORE}, NULL) AS score",
-        "num_ratings = 0 AS is_deleted",
-    )
-    _merge_with_lines(release, winners, "movie_popularity", popularity, ["movie_id"])
-
-
-def _winners(release: Release, batch: DataFrame) -> DataFrame:
-    return materialize(changes.winning_lines(batch, release.table_or_none("rating_lines")))
-
-
-def _merge_with_lines(release: Release, winners: DataFrame, name: str, rows: DataFrame, key: list[str]) -> None:
-    """Invalid winners are remembered too, so that an older line cannot bring a removed pair back."""
-    lines = winners.selectExpr("* EXCEPT (replaces)", "false AS is_deleted")
-    concurrently(
-        release.store.spark,
-        partial(release.merge_rows, "rating_lines", lines, PAIR),
-        partial(release.merge_rows, name, rows, key),
-    )
+
+    def changed_movies(winners: DataFrame) -> DataFrame:
+        totals = changes.changed_totals(winners, release.table_or_none("movie_popularity"), as_of)
+        score = f"if(num_ratings >= {MIN_POPULAR_RATINGS}, {COLD_START_SCORE}, NULL)"
+        means = totals.selectExpr("*", f"{ROUNDED_MEAN} AS avg_rating")
+        return means.selectExpr("*", f"{score} AS score", "num_ratings = 0 AS is_deleted")
+
+    _merge_lines(release, batch, "movie_popularity", ["movie_id"], changed_movies)
+
+
+def _merge_lines(
+    release: Release, batch: DataFrame, name: str, key: list[str], changes_from: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge the batch's winning lines, and what they change in one table.
+
+    Invalid winners are remembered too, so that an older line cannot bring a removed pair back.
+    """
+    with materialized(changes.winning_lines(batch, release.table_or_none("rating_lines"))) as winners:
+        lines = winners.selectExpr("* EXCEPT (replaces)", "false AS is_deleted")
+        concurrently(
+            release.store.spark,
+            partial(release.merge_rows, "rating_lines", lines, PAIR),
+            partial(release.merge_rows, name, changes_from(winners), key),
+        )

@@ -1,8 +1,17 @@
+import math
 import random
+from statistics import median
 
 import pytest
 
-from reelwright.operators.ranking import among_first, number_rows, rank_in_groups, top_overall, top_per_group
+from reelwright.operators.ranking import (
+    among_first,
+    exact_medians,
+    number_rows,
+    rank_in_groups,
+    top_overall,
+    top_per_group,
+)
 from reelwright.runtime.scratch import materialize
 from tests.support import frame, rows_of
 
@@ -31,7 +40,7 @@ def test_rows_are_numbered_across_partitions(table):
 
 
 def test_a_group_may_span_partitions(table):
-    ranked = rank_in_groups(table, "team", ORDER, "rank", size="count(*)")
+    ranked = rank_in_groups(table, "team", ORDER, "rank", size="1")
     assert rows_of(ranked, "key", "rank", "size") == ranks_within_teams()
 
 
@@ -49,3 +58,10 @@ def test_the_cut_is_exact_even_inside_a_run_of_ties(table, count):
 
 def test_an_empty_table_gets_no_numbers(table):
     assert number_rows(table.where("key < 0"), ORDER, "number").count() == 0
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 7, 10_000, 60_002, 300_000])
+def test_medians_are_exact(spark, n_rows):
+    values = spark.range(n_rows).selectExpr("sqrt(id) AS root", "if(id < 4, id, NULL) AS few", "int(NULL) AS none")
+    wanted = (median(map(math.sqrt, range(n_rows))), median(range(min(n_rows, 4))), None)
+    assert rows_of(exact_medians(values, a="root", b="few", c="none")) == [wanted]

@@ -7,10 +7,14 @@ from reelwright.functions.arrays import best_cells
 from reelwright.plans import similar_movies
 from reelwright.runtime.scratch import materialize
 from reelwright.similarity import neighbours, tiles
+from reelwright.similarity.index import indexed_search
 from reelwright.similarity.routing import cosine_ceiling, product_ceiling, route
 from tests.support import assert_ranked, assert_same_rows, expected, frame, rows_of
 
-SEARCHES = {"one shard": neighbours.exact_search, "indexed": partial(neighbours.pruned_search, block_rows=12)}
+SEARCHES = {
+    "scanned": partial(neighbours.exact_search, shard_rows=200),
+    "indexed": partial(indexed_search, block_rows=12),
+}
 
 
 def odd_matrix(seed: int, n_rows: int, n_features: int) -> np.ndarray:
@@ -53,10 +57,10 @@ def test_nearest_movies_match_all_pairs(spark, search, n_features, threshold):
     assert_same_rows(found, brute_force(cosines, 6, threshold))
 
 
-def test_a_corpus_beyond_one_shard_is_searched_exactly_for_other_movies(spark, monkeypatch):
+def test_a_corpus_of_many_shards_is_searched_exactly_for_other_movies(spark, monkeypatch):
     monkeypatch.setattr(tiles, "LANE_ROWS", 40)
     asked, corpus = odd_matrix(2, 90, 160), odd_matrix(3, 400, 160)
-    search = partial(neighbours.exact_search, shard_rows=200)
+    search = partial(neighbours.exact_search, shard_rows=64)
     found = neighbours.nearest_among(stored_vectors(spark, asked), stored_vectors(spark, corpus), 4, 0.1, search)
     assert_same_rows(found, brute_force(asked @ corpus.T, 4, 0.1))
 
@@ -84,7 +88,8 @@ def test_routing_through_several_levels_visits_only_nearby_blocks(spark):
     blocks = frame(spark, "block bigint, point array<double>", [(at // 3, on_circle(at)) for at in range(180)])
     probes = [(at, on_circle(at), on_circle(2.5)[0]) for at in (1, 91, 270)]
     probes = materialize(frame(spark, "id bigint, point array<double>, floor double", probes))
-    assert rows_of(route(probes, blocks, 2, cosine_ceiling, fan_out=4)) == [(1, 0), (1, 1), (91, 29), (91, 30), (91, 31)]
+    visits = route(probes, blocks, 2, cosine_ceiling, fan_out=4)
+    assert rows_of(visits) == [(1, 0), (1, 1), (91, 29), (91, 30), (91, 31)]
 
 
 def test_approximate_text_neighbours_keep_most_of_the_similarity(spark, medium_dir):
@@ -100,7 +105,7 @@ def test_approximate_text_neighbours_keep_most_of_the_similarity(spark, medium_d
 def test_slack_bounds_what_an_approximate_search_can_miss(spark):
     matrix = np.abs(odd_matrix(5, 900, 8)) + np.random.default_rng(5).random((900, 8)) * [1, 1, 1, 0, 0, 0, 0, 0]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    search = partial(neighbours.pruned_search, block_rows=32, slack=0.5)
+    search = partial(indexed_search, block_rows=32, slack=0.5)
     found = neighbours.nearest_movies(stored_vectors(spark, matrix), 5, neighbours.ANY_SIMILARITY, search)
     lists, n_true = assert_ranked(found, "movie_id", "neighbour_id", "similarity"), 0
     for movie, distances in enumerate(1 - matrix @ matrix.T):

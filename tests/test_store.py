@@ -5,6 +5,7 @@ import pytest
 
 from reelwright.errors import ConcurrentReleaseError, MissingInputError, ReelwrightError
 from reelwright.runtime import scratch
+from reelwright.runtime.files import Files
 from reelwright.sources.store import MAX_CHANGE_SETS, Store, publish
 from tests.support import frame, rows_of
 
@@ -35,15 +36,21 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).document("winner") == "faster"
 
 
-def test_merges_match_a_dictionary_across_a_rewrite(spark, tmp_path):
-    rng, wanted = random.Random(3), {}
-    for version in range(MAX_CHANGE_SETS + 4):
-        changes = [(key, version, rng.random() < 0.3) for key in rng.sample(range(20), 6)]
+@pytest.mark.parametrize(("n_rows", "is_rewritten"), [(10, True), (1000, False)])
+def test_merges_match_a_dictionary_and_rewrite_only_much_changed_tables(spark, tmp_path, n_rows, is_rewritten):
+    rng, wanted = random.Random(3), dict.fromkeys(range(n_rows), -1)
+    publish(frame(spark, "key int, version int", wanted.items()), "table", tmp_path)
+    first_files = Store(spark, tmp_path).live_paths()
+    for version in range(MAX_CHANGE_SETS + 3):
+        changes = [(key, version, rng.random() < 0.3) for key in rng.sample(range(-5, 15), 6)]
         with Store(spark, tmp_path).release() as release:
             release.merge_rows("table", frame(spark, "key int, version int, is_deleted boolean", changes), ["key"])
         wanted |= {key: None if is_deleted else version for key, version, is_deleted in changes}
-    current = [(key, version) for key, version in sorted(wanted.items()) if version is not None]
-    assert rows_of(Store(spark, tmp_path).table("table")) == current
+
+    store = Store(spark, tmp_path)
+    assert rows_of(store.table("table")) == sorted(entry for entry in wanted.items() if entry[1] is not None)
+    assert len(store.live_paths()) <= 4
+    assert first_files.isdisjoint(store.live_paths()) == is_rewritten
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
@@ -52,6 +59,13 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(f"{shared.rstrip('/')}/reelwright-" in path for path in files)
 
 
+def test_a_table_kept_for_one_block_is_removed_after_it(spark):
+    with scratch.materialized(spark.range(3)) as table:
+        path = table.inputFiles()[0]
+        assert table.count() == 3
+    assert not Files(spark, path).exists(path)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(ReelwrightError, match="spark.checkpoint.dir"):
