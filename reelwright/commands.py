@@ -17,6 +17,6 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
                 is_public = function.__module__ == entry.name and not name.startswith("_")
-                if is_public and next(iter(inspect.signature(function).parameters)) == "spark":
+                if is_public and next(iter(inspect.signature(function).parameters), None) == "spark":
                     found[name] = function
     return found

@@ -34,41 +34,36 @@ def etl_full_load(
 
     A load without movies or ratings has the status 'failed' and is not published; if ``strict``, it raises.
     """
-    return load(Inputs(spark, data_dir, as_of), Store(spark, output_dir), strict)
-
-
-def load(inputs: Inputs, store: Store, strict: bool = False) -> DataFrame:
-    """``etl_full_load`` for inputs and a store that are already open."""
+    inputs, store = Inputs(spark, data_dir, as_of), Store(spark, output_dir)
     with recorded_run(store, "full_load", None if strict else EmptyLoadError), store.release() as release:
+        # All three tables are opened, and so checked, before any work starts.
         *_, tags = map(inputs.raw, DELIVERED_TABLES)
         concurrently(
-            inputs.spark,
+            spark,
             lambda: write_tables(release, inputs),
             lambda: release.write_table("quality_report", inputs.quality_report(), "json"),
         )
-        summary, _ = concurrently(
-            inputs.spark, lambda: _write_summary(release, tags), lambda: _write_genre_statistics(release)
-        )
+        summary, _ = concurrently(spark, lambda: _write_summary(release, tags), lambda: _write_genre_report(release))
         if summary.first().status == "failed":
-            raise EmptyLoadError(f"{inputs.folder} gave no movies or no ratings to load")
+            raise EmptyLoadError(f"{data_dir} gave no movies or no ratings to load")
     return summary
 
 
 def write_tables(release: Release, inputs: Inputs) -> None:
     """Write the cleaned tables and the star schema afresh."""
     users, movies = concurrently(
-        inputs.spark,
-        lambda: _write_ratings(release, inputs),
-        lambda: write_catalogue(release, inputs.movies.join(inputs.genres, "movie_id"), keep_keys=False),
+        inputs.spark, lambda: _write_ratings(release, inputs), lambda: write_catalogue(release, inputs, keep_keys=False)
     )
     release.write_table("ratings", dimensions.rating_facts(release.table("clean_ratings"), users, movies))
     release.write_document("as_of", inputs.as_of.isoformat())
 
 
-def write_catalogue(release: Release, movies: DataFrame, keep_keys: bool) -> DataFrame:
+def write_catalogue(release: Release, inputs: Inputs, keep_keys: bool) -> DataFrame:
     """Write cleaned movies with normalised genres, and the tables derived from them. Returns the movie dimension."""
     known_movies, known_genres = (release.table(name) if keep_keys else None for name in ("movies", "genres"))
-    movies = release.write_table("clean_movies", movies)
+    movies, _ = release.write_tables(
+        clean_movies=inputs.movies.join(inputs.genres, "movie_id"), genre_aliases=inputs.raw("genre_aliases")
+    )
     links = genre_links(movies)
     keyed_movies, keyed_genres = concurrently(
         movies.sparkSession,
@@ -97,7 +92,7 @@ def _write_ratings(release: Release, inputs: Inputs) -> DataFrame:
     return release.write_table("users", dimensions.user_dimension(ratings))
 
 
-def _write_genre_statistics(release: Release) -> None:
+def _write_genre_report(release: Release) -> None:
     totals = exploration.movie_totals(release.table("clean_ratings"))
     release.write_table("genre_statistics", exploration.genre_statistics(totals, release.table("clean_movies")), "json")
 

@@ -18,45 +18,62 @@ from reelwright.sources.tables import read_table
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Merge a delivery of ratings, and of movies if it has any, into the store that a full load wrote.
+    """Merge a delivery of ratings, and of movies and genre aliases if it has any, into a loaded store.
 
     The store ends as a full load of all deliveries would leave it, but keeps its surrogate keys, and
     only changed ratings are written. Merging a delivery again changes nothing. Returns what happened
     to each rating: 'inserted', 'updated', 'deleted' or 'unchanged'.
     """
-    delivery = Inputs(spark, data_dir, as_of, movies=read_table(spark, data_dir, "movies", optional=True))
-    return merge_delivery(delivery, Store(spark, output_dir))
-
-
-def merge_delivery(delivery: Inputs, store: Store) -> DataFrame:
-    """``daily_refresh`` for a delivery and a store that are already open."""
+    store = Store(spark, output_dir)
     with recorded_run(store, "daily_refresh"), store.release() as release:
-        old_users, old_movies, old_facts = map(store.table, ("users", "movies", "ratings"))
-        winners, movies = concurrently(
-            store.spark,
-            lambda: materialize(changes.winning_lines(delivery.raw("ratings"), store.table("rating_lines"))),
-            lambda: _merge_catalogue(release, delivery),
-        )
-        lines = winners.drop("replaces")
-        vetted = _vet(stack([lines, _reopened_lines(store, lines, movies, delivery.as_of)]), movies, delivery.as_of)
-        users, _ = concurrently(
-            store.spark,
-            lambda: _merge_clean_ratings(release, vetted),
-            lambda: release.merge_rows("rating_lines", lines.selectExpr("*", "false AS is_deleted"), PAIR),
-        )
-
-        fact_changes = vetted.selectExpr(*PAIR, "rating", "rated_at", "is_deleted OR NOT is_listed AS is_deleted")
-        written = dimensions.rating_facts(fact_changes.where("NOT is_deleted"), users, movies)
-        deleted = dimensions.rating_facts(fact_changes.where("is_deleted"), old_users, old_movies)
-        release.merge_rows("ratings", stack([written, deleted]), ["user_key", "movie_key"])
-        release.write_document("as_of", delivery.as_of.isoformat())
+        # Lines that were numbered afresh would count as older than the stored ones.
+        ratings = read_table(spark, data_dir, "ratings", number_lines=False)
+        movies = read_table(spark, data_dir, "movies", optional=True)
+        delivery = Inputs(spark, data_dir, as_of, ratings=ratings, movies=movies)
+        actions = _merge(release, delivery)
         _check_quality(release, delivery)
+    return actions
+
+
+def _merge(release: Release, delivery: Inputs) -> DataFrame:
+    before = release.store
+    old_users, old_movies, old_facts, old_lines = map(before.table, ("users", "movies", "ratings", "rating_lines"))
+    winners, movies = concurrently(
+        delivery.spark,
+        lambda: materialize(changes.winning_lines(delivery.raw("ratings"), old_lines).drop("replaces")),
+        lambda: _merge_catalogue(release, delivery),
+    )
+    vetted = _vet(stack([winners, _reopened_lines(before, winners, movies, delivery.as_of)]), movies, delivery.as_of)
+    users, _ = concurrently(
+        delivery.spark,
+        lambda: _merge_clean_ratings(release, vetted),
+        lambda: release.merge_rows("rating_lines", winners.selectExpr("*", "false AS is_deleted"), PAIR),
+    )
+
+    fact_changes = vetted.selectExpr(*PAIR, "rating", "rated_at", "is_deleted OR NOT is_listed AS is_deleted")
+    written = dimensions.rating_facts(fact_changes.where("NOT is_deleted"), users, movies)
+    deleted = dimensions.rating_facts(fact_changes.where("is_deleted"), old_users, old_movies)
+    release.merge_rows("ratings", stack([written, deleted]), ["user_key", "movie_key"])
+    release.write_document("as_of", delivery.as_of.isoformat())
     return changes.describe_changes(dimensions.resolve_facts(old_facts, old_users, old_movies), fact_changes)
 
 
 def _merge_catalogue(release: Release, delivery: Inputs) -> DataFrame:
-    kept = release.table("clean_movies").join(delivery.raw("movies"), "movie_id", "left_anti")
-    return write_catalogue(release, stack([kept, delivery.movies.join(delivery.genres, "movie_id")]), keep_keys=True)
+    """Delivered movies and aliases replace their stored versions; then the catalogue is derived anew."""
+
+    def updated(name: str, stored_name: str, key: str) -> DataFrame:
+        delivered = delivery.raw(name)
+        kept = release.table(stored_name).select(*delivered.columns).join(delivered, key, "left_anti")
+        return kept.unionByName(delivered)
+
+    catalogue = Inputs(
+        delivery.spark,
+        delivery.folder,
+        delivery.as_of,
+        movies=updated("movies", "clean_movies", "movie_id"),
+        genre_aliases=updated("genre_aliases", "genre_aliases", "spelling"),
+    )
+    return write_catalogue(release, catalogue, keep_keys=True)
 
 
 def _reopened_lines(store: Store, winners: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import product
 from typing import ClassVar, NamedTuple, Self
 
@@ -13,10 +12,10 @@ from reelwright.functions.arrays import chunks
 from reelwright.functions.columns import literal
 from reelwright.functions.numbers import clip_rating
 from reelwright.models.base import RatingPredictor
+from reelwright.models.learner import Learner, Shard, scattered_rows
 from reelwright.models.retrieval import best_unseen_bounded
-from reelwright.models.training import Learner, Shard, Trainer, scattered_rows
+from reelwright.models.training import Trainer
 from reelwright.operators.cleaning import PAIR
-from reelwright.runtime.session import concurrently
 from reelwright.settings import DEFAULT_RATING, LIST_LENGTH, MAX_RATING, MIN_RATING, SEED
 
 PASSES_PER_MERGE = 5
@@ -45,14 +44,19 @@ class FactorModel(RatingPredictor):
     parameters: dict
 
     @classmethod
-    def fit(cls, ratings: DataFrame, settings: FactorSettings = FactorSettings(), seed: int = SEED) -> Self:
+    def fit(
+        cls,
+        ratings: DataFrame,
+        settings: FactorSettings = FactorSettings(),
+        seed: int = SEED,
+        passes_per_merge: int = PASSES_PER_MERGE,
+    ) -> Self:
         """Learn from stored, cleaned ratings."""
-        mean = _mean_rating(ratings)
+        mean = ratings.selectExpr(f"coalesce(avg(rating), {DEFAULT_RATING}D)").first()[0]
         learner = FactorLearner(settings.factors, settings.regularization, mean, seed)
         trainer = Trainer(ratings.select(*PAIR, "rating"), [learner], group="user_id")
-        weights = trainer.fit(settings.passes, PASSES_PER_MERGE)
-        tables = [partial(weights.table, entity, f"{entity}_id") for entity in learner.tables]
-        return cls(*concurrently(ratings.sparkSession, *tables), mean, {**asdict(settings), "seed": seed})
+        users, movies = trainer.fit(settings.passes, passes_per_merge).tables(user="user_id", movie="movie_id")
+        return cls(users, movies, mean, {**asdict(settings), "seed": seed})
 
     def predict(self, pairs: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """An unknown user or movie contributes nothing. The additional column ``known`` is true if neither is."""
@@ -214,7 +218,3 @@ class FactorLearner(Learner):
         if self.held_out_fold is None:
             return np.ones(len(shard.columns["rating"]), bool)
         return shard.columns["fold"] != self.held_out_fold
-
-
-def _mean_rating(ratings: DataFrame) -> float:
-    return ratings.selectExpr(f"coalesce(avg(rating), {DEFAULT_RATING}D)").first()[0]

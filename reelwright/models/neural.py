@@ -14,13 +14,13 @@ from reelwright.functions.arrays import chunks, sigmoid, to_matrix
 from reelwright.functions.columns import literal
 from reelwright.models.base import RatingPredictor
 from reelwright.models.layers import Adam, Layers, Layout, descend_rows, shuffled_batches
+from reelwright.models.learner import NETWORK, Learner, Shard, saturating_influence, scattered_rows
 from reelwright.models.retrieval import best_unseen
-from reelwright.models.training import NETWORK, Learner, Shard, Trainer, Weights, saturating_influence, scattered_rows
+from reelwright.models.training import Trainer, Weights
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import reshuffled, stack
 from reelwright.operators.sampling import implicit_examples
 from reelwright.runtime.scratch import materialize
-from reelwright.runtime.session import concurrently
 from reelwright.settings import LIST_LENGTH, MIN_RATING, RATING_SPAN, SEED
 
 PASSES_PER_MERGE = 5
@@ -77,7 +77,7 @@ class NeuralLearner(Learner):
 
     def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
         rows = shard.columns[f"{table}_id"][~shard.columns["is_held_out"]]
-        return saturating_influence(n_passes * np.bincount(rows, minlength=len(shard.weights[table])), 20)
+        return saturating_influence(n_passes * np.bincount(rows, minlength=len(shard.weights[table])))
 
     def measure(self, shard: Shard) -> dict[str, float]:
         layers, is_held_out = self.layout.views(shard.weights[NETWORK]), shard.columns["is_held_out"]
@@ -205,9 +205,7 @@ class NeuralModel(RatingPredictor):
 
     @classmethod
     def _from(cls, weights: Weights, learner: NeuralLearner) -> Self:
-        tables = {"user": "user_id", "movie": "movie_id", NETWORK: "row_id"}.items()
-        stored = concurrently(weights.state.sparkSession, *(partial(weights.table, *table) for table in tables))
-        return cls(*stored, asdict(learner))
+        return cls(*weights.tables(user="user_id", movie="movie_id", network="row_id"), asdict(learner))
 
 
 def score_all(layers: Layers, users: np.ndarray, movies: np.ndarray) -> np.ndarray:

@@ -14,15 +14,17 @@ from reelwright.functions.arrays import chunks, flatten, sigmoid, to_lists, to_m
 from reelwright.functions.columns import named, ordered_list
 from reelwright.models.base import Recommender
 from reelwright.models.layers import Adam, Layers, Layout, descend_rows, shuffled_batches
+from reelwright.models.learner import NETWORK, Learner, Shard, saturating_influence, scattered_rows
 from reelwright.models.retrieval import best_unseen
-from reelwright.models.training import NETWORK, Learner, Shard, Trainer, saturating_influence, scattered_rows
+from reelwright.models.training import Trainer
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.sequences import HISTORY_LENGTH, sequence_steps, with_history
 from reelwright.runtime.scratch import materialize
-from reelwright.runtime.session import concurrently
 from reelwright.settings import LIST_LENGTH, SEED
 from reelwright.similarity.tiles import scan
 
+# A sample costs hundreds of times more to learn from than a rating, so shards are smaller.
+_SHARD_SAMPLES = 100_000
 _CHUNK_SESSIONS = 512
 
 
@@ -69,7 +71,7 @@ class RecurrentLearner(Learner):
 
     def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
         rows = shard.columns["movie_id"] if table == "target" else shard.columns["history"][:, -1]
-        return saturating_influence(n_passes * np.bincount(rows, minlength=len(shard.weights[table])), 20)
+        return saturating_influence(n_passes * np.bincount(rows, minlength=len(shard.weights[table])))
 
     def encode(self, layers: Layers, inputs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The final state of each session, given the sessions' embeddings one after another.
@@ -130,12 +132,9 @@ class RecurrentModel(Recommender):
         """Learn from every history and next movie of stored ``sequence_steps`` to choose among distinct ``movies``."""
         # The padding is skipped by its length, so any movie of the history will do.
         padded = f"concat(array_repeat(history[0], {HISTORY_LENGTH} - size(history)), history)"
-        samples = materialize(
-            with_history(steps).selectExpr(*PAIR, f"{padded} AS history", "size(history) AS length")
-        )
-        weights = Trainer(samples, [learner], group="user_id", shard_examples=100_000).fit(passes, 1)
-        tables = {"watched": "movie_id", "target": "movie_id", NETWORK: "row_id"}.items()
-        watched, learned, network = concurrently(steps.sparkSession, *(partial(weights.table, *t) for t in tables))
+        samples = materialize(with_history(steps).selectExpr(*PAIR, f"{padded} AS history", "size(history) AS length"))
+        weights = Trainer(samples, [learner], "user_id", _SHARD_SAMPLES).fit(passes, passes_per_merge=1)
+        watched, learned, network = weights.tables(watched="movie_id", target="movie_id", network="row_id")
 
         # Half an observation gives a movie that never came next a small chance.
         prior = "array(float(ln(coalesce(count, 0) + 0.5)))"

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from reelwright.functions.arrays import best_cells, chunks, flatten, owners, to_matrix
 from reelwright.functions.columns import named
 from reelwright.operators.frames import stack
-from reelwright.operators.popularity import BY_SCORE
 from reelwright.operators.ranking import number_rows, top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.similarity import tiles
 from reelwright.similarity.routing import product_ceiling, route
 
 _SCORES = "user_id bigint, movie_id bigint, score double"
+_BEST_FIRST = ["-score", "movie_id"]
 _CHUNK_CELLS = 1 << 21
 # Scores are single precision, so a ceiling may fall short of one by its rounding error.
 _ROUNDING = 1e-4
@@ -31,7 +31,7 @@ def best_unseen(
     """Exact top-n lists under any scorer. Users pass every shard of the movies and keep ``n`` from each."""
     n_shards = tiles.count_blocks(movies.count(), shard_rows)
     hits = _visit_all(users, tiles.hash_blocks(movies, "movie_id", n_shards), n_shards, seen, scorer, n)
-    return top_per_group(hits, ["user_id"], BY_SCORE, n)
+    return top_per_group(hits, ["user_id"], _BEST_FIRST, n)
 
 
 def best_unseen_bounded(
@@ -55,7 +55,7 @@ def best_unseen_bounded(
     visits = route(materialize(probes), rest, len(rest.first().point), product_ceiling)
     kernel = partial(_best_of_tile, scorer=scorer, n=n)
     later = tiles.meet_unevenly(_with_seen(visits, rest, seen), users, rest, kernel, _SCORES)
-    return top_per_group(stack([first, later]), ["user_id"], BY_SCORE, n)
+    return top_per_group(stack([first, later]), ["user_id"], _BEST_FIRST, n)
 
 
 def _visit_all(

@@ -10,89 +10,33 @@ examples give the same model, whatever their stored order or the size of the clu
 """
 
 import math
-import zlib
-from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from typing import ClassVar
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwright.functions.arrays import add_rows, to_blobs, to_lists, to_matrix
+from reelwright.functions.arrays import to_lists, to_matrix
 from reelwright.functions.columns import named
+from reelwright.models.learner import Learner
+from reelwright.models.training_tasks import CHANGES, STATE, merge_changes, pool_changes, train_shard
+from reelwright.operators.frames import deal_groups
 from reelwright.runtime.scratch import materialize
+from reelwright.runtime.session import concurrently
 
 # The most examples that one task trains on.
 SHARD_EXAMPLES = 500_000
-# The table that holds a model's layers. Its size depends on the architecture alone, and every shard has all of it.
-NETWORK = "network"
+# With more shards than this, changes are first pooled in teams, so that no task gets a popular row from all of them.
+MAX_FAN_IN = 256
 
 # Smaller inputs are still spread over this many tasks, as long as each gets enough examples to learn from.
 _MIN_TASKS = 8
 _MIN_EXAMPLES = 2_000
 
-_ROW = [("task", pa.int32()), ("table", pa.string()), ("id", pa.int64()), ("load", pa.float64())]
-_CHANGES = pa.schema([*_ROW, ("vector", pa.binary()), ("change", pa.binary())])
-_STATE = pa.schema([*_ROW, ("vector", pa.binary()), ("is_first_copy", pa.bool_())])
-
-
-@dataclass
-class Shard:
-    """What a task trains on. Id columns hold row numbers into the matrices of ``weights``."""
-
-    columns: dict[str, np.ndarray]
-    weights: dict[str, np.ndarray]
-    # Per table, every row's load summed over all shards at the last merge; empty before the first.
-    total_loads: dict[str, np.ndarray]
-
-
-class Learner(ABC):
-    """The part of a model's training that runs inside one task."""
-
-    # The embedding tables, each with the example columns that hold its ids, singly or as fixed-length lists.
-    tables: ClassVar[Mapping[str, Sequence[str]]]
-    seed: int
-
-    @abstractmethod
-    def initial_rows(self, table: str, ids: np.ndarray) -> np.ndarray:
-        """The starting vectors of some ids; the same in every shard."""
-
-    def initial_network(self) -> np.ndarray | None:
-        """The starting layers as a matrix, if the model has any."""
-        return None
-
-    @abstractmethod
-    def train(self, shard: Shard, n_passes: int, rng: np.random.Generator) -> None:
-        """Improve the shard's weights in place."""
-
-    @abstractmethod
-    def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
-        """A gain and a load per row. A merge adds sum(gain * change) / max(1, sum(load)) to the row."""
-
-    def measure(self, shard: Shard) -> dict[str, float]:
-        """Sums that describe how well the current weights fit the shard."""
-        return {}
-
-
-def scattered_rows(seed: int, table: str, ids: np.ndarray, width: int, deviation: float) -> np.ndarray:
-    """Uniform random vectors that depend on nothing but the seed, the table and the id."""
-    salt = np.random.default_rng([seed, zlib.crc32(table.encode())]).integers(1 << 63, size=width, dtype=np.uint64)
-    # The constants and shifts of the SplitMix64 generator.
-    bits = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + salt
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return ((bits >> 40).astype(np.float32) / 2**24 - 0.5) * (deviation * math.sqrt(12))
-
-
-def saturating_influence(n_updates: np.ndarray, settling_updates: float) -> tuple[np.ndarray, np.ndarray]:
-    """The influence of gradient steps: changes to a rarely touched row add up, those to a settled row average."""
-    return np.ones(len(n_updates)), -np.expm1(-n_updates / settling_updates)
+Measures = dict[str, float]
 
 
 @dataclass(frozen=True)
@@ -101,10 +45,14 @@ class Weights:
 
     state: DataFrame
 
-    def table(self, name: str, id_column: str) -> DataFrame:
-        """An embedding table as stored rows of the id and its ``vector``."""
-        rows = self.state.where(f"table = '{name}' AND is_first_copy").selectExpr(f"id AS {id_column}", "vector")
-        return materialize(rows.mapInArrow(_decode_vectors, f"{id_column} bigint, vector array<float>"))
+    def tables(self, **id_columns: str) -> list[DataFrame]:
+        """The named embedding tables, each as stored rows of its id column and a ``vector``."""
+
+        def table(name: str, id_column: str) -> DataFrame:
+            rows = self.state.where(f"table = '{name}' AND is_first_copy").selectExpr(f"id AS {id_column}", "vector")
+            return materialize(rows.mapInArrow(_decode_vectors, f"{id_column} bigint, vector array<float>"))
+
+        return concurrently(self.state.sparkSession, *(partial(table, *entry) for entry in id_columns.items()))
 
 
 class Trainer:
@@ -126,56 +74,64 @@ class Trainer:
         part_size = math.ceil(max(n_examples, 1) / self._n_shards / 8)
         split = examples.groupBy(group).agg(*named(n_parts=f"ceil(count(*) / {part_size})")).where("n_parts > 1")
         turn = f"xxhash64({', '.join(examples.columns)})"
-        shard = f"int(pmod(xxhash64({group}, pmod({turn}, coalesce(n_parts, 1))), {self._n_shards}))"
+        shard = f"int(pmod(hash({group}) + pmod({turn}, coalesce(n_parts, 1)), {self._n_shards}))"
         tasks = f"explode(sequence({shard}, {self._n_tasks - 1}, {self._n_shards}))"
         self.examples = examples.join(materialize(split), group, "left").selectExpr(
             *examples.columns, f"{turn} AS turn", f"{tasks} AS task"
         )
 
     def fit(self, n_passes: int, passes_per_merge: int) -> Weights:
-        """Train for ``n_passes``."""
+        """Train the only learner for ``n_passes``. Merging more often costs shuffles and gains a little accuracy."""
         state = None
         for burst in _bursts([n_passes], passes_per_merge):
-            state = self._advance(state, [burst], measured=())
+            state = self._advance(state, burst, measured=())
         return Weights(state)
 
-    def pass_by_pass(self) -> Iterator[tuple[Weights, dict[str, float]]]:
-        """Train for as long as the caller iterates, giving the weights and their measures after each pass."""
-        state = self._advance(None, [range(0, 1)], measured=())
+    def pass_by_pass(self) -> Iterator[tuple[Weights, Measures]]:
+        """Train the only learner for as long as the caller iterates, giving weights and measures after each pass."""
+        state = self._advance(None, range(0, 1), measured=())
         for done in count(1):
             # Shards first see the merged weights when they start the next pass, so that is where they measure them.
-            following = self._advance(state, [range(done, done + 1)], measured=[done])
+            following = self._advance(state, range(done, done + 1), measured=[done])
             yield Weights(state), self._measures(following).get((0, done), {})
             state = following
 
-    def learning_curves(self, stops: Sequence[int], passes_per_merge: int) -> dict[tuple[int, int], dict[str, float]]:
+    def learning_curves(self, stops: Sequence[int], passes_per_merge: int) -> dict[tuple[int, int], Measures]:
         """The measures of every learner, by its position, after each of the given numbers of passes."""
         bursts = [*_bursts(sorted(stops), passes_per_merge), range(max(stops), max(stops))]
         state, curves = None, {}
-        # A model with one shard has nothing to merge and runs to the end in a single task.
+        # A model with one shard has nothing to merge and runs to the end in one step.
         while self._n_shards > 1 and len(bursts) > 1:
-            state = self._advance(state, [bursts.pop(0)], stops)
+            state = self._advance(state, bursts.pop(0), stops)
             curves |= self._measures(state)
         return curves | self._measures(self._train(state, bursts, stops))
 
-    def _advance(self, state: DataFrame | None, bursts: Sequence[range], measured: Collection[int]) -> DataFrame:
-        owner = f"int(pmod(xxhash64(task div {self._n_shards}, table, id), {self._n_tasks}))"
-        changes = self._train(state, bursts, measured).selectExpr("*", f"{owner} AS owner")
-        merge = partial(_merge_changes, self._n_shards)
-        owners = changes.repartitionById(self._n_tasks, "owner").groupBy("owner")
-        return materialize(owners.applyInArrow(lambda rows: merge(rows), from_arrow_schema(_STATE)))
+    def _advance(self, state: DataFrame | None, burst: range, measured: Collection[int]) -> DataFrame:
+        changes = self._train(state, [burst], measured)
+        if self._n_shards > MAX_FAN_IN:
+            changes = self._per_row(changes, math.isqrt(self._n_shards), pool_changes, CHANGES)
+        return materialize(self._per_row(changes, self._n_shards, merge_changes, STATE))
 
     def _train(self, state: DataFrame | None, bursts: Sequence[range], measured: Collection[int]) -> DataFrame:
-        train = partial(_train_shard, self._learners, self._n_shards, bursts, measured)
-        tasks = self.examples.repartitionById(self._n_tasks, "task").groupBy("task")
+        train = partial(train_shard, self._learners, self._n_shards, bursts, measured)
+        shards = self._by_task(self.examples)
         if state is None:
-            return tasks.applyInArrow(lambda examples: train(examples, None), from_arrow_schema(_CHANGES))
-        held = state.where("vector IS NOT NULL").repartitionById(self._n_tasks, "task").groupBy("task")
-        return tasks.cogroup(held).applyInArrow(lambda left, right: train(left, right), from_arrow_schema(_CHANGES))
-
-    def _measures(self, rows: DataFrame) -> dict[tuple[int, int], dict[str, float]]:
-        """Measures travel as rows without a vector: the name as table, the pass as id and the value as load."""
-        sums = rows.where("vector IS NULL").groupBy(*named(learner=f"task div {self._n_shards}"), "id", "table")
+            return shards.applyInArrow(lambda examples: train(examples, None), from_arrow_schema(CHANGES))
+        weights = self._by_task(state.selectExpr("explode(holders) AS task", "table", "id", "load", "vector"))
+        return shards.cogroup(weights).applyInArrow(lambda left, right: train(left, right), from_arrow_schema(CHANGES))
+
+    def _by_task(self, rows: DataFrame) -> GroupedData:
+        return deal_groups(rows, "task", self._n_tasks)
+
+    def _per_row(self, changes: DataFrame, team_size: int, combine: Callable, schema: pa.Schema) -> DataFrame:
+        """Bring the copies of each row within each team of consecutive tasks together."""
+        owner = f"int(pmod(xxhash64(task div {team_size}, table, id), {self._n_tasks}))"
+        owners = deal_groups(changes.selectExpr("*", f"{owner} AS owner"), "owner", self._n_tasks)
+        combine = partial(combine, self._n_shards)
+        return owners.applyInArrow(lambda rows: combine(rows.drop_columns("owner")), from_arrow_schema(schema))
+
+    def _measures(self, rows: DataFrame) -> dict[tuple[int, int], Measures]:
+        sums = rows.where("holders IS NULL").groupBy(*named(learner=f"task div {self._n_shards}"), "id", "table")
         measures = {}
         for learner, n_passes, name, total in sums.sum("load").collect():
             measures.setdefault((learner, n_passes), {})[name] = total
@@ -193,78 +149,6 @@ def _bursts(stops: Sequence[int], passes_per_merge: int) -> list[range]:
     ]
 
 
-def _train_shard(
-    learners: Sequence[Learner],
-    n_shards: int,
-    bursts: Sequence[range],
-    measured: Collection[int],
-    examples: pa.Table,
-    state: pa.Table | None,
-) -> pa.Table:
-    task = examples["task"][0].as_py()
-    learner = learners[task // n_shards]
-    shard, ids = _load_shard(learner, examples.sort_by("turn").drop_columns(["turn", "task"]), state)
-    before = {table: matrix.copy() for table, matrix in shard.weights.items()}
-
-    measures = []
-    for burst in bursts:
-        if burst.start in measured:
-            sums = learner.measure(shard).items()
-            measures += [{"task": task, "table": name, "id": burst.start, "load": float(x)} for name, x in sums]
-        if burst:
-            learner.train(shard, len(burst), np.random.default_rng([learner.seed, task % n_shards, burst.start]))
-
-    parts = [pa.Table.from_pylist(measures, _CHANGES)]
-    for table, matrix in shard.weights.items() if bursts[-1] else ():
-        equal = np.ones(len(matrix))
-        gain, load = (equal, equal) if table == NETWORK else learner.influence(shard, table, len(bursts[-1]))
-        change = (matrix - before[table]) * gain[:, None].astype(np.float32)
-        keys = [np.full(len(matrix), task, np.int32), pa.repeat(table, len(matrix)), ids[table], load]
-        parts.append(pa.table([*keys, to_blobs(before[table]), to_blobs(change)], schema=_CHANGES))
-    return pa.concat_tables(parts)
-
-
-def _load_shard(learner: Learner, examples: pa.Table, state: pa.Table | None) -> tuple[Shard, dict[str, np.ndarray]]:
-    """The shard, and per table the sorted ids that its row numbers stand for."""
-    columns = {
-        name: to_matrix(column) if pa.types.is_list(column.type) else np.asarray(column)
-        for name, column in zip(examples.column_names, examples.columns)
-    }
-    shard, ids = Shard(columns, weights={}, total_loads={}), {}
-    for table, names in learner.tables.items():
-        ids[table] = np.unique(np.concatenate([columns[name].ravel() for name in names]))
-        columns.update({name: np.searchsorted(ids[table], columns[name]) for name in names})
-    if state is None:
-        shard.weights = {table: learner.initial_rows(table, table_ids) for table, table_ids in ids.items()}
-        if (network := learner.initial_network()) is not None:
-            shard.weights[NETWORK], ids[NETWORK] = network, np.arange(len(network))
-        return shard, ids
-    for table in state["table"].unique().to_pylist():
-        rows = state.filter(pc.equal(state["table"], table)).sort_by("id")
-        ids[table], shard.total_loads[table] = np.asarray(rows["id"]), np.asarray(rows["load"])
-        shard.weights[table] = to_matrix(rows["vector"]).copy()
-    return shard, ids
-
-
-def _merge_changes(n_shards: int, changes: pa.Table) -> pa.Table:
-    """Apply all shards' changes to each row, and return a copy of the new row for each of these shards."""
-    is_measure = changes["vector"].is_null()
-    parts = [pa.Table.from_pylist(changes.filter(is_measure).to_pylist(), _STATE)]
-    changes = changes.filter(pc.invert(is_measure))
-    tables = pc.index_in(changes["table"], changes["table"].unique())
-    kinds = np.asarray(changes["task"]).astype(np.int64) // n_shards << 8 | np.asarray(tables)
-    for kind in np.unique(kinds):
-        rows = changes.filter(kinds == kind).sort_by([("id", "ascending"), ("task", "ascending")])
-        _, firsts, row_of_copy = np.unique(rows["id"], return_index=True, return_inverse=True)
-        loads = np.bincount(row_of_copy, rows["load"])[row_of_copy]
-        merged = to_matrix(rows["vector"].take(firsts)).copy()
-        add_rows(merged, row_of_copy, to_matrix(rows["change"]) / np.maximum(loads, 1)[:, None].astype(np.float32))
-        is_first = firsts[row_of_copy] == np.arange(rows.num_rows)
-        keys = [rows["task"], rows["table"], rows["id"], loads]
-        parts.append(pa.table([*keys, to_blobs(merged[row_of_copy]), is_first], schema=_STATE))
-    return pa.concat_tables(parts)
-
-
 def _decode_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.set_column(1, "vector", to_lists(to_matrix(batch["vector"])))

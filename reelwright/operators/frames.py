@@ -3,7 +3,10 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+
+# Beyond this many tasks in a stage, Spark's bookkeeping costs more than the parallelism gains.
+MAX_TASKS = 100_000
 
 
 def with_totals(rows: DataFrame, *totals: DataFrame) -> DataFrame:
@@ -41,3 +44,11 @@ def spread_by(rows: DataFrame, *key: str) -> DataFrame:
     spark = rows.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(n_tasks, *key)
+
+
+def deal_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by a column that counts from 0, dealing the groups to tasks in turn.
+
+    Hashing a few heavy groups would give some tasks two or three of them and others none.
+    """
+    return rows.repartitionById(min(n_groups, MAX_TASKS), number).groupBy(number)

@@ -11,7 +11,12 @@ from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
 from reelwright.sources.store import Store, publish
-from reelwright.sources.tables import DELIVERED_TABLES
+from reelwright.sources.tables import DELIVERED_TABLES, read_delivery
+
+
+def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read delivered ratings, movies and optional tags into one typed table, checking their columns."""
+    return read_delivery(spark, data_dir)
 
 
 def dataset_info(spark: SparkSession, data_dir: str) -> DataFrame:

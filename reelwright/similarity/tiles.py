@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwright.functions.columns import named
+from reelwright.operators.frames import MAX_TASKS, deal_groups
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
 
@@ -22,8 +23,6 @@ from reelwright.runtime.session import concurrently
 SHARD_ROWS = 65_536
 LANE_ROWS = 16_384
 
-_MAX_TASKS = 100_000
-
 Kernel = Callable[[pa.Table, pa.Table], Iterable[Mapping[str, Any]]]
 
 
@@ -61,8 +60,7 @@ def meet_evenly(
     first_tile = f"int(block * {n_lanes})"
     left = probes.selectExpr("*", f"{first_tile} + int(pmod(xxhash64({key}), {n_lanes})) AS tile")
     right = blocks.selectExpr("*", f"explode(sequence({first_tile}, {first_tile} + {n_lanes - 1})) AS tile")
-    n_tasks = min(n_blocks * n_lanes, _MAX_TASKS)
-    tiles = (_fresh(side).repartitionById(n_tasks, "tile").groupBy("tile") for side in (left, right))
+    tiles = (deal_groups(_fresh(side), "tile", n_blocks * n_lanes) for side in (left, right))
     return _run(*tiles, kernel, schema)
 
 
@@ -89,7 +87,7 @@ def meet_in_place(probes: DataFrame, blocks: DataFrame, kernel: Kernel, schema:
 def _grouped(side: DataFrame, tile: list[str], n_probes: int) -> GroupedData:
     # Tiles are small in bytes but heavy to score, so their number of tasks is not left to adaptive execution.
     n_tasks = max(side.sparkSession.sparkContext.defaultParallelism, count_blocks(n_probes, LANE_ROWS))
-    return _fresh(side).repartition(min(n_tasks, _MAX_TASKS), *tile).groupBy(*tile)
+    return _fresh(side).repartition(min(n_tasks, MAX_TASKS), *tile).groupBy(*tile)
 
 
 def _fresh(side: DataFrame) -> DataFrame:

@@ -21,19 +21,19 @@ _LIST_TYPE = "array<string>"
 _AS_FIELD = {"double": "nanvl({}, NULL)", "string": "nullif({}, '')", "array": "to_json({})", "struct": "to_json({})"}
 
 
-def read_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, dataset: str, number_lines: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of them, with the declared types of ``dataset``.
 
     Columns are found by header name and further ones are ignored. Empty fields are null, lists are
-    read from their literals, and a field that does not fit its type fails the job. Ratings without a
-    ``line_no`` column are numbered in the order of their files and lines.
+    read from their literals, and a field that does not fit its type fails the job. With
+    ``number_lines``, ratings may lack ``line_no`` and are numbered in the order of their files and lines.
     """
     declared = SCHEMAS[dataset]
     # Only text can hold line breaks. Files without any stay splittable, so one huge file is read in parallel.
     has_text = any("string" in data_type for data_type in declared.values())
     reader = spark.read.options(**CSV_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
     columns = {header: HEADER_ALIASES.get(header, header) for header in reader.csv(path).columns}
-    require_columns(path, columns.values(), set(declared) - {"line_no"})
+    require_columns(path, columns.values(), set(declared) - {"line_no"} if number_lines else declared)
 
     scalars = {name: data_type for name, data_type in declared.items() if data_type != _LIST_TYPE}
     schema = ddl({header: scalars.get(name, "string") for header, name in columns.items()})

@@ -13,7 +13,9 @@ OPTIONAL_TABLES = frozenset({"movie_tags", "genre_aliases"})
 DELIVERED_TABLES = ("ratings", "movies", "movie_tags")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, optional: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, *, optional: bool = False, number_lines: bool = True
+) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``, with the table's declared columns and types."""
     files, declared = Files(spark, str(folder)), SCHEMAS[name]
     parquet_path, csv_path = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
@@ -22,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, optional: bool =
         require_columns(parquet_path, rows.columns, declared)
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()))
     if files.exists(csv_path):
-        return read_csv(spark, csv_path, name)
+        return read_csv(spark, csv_path, name, number_lines)
     if name == "genre_aliases" and files.exists(f"{folder}/{name}.json"):
         return read_alias_object(spark, f"{folder}/{name}.json")
     if optional or name in OPTIONAL_TABLES:

@@ -2,7 +2,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from reelwright.errors import EmptyLoadError, MissingInputError
+from reelwright.errors import EmptyLoadError, MissingColumnsError, MissingInputError
 from reelwright.jobs import refresh
 from reelwright.jobs.full_load import STAR_TABLES, etl_full_load
 from reelwright.jobs.refresh import daily_refresh
@@ -112,17 +112,22 @@ def test_a_refresh_applies_each_kind_of_change_once_even_after_a_failure(spark,
 
 def test_load_and_refresh_equal_one_load_of_everything(spark, odd_dir, tmp_path):
     tables = odd_tables()
-    first = data_folder(tmp_path / "first", **tables | {"ratings": tables["ratings"][::2]})
-    etl_full_load(spark, first, tmp_path / "store")
-    daily_refresh(spark, data_folder(tmp_path / "second", ratings=tables["ratings"][1::2]), tmp_path / "store")
+    first, second = ({name: tables[name][half::2] for name in ("ratings", "movies")} for half in (0, 1))
+    etl_full_load(spark, data_folder(tmp_path / "first", **tables | first), tmp_path / "store")
+    daily_refresh(spark, data_folder(tmp_path / "second", **second), tmp_path / "store")
     store = Store(spark, tmp_path / "store")
     facts = resolve_facts(*map(store.table, ("ratings", "users", "movies")))
     assert rows_of(facts, "user_id", "movie_id", "rating", "rated_at") == loadable_ratings(odd_dir)
     assert store.table("ratings").count() == facts.count()
     assert_same_rows(store.table("clean_ratings"), expected("clean_ratings", odd_dir))
+    assert_same_rows(loading.normalize_genres(spark, store.root), expected("normalize_genres", odd_dir))
     assert rows_of(store.table("users"), "user_id") == rows_of(expected("user_features", odd_dir), "user_id")
 
 
-def test_a_refresh_needs_a_loaded_store(spark, odd_dir, tmp_path):
+def test_a_refresh_needs_a_loaded_store_and_numbered_lines(spark, odd_dir, tmp_path):
     with pytest.raises(MissingInputError):
-        daily_refresh(spark, odd_dir, tmp_path)
+        daily_refresh(spark, odd_dir, tmp_path / "store")
+    (tmp_path / "ratings.csv").write_text("user_id,movie_id,rating,ts_epoch\n1,1,4,5\n")
+    with pytest.raises(MissingColumnsError, match="line_no"):
+        daily_refresh(spark, tmp_path, tmp_path / "store")
+    assert [run["status"] for run in run_records(tmp_path / "store", "daily_refresh")] == ["failed", "failed"]

@@ -5,10 +5,12 @@ import numpy as np
 import pytest
 
 from reelwright.functions.arrays import sigmoid
+from reelwright.models import training
 from reelwright.models.factors import FactorLearner, FactorModel, FactorSettings
+from reelwright.models.learner import Shard, scattered_rows
 from reelwright.models.neural import NeuralLearner, score_all
 from reelwright.models.recurrent import RecurrentLearner
-from reelwright.models.training import Shard, Trainer, scattered_rows
+from reelwright.models.training import Trainer
 from reelwright.operators.evaluation import rating_errors
 from reelwright.runtime.scratch import materialize
 from tests.support import frame, rows_of
@@ -69,7 +71,7 @@ def test_learning_curves_agree_with_the_fitted_model_across_shards(spark):
     ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
     trainer = Trainer(ratings, [FactorLearner(4, 0.05, 3.0, seed=1, held_out_fold=1)], group="user_id")
     weights = trainer.fit(4, passes_per_merge=2)
-    model = FactorModel(weights.table("user", "user_id"), weights.table("movie", "movie_id"), 3.0, {})
+    model = FactorModel(*weights.tables(user="user_id", movie="movie_id"), 3.0, {})
     errors = rating_errors(model.predict(ratings.where("fold = 1"))).first()
     curves = trainer.learning_curves([2, 4], passes_per_merge=2)
     assert curves[0, 4]["n"] == errors.n_pairs
@@ -77,6 +79,17 @@ def test_learning_curves_agree_with_the_fitted_model_across_shards(spark):
     assert curves[0, 4]["squared"] < curves[0, 2]["squared"]
 
 
+def test_pooling_changes_in_teams_does_not_alter_the_model(spark, monkeypatch):
+    ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
+    learners = [FactorLearner(factors, 0.05, 3.0, seed=1, held_out_fold=1) for factors in (2, 5)]
+    trainer = Trainer(ratings, learners, group="user_id", shard_examples=3600)
+    direct = trainer.learning_curves([1, 2], passes_per_merge=1)
+    monkeypatch.setattr(training, "MAX_FAN_IN", 2)
+    pooled = trainer.learning_curves([1, 2], passes_per_merge=1)
+    assert len(direct) == 4
+    assert pooled == {run: pytest.approx(measures, rel=1e-5) for run, measures in direct.items()}
+
+
 @pytest.mark.parametrize("loss", ["cross_entropy", "squared"])
 def test_neural_gradients_match_finite_differences(loss):
     learner = replace(NeuralLearner(loss, 3, 5, 4), user_decay=0.0, movie_decay=0.0, embedding_rate=1.0)
