@@ -13,6 +13,7 @@ from reelwright.functions.columns import literal
 from reelwright.jobs.runs import recorded_run
 from reelwright.operators import enrichment
 from reelwright.operators.frames import stack
+from reelwright.operators.sampling import draw_rows
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
@@ -25,13 +26,18 @@ def enrich_movies(
     output_dir: str | None = None,
     catalogue_dir: str | None = None,
     batches: int = 1,
+    sample_size: int | None = None,
 ) -> DataFrame:
     """Enrich all cleaned movies afresh, save them with the failures and a summary, and return their main columns.
 
     The movies are those of the loaded store at ``catalogue_dir`` or, without one, those of the data folder.
+    For a trial run, ``sample_size`` picks that many of them at random; ``enrich_resume`` can do the rest.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    enrich(_cleaned_movies(inputs, catalogue_dir), inputs, store, resume=False, batches=batches)
+    movies = _cleaned_movies(inputs, catalogue_dir)
+    if sample_size is not None:
+        movies = draw_rows(movies, ["movie_id"], sample_size)
+    enrich(movies, inputs, store, resume=False, batches=batches)
     return store.table("enriched_movies").select(*enrichment.SEARCH_COLUMNS, *enrichment.MAIN_FIELDS)
 
 

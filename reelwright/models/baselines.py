@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from reelwright.models.base import Recommender
 from reelwright.operators.exploration import movie_totals
+from reelwright.operators.frames import spread_by
 from reelwright.operators.popularity import same_list_for
 from reelwright.operators.ranking import top_overall
 from reelwright.operators.sampling import index_ids
@@ -52,7 +53,8 @@ class RandomBaseline(Recommender):
             (taken, turn) -> concat(taken, array({drawn})))"""
         uniform = f"shiftrightunsigned(xxhash64({self.seed}, 'score', user_id, turn), 11) / pow(2, 53)"
         return (
-            users.selectExpr("user_id", f"posexplode({draws}) AS (turn, movie_index)")
+            spread_by(users, "user_id")
+            .selectExpr("user_id", f"posexplode({draws}) AS (turn, movie_index)")
             .join(self.movies, "movie_index")
             .selectExpr("user_id", "movie_id", f"{uniform} AS score", "turn + 1 AS rank")
         )

@@ -1,8 +1,7 @@
 """A latent-factor rating model: mean + user bias + movie bias + user factors . movie factors."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import product
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
@@ -13,7 +12,7 @@ from reelwright.functions.columns import literal
 from reelwright.functions.numbers import clip_rating
 from reelwright.models.base import RatingPredictor
 from reelwright.models.learner import Learner, Shard, scattered_rows
-from reelwright.models.retrieval import best_unseen_bounded
+from reelwright.models.retrieval import best_unseen_bounded, score_pairs
 from reelwright.models.training import Trainer
 from reelwright.operators.cleaning import PAIR
 from reelwright.settings import DEFAULT_RATING, LIST_LENGTH, MAX_RATING, MIN_RATING, SEED
@@ -60,20 +59,8 @@ class FactorModel(RatingPredictor):
 
     def predict(self, pairs: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """An unknown user or movie contributes nothing. The additional column ``known`` is true if neither is."""
-        users = self.users.withColumnRenamed("vector", "taste")
-        movies = self.movies.withColumnRenamed("vector", "traits")
-        terms = "transform(taste, (value, index) -> if(index = 0, 0D, double(value) * traits[index]))"
-        affinity = f"aggregate({terms}, 0D, (total, term) -> total + term)"
-        parts = " + ".join(f"coalesce({part}, 0D)" for part in ("taste[0]", "traits[0]", affinity))
-        return (
-            pairs.join(movies, "movie_id", "left")
-            .join(users, "user_id", "left")
-            .selectExpr(
-                *pairs.columns,
-                "taste IS NOT NULL AND traits IS NOT NULL AS known",
-                f"{clip_rating(f'{literal(self.mean_rating)} + {parts}')} AS prediction",
-            )
-        )
+        scored = score_pairs(pairs, self.users, self.movies, 1 + self.parameters["factors"], score_rows)
+        return scored.selectExpr(*pairs.columns, "known", f"{self._as_rating('raw_score')} AS prediction")
 
     def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """The unseen movies with the highest predicted rating. Users unknown to the model get none."""
@@ -81,45 +68,29 @@ class FactorModel(RatingPredictor):
         tastes = self.users.join(users, "user_id", "left_semi")
         lists = best_unseen_bounded(
             tastes.selectExpr("*", f"array(vector[0], 1D, {length}) AS point"),
-            self.movies.selectExpr("*", f"array(1D, vector[0], {length}) AS point"),
+            self.movies.selectExpr("*", f"array(1D, vector[0], {length}) AS point", "vector[0] AS promise"),
             history,
-            score_against_mean,
+            score_all,
             n,
         )
-        return lists.selectExpr(*PAIR, f"{clip_rating(f'{literal(self.mean_rating)} + score')} AS score", "rank")
+        return lists.selectExpr(*PAIR, f"{self._as_rating('score')} AS score", "rank")
+
+    def _as_rating(self, score: str) -> str:
+        return clip_rating(f"{literal(self.mean_rating)} + {score}")
+
+
+def score_rows(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    """How far above the mean rating each user is expected to rate the movie in the same row."""
+    return (users[:, 1:] * movies[:, 1:]).sum(axis=1) + users[:, 0] + movies[:, 0]
 
 
-def score_against_mean(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+def score_all(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
     """How far above the mean rating each user is expected to rate each movie."""
     scores = np.column_stack([np.ones(len(users), np.float32), users[:, 1:]]) @ movies.T
     scores += users[:, :1]
     return scores
 
 
-def cross_validate(ratings: DataFrame, grid: Sequence[FactorSettings], n_folds: int, seed: int = SEED) -> DataFrame:
-    """RMSE and MAE per setting and ``fold``, each fold predicted by a model trained on the others.
-
-    All models train side by side, and settings that differ only in their passes share one run.
-    """
-    examples = ratings.selectExpr(*PAIR, "rating", f"int(pmod(xxhash64({seed}, user_id, movie_id), {n_folds})) fold")
-    means = examples.selectExpr(
-        *(f"coalesce(avg(if(fold != {fold}, rating, NULL)), {DEFAULT_RATING}D)" for fold in range(n_folds))
-    ).first()
-    shapes = sorted({(setting.factors, setting.regularization) for setting in grid}, reverse=True)
-    runs = list(product(shapes, range(n_folds)))
-    learners = [FactorLearner(*shape, means[fold], seed, held_out_fold=fold) for shape, fold in runs]
-    stops = sorted({setting.passes for setting in grid})
-    curves = Trainer(examples, learners, group="user_id").learning_curves(stops, PASSES_PER_MERGE)
-
-    results = []
-    for setting, fold in product(grid, range(n_folds)):
-        sums = curves.get((runs.index(((setting.factors, setting.regularization), fold)), setting.passes))
-        errors = ((sums["squared"] / sums["n"]) ** 0.5, sums["absolute"] / sums["n"]) if sums else (None, None)
-        results.append((setting.factors, setting.passes, setting.regularization, fold, *errors))
-    schema = "factors int, passes int, regularization double, fold int, rmse double, mae double"
-    return ratings.sparkSession.createDataFrame(results, schema)
-
-
 class _Batch(NamedTuple):
     """Some users or movies with all their ratings in the shard, padded to the same number."""
 
@@ -170,7 +141,7 @@ class FactorLearner(Learner):
         errors = np.empty(len(held_out))
         for chunk in chunks(len(held_out), _BATCH_RATINGS):
             users, movies = (shard.weights[side][shard.columns[f"{side}_id"][held_out[chunk]]] for side in self.tables)
-            predicted = self.mean_rating + users[:, 0] + movies[:, 0] + np.vecdot(users[:, 1:], movies[:, 1:])
+            predicted = self.mean_rating + score_rows(users, movies)
             errors[chunk] = np.clip(predicted, MIN_RATING, MAX_RATING) - shard.columns["rating"][held_out[chunk]]
         return {"n": len(errors), "squared": errors @ errors, "absolute": np.abs(errors).sum()} if len(errors) else {}
 

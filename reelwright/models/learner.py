@@ -9,6 +9,8 @@ from typing import ClassVar
 
 import numpy as np
 
+from reelwright.functions.arrays import chunks
+
 # The table that holds a model's layers. Its size depends on the architecture alone, and every shard has all of it.
 NETWORK = "network"
 
@@ -54,11 +56,13 @@ class Learner(ABC):
 def scattered_rows(seed: int, table: str, ids: np.ndarray, width: int, deviation: float) -> np.ndarray:
     """Uniform random vectors that depend on nothing but the seed, the table and the id."""
     salt = np.random.default_rng([seed, zlib.crc32(table.encode())]).integers(1 << 63, size=width, dtype=np.uint64)
-    # The constants and shifts of the SplitMix64 generator.
-    bits = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + salt
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return ((bits >> 40).astype(np.float32) / 2**24 - 0.5) * (deviation * math.sqrt(12))
+    rows = np.empty((len(ids), width), np.float32)
+    for chunk in chunks(len(ids), 1024):
+        # The constants and shifts of the SplitMix64 generator.
+        bits = ids[chunk].astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + salt
+        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        rows[chunk] = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB) >> 40
+    return (rows / 2**24 - 0.5) * (deviation * math.sqrt(12))
 
 
 def saturating_influence(n_updates: np.ndarray, settling_updates: float = 20) -> tuple[np.ndarray, np.ndarray]:

@@ -6,16 +6,14 @@ from itertools import islice
 from typing import ClassVar, Literal, NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelwright.functions.arrays import chunks, sigmoid, to_matrix
+from reelwright.functions.arrays import chunks, sigmoid
 from reelwright.functions.columns import literal
 from reelwright.models.base import RatingPredictor
 from reelwright.models.layers import Adam, Layers, Layout, descend_rows, shuffled_batches
 from reelwright.models.learner import NETWORK, Learner, Shard, saturating_influence, scattered_rows
-from reelwright.models.retrieval import best_unseen
+from reelwright.models.retrieval import best_unseen, score_pairs
 from reelwright.models.training import Trainer, Weights
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import reshuffled, stack
@@ -184,20 +182,10 @@ class NeuralModel(RatingPredictor):
         return lists.selectExpr(*PAIR, f"{_as_rating('score')} AS score", "rank")
 
     def predict(self, pairs: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        layers = self.layers()
-
-        @F.arrow_udf("float")
-        def logit(inputs: pa.Array) -> pa.Array:
-            return pa.array(_forward(layers, to_matrix(inputs))[-1][:, 0])
-
-        embedded = (
-            pairs.join(self.movies.withColumnRenamed("vector", "traits"), "movie_id", "left")
-            .join(self.users, "user_id", "left")
-            .selectExpr(*pairs.columns, "concat(vector, traits) AS inputs")
-        )
-        blank = f"array_repeat(float(0), {len(layers['first'])})"
-        return embedded.withColumn("logit", logit(F.expr(f"coalesce(inputs, {blank})"))).selectExpr(
-            *pairs.columns, f"nvl2(inputs, {_as_rating('logit')}, {UNKNOWN_RATING}D) AS prediction"
+        """The output stretched onto the rating scale, or a fixed rating if the user or the movie is unknown."""
+        width, score = self.parameters["embedding_size"], partial(_score_rows, self.layers())
+        return score_pairs(pairs, self.users, self.movies, width, score).selectExpr(
+            *pairs.columns, f"if(known, {_as_rating('raw_score')}, {UNKNOWN_RATING}D) AS prediction"
         )
 
     def layers(self) -> Layers:
@@ -225,6 +213,10 @@ def score_all(layers: Layers, users: np.ndarray, movies: np.ndarray) -> np.ndarr
     return logits + (second_shifts @ layers["output"] + layers["output_bias"])
 
 
+def _score_rows(layers: Layers, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    return _forward(layers, np.hstack([users, movies]))[-1][:, 0]
+
+
 def _forward(layers: Layers, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.maximum(inputs @ layers["first"] + layers["first_bias"], 0)
     second = np.maximum(first @ layers["second"] + layers["second_bias"], 0)

@@ -1,4 +1,4 @@
-"""Each user's best unseen movies under a model that scores a user's ``vector`` against a movie's."""
+"""Applying models that score a user's ``vector`` against a movie's: to given pairs, or to find the best movies."""
 
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwright.functions.arrays import best_cells, chunks, flatten, owners, to_matrix
 from reelwright.functions.columns import named
@@ -25,6 +26,30 @@ _ROUNDING = 1e-4
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def score_pairs(
+    pairs: DataFrame, users: DataFrame, movies: DataFrame, width: int, score_rows: Callable[..., np.ndarray]
+) -> DataFrame:
+    """Add whether both the user and the movie are ``known``, and a ``raw_score`` of their vectors.
+
+    ``score_rows`` scores a matrix of user vectors against one of movie vectors, row by row. An unknown
+    user or movie is a row of zeros.
+    """
+
+    def or_zeros(vectors: pa.Array) -> np.ndarray:
+        matrix = np.zeros((len(vectors), width), np.float32)
+        matrix[np.asarray(vectors.is_valid())] = np.asarray(vectors.flatten()).reshape(-1, width)
+        return matrix
+
+    @F.arrow_udf("double")
+    def score(tastes: pa.Array, traits: pa.Array) -> pa.Array:
+        return pa.array(score_rows(or_zeros(tastes), or_zeros(traits)), pa.float64())
+
+    with_traits = pairs.join(movies.selectExpr("movie_id", "vector AS traits"), "movie_id", "left")
+    embedded = with_traits.join(users.selectExpr("user_id", "vector AS taste"), "user_id", "left")
+    known = named(known="taste IS NOT NULL AND traits IS NOT NULL")
+    return embedded.select(*pairs.columns, *known, score("taste", "traits").alias("raw_score"))
+
+
 def best_unseen(
     users: DataFrame, movies: DataFrame, seen: DataFrame, scorer: Scorer, n: int, shard_rows: int = tiles.SHARD_ROWS
 ) -> DataFrame:
@@ -35,18 +60,17 @@ def best_unseen(
 
 
 def best_unseen_bounded(
-    users: DataFrame, movies: DataFrame, seen: DataFrame, scorer: Scorer, n: int, shard_rows: int = tiles.SHARD_ROWS
+    users: DataFrame, movies: DataFrame, seen: DataFrame, scorer: Scorer, n: int, shard_rows: int = 8192
 ) -> DataFrame:
     """``best_unseen`` for scores that never exceed the dot product of a short ``point`` on either side.
 
-    Movies are sharded from the most to the least promising. All users visit the first shard, and go on
+    Movies are sharded by their ``promise``, highest first. All users visit the first shard, and go on
     only to shards that could still beat their n-th movie, which spares them most of the long tail.
     """
     if movies.count() <= shard_rows:
         return best_unseen(users.drop("point"), movies.drop("point"), seen, scorer, n, shard_rows)
-    promise = "aggregate(point, 0D, (total, part) -> total + part)"
-    shards = number_rows(movies, [f"-{promise}", "movie_id"], "place").selectExpr("*", f"place div {shard_rows} block")
-    first = materialize(_visit_all(users, shards.where("block = 0"), 1, seen, scorer, n))
+    shards = number_rows(movies, ["-promise", "movie_id"], "place").selectExpr("*", f"place div {shard_rows} AS block")
+    first = materialize(_visit_all(users.drop("point"), shards.where("block = 0"), 1, seen, scorer, n))
     reached = first.groupBy("user_id").agg(*named(nth=f"if(count(*) = {n}, min(score), NULL)"))
     probes = users.join(reached, "user_id", "left").selectExpr(
         "user_id", "point", f"coalesce(nth - {_ROUNDING}, double('-inf')) AS floor"
@@ -54,7 +78,7 @@ def best_unseen_bounded(
     rest = shards.where("block > 0")
     visits = route(materialize(probes), rest, len(rest.first().point), product_ceiling)
     kernel = partial(_best_of_tile, scorer=scorer, n=n)
-    later = tiles.meet_unevenly(_with_seen(visits, rest, seen), users, rest, kernel, _SCORES)
+    later = tiles.meet_unevenly(_with_seen(visits, rest, seen), users.drop("point"), rest, kernel, _SCORES)
     return top_per_group(stack([first, later]), ["user_id"], _BEST_FIRST, n)
 
 

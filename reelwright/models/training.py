@@ -24,7 +24,7 @@ from reelwright.functions.columns import named
 from reelwright.models.learner import Learner
 from reelwright.models.training_tasks import CHANGES, STATE, merge_changes, pool_changes, train_shard
 from reelwright.operators.frames import deal_groups
-from reelwright.runtime.scratch import materialize
+from reelwright.runtime.scratch import LatestVersion, materialize
 from reelwright.runtime.session import concurrently
 
 # The most examples that one task trains on.
@@ -82,35 +82,35 @@ class Trainer:
 
     def fit(self, n_passes: int, passes_per_merge: int) -> Weights:
         """Train the only learner for ``n_passes``. Merging more often costs shuffles and gains a little accuracy."""
-        state = None
+        state = LatestVersion()
         for burst in _bursts([n_passes], passes_per_merge):
-            state = self._advance(state, burst, measured=())
-        return Weights(state)
+            state.replace(self._advance(state.table, burst, measured=()))
+        return Weights(state.table)
 
     def pass_by_pass(self) -> Iterator[tuple[Weights, Measures]]:
         """Train the only learner for as long as the caller iterates, giving weights and measures after each pass."""
-        state = self._advance(None, range(0, 1), measured=())
+        state = materialize(self._advance(None, range(0, 1), measured=()))
         for done in count(1):
             # Shards first see the merged weights when they start the next pass, so that is where they measure them.
-            following = self._advance(state, range(done, done + 1), measured=[done])
+            following = materialize(self._advance(state, range(done, done + 1), measured=[done]))
             yield Weights(state), self._measures(following).get((0, done), {})
             state = following
 
     def learning_curves(self, stops: Sequence[int], passes_per_merge: int) -> dict[tuple[int, int], Measures]:
         """The measures of every learner, by its position, after each of the given numbers of passes."""
         bursts = [*_bursts(sorted(stops), passes_per_merge), range(max(stops), max(stops))]
-        state, curves = None, {}
+        state, curves = LatestVersion(), {}
         # A model with one shard has nothing to merge and runs to the end in one step.
         while self._n_shards > 1 and len(bursts) > 1:
-            state = self._advance(state, bursts.pop(0), stops)
-            curves |= self._measures(state)
-        return curves | self._measures(self._train(state, bursts, stops))
+            state.replace(self._advance(state.table, bursts.pop(0), stops))
+            curves |= self._measures(state.table)
+        return curves | self._measures(self._train(state.table, bursts, stops))
 
     def _advance(self, state: DataFrame | None, burst: range, measured: Collection[int]) -> DataFrame:
         changes = self._train(state, [burst], measured)
         if self._n_shards > MAX_FAN_IN:
             changes = self._per_row(changes, math.isqrt(self._n_shards), pool_changes, CHANGES)
-        return materialize(self._per_row(changes, self._n_shards, merge_changes, STATE))
+        return self._per_row(changes, self._n_shards, merge_changes, STATE)
 
     def _train(self, state: DataFrame | None, bursts: Sequence[range], measured: Collection[int]) -> DataFrame:
         train = partial(train_shard, self._learners, self._n_shards, bursts, measured)

@@ -1,8 +1,6 @@
-"""Small files on any file system that Spark can reach."""
+"""Small files and temporary folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,22 +33,18 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def create_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a new, uniquely named folder that is removed again when the application ends."""
-        folder = self._create_unique_folder(parent, prefix)
-        self._system.deleteOnExit(self._path(folder))
-        return folder
 
-    @contextmanager
-    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """Create a new, uniquely named folder that is removed again when the block ends."""
-        folder = self._create_unique_folder(parent, prefix)
-        try:
-            yield folder
-        finally:
-            self._system.delete(self._path(folder), True)
+class TemporaryFolder(Files):
+    """A new, uniquely named folder under ``parent``. Such folders are all that this package ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._created = self._path(self.path)
+        self._system.mkdirs(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
 
-    def _create_unique_folder(self, parent: str, prefix: str) -> str:
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
-        return folder
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._created)

@@ -9,14 +9,15 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.errors import ReelwrightError
-from reelwright.runtime.files import Files
+from reelwright.runtime.files import TemporaryFolder
 
-_FOLDERS: dict[str, str] = {}
+# This application's own folder within each shared one.
+_OWN_FOLDERS: dict[str, str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the application."""
-    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -32,9 +33,26 @@ def materialize(table: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(table: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for streams and other applications that never end."""
-    parent = _scratch_folder(table.sparkSession)
-    with Files(table.sparkSession, parent).temporary_folder(parent, "batch") as folder:
-        yield _write_and_read(table, f"{folder}/table")
+    folder = TemporaryFolder(table.sparkSession, _own_folder(table.sparkSession), "batch")
+    try:
+        yield _write_and_read(table, f"{folder.path}/table")
+    finally:
+        folder.remove()
+
+
+class LatestVersion:
+    """Materialises the successive versions of an iterated table, removing each once the next is written."""
+
+    def __init__(self):
+        self.table: DataFrame | None = None
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, table: DataFrame) -> None:
+        previous = self._folder
+        self._folder = TemporaryFolder(table.sparkSession, _own_folder(table.sparkSession), "step")
+        self.table = _write_and_read(table, f"{self._folder.path}/table")
+        if previous:
+            previous.remove()
 
 
 def fallback_folder(context: SparkContext) -> str:
@@ -51,9 +69,10 @@ def _write_and_read(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    """The application's own folder within the shared one."""
+def _own_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or fallback_folder(spark.sparkContext)
-    if shared not in _FOLDERS:
-        _FOLDERS[shared] = Files(spark, shared).create_temporary_folder(shared, "reelwright")
-    return _FOLDERS[shared]
+    if shared not in _OWN_FOLDERS:
+        folder = TemporaryFolder(spark, shared, "reelwright")
+        folder.remove_at_exit()
+        _OWN_FOLDERS[shared] = folder.path
+    return _OWN_FOLDERS[shared]

@@ -35,6 +35,11 @@ def test_a_stopped_run_is_finished_without_loss_or_repeats(spark, odd_dir, tmp_p
     assert Store(spark, tmp_path).table("enrich_progress").count() == len(outcomes)
 
 
+def test_a_trial_run_handles_only_its_sample(spark, odd_dir, tmp_path):
+    enrich_movies(spark, odd_dir, tmp_path, sample_size=7)
+    assert Store(spark, tmp_path).table("enrichment_summary").first().total_processed == 7
+
+
 def test_enrichment_names_the_missing_cleaned_movies(spark, odd_dir, tmp_path):
     with pytest.raises(MissingInputError, match="clean_movies"):
         enrich_movies(spark, odd_dir, catalogue_dir=str(tmp_path))

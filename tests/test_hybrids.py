@@ -27,7 +27,7 @@ def members(spark):
     traits = frame(spark, "movie_id bigint, vector array<float>", [(12, [0.5, 0.5]), (13, [0.0, -1.0])])
     nearest = [(10, 13, 0.8, 1), (10, 12, 0.2, 2), (12, 10, 0.75, 1), (12, 11, 0.25, 2)]
     nearest = frame(spark, "movie_id bigint, neighbour_id bigint, similarity double, rank int", nearest)
-    return {"factor": FactorModel(tastes, traits, 3.0, {}), "text": NeighbourRecommender(nearest)}
+    return {"factor": FactorModel(tastes, traits, 3.0, {"factors": 1}), "text": NeighbourRecommender(nearest)}
 
 
 def test_weighted_lists(members, users, history):

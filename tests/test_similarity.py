@@ -92,11 +92,14 @@ def test_routing_through_several_levels_visits_only_nearby_blocks(spark):
     assert rows_of(visits) == [(1, 0), (1, 1), (91, 29), (91, 30), (91, 31)]
 
 
-def test_approximate_text_neighbours_keep_most_of_the_similarity(spark, medium_dir):
-    found = similar_movies.approx_text_neighbours(spark, medium_dir).toArrow()
-    assert max(map(len, assert_ranked(found, "movie_id", "neighbour_id", "similarity").values())) == 20
-    true = {row[:2]: row[2] for row in rows_of(expected("similar_overviews", medium_dir)) if row[0] != row[1]}
-    found, exact = rows_of(found), [row for row in rows_of(expected("text_neighbours", medium_dir)) if row[3] <= 20]
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_approximate_text_neighbours_keep_most_of_the_similarity(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = similar_movies.approx_text_neighbours(spark, data_dir).toArrow()
+    longest = max(map(len, assert_ranked(found, "movie_id", "neighbour_id", "similarity").values()))
+    true = {row[:2]: row[2] for row in rows_of(expected("similar_overviews", data_dir)) if row[0] != row[1]}
+    found, exact = rows_of(found), [row for row in rows_of(expected("text_neighbours", data_dir)) if row[3] <= 20]
+    assert longest == max(row[3] for row in exact)
     assert [row[2] for row in found] == pytest.approx([true[row[:2]] for row in found])
     assert sum(row[2] for row in found) >= 0.9 * sum(row[2] for row in exact)
     assert {row[0] for row in found if row[2] >= 0.5} == {row[0] for row in exact if row[2] >= 0.5}

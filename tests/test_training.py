@@ -71,7 +71,7 @@ def test_learning_curves_agree_with_the_fitted_model_across_shards(spark):
     ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
     trainer = Trainer(ratings, [FactorLearner(4, 0.05, 3.0, seed=1, held_out_fold=1)], group="user_id")
     weights = trainer.fit(4, passes_per_merge=2)
-    model = FactorModel(*weights.tables(user="user_id", movie="movie_id"), 3.0, {})
+    model = FactorModel(*weights.tables(user="user_id", movie="movie_id"), 3.0, {"factors": 4})
     errors = rating_errors(model.predict(ratings.where("fold = 1"))).first()
     curves = trainer.learning_curves([2, 4], passes_per_merge=2)
     assert curves[0, 4]["n"] == errors.n_pairs
