@@ -79,7 +79,7 @@ def meet_unevenly(visits: DataFrame, probes: DataFrame, blocks: DataFrame, kerne
 
 
 def meet_in_place(probes: DataFrame, blocks: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run a kernel block by block when both stored sides were cut into the same small blocks."""
+    """Run a kernel block by block when stored probes and the searched rows were cut into the same small blocks."""
     n_probes = probes.count()
     return _run(*(_grouped(side, ["block"], n_probes) for side in (probes, blocks)), kernel, schema)
 
