@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from reelwright.models.base import Recommender
 from reelwright.operators.exploration import movie_totals
-from reelwright.operators.frames import spread_by
+from reelwright.operators.partitioning import spread_by
 from reelwright.operators.popularity import same_list_for
 from reelwright.operators.ranking import top_overall
 from reelwright.operators.sampling import index_ids

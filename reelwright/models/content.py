@@ -8,7 +8,7 @@ from reelwright.functions.columns import named
 from reelwright.functions.numbers import clip_rating, is_finite
 from reelwright.models.base import RatingPredictor
 from reelwright.operators.cleaning import PAIR
-from reelwright.operators.frames import reshuffled
+from reelwright.operators.partitioning import reshuffled
 from reelwright.operators.popularity import BY_SCORE, popular_fallback, same_list_for
 from reelwright.operators.ranking import top_per_group
 from reelwright.runtime.scratch import materialize

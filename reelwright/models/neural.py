@@ -16,7 +16,8 @@ from reelwright.models.learner import NETWORK, Learner, Shard, saturating_influe
 from reelwright.models.retrieval import best_unseen, score_pairs
 from reelwright.models.training import Trainer, Weights
 from reelwright.operators.cleaning import PAIR
-from reelwright.operators.frames import reshuffled, stack
+from reelwright.operators.frames import stack
+from reelwright.operators.partitioning import reshuffled
 from reelwright.operators.sampling import implicit_examples
 from reelwright.runtime.scratch import materialize
 from reelwright.settings import LIST_LENGTH, MIN_RATING, RATING_SPAN, SEED

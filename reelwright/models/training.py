@@ -23,7 +23,7 @@ from reelwright.functions.arrays import to_lists, to_matrix
 from reelwright.functions.columns import named
 from reelwright.models.learner import Learner
 from reelwright.models.training_tasks import CHANGES, STATE, merge_changes, pool_changes, train_shard
-from reelwright.operators.frames import deal_groups
+from reelwright.operators.partitioning import deal_groups
 from reelwright.runtime.scratch import LatestVersion, materialize
 from reelwright.runtime.session import concurrently
 

@@ -12,7 +12,8 @@ from reelwright.functions.columns import literal, lookup, named, ordered_list
 from reelwright.functions.numbers import comparable, half_even, highest_first, is_finite, ratio, ratio_or_zero
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.evaluation import CUTOFFS
-from reelwright.operators.frames import reshuffled, spread_by, with_totals
+from reelwright.operators.frames import with_totals
+from reelwright.operators.partitioning import reshuffled, spread_by
 from reelwright.operators.popularity import BY_SCORE
 from reelwright.operators.ranking import first_per_group, top_overall, top_per_group
 from reelwright.runtime.scratch import materialize

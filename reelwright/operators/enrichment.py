@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reelwright.functions.columns import literal
 from reelwright.functions.documents import member, parse_object
 from reelwright.functions.numbers import percent
-from reelwright.operators.frames import reshuffled, spread
+from reelwright.operators.partitioning import reshuffled, spread
 from reelwright.operators.ranking import first_per_group
 
 ENRICHED = "enriched"

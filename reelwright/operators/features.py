@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from reelwright.errors import ReelwrightError
 from reelwright.functions.columns import named, ordered_list
 from reelwright.functions.numbers import is_finite, percent, ratio, ratio_or_zero
-from reelwright.operators.frames import reshuffled, stack, with_totals
+from reelwright.operators.frames import stack, with_totals
+from reelwright.operators.partitioning import reshuffled
 from reelwright.operators.ranking import exact_medians
 from reelwright.operators.sampling import index_ids
 from reelwright.operators.vectors import unit_vectors

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from reelwright.functions.columns import named, ordered_list
 from reelwright.functions.numbers import highest_first
 from reelwright.operators.exploration import movie_means
-from reelwright.operators.frames import reshuffled, with_totals
+from reelwright.operators.frames import with_totals
+from reelwright.operators.partitioning import reshuffled
 from reelwright.operators.ranking import number_rows, rank_in_groups, top_overall, top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.settings import LIST_LENGTH

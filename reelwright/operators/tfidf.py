@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelwright.functions.columns import named, ordered_list
 from reelwright.functions.numbers import highest_first
 from reelwright.functions.text import adjacent_pairs, letter_words
-from reelwright.operators.frames import spread_by, with_totals
+from reelwright.operators.frames import with_totals
+from reelwright.operators.partitioning import spread_by
 from reelwright.operators.ranking import top_overall
 from reelwright.operators.vectors import unit_vectors
 

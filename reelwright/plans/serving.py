@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.operators import blending
 from reelwright.operators.cleaning import PAIR
-from reelwright.operators.frames import reshuffled
+from reelwright.operators.partitioning import reshuffled
 from reelwright.plans.deployment import Deployment, scored_users
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize

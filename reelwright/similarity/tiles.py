@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwright.functions.columns import named
-from reelwright.operators.frames import MAX_TASKS, deal_groups
+from reelwright.operators.partitioning import MAX_TASKS, deal_groups
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
 

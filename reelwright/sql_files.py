@@ -17,9 +17,15 @@ def statement_names() -> set[str]:
     return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
 
 
+def read_statement(name: str) -> str:
+    """The text of one file, without what it uses."""
+    (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
+    return path.read_text(encoding="utf-8")
+
+
 def duckdb_sql(name: str) -> str:
     """The self-contained statement of one result."""
-    return with_dependencies(_read(name))
+    return with_dependencies(read_statement(name))
 
 
 def with_dependencies(statement: str) -> str:
@@ -28,16 +34,12 @@ def with_dependencies(statement: str) -> str:
     while waiting:
         name = waiting.pop()
         if name not in graph:
-            graph[name] = _uses(_read(name))
+            graph[name] = _uses(read_statement(name))
             waiting += graph[name]
-    steps = [f"{name} AS MATERIALIZED (\n{_read(name)})" for name in TopologicalSorter(graph).static_order()]
+    in_order = TopologicalSorter(graph).static_order()
+    steps = [f"{name} AS MATERIALIZED (\n{read_statement(name)})" for name in in_order]
     return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{statement})" if steps else statement
 
 
 def _uses(statement: str) -> list[str]:
     return [name for line in _USES.findall(statement) for name in line.split(", ")]
-
-
-def _read(name: str) -> str:
-    (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    return path.read_text(encoding="utf-8")

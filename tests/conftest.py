@@ -15,8 +15,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Test tables are tiny, so quick compilation matters more than fast code.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
