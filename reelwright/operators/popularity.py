@@ -39,7 +39,7 @@ def same_list_for(users: DataFrame, short_list: DataFrame) -> DataFrame:
 
 def popular_by_genre(popular: DataFrame, enriched: DataFrame) -> DataFrame:
     """All ``popular_movies`` ranked within each of their genres, and the genres ranked by size."""
-    ranked = rank_in_groups(_per_genre(popular, enriched), "genre", BY_SCORE, "rank")
+    ranked = rank_in_groups(_per_genre(popular, enriched), ["genre"], BY_SCORE, "rank")
     sizes = ranked.groupBy("genre").agg(*named(genre_size="count(*)"))
     genres = number_rows(sizes, ["-genre_size", "genre"], "place", start=1)
     return ranked.join(genres.selectExpr("genre", "genre_size", "int(place) AS genre_rank"), "genre")

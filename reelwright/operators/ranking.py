@@ -1,6 +1,7 @@
 """Ranking and numbering that never gather a table, or one large group of it, in a single task.
 
 An ``order`` is a list of SQL expressions, all ascending, that together tell any two rows apart.
+A ``group`` is a list of columns without nulls.
 """
 
 import math
@@ -16,6 +17,8 @@ from reelwright.runtime.scratch import materialize
 
 # monotonically_increasing_id() holds the row's number in its partition in this many low bits.
 _ROW_BITS = 33
+# By default, Spark applies only rank limits up to this before a shuffle.
+_MAX_EARLY_LIMIT = 1000
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], n: int, rank: str = "rank") -> DataFrame:
@@ -23,6 +26,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], n
 
     Spark applies the limit before the shuffle too, so a hot group sends at most ``n`` rows per task.
     """
+    if n > _MAX_EARLY_LIMIT:
+        return rank_in_groups(rows, group, order, rank).where(f"{rank} <= {n}")
     window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
     return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {n}")
 
@@ -46,22 +51,22 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     return placed.selectExpr("* EXCEPT (_range, _row)", f"{literal(list(starts))}[_range] + _row AS {name}")
 
 
-def rank_in_groups(rows: DataFrame, group: str, order: Sequence[str], rank: str, **sums: str) -> DataFrame:
+def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], rank: str, **sums: str) -> DataFrame:
     """Rank every row within its group from 1, and add the group's ``sums`` of some expressions.
 
     A large group spans many sorted ranges, and only one summary row per range is brought together.
     """
-    placed = _sort_into_ranges(rows, [group, *order])
-    parts = placed.groupBy(group, "_range").agg(
+    placed = _sort_into_ranges(rows, [*group, *order])
+    part, whole_group = [*group, "_range"], f"PARTITION BY {', '.join(group)}"
+    parts = placed.groupBy(*part).agg(
         *named(_first="min(_row)", _size="count(*)", **{name: f"sum({term})" for name, term in sums.items()})
     )
     summaries = parts.selectExpr(
-        group,
-        "_range",
-        f"sum(_size) OVER (PARTITION BY {group} ORDER BY _range) - _size - _first + 1 AS _shift",
-        *(f"sum({name}) OVER (PARTITION BY {group}) AS {name}" for name in sums),
+        *part,
+        f"sum(_size) OVER ({whole_group} ORDER BY _range) - _size - _first + 1 AS _shift",
+        *(f"sum({name}) OVER ({whole_group}) AS {name}" for name in sums),
     )
-    return placed.join(summaries, [group, "_range"]).selectExpr(*rows.columns, f"int(_row + _shift) AS {rank}", *sums)
+    return placed.join(summaries, part).selectExpr(*rows.columns, f"int(_row + _shift) AS {rank}", *sums)
 
 
 def among_first(rows: DataFrame, order: Sequence[str], count: int, n_rows: int, sample_rows: int = 10_000) -> str:

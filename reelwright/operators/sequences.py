@@ -25,7 +25,7 @@ def user_sequences(ratings: DataFrame) -> DataFrame:
 
 def sequence_steps(ratings: DataFrame) -> DataFrame:
     """The same sequences as rows: user, movie, its ``place`` from 1 and the ``seq_length``."""
-    steps = rank_in_groups(_liked(ratings), "user_id", ["rated_at", "movie_id"], "place", seq_length="1")
+    steps = rank_in_groups(_liked(ratings), ["user_id"], ["rated_at", "movie_id"], "place", seq_length="1")
     return steps.where("seq_length >= 2").drop("rated_at")
 
 
@@ -50,7 +50,7 @@ def sequence_samples(steps: DataFrame, length: int = HISTORY_LENGTH) -> DataFram
 def transitions(steps: DataFrame) -> DataFrame:
     """How likely each movie is to follow another directly, with its ``follower_rank`` after that one."""
     counts = with_history(steps, 1).groupBy(*named(last_movie_id="history[0]"), "movie_id").count()
-    ranked = rank_in_groups(counts, "last_movie_id", ["-count", "movie_id"], "follower_rank", departures="count")
+    ranked = rank_in_groups(counts, ["last_movie_id"], ["-count", "movie_id"], "follower_rank", departures="count")
     return ranked.selectExpr("last_movie_id", "movie_id", "follower_rank", "count / departures AS probability")
 
 

@@ -11,7 +11,7 @@ from reelwright.functions.columns import literal
 from reelwright.functions.times import as_utc
 from reelwright.operators import cleaning, enrichment, exploration, features, genres, quality, tfidf
 from reelwright.runtime.scratch import materialize
-from reelwright.runtime.session import configured_time
+from reelwright.runtime.session import concurrently, configured_time
 from reelwright.settings import AS_OF, RECENT_FROM, SCORED_AT
 from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table
@@ -78,7 +78,8 @@ class Inputs:
     @cached_property
     def attempts(self) -> DataFrame:
         """Every cleaned movie with what the metadata service has on it."""
-        return enrichment.match_movies(self.movies, self.raw("search_hits"), self.raw("movie_details"))
+        opening = (lambda: self.movies, lambda: self.raw("search_hits"), lambda: self.raw("movie_details"))
+        return enrichment.match_movies(*concurrently(self.spark, *opening))
 
     @cached_property
     def enriched(self) -> DataFrame:

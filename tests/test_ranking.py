@@ -40,13 +40,17 @@ def test_rows_are_numbered_across_partitions(table):
 
 
 def test_a_group_may_span_partitions(table):
-    ranked = rank_in_groups(table, "team", ORDER, "rank", size="1")
+    ranked = rank_in_groups(table, ["team"], ORDER, "rank", size="1")
     assert rows_of(ranked, "key", "rank", "size") == ranks_within_teams()
 
 
-def test_top_rows(table):
-    wanted = [(key, rank) for key, rank, _ in ranks_within_teams() if rank <= 3]
-    assert rows_of(top_per_group(table, ["team"], ORDER, 3), "key", "rank") == wanted
+@pytest.mark.parametrize("n", [3, 1200])
+def test_top_rows_of_groups(table, n):
+    wanted = [(key, rank) for key, rank, _ in ranks_within_teams() if rank <= n]
+    assert rows_of(top_per_group(table, ["team"], ORDER, n), "key", "rank") == wanted
+
+
+def test_top_rows_overall(table):
     assert rows_of(top_overall(table, ORDER, 2), "rank", "key") == [(1, IN_ORDER[0][0]), (2, IN_ORDER[1][0])]
 
 
