@@ -51,6 +51,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     return placed.selectExpr("* EXCEPT (_range, _row)", f"{literal(list(starts))}[_range] + _row AS {name}")
 
 
+def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of a whole-number column without nulls over all earlier rows, range by range."""
+    placed = _sort_into_ranges(rows, order)
+    sums = dict(placed.groupBy("_range").sum(amount).collect())
+    starts = list(accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0))
+    within = f"sum({amount}) OVER (PARTITION BY _range ORDER BY _row) - {amount}"
+    return placed.repartitionById(len(starts), "_range").selectExpr(
+        "* EXCEPT (_range, _row)", f"{literal(starts)}[_range] + {within} AS {name}"
+    )
+
+
 def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], rank: str, **sums: str) -> DataFrame:
     """Rank every row within its group from 1, and add the group's ``sums`` of some expressions.
 

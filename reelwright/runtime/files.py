@@ -15,6 +15,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def create_folder(self, path: str) -> str:
+        """Make sure that a folder exists and return its full address, which names the file system."""
+        self._system.mkdirs(self._path(path))
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
