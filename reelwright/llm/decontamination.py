@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import whole_text
 from reelwright.llm.kernels import as_bytes
-from reelwright.llm.shared_storage import map_arrays, shared_folder, write_arrays
 from reelwright.operators.partitioning import deal_groups
+from reelwright.runtime.array_files import map_arrays, shared_folder, write_arrays
 
 # Kana and Han characters, which are written without spaces and so count as a word each.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
@@ -135,7 +135,7 @@ def _matches(benchmark: DataFrame, error_rate: float, min_words: int, block_byte
             found = [[] for _ in texts]
             for block in blocks:
                 if block != loaded:
-                    items = map_arrays(folder, block)
+                    items = map_arrays(f"{folder}/{block}")
                     loaded, index = block, _ItemIndex(items["item_id"], items["text"], error_rate, min_words)
                 for matches, text in zip(found, texts):
                     matches.extend(index.matches(text))

@@ -11,7 +11,8 @@ import numpy as np
 
 from reelwright.llm.exchange import shard_of
 from reelwright.llm.kernels import hash_order
-from reelwright.llm.shared_storage import MappedFiles, write_arrays
+from reelwright.llm.shared_storage import MappedFiles
+from reelwright.runtime.array_files import write_arrays
 
 _END = np.uint64(2**64 - 1)
 _ENTRIES_PER_DIRECTORY_SLOT = 8

@@ -27,7 +27,8 @@ from reelwright.llm.ngram_counts import (
     longest_ngram_shards,
     read_tokens,
 )
-from reelwright.llm.shared_storage import MappedFiles, shared_folder
+from reelwright.llm.shared_storage import MappedFiles
+from reelwright.runtime.array_files import shared_folder
 from reelwright.runtime.files import Files
 
 # The discounts of counts 1, 2 and above where a corpus is too small or too odd to estimate them.

@@ -24,10 +24,11 @@ from reelwright.llm.corpus import ROW_KEY, keyed_texts
 from reelwright.llm.exchange import records_with_shared_keys
 from reelwright.llm.induced_sorting import sort_suffixes
 from reelwright.llm.kernels import byte_view, cut_bytes, opens_run, small_batches, starts_of
-from reelwright.llm.shared_storage import mounted_path, shared_folder, store
+from reelwright.llm.shared_storage import store
 from reelwright.llm.spilling import Workspace
 from reelwright.operators.frames import stack
 from reelwright.operators.partitioning import deal_groups, reshuffled
+from reelwright.runtime.array_files import mounted_path, shared_folder
 
 # A stretch is some bytes of a document, from byte ``start`` on.
 _STRETCH_KEY = [*ROW_KEY, "start"]

@@ -1,18 +1,14 @@
-"""Arrays that tasks write to the cluster's shared folder and memory-map from it, and large intermediate tables."""
+"""The large intermediate tables and lookup files of the corpus operators, in the cluster's shared folder."""
 
-import uuid
-from urllib.parse import urlparse
-
-import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from reelwright.runtime.files import Files
-from reelwright.runtime.scratch import materialize, scratch_path
+from reelwright.runtime.array_files import map_arrays, mounted_path
+from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import with_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MOST_MAPPINGS = 8192
 
 
 def store(table: DataFrame) -> DataFrame:
@@ -21,57 +17,17 @@ def store(table: DataFrame) -> DataFrame:
         return materialize(table)
 
 
-def shared_folder(spark: SparkSession, label: str, folder: str | None = None) -> str:
-    """The full address of ``folder``, or of a new one in the checkpoint folder that lasts as long as the application."""
-    folder = str(folder or scratch_path(spark, label))
-    return Files(spark, folder).create_folder(folder)
-
-
-def mounted_path(address: str) -> str | None:
-    """The plain path of an address on a mounted file system; ``None`` for one in a remote store."""
-    return address.removeprefix("file:") if urlparse(address).scheme == "file" else None
-
-
-def write_arrays(folder: str, **arrays: np.ndarray | pa.Array) -> str:
-    """Write arrays to one new file and return its name.
-
-    Every call takes a new name, so a task that is lost or run twice never damages a file that is in use.
-    """
-    name = f"{uuid.uuid4().hex}.arrow"
-    lists = {key: pa.LargeListArray.from_arrays([0, len(values)], values) for key, values in arrays.items()}
-    batch, (system, path) = pa.record_batch(lists), _locate(f"{folder}/{name}")
-    with system.open_output_stream(path) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-        writer.write_batch(batch)
-    return name
-
-
-def map_arrays(folder: str, name: str) -> dict[str, pa.Array]:
-    """The arrays of one file, memory-mapped. A file in a remote store cannot be mapped and is read instead."""
-    system, path = _locate(f"{folder}/{name}")
-    with system.open_input_file(path) as source:
-        batch = pa.ipc.open_file(source).get_batch(0)
-    return {key: batch[key].values for key in batch.schema.names}
-
-
 class MappedFiles:
     """The files of one folder as a task uses them: mapped on first use, and kept while that costs no memory."""
 
-    _MOST_MAPPINGS = 8192
-
     def __init__(self, folder: str):
         self._folder = folder
-        self._capacity = self._MOST_MAPPINGS if mounted_path(folder) else 1
+        self._capacity = _MOST_MAPPINGS if mounted_path(folder) else 1
         self._open: dict[str, dict[str, pa.Array]] = {}
 
     def __getitem__(self, name: str) -> dict[str, pa.Array]:
         if name not in self._open:
             if len(self._open) == self._capacity:
                 self._open.popitem()
-            self._open[name] = map_arrays(self._folder, name)
+            self._open[name] = map_arrays(f"{self._folder}/{name}")
         return self._open[name]
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    if path := mounted_path(address):
-        return fs.LocalFileSystem(use_mmap=True), path
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))

@@ -18,8 +18,9 @@ from reelwright.functions.arrays import flatten, owners
 from reelwright.functions.columns import literal, named
 from reelwright.llm.corpus import whole_text
 from reelwright.llm.kernels import as_bytes, digests
-from reelwright.llm.shared_storage import MappedFiles, shared_folder, store, write_arrays
+from reelwright.llm.shared_storage import MappedFiles, store
 from reelwright.operators.partitioning import deal_groups
+from reelwright.runtime.array_files import shared_folder, write_arrays
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
