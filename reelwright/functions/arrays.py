@@ -25,6 +25,12 @@ def owners(starts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(starts) - 1), np.diff(starts))
 
 
+def ranges(firsts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """``first, first + 1, ..., first + size - 1`` for every pair, end to end."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return np.repeat(firsts + sizes - ends, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def to_matrix(column: ArrowColumn) -> np.ndarray:
     """A non-empty column of equally long lists, or of ``to_blobs`` values, as a matrix."""
     column = _contiguous(column)
@@ -61,6 +67,12 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def log_sum_exp(logits: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's summed exponentials, without overflow."""
+    peaks = logits.max(axis=1)
+    return peaks + np.log(np.exp(logits - peaks[:, None]).sum(axis=1))
+
+
 def reaches(scores: np.ndarray, threshold: float | np.ndarray) -> np.ndarray:
     """Whether scores are at least the threshold, at the precision at which scores are compared."""
     return _ticks(scores) >= _ticks(threshold)
@@ -75,12 +87,17 @@ def best_cells(scores: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.ndarr
     bounds = np.maximum(floors, np.partition(peaks, -k, axis=1)[:, -k]) if n_stripes >= k else floors
     cuts = (bounds - TIE_MARGIN).astype(scores.dtype)
     rows, columns = np.divmod(np.flatnonzero(scores >= cuts[:, None]), n_columns)
+    return best_pairs(rows, columns, scores[rows, columns], k, floors)[:2]
+
 
-    found = scores[rows, columns]
-    order = np.lexsort((-_ticks(found), rows))
-    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    kept = order[(places < k) & reaches(found[order], floors[rows])]
-    return rows[kept], columns[kept]
+def best_pairs(
+    rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``best_cells`` among listed cells, sorted by row and rank, with their scores."""
+    reaching = np.flatnonzero(reaches(scores, floors[rows]))
+    order = reaching[np.lexsort((columns[reaching], -_ticks(scores[reaching]), rows[reaching]))]
+    kept = order[np.arange(len(order)) - rows[order].searchsorted(rows[order]) < k]
+    return rows[kept], columns[kept], scores[kept]
 
 
 def _ticks(scores: float | np.ndarray) -> np.ndarray:

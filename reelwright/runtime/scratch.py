@@ -20,41 +20,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder that every executor can reach, which may be removed before the application ends."""
+    return TemporaryFolder(spark, _own_folder(spark), label)
+
+
+def materialize(table: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
     """Compute a table once, into shared storage, and return what was written.
 
     This cuts the lineage, so a lost executor costs only the current step. It also tells Spark the
     table's true size: in a join it is broadcast only if it is small enough, and otherwise shuffled
     afresh, which is what lets adaptive execution split the hot keys of the other side.
     """
-    return _write_and_read(table, scratch_path(table.sparkSession, "table"))
+    path = f"{folder.path}/table" if folder else scratch_path(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 @contextmanager
 def materialized(table: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for streams and other applications that never end."""
-    folder = TemporaryFolder(table.sparkSession, _own_folder(table.sparkSession), "batch")
+    folder = temporary_folder(table.sparkSession, "batch")
     try:
-        yield _write_and_read(table, f"{folder.path}/table")
+        yield materialize(table, folder)
     finally:
         folder.remove()
 
 
-class LatestVersion:
-    """Materialises the successive versions of an iterated table, removing each once the next is written."""
-
-    def __init__(self):
-        self.table: DataFrame | None = None
-        self._folder: TemporaryFolder | None = None
-
-    def replace(self, table: DataFrame) -> None:
-        previous = self._folder
-        self._folder = TemporaryFolder(table.sparkSession, _own_folder(table.sparkSession), "step")
-        self.table = _write_and_read(table, f"{self._folder.path}/table")
-        if previous:
-            previous.remove()
-
-
 def fallback_folder(context: SparkContext) -> str:
     """Where intermediate tables go if ``spark.checkpoint.dir`` is not set."""
     if folder := context.getCheckpointDir():
@@ -64,11 +56,6 @@ def fallback_folder(context: SparkContext) -> str:
     return tempfile.gettempdir()
 
 
-def _write_and_read(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def _own_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or fallback_folder(spark.sparkContext)
     if shared not in _OWN_FOLDERS:
