@@ -7,13 +7,8 @@ entry. These helpers go through the variant type instead, so each member is chec
 Shape = str | list[dict]
 
 # The JSON types, as schema_of_variant names them, that a declared type accepts.
-_ACCEPTED = {
-    "string": "= 'STRING'",
-    "boolean": "= 'BOOLEAN'",
-    "int": "= 'BIGINT'",
-    "bigint": "= 'BIGINT'",
-    "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
-}
+_NUMBER = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+_ACCEPTED = {"string": "= 'STRING'", "boolean": "= 'BOOLEAN'", "int": _NUMBER, "bigint": _NUMBER, "double": _NUMBER}
 
 
 def parse_object(text: str) -> str:
@@ -32,11 +27,15 @@ def member(document: str, path: str, shape: Shape) -> str:
     """The member at a dotted path, read as ``shape``.
 
     A shape is a type name, or ``[{name: shape}]`` for a list of objects. An absent, null or
-    mistyped member gives null, or an empty list.
+    mistyped member gives null, or an empty list. JSON has one kind of number, so ``120.0`` and ``1.5e7``
+    are whole numbers; one with a fraction, or out of range, is mistyped.
     """
     if isinstance(shape, str):
-        found = f"schema_of_variant(try_variant_get({document}, '$.{path}'))"
-        return f"if({found} {_ACCEPTED[shape]}, try_variant_get({document}, '$.{path}', '{shape}'), NULL)"
+        value, as_double = (f"try_variant_get({document}, '$.{path}', '{kind}')" for kind in (shape, "double"))
+        fits = f"schema_of_variant(try_variant_get({document}, '$.{path}')) {_ACCEPTED[shape]}"
+        if shape in ("int", "bigint"):
+            fits += f" AND {value} = {as_double}"
+        return f"if({fits}, {value}, NULL)"
     fields = ", ".join(f"'{name}', {member('entry', name, field)}" for name, field in shape[0].items())
     entries = f"coalesce(try_variant_get({document}, '$.{path}', 'array<variant>'), array())"
     return f"transform({entries}, entry -> named_struct({fields}))"

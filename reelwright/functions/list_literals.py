@@ -2,8 +2,10 @@
 
 from reelwright.functions.columns import literal, lookup
 
+# A backslash and any character, unless they start the escape of a number above 10FFFF.
+_ESCAPE = r"\\(?!U(?!000|0010)\p{XDigit}{8})."
 # All repeats are possessive: matching takes linear time and no stack, however long the text is.
-_STRING = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_STRING = rf"""(?:'[^'\\]*+(?:{_ESCAPE}[^'\\]*+)*+'|"[^"\\]*+(?:{_ESCAPE}[^"\\]*+)*+")"""
 _LIST = rf"(?s)\A *+\[ *+(?:{_STRING} *+(?:, *+{_STRING} *+)*+)?+\] *+\z"
 _PIECE = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|.)"
 
@@ -25,11 +27,11 @@ def parse_list_literal(text: str) -> str:
 
 
 def _unescape(piece: str) -> str:
-    """Decode one escape. Plain text, unknown escapes and numbers that are no character stay as written."""
+    """Decode one escape. Plain text, unknown escapes and surrogates stay as written."""
     digits = f"upper(lpad(substr({piece}, 3), 8, '0'))"
     is_character = (
         rf"startswith({piece}, '\\') AND length({piece}) > 2 "
-        f"AND {digits} <= '0010FFFF' AND {digits} NOT BETWEEN '0000D800' AND '0000DFFF'"
+        f"AND {digits} NOT BETWEEN '0000D800' AND '0000DFFF'"
     )
     character = f"decode(unhex(concat('0000FEFF', {digits})), 'UTF-32')"
     return f"if({is_character}, {character}, coalesce({lookup(_ESCAPES, piece)}, {piece}))"

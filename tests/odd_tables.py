@@ -113,7 +113,8 @@ def _fetches(rng: random.Random) -> list[tuple]:
         25: '{"credits": {"crew": [{"job": "Director", "name": 5}]}}',
         27: ' {"unheard_of": null, "credits": {"crew": [{"job": "Producer"}, 7]}}\n',
         28: '{"overview": 5, "runtime": "9", "budget": 1.5, "vote_average": "7", "adult": 1, "genres": {}}',
-        30: '{"overview": " ", "runtime": 4294967296, "spoken_languages": [{"name": "x"}], "credits": []}',
+        30: '{"overview": " ", "runtime": 4294967296, "budget": 1.5e7,'
+        ' "spoken_languages": [{"name": "x"}], "credits": []}',
     }
     fetches = [(meta_id, FETCHED_AT, 200, text) for meta_id, text in texts.items()]
     retries = [(0, 500, _document(rng)), (1, 200, '{"cut'), (4, 200, _document(rng)), (6, 200, None), (9, None, None)]

@@ -83,6 +83,12 @@ def test_mistyped_members_count_as_absent(spark, shape, wanted):
     assert evaluate(spark, member("parse_json(x)", "a.b", shape), documents) == wanted
 
 
+def test_whole_numbers_count_in_any_notation(spark):
+    values = ["120.0", "1.5e7", "-0.0", "9007199254740993", "120.5", "1e-3", "1e19"]
+    read = evaluate(spark, member("parse_json(x)", "a", "bigint"), [f'{{"a": {value}}}' for value in values])
+    assert read == [120, 15_000_000, 0, 9007199254740993, None, None, None]
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(strategies.lists(strategies.lists(strategies.text(), max_size=3), min_size=10, max_size=30))
 def test_any_printed_list_of_strings_is_read_back(spark, lists):
@@ -90,14 +96,15 @@ def test_any_printed_list_of_strings_is_read_back(spark, lists):
 
 
 def test_list_literal_escapes(spark):
-    text = r""" [ 'a\'b' ,"c\"d, [e]",'\\n\n', '\xe9\ufeff\U0001F600', '\q\x4\U00110000', '' ] """
-    wanted = ["a'b", 'c"d, [e]', "\\n\n", "é\ufeff😀", r"\q\x4\U00110000", ""]
+    text = r""" [ 'a\'b' ,"c\"d, [e]",'\\n\n', '\xe9\ufeff\U0001F600', '\q\x4😀\\U00110000', '' ] """
+    wanted = ["a'b", 'c"d, [e]', "\\n\n", "é\ufeff😀", r"\q\x4😀\U00110000", ""]
     assert evaluate(spark, parse_list_literal("x"), [text]) == [wanted]
 
 
 def test_other_texts_are_no_list_literals(spark):
     # Made up for the test; the call must be rejected, not run.
     texts = [None, "nan", "'a'", "['a'", "['a',]", "['a' 'b']", "[1]", r"['a\']", "['a']\n", "[print('a')]"]
+    texts += [r"['\U00110000']", r"['a', '\UFFFFFFFF']"]
     assert not any(evaluate(spark, is_list_literal("x"), texts))
     assert evaluate(spark, parse_list_literal("x"), texts) == [[]] * len(texts)
 
