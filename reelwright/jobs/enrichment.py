@@ -13,7 +13,6 @@ from reelwright.functions.columns import literal
 from reelwright.jobs.runs import recorded_run
 from reelwright.operators import enrichment
 from reelwright.operators.frames import stack
-from reelwright.operators.sampling import draw_rows
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
@@ -26,18 +25,13 @@ def enrich_movies(
     output_dir: str | None = None,
     catalogue_dir: str | None = None,
     batches: int = 1,
-    sample_size: int | None = None,
 ) -> DataFrame:
     """Enrich all cleaned movies afresh, save them with the failures and a summary, and return their main columns.
 
     The movies are those of the loaded store at ``catalogue_dir`` or, without one, those of the data folder.
-    For a trial run, ``sample_size`` picks that many of them at random; ``enrich_resume`` can do the rest.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    movies = _cleaned_movies(inputs, catalogue_dir)
-    if sample_size is not None:
-        movies = draw_rows(movies, ["movie_id"], sample_size)
-    enrich(movies, inputs, store, resume=False, batches=batches)
+    enrich(_cleaned_movies(inputs, catalogue_dir), inputs, store, resume=False, batches=batches)
     return store.table("enriched_movies").select(*enrichment.SEARCH_COLUMNS, *enrichment.MAIN_FIELDS)
 
 
@@ -55,18 +49,23 @@ def enrich_resume(
 
 
 def enrich(movies: DataFrame, inputs: Inputs, store: Store, resume: bool = True, batches: int = 1) -> DataFrame:
-    """Enrich cleaned movies, recording progress after each of ``batches``. Returns the outcomes of this run."""
+    """Enrich cleaned movies, recording progress after each of ``batches``. Returns the outcomes of this run.
+
+    Without a record of progress there is nothing to resume, and the run replaces whatever results it finds.
+    """
     with recorded_run(store, "enrichment"):
-        if resume and "enrich_progress" in store:
+        resumes = resume and "enrich_progress" in store
+        if resumes:
             movies = movies.join(store.table("enrich_progress"), "movie_id", "left_anti")
         searched = enrichment.searched_movies(movies, inputs.raw("search_hits"))
-        pending = materialize(searched.selectExpr("*", f"pmod(xxhash64(movie_id), {batches}) AS batch"))
         handled = []
         for number in range(batches):
-            batch = pending.where(f"batch = {number}")
-            fetches = inputs.raw("movie_details").join(materialize(batch.select("meta_id").distinct()), "meta_id")
-            handled.append(materialize(enrichment.attach_documents(batch, enrichment.latest_documents(fetches))))
-            _publish(store, handled[-1], keep_earlier=resume or number > 0)
+            batch = searched.where(f"pmod(xxhash64(movie_id), {batches}) = {number}")
+            # A run over all movies needs nearly all documents, and picking them out would shuffle the raw payloads.
+            wanted = materialize(batch.select("meta_id").distinct()) if resumes or batches > 1 else None
+            documents = enrichment.latest_documents(inputs.raw("movie_details"), wanted)
+            handled.append(materialize(enrichment.attach_documents(batch, documents)))
+            _publish(store, handled[-1], keep_earlier=resumes or number > 0)
     title = f"if(outcome = '{enrichment.ENRICHED}', meta_title, NULL)"
     return stack(handled).selectExpr("movie_id", "outcome", "meta_id", f"{title} AS meta_title")
 

@@ -90,16 +90,16 @@ SEARCH_COLUMNS = (
 )
 
 
-def latest_documents(fetches: DataFrame) -> DataFrame:
-    """The flat fields of the newest usable document per ``meta_id``; failed fetches hide nothing.
+def latest_documents(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The flat fields of the newest usable document of each, or each ``wanted``, ``meta_id``.
 
-    Documents are flattened before they are ranked, so only the fields that a caller selects are shuffled.
+    Failed fetches hide nothing. Documents are flattened before they are ranked, so only the fields that a
+    caller selects are shuffled. The session needs the ``REQUIRED_SETTINGS``.
     """
-    # JSON allows a member to be repeated, and the last one counts; Spark rejects that unless told otherwise.
-    fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = spread(fetches.where("http_status = 200")).selectExpr(
-        "meta_id", "fetched_at", f"{parse_object('payload')} AS document"
-    )
+    answered = spread(fetches.where("http_status = 200"))
+    if wanted is not None:
+        answered = answered.join(wanted, "meta_id", "left_semi")
+    parsed = answered.selectExpr("meta_id", "fetched_at", f"{parse_object('payload')} AS document")
     typed = parsed.selectExpr(
         "meta_id",
         "fetched_at",

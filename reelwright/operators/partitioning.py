@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 # Beyond this many tasks in a stage, Spark's bookkeeping costs more than the parallelism gains.
 MAX_TASKS = 100_000
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def reshuffled(lookup_table: DataFrame) -> DataFrame:
@@ -16,9 +17,13 @@ def reshuffled(lookup_table: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of costly row-level work. Large scans pass unshuffled."""
+    """Give every core a share of a scan that is too small for Spark to split, ahead of costly row-level work.
+
+    The size is the planner's estimate, so no job runs. Large tables pass unshuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores) if n_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:

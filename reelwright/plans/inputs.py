@@ -11,7 +11,7 @@ from reelwright.functions.columns import literal
 from reelwright.functions.times import as_utc
 from reelwright.operators import cleaning, enrichment, exploration, features, genres, quality, tfidf
 from reelwright.runtime.scratch import materialize
-from reelwright.runtime.session import concurrently, configured_time
+from reelwright.runtime.session import adopt_session, concurrently, configured_time
 from reelwright.settings import AS_OF, RECENT_FROM, SCORED_AT
 from reelwright.sources.store import Store
 from reelwright.sources.tables import read_table
@@ -25,7 +25,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None, **tables: DataFrame):
-        self.spark, self.folder, self._raw = spark, folder, tables
+        self.spark, self.folder, self._raw = adopt_session(spark), folder, tables
         self.as_of = as_utc(as_of) if as_of else configured_time(self.spark, "asOf", AS_OF)
 
     @property

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 from reelwright.functions.times import as_utc
 
+# Results depend on these. JSON allows a member to be repeated, which Spark rejects unless it is told otherwise.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Only speed depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,11 +29,18 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. Results do not depend on them, only speed does."""
+    """Return a session with the required and the recommended settings."""
     builder = SparkSession.builder.appName("reelwright")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}).getOrCreate()
+
+
+def adopt_session(spark: SparkSession) -> SparkSession:
+    """Switch on the required settings in a session that was started elsewhere. They must then stay on."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -3,9 +3,10 @@ import pytest
 from reelwright.errors import MissingInputError
 from reelwright.jobs.enrichment import enrich_movies, enrich_resume
 from reelwright.jobs.feature_store import build_feature_store
-from reelwright.operators import enrichment
+from reelwright.operators import enrichment, partitioning
 from reelwright.plans import catalogue, features
 from reelwright.sources.store import Store
+from reelwright.sources.tables import read_table
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, data_folder, expected, rows_of
 
@@ -35,9 +36,23 @@ def test_a_stopped_run_is_finished_without_loss_or_repeats(spark, odd_dir, tmp_p
     assert Store(spark, tmp_path).table("enrich_progress").count() == len(outcomes)
 
 
-def test_a_trial_run_handles_only_its_sample(spark, odd_dir, tmp_path):
-    enrich_movies(spark, odd_dir, tmp_path, sample_size=7)
-    assert Store(spark, tmp_path).table("enrichment_summary").first().total_processed == 7
+def test_without_a_record_of_progress_a_resumed_run_starts_afresh(spark, odd_dir, tmp_path):
+    outcomes = rows_of(catalogue.enrichment_outcomes(spark, odd_dir, tmp_path))
+    enrich_resume(spark, odd_dir, tmp_path)
+    store = Store(spark, tmp_path)
+    assert rows_of(store.table("failed_movies")) == [row for row in outcomes if row[2] != "enriched"]
+    assert store.table("enrichment_summary").first().total_processed == len(outcomes)
+
+
+def test_planning_starts_no_job_and_a_large_log_is_flattened_before_any_shuffle(spark, odd_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(partitioning, "_SMALLEST_SPLIT_BYTES", 0)
+    fetches, hits = (read_table(spark, odd_dir, name) for name in ("movie_details", "search_hits"))
+    last_job = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    enrichment.latest_documents(fetches.join(hits.select("meta_id").distinct(), "meta_id"))
+    plan = enrichment.latest_documents(fetches)._jdf.queryExecution().executedPlan().toString()
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == last_job
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("payload")
 
 
 def test_enrichment_names_the_missing_cleaned_movies(spark, odd_dir, tmp_path):
