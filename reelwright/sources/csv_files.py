@@ -17,6 +17,8 @@ CSV_DIALECT = {
 # Header names that public rating exports use for the declared columns.
 HEADER_ALIASES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "ts_epoch", "tag": "tag_text"}
 
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _LIST_TYPE = "array<string>"
 _AS_FIELD = {"double": "nanvl({}, NULL)", "string": "nullif({}, '')", "array": "to_json({})", "struct": "to_json({})"}
 
@@ -29,9 +31,9 @@ def read_csv(spark: SparkSession, path: str, dataset: str, number_lines: bool =
     ``number_lines``, ratings may lack ``line_no`` and are numbered in the order of their files and lines.
     """
     declared = SCHEMAS[dataset]
-    # Only text can hold line breaks. Files without any stay splittable, so one huge file is read in parallel.
-    has_text = any("string" in data_type for data_type in declared.values())
-    reader = spark.read.options(**CSV_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
+    # Files whose records all keep to one line stay splittable, so one huge file is read in parallel.
+    spans_lines = any("string" in data_type for data_type in declared.values()) and _has_broken_lines(spark, path)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
     columns = {header: HEADER_ALIASES.get(header, header) for header in reader.csv(path).columns}
     require_columns(path, columns.values(), set(declared) - {"line_no"} if number_lines else declared)
 
@@ -54,6 +56,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.selectExpr(*fields).toDF(*rows.columns).write.options(**CSV_DIALECT).csv(path)
 
 
+def _has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line is no whole record, as happens where a quoted field holds a line break. Checked in parallel."""
+    lines = spark.read.text(path)
+    return not lines.where(~lines["value"].rlike(_WHOLE_RECORD)).isEmpty()
+
+
 def _number_lines(records: DataFrame) -> DataFrame:
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
     return number_rows(records.selectExpr("*", f"{place} AS file_place"), ["file_place"], "line_no", start=1)

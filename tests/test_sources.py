@@ -18,6 +18,15 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path):
     assert_same_rows(read_table(spark, tmp_path, "movie_tags"), tags)
 
 
+def test_one_large_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    movies = [(number, f'The "{number}", part 2', "A|B" if number % 2 else None) for number in range(1000)]
+    write_csv(frame(spark, "movies", movies).coalesce(1), f"{tmp_path}/movies.csv")
+    read = read_table(spark, tmp_path, "movies")
+    assert rows_of(read) == movies
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_nan_and_empty_text_become_null(spark, tmp_path):
     write_csv(frame(spark, "ratings", [(1, 2, 3, float("nan"), 4)]), f"{tmp_path}/ratings.csv")
     write_csv(frame(spark, "movies", [(3, "", " ")]), f"{tmp_path}/movies.csv")
