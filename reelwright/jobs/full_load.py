@@ -1,8 +1,9 @@
 """The full load: from a raw delivery to the star schema.
 
 Besides ``users``, ``movies``, ``genres``, ``movie_genres`` and ``ratings``, the store holds ``clean_ratings``
-and ``clean_movies`` for the modelling jobs, and ``rating_lines``: the last line of every user and movie,
-valid or not, against which later deliveries are merged.
+and ``clean_movies`` for the modelling jobs, and what later deliveries are merged against: ``rating_lines`` and
+``movie_lines``, the last line of every rating and movie, valid or not; ``early_lines``, those dated after the
+load; and the running totals ``movie_totals`` and ``line_tally``.
 """
 
 from datetime import datetime
@@ -10,9 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.errors import EmptyLoadError
-from reelwright.functions.numbers import half_even
+from reelwright.functions.columns import literal
+from reelwright.functions.numbers import half_even, ratio
 from reelwright.jobs.runs import recorded_run
-from reelwright.operators import cleaning, dimensions, exploration
+from reelwright.operators import changes, cleaning, dimensions, exploration, quality
+from reelwright.operators.cleaning import PAIR
+from reelwright.operators.dimensions import FACT_KEY
 from reelwright.operators.frames import with_totals
 from reelwright.operators.genres import genre_links
 from reelwright.plans.inputs import Inputs
@@ -38,12 +42,13 @@ def etl_full_load(
     with recorded_run(store, "full_load", None if strict else EmptyLoadError), store.release() as release:
         # All three tables are opened, and so checked, before any work starts.
         *_, tags = map(inputs.raw, DELIVERED_TABLES)
-        concurrently(
+        write_tables(release, inputs)
+        summary, *_ = concurrently(
             spark,
-            lambda: write_tables(release, inputs),
-            lambda: release.write_table("quality_report", inputs.quality_report(), "json"),
+            lambda: _write_summary(release, tags),
+            lambda: write_genre_report(release),
+            lambda: _write_quality_report(release, inputs),
         )
-        summary, _ = concurrently(spark, lambda: _write_summary(release, tags), lambda: _write_genre_report(release))
         if summary.first().status == "failed":
             raise EmptyLoadError(f"{data_dir} gave no movies or no ratings to load")
     return summary
@@ -54,15 +59,17 @@ def write_tables(release: Release, inputs: Inputs) -> None:
     users, movies = concurrently(
         inputs.spark, lambda: _write_ratings(release, inputs), lambda: write_catalogue(release, inputs, keep_keys=False)
     )
-    release.write_table("ratings", dimensions.rating_facts(release.table("clean_ratings"), users, movies))
+    release.write_keyed("ratings", dimensions.rating_facts(release.table("clean_ratings"), users, movies), FACT_KEY)
     release.write_document("as_of", inputs.as_of.isoformat())
 
 
 def write_catalogue(release: Release, inputs: Inputs, keep_keys: bool) -> DataFrame:
     """Write cleaned movies with normalised genres, and the tables derived from them. Returns the movie dimension."""
     known_movies, known_genres = (release.table(name) if keep_keys else None for name in ("movies", "genres"))
-    movies, _ = release.write_tables(
-        clean_movies=inputs.movies.join(inputs.genres, "movie_id"), genre_aliases=inputs.raw("genre_aliases")
+    movies, *_ = release.write_tables(
+        clean_movies=inputs.movies.join(inputs.genres, "movie_id"),
+        movie_lines=inputs.raw("movies"),
+        genre_aliases=inputs.raw("genre_aliases"),
     )
     links = genre_links(movies)
     keyed_movies, keyed_genres = concurrently(
@@ -76,25 +83,48 @@ def write_catalogue(release: Release, inputs: Inputs, keep_keys: bool) -> DataFr
 
 def store_contents(release: Release) -> DataFrame:
     """One row with the size of every star table, the ratings that were skipped and the mean of the others."""
+    totals = release.table("movie_totals")
+    mean = half_even(ratio("sum(rating_sum)", "sum(num_ratings)"), 2)
+    loaded = totals.join(release.table("movies"), "movie_id", "left_semi")
     sizes = with_totals(
-        release.table("clean_ratings").selectExpr("count(*) AS n_clean"),
-        *(release.table(name).selectExpr(f"count(*) AS n_{name}") for name in STAR_TABLES),
-        release.table("ratings").selectExpr(f"{half_even('avg(rating)', 2)} AS average_rating"),
+        loaded.selectExpr("coalesce(sum(num_ratings), 0) AS n_ratings", f"{mean} AS average_rating"),
+        totals.selectExpr("coalesce(sum(num_ratings), 0) AS n_clean"),
+        *(release.table(name).selectExpr(f"count(*) AS n_{name}") for name in STAR_TABLES if name != "ratings"),
     )
     return sizes.selectExpr(
         *(f"n_{name}" for name in STAR_TABLES), "n_clean - n_ratings AS skipped_ratings", "average_rating"
     )
 
 
+def write_genre_report(release: Release) -> None:
+    """Write the movies and ratings per genre of the stored tables."""
+    statistics = exploration.genre_statistics(release.table("movie_totals"), release.table("clean_movies"))
+    release.write_table("genre_statistics", statistics, "json")
+
+
+def is_early(as_of: datetime) -> str:
+    """Holds for the rating lines that are dated after a time."""
+    return f"(ts_epoch > unix_seconds({literal(as_of)}))"
+
+
 def _write_ratings(release: Release, inputs: Inputs) -> DataFrame:
-    lines = release.write_table("rating_lines", cleaning.latest_lines(cleaning.identified(inputs.raw("ratings"))))
-    ratings = release.write_table("clean_ratings", cleaning.valid_ratings(lines, inputs.as_of))
-    return release.write_table("users", dimensions.user_dimension(ratings))
+    """Deduplicate the raw lines once and derive all else from the result. Returns the user dimension."""
+    lines = release.write_keyed("rating_lines", cleaning.latest_lines(cleaning.identified(inputs.raw("ratings"))), PAIR)
+    ratings, early = cleaning.valid_ratings(lines, inputs.as_of), lines.where(is_early(inputs.as_of))
+    users, *_ = concurrently(
+        inputs.spark,
+        lambda: release.write_keyed("users", dimensions.user_dimension(ratings), ["user_id"]),
+        lambda: release.write_keyed("clean_ratings", ratings, PAIR),
+        lambda: release.write_keyed("movie_totals", changes.exact_totals(ratings), ["movie_id"]),
+        lambda: release.write_tables(line_tally=quality.line_tally(lines, inputs.as_of), early_lines=early),
+    )
+    return users
 
 
-def _write_genre_report(release: Release) -> None:
-    totals = exploration.movie_totals(release.table("clean_ratings"))
-    release.write_table("genre_statistics", exploration.genre_statistics(totals, release.table("clean_movies")), "json")
+def _write_quality_report(release: Release, inputs: Inputs) -> None:
+    ratings, movies = inputs.raw("ratings"), inputs.raw("movies")
+    report = quality.quality_report(ratings, movies, inputs.as_of, release.table("line_tally"))
+    release.write_table("quality_report", report, "json")
 
 
 def _write_summary(release: Release, tags: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
-"""The daily refresh: merging one more delivery into a loaded store."""
+"""The daily refresh: merging one more delivery into a loaded store.
+
+Of the tables that grow with the ratings, only the buckets of the delivery's users are read and rewritten.
+The reports on the merged store come from running totals, so they need no scan of it either.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.functions.columns import literal
-from reelwright.jobs.full_load import store_contents, write_catalogue
+from reelwright.jobs.full_load import is_early, store_contents, write_catalogue, write_genre_report
 from reelwright.jobs.runs import recorded_run
-from reelwright.operators import changes, cleaning, dimensions
+from reelwright.operators import changes, cleaning, dimensions, quality
 from reelwright.operators.cleaning import PAIR
+from reelwright.operators.dimensions import FACT_KEY
 from reelwright.operators.frames import stack
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
@@ -20,9 +24,9 @@ from reelwright.sources.tables import read_table
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Merge a delivery of ratings, and of movies and genre aliases if it has any, into a loaded store.
 
-    The store ends as a full load of all deliveries would leave it, but keeps its surrogate keys, and
-    only changed ratings are written. Merging a delivery again changes nothing. Returns what happened
-    to each rating: 'inserted', 'updated', 'deleted' or 'unchanged'.
+    The store ends as a full load of all deliveries would leave it, but keeps its surrogate keys. Merging a
+    delivery again changes nothing. Quality reports are written on the delivery and on the merged store.
+    Returns what happened to each rating: 'inserted', 'updated', 'deleted' or 'unchanged'.
     """
     store = Store(spark, output_dir)
     with recorded_run(store, "daily_refresh"), store.release() as release:
@@ -31,88 +35,102 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str, as_of: da
         movies = read_table(spark, data_dir, "movies", optional=True)
         delivery = Inputs(spark, data_dir, as_of, ratings=ratings, movies=movies)
         actions = _merge(release, delivery)
-        _check_quality(release, delivery)
+        _renew_reports(release, delivery)
     return actions
 
 
 def _merge(release: Release, delivery: Inputs) -> DataFrame:
-    before = release.store
-    old_users, old_movies, old_facts, old_lines = map(before.table, ("users", "movies", "ratings", "rating_lines"))
+    before, now = release.store, delivery.as_of
+    then, lines = datetime.fromisoformat(before.document("as_of")), delivery.raw("ratings")
     winners, movies = concurrently(
         delivery.spark,
-        lambda: materialize(changes.winning_lines(delivery.raw("ratings"), old_lines).drop("replaces")),
+        lambda: materialize(changes.winning_lines(lines, before.table("rating_lines", near=lines))),
         lambda: _merge_catalogue(release, delivery),
     )
-    vetted = _vet(stack([winners, _reopened_lines(before, winners, movies, delivery.as_of)]), movies, delivery.as_of)
-    users, _ = concurrently(
+    touched = materialize(stack([winners, _reopened_lines(before, movies, then, now).join(winners, PAIR, "left_anti")]))
+    vetted = cleaning.vet_lines(touched, now)
+    concurrently(
         delivery.spark,
         lambda: _merge_clean_ratings(release, vetted),
-        lambda: release.merge_rows("rating_lines", winners.selectExpr("*", "false AS is_deleted"), PAIR),
+        lambda: release.merge_rows("rating_lines", changes.as_upserts(winners), PAIR),
+        lambda: _merge_totals(release, touched, then, now),
     )
 
-    fact_changes = vetted.selectExpr(*PAIR, "rating", "rated_at", "is_deleted OR NOT is_listed AS is_deleted")
+    listed = vetted.join(movies.select("movie_id", "movie_key"), "movie_id", "left")
+    fact_changes = listed.selectExpr(*PAIR, "rating", "rated_at", "is_deleted OR movie_key IS NULL AS is_deleted")
+    users, old_users = release.table("users", near=touched), before.table("users", near=touched)
     written = dimensions.rating_facts(fact_changes.where("NOT is_deleted"), users, movies)
-    deleted = dimensions.rating_facts(fact_changes.where("is_deleted"), old_users, old_movies)
-    release.merge_rows("ratings", stack([written, deleted]), ["user_key", "movie_key"])
-    release.write_document("as_of", delivery.as_of.isoformat())
-    return changes.describe_changes(dimensions.resolve_facts(old_facts, old_users, old_movies), fact_changes)
+    deleted = dimensions.rating_facts(fact_changes.where("is_deleted"), old_users, before.table("movies"))
+    release.merge_rows("ratings", materialize(stack([written, deleted])), FACT_KEY)
+    release.write_document("as_of", now.isoformat())
+    old_facts = dimensions.resolve_facts(*map(before.table, ("ratings", "users", "movies")))
+    return changes.describe_changes(old_facts, fact_changes)
 
 
 def _merge_catalogue(release: Release, delivery: Inputs) -> DataFrame:
     """Delivered movies and aliases replace their stored versions; then the catalogue is derived anew."""
+    if delivery.raw("movies").isEmpty() and delivery.raw("genre_aliases").isEmpty():
+        return release.table("movies")
 
     def updated(name: str, stored_name: str, key: str) -> DataFrame:
-        delivered = delivery.raw(name)
-        kept = release.table(stored_name).select(*delivered.columns).join(delivered, key, "left_anti")
-        return kept.unionByName(delivered)
+        return release.table(stored_name).join(delivery.raw(name), key, "left_anti").unionByName(delivery.raw(name))
 
     catalogue = Inputs(
         delivery.spark,
         delivery.folder,
         delivery.as_of,
-        movies=updated("movies", "clean_movies", "movie_id"),
+        movies=updated("movies", "movie_lines", "movie_id"),
         genre_aliases=updated("genre_aliases", "genre_aliases", "spelling"),
     )
     return write_catalogue(release, catalogue, keep_keys=True)
 
 
-def _reopened_lines(store: Store, winners: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
-    """Stored lines that must be vetted again: their movie came or went, or the as-of time moved past them."""
-    listings = stack([store.table("movies"), movies]).groupBy("movie_id").count()
-    came_or_went = materialize(listings.where("count = 1").selectExpr("movie_id", "true AS came_or_went"))
-    then, now = (f"unix_seconds({literal(time)})" for time in (datetime.fromisoformat(store.document("as_of")), as_of))
-    return (
-        store.table("rating_lines")
-        .join(came_or_went, "movie_id", "left")
-        .where(f"came_or_went OR (ts_epoch > {then}) != (ts_epoch > {now})")
-        .join(winners, PAIR, "left_anti")
-    )
-
-
-def _vet(lines: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
-    vetted = cleaning.vet_lines(lines, as_of)
-    listed = vetted.join(movies.select("movie_id", "movie_key"), "movie_id", "left")
-    return materialize(listed.selectExpr(*vetted.columns, "movie_key IS NOT NULL AS is_listed"))
+def _reopened_lines(store: Store, movies: DataFrame, then: datetime, now: datetime) -> DataFrame:
+    """Stored lines that must be vetted again, each as if it replaced itself.
 
+    Ordinarily these are the lines that were dated ahead and whose time has come. All lines are searched only
+    if a rated movie has entered or left the catalogue, or if the as-of time has moved back.
+    """
+    listings = stack([store.table("movies"), movies]).groupBy("movie_id").count().where("count = 1")
+    rated = listings.join(store.table("movie_totals"), "movie_id", "left_semi")
+    came_or_went = materialize(rated.selectExpr("movie_id", "true AS came_or_went"))
+    lines = store.table("early_lines" if then <= now and came_or_went.isEmpty() else "rating_lines")
+    has_changed = f"came_or_went OR {is_early(then)} != {is_early(now)}"
+    reopened = lines.join(came_or_went, "movie_id", "left").where(has_changed).select(*lines.columns)
+    return reopened.selectExpr("*", "struct(*) AS replaces")
+
+
+def _merge_clean_ratings(release: Release, vetted: DataFrame) -> None:
+    """Merge the cleaned ratings, give keys to their new users, and drop the users who have lost their last one."""
+    release.merge_rows("clean_ratings", vetted, PAIR)
+    known, withdrawn = release.table("users", near=vetted), vetted.where("is_deleted").select("user_id").distinct()
+    raters = release.table("clean_ratings", near=withdrawn).select("user_id").distinct()
+    gone = known.join(withdrawn.join(raters, "user_id", "left_anti"), "user_id", "left_semi")
+    unknown = vetted.where("NOT is_deleted").select("user_id").distinct().join(known, "user_id", "left_anti")
+    newcomers = dimensions.continue_keys(unknown, "user_id", "user_key", release.table("users"))
+    moves = [gone.selectExpr("*", "true AS is_deleted"), newcomers.selectExpr("*", "false AS is_deleted")]
+    release.merge_rows("users", materialize(stack(moves)), ["user_id"])
+
+
+def _merge_totals(release: Release, touched: DataFrame, then: datetime, now: datetime) -> None:
+    totals = materialize(changes.changed_totals(touched, release.table("movie_totals", near=touched), now, then))
+    tally = quality.changed_tally(release.table("line_tally"), touched, now, then)
+    early = stack([release.table("early_lines").join(touched, PAIR, "left_anti"), touched.drop("replaces")])
+    concurrently(
+        touched.sparkSession,
+        lambda: release.merge_rows("movie_totals", totals, ["movie_id"]),
+        lambda: release.write_tables(line_tally=tally, early_lines=early.where(is_early(now))),
+    )
 
-def _merge_clean_ratings(release: Release, vetted: DataFrame) -> DataFrame:
-    """Merge the cleaned ratings and return the user dimension that goes with them."""
-    ratings = release.merge_rows("clean_ratings", vetted.drop("is_listed"), PAIR)
-    old_users = release.table("users")
-    # Only a user who has lost a rating can have lost their last one.
-    doubtful = materialize(vetted.where("is_deleted").select("user_id").distinct())
-    members = [
-        old_users.join(doubtful, "user_id", "left_anti"),
-        ratings.select("user_id").distinct().join(doubtful, "user_id", "left_semi"),
-        vetted.where("NOT is_deleted"),
-    ]
-    current = materialize(stack(members).select("user_id").distinct())
-    return release.write_table("users", dimensions.assign_keys(current, "user_id", "user_key", old_users))
 
+def _renew_reports(release: Release, delivery: Inputs) -> None:
+    def check_store() -> DataFrame:
+        return quality.tallied_report(release.table("line_tally"), release.table("movie_lines"), delivery.as_of)
 
-def _check_quality(release: Release, delivery: Inputs) -> None:
     concurrently(
         delivery.spark,
         lambda: release.write_table("delivery_quality_report", delivery.quality_report(), "json"),
+        lambda: release.write_table("quality_report", check_store(), "json"),
         lambda: release.write_table("refresh_summary", store_contents(release), "json"),
+        lambda: write_genre_report(release),
     )

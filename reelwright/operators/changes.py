@@ -1,7 +1,7 @@
 """What new rating lines change in tables that were built from earlier ones.
 
 Stored tables are only ever filtered by the keys of the new lines. As long as those are few, Spark
-broadcasts them and the stored side is scanned but not shuffled.
+broadcasts them and the touched buckets are scanned but not shuffled.
 """
 
 from datetime import datetime
@@ -27,16 +27,22 @@ def winning_lines(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
     return newest.join(rivals, PAIR, "left").where("replaces IS NULL OR line_no > replaces.line_no")
 
 
-def changed_totals(winners: DataFrame, totals: DataFrame | None, as_of: datetime) -> DataFrame:
-    """The new movie totals of those movies whose ratings the ``winning_lines`` add to, replace or withdraw."""
-    rating = f"CAST(rating AS {_EXACT_SUM})"
-    added = valid_ratings(winners, as_of).selectExpr("movie_id", "1L AS num_ratings", f"{rating} AS rating_sum")
-    withdrawn = valid_ratings(winners.select("replaces.*"), as_of).selectExpr(
-        "movie_id", "-1L AS num_ratings", f"-{rating} AS rating_sum"
-    )
+def as_upserts(winners: DataFrame) -> DataFrame:
+    """``winning_lines`` as changes to the stored lines."""
+    return winners.selectExpr("* EXCEPT (replaces)", "false AS is_deleted")
+
+
+def exact_totals(ratings: DataFrame, sign: int = 1) -> DataFrame:
+    """The number and the sum of every movie's ratings, in a form that ``changed_totals`` can keep up."""
+    return _summed(ratings.selectExpr("movie_id", f"{sign}L AS num_ratings", f"{sign} * rating AS rating_sum"))
+
+
+def changed_totals(winners: DataFrame, totals: DataFrame | None, as_of: datetime, totalled_at: datetime) -> DataFrame:
+    """The new totals of those movies whose ratings the ``winning_lines`` add to, replace or withdraw."""
+    added = exact_totals(valid_ratings(winners, as_of))
+    withdrawn = exact_totals(valid_ratings(winners.select("replaces.*"), totalled_at), sign=-1)
     before = [] if totals is None else [totals.join(winners.select("movie_id").distinct(), "movie_id")]
-    sums = named(num_ratings="sum(num_ratings)", rating_sum=f"CAST(sum(rating_sum) AS {_EXACT_SUM})")
-    return stack([added, withdrawn, *before]).groupBy("movie_id").agg(*sums)
+    return _summed(stack([added, withdrawn, *before])).selectExpr("*", "num_ratings = 0 AS is_deleted")
 
 
 def describe_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
@@ -49,3 +55,8 @@ def describe_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
     touched = new.join(old, PAIR, "left").where("new IS NOT NULL OR old IS NOT NULL")
     untouched = before.join(changes, PAIR, "left_anti").selectExpr(*PAIR, "'unchanged' AS action", *values)
     return untouched.unionByName(touched.selectExpr(*PAIR, f"{action} AS action", "new.*"))
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    exact = f"CAST(sum(CAST(rating_sum AS {_EXACT_SUM})) AS {_EXACT_SUM})"
+    return totals.groupBy("movie_id").agg(*named(num_ratings="sum(num_ratings)", rating_sum=exact))

@@ -1,10 +1,13 @@
 """The star schema: dimensions with surrogate keys, the genre link table and the rating facts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from reelwright.operators.ranking import number_rows
 
 MOVIE_ATTRIBUTES = ("movie_id", "title", "clean_title", "release_year")
+FACT_KEY = ("user_key", "movie_key")
 
 
 def assign_keys(members: DataFrame, natural_key: str, key: str, existing: DataFrame | None = None) -> DataFrame:
@@ -15,14 +18,28 @@ def assign_keys(members: DataFrame, natural_key: str, key: str, existing: DataFr
     if existing is None:
         return number_rows(members, [natural_key], key, start=1)
     known = existing.select(natural_key, key)
-    highest = known.selectExpr(f"coalesce(max({key}), 0)").first()[0]
-    newcomers = number_rows(members.join(known, natural_key, "left_anti"), [natural_key], key, start=highest + 1)
+    newcomers = continue_keys(members.join(known, natural_key, "left_anti"), natural_key, key, known)
     return members.join(known, natural_key).unionByName(newcomers)
 
 
-def user_dimension(ratings: DataFrame) -> DataFrame:
+def continue_keys(newcomers: DataFrame, natural_key: str, key: str, existing: DataFrame) -> DataFrame:
+    """Give distinct members that a dimension lacks the keys after its highest."""
+    highest = existing.selectExpr(f"coalesce(max({key}), 0)").first()[0]
+    return number_rows(newcomers, [natural_key], key, start=highest + 1)
+
+
+def extended(build: Callable[..., DataFrame], members: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """Build a dimension that keeps every ``existing`` key, since tables that are not rewritten may refer to any."""
+    dimension = build(members, existing)
+    if existing is None:
+        return dimension
+    natural_key = dimension.columns[0]
+    return dimension.unionByName(existing.join(members.select(natural_key).distinct(), natural_key, "left_anti"))
+
+
+def user_dimension(ratings: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One keyed row per user of the cleaned ratings."""
-    return assign_keys(ratings.select("user_id").distinct(), "user_id", "user_key")
+    return assign_keys(ratings.select("user_id").distinct(), "user_id", "user_key", existing)
 
 
 def movie_dimension(movies: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -79,23 +79,45 @@ def value_ranges(table_name: str, rows: DataFrame, columns: Sequence[str]) -> Da
     )
 
 
-def quality_report(ratings: DataFrame, movies: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
-    """What cleaning removes from raw ratings, from raw movies and 'overall', and whether enough is left."""
-    datasets = materialize(stack([_rating_losses(ratings, as_of), _movie_losses(movies, as_of)]))
-    overall = datasets.selectExpr(
-        "'overall' AS dataset", "sum(original_count) AS original_count", "sum(final_count) AS final_count"
-    )
-    kept = ratio("final_count", "original_count")
-    return stack([datasets, overall]).selectExpr(
-        "dataset",
-        "original_count",
-        "final_count",
-        f"{kept} AS retention",
-        f"coalesce({kept} >= {MIN_RETENTION}D, false) AS passed",
-        "* EXCEPT (dataset, original_count, final_count)",
+def quality_report(
+    ratings: DataFrame, movies: DataFrame, as_of: datetime = AS_OF, identified_tally: DataFrame | None = None
+) -> DataFrame:
+    """What cleaning removes from raw ratings, from raw movies and 'overall', and whether enough is left.
+
+    A load that has the ``line_tally`` of the lines with both ids already can spare deduplicating them again.
+    """
+    if identified_tally is None:
+        tally = line_tally(latest_lines(ratings), as_of)
+    else:
+        others = latest_lines(ratings.where("user_id IS NULL OR movie_id IS NULL"))
+        tally = _added(identified_tally, line_tally(others, as_of))
+    return _report(with_totals(tally, ratings.selectExpr("count(*) AS original_count")), movies, as_of)
+
+
+def tallied_report(tally: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
+    """The ``quality_report`` on rating lines without repeats, from nothing but their ``line_tally``."""
+    return _report(tally.selectExpr("*", "n_pairs AS original_count"), movies, as_of)
+
+
+def line_tally(lines: DataFrame, as_of: datetime) -> DataFrame:
+    """One row that counts rating lines by what cleaning does with them. Tallies can be added up."""
+    null_cells = "int(user_id IS NULL) + int(movie_id IS NULL) + int(ts_epoch IS NULL)"
+    return lines.selectExpr("*", f"{rejection_reason(as_of)} AS reason").selectExpr(
+        "count(*) AS n_pairs",
+        "count_if(reason IS NULL) AS final_count",
+        "count_if(reason = 'invalid') AS invalid_removed",
+        f"coalesce(sum({null_cells}) FILTER (WHERE reason = 'missing'), 0) AS missing_cells",
+        "count_if(reason = 'future') AS future_removed",
     )
 
 
+def changed_tally(tally: DataFrame, lines: DataFrame, as_of: datetime, tallied_at: datetime) -> DataFrame:
+    """A ``line_tally`` after some lines are added, each in place of the line that it ``replaces``, if any."""
+    replaced = line_tally(lines.where("replaces IS NOT NULL").select("replaces.*"), tallied_at)
+    withdrawn = replaced.selectExpr(*(f"-{name} AS {name}" for name in tally.columns))
+    return _added(tally, line_tally(lines, as_of), withdrawn)
+
+
 def require_quality(report: DataFrame) -> None:
     """Raise ``QualityGateError`` unless the 'overall' row of a ``quality_report`` passed."""
     overall = report.where("dataset = 'overall'").first()
@@ -139,18 +161,25 @@ def integrity_checks(ratings: DataFrame, movies: DataFrame, as_of: datetime = AS
     )
 
 
-def _rating_losses(ratings: DataFrame, as_of: datetime) -> DataFrame:
-    null_cells = "int(user_id IS NULL) + int(movie_id IS NULL) + int(ts_epoch IS NULL)"
-    vetted = latest_lines(ratings).selectExpr("*", f"{rejection_reason(as_of)} AS reason")
-    counts = vetted.selectExpr(
-        "count(*) AS n_pairs",
-        "count_if(reason IS NULL) AS final_count",
-        "count_if(reason = 'invalid') AS invalid_removed",
-        f"coalesce(sum({null_cells}) FILTER (WHERE reason = 'missing'), 0) AS missing_cells",
-        "count_if(reason = 'future') AS future_removed",
+def _added(*tallies: DataFrame) -> DataFrame:
+    return stack(tallies).selectExpr(*(f"sum({name}) AS {name}" for name in tallies[0].columns))
+
+
+def _report(tally: DataFrame, movies: DataFrame, as_of: datetime) -> DataFrame:
+    repeats = "original_count - n_pairs AS duplicates_removed"
+    of_ratings = tally.selectExpr("'ratings' AS dataset", repeats, "* EXCEPT (n_pairs)")
+    datasets = materialize(stack([of_ratings, _movie_losses(movies, as_of)]))
+    overall = datasets.selectExpr(
+        "'overall' AS dataset", "sum(original_count) AS original_count", "sum(final_count) AS final_count"
     )
-    return with_totals(counts, ratings.selectExpr("count(*) AS original_count")).selectExpr(
-        "'ratings' AS dataset", "original_count - n_pairs AS duplicates_removed", "* EXCEPT (n_pairs)"
+    kept = ratio("final_count", "original_count")
+    return stack([datasets, overall]).selectExpr(
+        "dataset",
+        "original_count",
+        "final_count",
+        f"{kept} AS retention",
+        f"coalesce({kept} >= {MIN_RETENTION}D, false) AS passed",
+        "* EXCEPT (dataset, original_count, final_count)",
     )
 
 

@@ -10,7 +10,7 @@ from reelwright.operators.genres import genre_links
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
-from reelwright.sources.store import Store, publish
+from reelwright.sources.store import Release, Store, publish
 from reelwright.sources.tables import DELIVERED_TABLES, read_delivery
 
 
@@ -76,28 +76,44 @@ def parse_list_literals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rating_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the user and movie dimensions and the rating facts; return the facts with their ids resolved."""
+    """Save the user and movie dimensions and the rating facts; return the facts with their ids resolved.
+
+    Users and movies that the store already has keep their keys.
+    """
     inputs = Inputs(spark, data_dir)
-    ratings, keyed_movies = concurrently(
-        spark, partial(materialize, inputs.ratings), partial(dimensions.movie_dimension, inputs.movies)
-    )
     with Store(spark, output_dir).release() as release:
-        users, movies = release.write_tables(users=dimensions.user_dimension(ratings), movies=keyed_movies)
-        facts = release.write_table("ratings", dimensions.rating_facts(ratings, users, movies))
+        steps = partial(materialize, inputs.ratings), partial(_extend_movies, release, inputs)
+        ratings, movies = concurrently(spark, *steps)
+        keyed_users = dimensions.extended(dimensions.user_dimension, ratings, release.table_or_none("users"))
+        users = release.write_keyed("users", keyed_users, ["user_id"])
+        facts = release.write_keyed("ratings", dimensions.rating_facts(ratings, users, movies), dimensions.FACT_KEY)
         n_clean, n_loaded = concurrently(spark, ratings.count, facts.count)
         release.write_document("fact_load", {"n_ratings": n_loaded, "skipped_ratings": n_clean - n_loaded})
     return dimensions.resolve_facts(facts, users, movies)
 
 
 def load_genre_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the movie and genre dimensions and the table that links them; return the links resolved."""
+    """Save the movie and genre dimensions and the table that links them; return the links resolved.
+
+    Movies and genres that the store already has keep their keys, and its other movies their links.
+    """
     inputs = Inputs(spark, data_dir)
     links = genre_links(inputs.genres)
     with Store(spark, output_dir).release() as release:
+        known_genres, old_bridge = map(release.table_or_none, ("genres", "movie_genres"))
         movies, genres = concurrently(
             spark,
-            lambda: release.write_table("movies", dimensions.movie_dimension(inputs.movies)),
-            lambda: release.write_table("genres", dimensions.genre_dimension(links)),
+            lambda: _extend_movies(release, inputs),
+            lambda: release.write_table("genres", dimensions.extended(dimensions.genre_dimension, links, known_genres)),
         )
-        bridge = release.write_table("movie_genres", dimensions.genre_bridge(links, movies, genres))
+        bridge = dimensions.genre_bridge(links, movies, genres)
+        if old_bridge is not None:
+            undelivered = movies.join(inputs.movies, "movie_id", "left_anti")
+            bridge = bridge.unionByName(old_bridge.join(undelivered, "movie_key", "left_semi"))
+        bridge = release.write_table("movie_genres", bridge)
     return bridge.join(movies, "movie_key").join(genres, "genre_key").select("movie_id", "genre", *bridge.columns)
+
+
+def _extend_movies(release: Release, inputs: Inputs) -> DataFrame:
+    known = release.table_or_none("movies")
+    return release.write_table("movies", dimensions.extended(dimensions.movie_dimension, inputs.movies, known))

@@ -20,6 +20,11 @@ class Files:
         self._system.mkdirs(self._path(path))
         return self._system.makeQualified(self._path(path)).toString()
 
+    def folders_in(self, path: str) -> list[str]:
+        """The sorted names of the folders directly inside a folder."""
+        entries = self._system.listStatus(self._path(path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -3,6 +3,9 @@
 Every run writes new files and then one manifest, ``_releases/<number>.json``, that names the files
 of all current outputs. Readers follow the newest manifest. Nothing is overwritten or removed, so a
 run that stops half way leaves the store as it was, and a retry cannot double any rows.
+
+A table with a key is partitioned into buckets by the hash of the key's first column. A merge reads and
+rewrites only the buckets that its changes fall into, and the manifest names each bucket's current folder.
 """
 
 import json
@@ -16,17 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwright.errors import ConcurrentReleaseError, MissingInputError
-from reelwright.operators.frames import stack
-from reelwright.operators.ranking import first_per_group
 from reelwright.runtime.files import Files
 from reelwright.runtime.scratch import scratch_path
 from reelwright.runtime.session import concurrently
 from reelwright.sources.csv_files import CSV_DIALECT
 
-# A merged table's change sets are folded into one when there are more than this many,
-MAX_CHANGE_SETS = 8
-# or into the table itself if by then they amount to this share of its rows.
-REWRITE_SHARE = 0.2
+# The number of buckets that a keyed table is started with, and its default.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.reelwright.storeBuckets", 16
 
 _OPTIONS = {
     "parquet": {},
@@ -48,22 +47,21 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._outputs
 
-    def table(self, name: str) -> DataFrame:
-        """A published table."""
-        return _read(self, self._output(name))
+    def table(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A published table. Of a keyed one, only the buckets that the keys of ``near`` fall into, if that is given."""
+        return _read(self, self._output(name), near)
 
     def document(self, name: str) -> Any:
         """A published JSON document."""
         return json.loads(self.files.read_text(self.paths(name)[0]))
 
     def paths(self, name: str) -> list[str]:
-        """Where the files of a written or appended output lie, for tools other than Spark."""
+        """Where the files of an output lie, for tools other than Spark."""
         return [f"{self.root}/{path}" for path in self._output(name)["paths"]]
 
     def live_paths(self) -> set[str]:
         """The files and folders that the current outputs need. Other versions may be expired from outside."""
-        parts = (output["paths"] + output.get("change_sets", []) for output in self._outputs.values())
-        return {f"{self.root}/{path}" for paths in parts for path in paths}
+        return {path for name in self._outputs for path in self.paths(name)}
 
     @contextmanager
     def release(self) -> Iterator["Release"]:
@@ -96,18 +94,18 @@ class Store:
 
 
 class Release:
-    """Outputs that are written but not published yet. The table methods return the table as stored."""
+    """Outputs that are written but not published yet. The methods that write a table return it as stored."""
 
     def __init__(self, store: Store, outputs: dict[str, dict]):
         self.store = store
         self.outputs = outputs
 
-    def table(self, name: str) -> DataFrame:
-        """A table as it will be once this release is published."""
-        return _read(self.store, self.outputs[name])
+    def table(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """``Store.table`` as it will be once this release is published."""
+        return _read(self.store, self.outputs[name], near)
 
-    def table_or_none(self, name: str) -> DataFrame | None:
-        return self.table(name) if name in self.outputs else None
+    def table_or_none(self, name: str, near: DataFrame | None = None) -> DataFrame | None:
+        return self.table(name, near) if name in self.outputs else None
 
     def write_table(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table. The format is 'parquet', 'json' or 'csv'."""
@@ -115,6 +113,14 @@ class Release:
         self.outputs[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "paths": [path]}
         return self.table(name)
 
+    def write_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace a table that later runs will merge into."""
+        n_buckets = int(self.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        bucket = f"pmod(xxhash64({key[0]}), {n_buckets})"
+        paths = self._save_buckets(name, rows, bucket)
+        self.outputs[name] = {"format": "parquet", "schema": rows.schema.jsonValue(), "bucket": bucket, "paths": paths}
+        return self.table(name)
+
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several Parquet tables at the same time."""
         steps = [partial(self.write_table, name, rows) for name, rows in tables.items()]
@@ -125,22 +131,25 @@ class Release:
         if name not in self.outputs:
             return self.write_table(name, rows)
         output = self.outputs[name]
-        self.outputs[name] = {**output, "paths": [*output["paths"], self._save(name, rows, output["format"])]}
+        if "bucket" in output:
+            added = self._save_buckets(name, rows, output["bucket"])
+        else:
+            added = [self._save(name, rows, output["format"])]
+        self.outputs[name] = {**output, "paths": [*output["paths"], *added]}
         return self.table(name)
 
-    def merge_rows(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or replace rows by their non-null key, and delete those whose ``is_deleted`` is true.
-
-        Only the changes are written; readers lay them over the table until it is next rewritten.
-        """
-        if name not in self.outputs:
-            return self.write_table(name, changes.where("NOT is_deleted").drop("is_deleted"))
-        output = self.outputs[name]
-        change_sets = [*output.get("change_sets", []), self._save(name, changes, "parquet")]
-        self.outputs[name] = {**output, "key": list(key), "change_sets": change_sets}
-        if len(change_sets) > MAX_CHANGE_SETS:
-            self._fold_changes(name)
-        return self.table(name)
+    def merge_rows(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert or replace stored rows by their non-null key, and delete those whose ``is_deleted`` is true."""
+        output, rows = self.outputs.get(name), changes.where("NOT is_deleted").drop("is_deleted")
+        touched = _paths_near(output, changes) if output else []
+        if touched:
+            old = _read(self.store, {**output, "paths": touched})
+            rows = old.join(changes, list(key), "left_anti").unionByName(rows, True).select(*old.columns)
+        if output and "bucket" in output:
+            paths = sorted(set(output["paths"]).difference(touched)) + self._save_buckets(name, rows, output["bucket"])
+            self.outputs[name] = {**output, "paths": paths}
+        else:
+            self.write_keyed(name, rows, key)
 
     def write_document(self, name: str, content: Any) -> None:
         """Replace a small JSON document."""
@@ -148,13 +157,12 @@ class Release:
         self.store.files.create_text(f"{self.store.root}/{path}", json.dumps(content, indent=2, default=str))
         self.outputs[name] = {"format": "document", "paths": [path]}
 
-    def _fold_changes(self, name: str) -> None:
-        output = self.outputs[name]
-        changes = _latest_changes(self.store, output)
-        if changes.count() >= REWRITE_SHARE * _written_rows(self.store, output).count():
-            self.write_table(name, self.table(name))
-        else:
-            self.outputs[name] = {**output, "change_sets": [self._save(name, changes, "parquet")]}
+    def _save_buckets(self, name: str, rows: DataFrame, bucket: str) -> list[str]:
+        path = f"{name}/{uuid.uuid4().hex}"
+        # Rebalancing gives a small bucket one file and a hot one many writers.
+        dealt = rows.selectExpr("*", f"{bucket} AS key_bucket").hint("rebalance", "key_bucket")
+        dealt.write.partitionBy("key_bucket").parquet(f"{self.store.root}/{path}")
+        return [f"{path}/{folder}" for folder in self.store.files.folders_in(f"{self.store.root}/{path}")]
 
     def _save(self, name: str, rows: DataFrame, file_format: str) -> str:
         path = f"{name}/{uuid.uuid4().hex}"
@@ -168,25 +176,16 @@ def publish(rows: DataFrame, name: str, root: str | None, file_format: str = "pa
         return release.write_table(name, rows, file_format)
 
 
-def _read(store: Store, output: dict) -> DataFrame:
-    rows = _written_rows(store, output)
-    if "change_sets" not in output:
-        return rows
-    changes = _latest_changes(store, output)
-    untouched = rows.join(changes, output["key"], "left_anti")
-    return stack([untouched, changes.where("NOT is_deleted")]).select(*rows.columns)
-
-
-def _written_rows(store: Store, output: dict) -> DataFrame:
-    paths = [f"{store.root}/{path}" for path in output["paths"]]
+def _read(store: Store, output: dict, near: DataFrame | None = None) -> DataFrame:
+    paths = [f"{store.root}/{path}" for path in _paths_near(output, near)]
     schema, file_format = StructType.fromJson(output["schema"]), output["format"]
+    if not paths:
+        return store.spark.createDataFrame([], schema).limit(0)
     return store.spark.read.load(paths, file_format, schema, **_OPTIONS[file_format])
 
 
-def _latest_changes(store: Store, output: dict) -> DataFrame:
-    reader = store.spark.read.schema(StructType.fromJson(output["schema"]).add("is_deleted", "boolean"))
-    changes = stack(
-        reader.parquet(f"{store.root}/{path}").selectExpr("*", f"{age} AS change_age")
-        for age, path in enumerate(reversed(output["change_sets"]))
-    )
-    return first_per_group(changes, output["key"], ["change_age"]).drop("change_age")
+def _paths_near(output: dict, rows: DataFrame | None) -> list[str]:
+    if rows is None or "bucket" not in output:
+        return output["paths"]
+    buckets = {str(bucket) for (bucket,) in rows.selectExpr(output["bucket"]).distinct().collect()}
+    return [path for path in output["paths"] if path.rpartition("=")[2] in buckets]

@@ -36,7 +36,8 @@ def stream_enrichment(
 def merge_documents(release: Release, batch: DataFrame, searched: DataFrame) -> None:
     """A newer usable document replaces a movie in ``enriched_movies``, or removes it if the document is defective."""
     attempts = enrichment.attach_documents(searched, enrichment.latest_documents(batch)).where("fetched_at IS NOT NULL")
-    if (known := release.table_or_none("document_times")) is not None:
+    fetched = searched.join(batch, "meta_id", "left_semi")
+    if (known := release.table_or_none("document_times", near=fetched)) is not None:
         compared = attempts.join(known.selectExpr("movie_id", "fetched_at AS known_at"), "movie_id", "left")
         attempts = compared.where("known_at IS NULL OR fetched_at > known_at").drop("known_at")
     with materialized(attempts) as newer:

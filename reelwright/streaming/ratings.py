@@ -38,32 +38,27 @@ def stream_movie_popularity(
 
 def merge_ratings(release: Release, batch: DataFrame, as_of: datetime = AS_OF) -> None:
     """A winning line inserts or replaces its pair in ``clean_ratings`` if it is valid, and deletes it if not."""
-    _merge_lines(release, batch, "clean_ratings", PAIR, partial(vet_lines, as_of=as_of))
+    _merge_lines(release, batch, lambda winners: release.merge_rows("clean_ratings", vet_lines(winners, as_of), PAIR))
 
 
 def merge_popularity(release: Release, batch: DataFrame, as_of: datetime = AS_OF) -> None:
     """A winning line withdraws its pair's earlier rating from ``movie_popularity``, and adds its own if valid."""
 
-    def changed_movies(winners: DataFrame) -> DataFrame:
-        totals = changes.changed_totals(winners, release.table_or_none("movie_popularity"), as_of)
+    def merge_movies(winners: DataFrame) -> None:
+        before = release.table_or_none("movie_popularity", near=winners)
+        means = changes.changed_totals(winners, before, as_of, as_of).selectExpr("*", f"{ROUNDED_MEAN} AS avg_rating")
         score = f"if(num_ratings >= {MIN_POPULAR_RATINGS}, {COLD_START_SCORE}, NULL)"
-        means = totals.selectExpr("*", f"{ROUNDED_MEAN} AS avg_rating")
-        return means.selectExpr("*", f"{score} AS score", "num_ratings = 0 AS is_deleted")
+        with materialized(means.selectExpr("*", f"{score} AS score")) as changed:
+            release.merge_rows("movie_popularity", changed, ["movie_id"])
 
-    _merge_lines(release, batch, "movie_popularity", ["movie_id"], changed_movies)
+    _merge_lines(release, batch, merge_movies)
 
 
-def _merge_lines(
-    release: Release, batch: DataFrame, name: str, key: list[str], changes_from: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge the batch's winning lines, and what they change in one table.
+def _merge_lines(release: Release, batch: DataFrame, merge_derived: Callable[[DataFrame], None]) -> None:
+    """Merge the batch's winning lines into the buckets of their users, and pass them on to ``merge_derived``.
 
     Invalid winners are remembered too, so that an older line cannot bring a removed pair back.
     """
-    with materialized(changes.winning_lines(batch, release.table_or_none("rating_lines"))) as winners:
-        lines = winners.selectExpr("* EXCEPT (replaces)", "false AS is_deleted")
-        concurrently(
-            release.store.spark,
-            partial(release.merge_rows, "rating_lines", lines, PAIR),
-            partial(release.merge_rows, name, changes_from(winners), key),
-        )
+    with materialized(changes.winning_lines(batch, release.table_or_none("rating_lines", near=batch))) as winners:
+        merge_lines = partial(release.merge_rows, "rating_lines", changes.as_upserts(winners), PAIR)
+        concurrently(release.store.spark, merge_lines, partial(merge_derived, winners))

@@ -1,12 +1,15 @@
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from reelwright.errors import EmptyLoadError, MissingColumnsError, MissingInputError
 from reelwright.jobs import refresh
 from reelwright.jobs.full_load import STAR_TABLES, etl_full_load
 from reelwright.jobs.refresh import daily_refresh
 from reelwright.operators.dimensions import resolve_facts
+from reelwright.operators.quality import quality_report
 from reelwright.plans import loading, statistics
 from reelwright.sources.store import Store
 from tests.odd_tables import YEAR_2025, odd_tables
@@ -62,6 +65,7 @@ def test_a_second_load_leaves_the_same_store_and_queries_can_read_it(spark, odd_
     etl_full_load(spark, odd_dir, tmp_path)
     assert contents(spark, tmp_path) == first
     assert [run["status"] for run in run_records(tmp_path, "full_load")] == ["completed"] * 2
+    assert_same_rows(Store(spark, tmp_path).table("quality_report"), expected("data_quality_report", odd_dir))
     assert_same_rows(statistics.genre_statistics(spark, tmp_path), expected("genre_statistics", odd_dir))
     assert_same_rows(Store(spark, tmp_path).table("genre_statistics"), expected("genre_statistics", odd_dir))
 
@@ -123,6 +127,48 @@ def test_load_and_refresh_equal_one_load_of_everything(spark, odd_dir, tmp_path)
     assert_same_rows(loading.normalize_genres(spark, store.root), expected("normalize_genres", odd_dir))
     assert rows_of(store.table("users"), "user_id") == rows_of(expected("user_features", odd_dir), "user_id")
 
+    assert_same_rows(store.table("genre_statistics"), expected("genre_statistics", odd_dir))
+    summary = store.table("refresh_summary")
+    assert_same_rows(summary, expected("etl_full_load", odd_dir).select(summary.columns))
+    assert_same_rows(store.table("quality_report"), quality_report(*map(store.table, ("rating_lines", "movie_lines"))))
+
+
+def test_a_small_delivery_reads_only_its_buckets(spark, tmp_path, monkeypatch):
+    history = [(user, user, 1, 4.0, 100) for user in range(200)] + [(200, 7, 2, 3.0, YEAR_2025 + 60)]
+    etl_full_load(spark, data_folder(tmp_path / "first", ratings=history, movies=MOVIES), tmp_path / "store")
+    read, load = [], DataFrameReader.load
+
+    def noting_load(reader, paths, *arguments, **options):
+        read.extend(Path(path).parts[-3::2] for path in paths)
+        return load(reader, paths, *arguments, **options)
+
+    before = Store(spark, tmp_path / "store").live_paths()
+    monkeypatch.setattr(DataFrameReader, "load", noting_load)
+    delivery = data_folder(tmp_path / "second", ratings=[(300, 7, 1, 1.0, 200)])
+    daily_refresh(spark, delivery, tmp_path / "store", datetime(2025, 1, 2, tzinfo=UTC))
+    assert len({bucket for table, bucket in read if table in ("rating_lines", "clean_ratings")}) == 1
+
+    store = Store(spark, tmp_path / "store")
+    assert all(len(set(store.paths(name)) - before) == 1 for name in ("rating_lines", "clean_ratings", "ratings"))
+    assert rows_of(store.table("clean_ratings").where("user_id = 7"), "movie_id", "rating") == [(1, 1.0), (2, 3.0)]
+    assert store.table("refresh_summary").first().n_ratings == 201
+    assert store.table("quality_report").where("dataset = 'ratings'").first().future_removed == 0
+
+
+def test_loading_single_tables_into_a_refreshed_store_moves_no_key(spark, tmp_path):
+    movies, ratings = [(20, "Twenty", "Western")], [(1, 5, 20, 4.0, 100)]
+    first = data_folder(tmp_path / "first", movies=movies, ratings=ratings)
+    late = {"movies": [(10, "Ten", "Action")], "ratings": [(2, 2, 10, 3.0, 100)]}
+    everything = data_folder(tmp_path / "all", movies=movies + late["movies"], ratings=ratings + late["ratings"])
+    etl_full_load(spark, first, tmp_path / "store")
+    daily_refresh(spark, data_folder(tmp_path / "second", **late), tmp_path / "store")
+    refreshed = contents(spark, tmp_path / "store")
+
+    loads = [(loading.load_genre_bridge, everything), (loading.load_genre_bridge, first)]
+    for load, folder in [*loads, (loading.load_rating_facts, everything)]:
+        load(spark, folder, tmp_path / "store")
+        assert contents(spark, tmp_path / "store") == refreshed
+
 
 def test_a_refresh_needs_a_loaded_store_and_numbered_lines(spark, odd_dir, tmp_path):
     with pytest.raises(MissingInputError):

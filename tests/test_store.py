@@ -6,9 +6,11 @@ import pytest
 from reelwright.errors import ConcurrentReleaseError, MissingInputError, ReelwrightError
 from reelwright.runtime import scratch
 from reelwright.runtime.files import Files
-from reelwright.sources.store import MAX_CHANGE_SETS, Store, publish
+from reelwright.sources.store import DEFAULT_BUCKETS, Store, publish
 from tests.support import frame, rows_of
 
+CHANGES = "key int, version int, is_deleted boolean"
+
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_a_new_reader_sees_the_latest_table(spark, tmp_path, file_format):
@@ -36,21 +38,30 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).document("winner") == "faster"
 
 
-@pytest.mark.parametrize(("n_rows", "is_rewritten"), [(10, True), (1000, False)])
-def test_merges_match_a_dictionary_and_rewrite_only_much_changed_tables(spark, tmp_path, n_rows, is_rewritten):
-    rng, wanted = random.Random(3), dict.fromkeys(range(n_rows), -1)
+def test_merges_match_a_dictionary(spark, tmp_path):
+    rng, wanted = random.Random(3), dict.fromkeys(range(10), -1)
     publish(frame(spark, "key int, version int", wanted.items()), "table", tmp_path)
-    first_files = Store(spark, tmp_path).live_paths()
-    for version in range(MAX_CHANGE_SETS + 3):
-        changes = [(key, version, rng.random() < 0.3) for key in rng.sample(range(-5, 15), 6)]
+    for version in range(5):
+        changes = [(key, version, rng.random() < 0.4) for key in rng.sample(range(-5, 15), 6)]
         with Store(spark, tmp_path).release() as release:
-            release.merge_rows("table", frame(spark, "key int, version int, is_deleted boolean", changes), ["key"])
+            release.merge_rows("table", frame(spark, CHANGES, changes), ["key"])
         wanted |= {key: None if is_deleted else version for key, version, is_deleted in changes}
-
-    store = Store(spark, tmp_path)
-    assert rows_of(store.table("table")) == sorted(entry for entry in wanted.items() if entry[1] is not None)
-    assert len(store.live_paths()) <= 4
-    assert first_files.isdisjoint(store.live_paths()) == is_rewritten
+    kept = sorted(entry for entry in wanted.items() if entry[1] is not None)
+    assert rows_of(Store(spark, tmp_path).table("table")) == kept
+
+
+def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    with Store(spark, tmp_path).release() as release:
+        release.write_keyed("table", frame(spark, "key int, version int", [(key, 0) for key in range(1000)]), ["key"])
+    before, changes = Store(spark, tmp_path), frame(spark, CHANGES, [(7, 1, False)])
+    assert len(before.live_paths()) == DEFAULT_BUCKETS
+    assert len(before.table("table", near=changes).inputFiles()) == 1
+
+    with Store(spark, tmp_path).release() as release:
+        release.merge_rows("table", changes, ["key"])
+    after = Store(spark, tmp_path)
+    assert len(after.live_paths() - before.live_paths()) == 1
+    assert rows_of(after.table("table")) == [(key, int(key == 7)) for key in range(1000)]
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
