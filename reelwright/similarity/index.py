@@ -23,8 +23,9 @@ from reelwright.functions.columns import literal, named
 from reelwright.operators.frames import stack
 from reelwright.operators.ranking import number_rows, top_overall, top_per_group
 from reelwright.runtime.scratch import materialize
+from reelwright.similarity.postings import Cells
 from reelwright.similarity.routing import cosine_ceiling, route
-from reelwright.similarity.sparse import HITS, Cells, best_hits, best_matches
+from reelwright.similarity.sparse import HITS, best_hits, best_matches
 from reelwright.similarity.tiles import meet_in_place, meet_unevenly
 
 N_AXES = 32
@@ -63,6 +64,38 @@ def indexed_search(probes: DataFrame, corpus: DataFrame, k: int, block_rows: int
     return best_hits(stack([best, from_curve, *from_lists]), k)
 
 
+def strong_feature_search(
+    probes: DataFrame, corpus: DataFrame, k: int, share: float = 0.25, block_rows: int = 512
+) -> DataFrame:
+    """Approximate search for long sparse vectors, through posting lists that start with the heaviest weights.
+
+    A probe first reads the heads of its heaviest features' lists, and the k-th match there is its floor. It then
+    follows every list, however long, while that one feature could give ``share`` of the floor. So it misses only
+    matches that owe their similarity to many weak features. A probe that has nothing but weak ones asks for less.
+    """
+    cell = "inline(arrays_zip(features, weights)) AS (feature, weight)"
+    postings = number_rows(corpus.selectExpr("movie_id", cell), ["feature", "-abs(weight)", "movie_id"], "place")
+    postings = postings.selectExpr("*", f"place div {block_rows} AS block")
+    blocks = postings.select("movie_id", "block").distinct().join(corpus, "movie_id")
+    spans = materialize(postings.groupBy("feature", "block").agg(*named(heaviest="max(abs(weight))")))
+    heads = materialize(spans.groupBy("feature").agg(*named(block="min(block)")))
+
+    def visit(visits: DataFrame, visitors: DataFrame) -> DataFrame:
+        return meet_unevenly(visits, visitors.select(*probes.columns), blocks, partial(best_matches, k=k), HITS)
+
+    own_cells = probes.selectExpr("movie_id", cell)
+    strongest = top_per_group(own_cells, ["movie_id"], ["-abs(weight)", "feature"], _FIRST_LISTS)
+    first_visits = materialize(strongest.join(heads, "feature").select("movie_id", "block").distinct())
+    best = best_hits(visit(first_visits, probes), k)
+    raised = _raise_floors(probes, best, k, slack=0.0)
+    own_share = f"least({literal(share)}, pow(array_max(weights), 2) / {literal(share)})"
+    asked = raised.selectExpr("movie_id", f"floor * {own_share} AS needed", "features", "weights")
+    reachable = asked.selectExpr("movie_id", "needed", cell).join(spans, "feature")
+    promising = reachable.where("abs(weight) * heaviest >= needed")
+    other_visits = promising.select("movie_id", "block").subtract(first_visits)
+    return best_hits(stack([best, visit(other_visits, raised)]), k)
+
+
 def _raise_floors(probes: DataFrame, best: DataFrame, k: int, slack: float) -> DataFrame:
     """Probes with the floor of their best hits so far, and the ``aim`` that makes a block worth a visit."""
     reached = best.groupBy("movie_id").agg(*named(kth=f"if(count(*) = {k}, min(similarity), NULL)"))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from reelwright.functions.columns import literal, named
 from reelwright.functions.numbers import COMPARED_DECIMALS, ratio
 from reelwright.operators.frames import with_totals
-from reelwright.operators.ranking import number_rows, top_per_group
+from reelwright.operators.ranking import top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.similarity.index import indexed_search
-from reelwright.similarity.sparse import BY_SIMILARITY, HITS, PAIR_TOTALS, best_hits, best_matches, pair_totals
-from reelwright.similarity.tiles import SHARD_ROWS, count_blocks, meet_in_place, scan
+from reelwright.similarity.sparse import BY_SIMILARITY, HITS, PAIR_TOTALS, best_matches, pair_totals
+from reelwright.similarity.tiles import SHARD_ROWS, count_blocks, scan
 
 # Thresholds on the similarity: none, at least 0.1, and strictly above 0.1.
 ANY_SIMILARITY = -1.0
@@ -41,28 +41,6 @@ def exact_search(probes: DataFrame, corpus: DataFrame, k: int, shard_rows: int =
     return scan(probes, corpus, partial(best_matches, k=k), HITS, shard_rows)
 
 
-def strong_feature_search(
-    probes: DataFrame, corpus: DataFrame, k: int, n_features: int = 8, block_rows: int = 1024
-) -> DataFrame:
-    """Approximate search for long sparse vectors, in time proportional to their number.
-
-    Each vector is filed under its ``n_features`` heaviest features, next to the vectors that agree on
-    its heaviest other feature as well, and is compared with one block of its file neighbours for each.
-    """
-    heaviest = f"slice(sort_array(arrays_zip(weights, features), false), 1, {n_features}).features"
-    both = probes.unionByName(corpus, allowMissingColumns=True).selectExpr("movie_id", "floor", f"{heaviest} AS strong")
-    filed = both.selectExpr("*", "posexplode(strong) AS (strength, feature)").selectExpr(
-        "movie_id", "floor", "feature", "get(strong, int(strength = 0)) AS companion"
-    )
-    placed = number_rows(filed, ["feature", "companion", "movie_id", "floor"], "place")
-    asking, asked = (
-        placed.where(side).selectExpr("movie_id", f"place div {2 * block_rows} AS block").distinct()
-        for side in ("floor IS NOT NULL", "floor IS NULL")
-    )
-    asking, asked = materialize(asking.join(probes, "movie_id")), asked.join(corpus, "movie_id")
-    return best_hits(meet_in_place(asking, asked, partial(best_matches, k=k), HITS), k)
-
-
 def nearest_movies(vectors: DataFrame, k: int, threshold: float, search: Search = exact_search) -> DataFrame:
     """The ``k`` other movies most similar to each movie of a stored table, from ``threshold`` on.
 
@@ -90,7 +68,7 @@ def nearest_among(
 def similarity_statistics(vectors: DataFrame, threshold: float, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row on all ordered pairs of stored vectors, each with itself too, that reach a positive threshold.
 
-    Every distinct vector passes every shard's inverted index; tiles return totals, never pairs.
+    Every distinct vector reads every shard's pruned posting lists; tiles return totals, never pairs.
     """
     columns = {column: f"any_value({column})" for column in vectors.columns}
     distinct = vectors.selectExpr("*", _DIGEST).groupBy("digest").agg(*named(**columns, copies="count(*)"))

@@ -4,14 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelwright.functions.arrays import TIE_MARGIN, best_cells, chunks, flatten, owners, reaches
+from reelwright.functions.arrays import best_cells, best_pairs, chunks, flatten, ranges, reaches
 from reelwright.functions.columns import named
 from reelwright.functions.numbers import highest_first
 from reelwright.operators.ranking import top_per_group
 from reelwright.runtime.scratch import materialize
+from reelwright.similarity.postings import Cells, candidate_pairs
 
 HITS = "movie_id bigint, neighbour_id bigint, similarity double"
 BY_SIMILARITY = [highest_first("similarity"), "neighbour_id"]
@@ -21,37 +21,23 @@ PAIR_TOTALS = "n_pairs bigint, total double, lowest double, highest double"
 _CHUNK_CELLS = 1 << 21
 # A feature that more than this share of a tile's pairs have in common is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 200
+_FIRST_PART_ROWS = 2048
 
-
-class Cells:
-    """The non-zero cells of some vectors within a list of known features, row by row."""
-
-    def __init__(self, vectors: pa.Table | pa.RecordBatch, known: pa.Array):
-        features, starts = flatten(vectors["features"])
-        columns = np.asarray(pc.index_in(features, known).fill_null(-1))
-        kept = columns >= 0
-        self.n_rows = vectors.num_rows
-        self.rows, self.columns = owners(starts)[kept], columns[kept]
-        self.weights = np.asarray(flatten(vectors["weights"])[0])[kept]
-        self.per_column = np.bincount(self.columns, minlength=len(known))
-
-    def dense(self, wanted: np.ndarray) -> np.ndarray:
-        """A matrix of the columns that the mask selects."""
-        matrix = np.zeros((self.n_rows, wanted.sum()))
-        kept = wanted[self.columns]
-        matrix[self.rows[kept], np.cumsum(wanted)[self.columns[kept]] - 1] = self.weights[kept]
-        return matrix
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def best_matches(probes: pa.Table, block: pa.Table, k: int) -> Iterator[dict]:
-    """The ``k`` most similar rows of the block for every probe, as far as they reach the probe's ``floor``."""
+    """The ``k`` most similar rows of the block for every probe, as far as they reach the probe's ``floor``.
+
+    Posting lists prune the search, unless nearly all pairs overlap anyway or a floor admits pairs that do not.
+    """
     block = block.sort_by("movie_id")
     probe_ids, block_ids = np.asarray(probes["movie_id"]), np.asarray(block["movie_id"])
-    floors = np.asarray(probes["floor"])
-    for chunk, scores in _products(probes, block):
-        rows, columns = best_cells(scores, k, floors[chunk])
-        found = scores[rows, columns]
-        yield {"movie_id": probe_ids[chunk][rows], "neighbour_id": block_ids[columns], "similarity": found}
+    floors, (asked, held) = np.asarray(probes["floor"]), _cells(probes, block)
+    is_sparse = floors.min() > 0 and asked.per_column @ held.per_column < asked.n_rows * held.n_rows
+    found = [_best_by_postings(probes, block, k, floors)] if is_sparse else _best_by_products(asked, held, k, floors)
+    for rows, columns, scores in found:
+        yield {"movie_id": probe_ids[rows], "neighbour_id": block_ids[columns], "similarity": scores}
 
 
 def best_hits(hits: DataFrame, k: int) -> DataFrame:
@@ -61,32 +47,48 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
 
 
 def pair_totals(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator[dict]:
-    """Count, sum and range of the similarities that reach the threshold. A row stands for its ``copies``."""
+    """Count, sum and range of the similarities that reach a positive threshold. A row stands for its ``copies``."""
     probe_copies, block_copies = np.asarray(probes["copies"]), np.asarray(block["copies"])
-    for chunk, scores in _products(probes, block):
-        cells = np.flatnonzero(scores >= threshold - TIE_MARGIN)
-        rows, columns = np.divmod(cells[reaches(scores.flat[cells], threshold)], block.num_rows)
-        if len(rows):
-            found, n = scores[rows, columns], probe_copies[chunk][rows] * block_copies[columns]
+    for rows, columns, scores in candidate_pairs(*_cells(probes, block), np.full(probes.num_rows, threshold)):
+        if (kept := reaches(scores, threshold)).any():
+            found, n = scores[kept], probe_copies[rows[kept]] * block_copies[columns[kept]]
             yield {"n_pairs": [n.sum()], "total": [found @ n], "lowest": [found.min()], "highest": [found.max()]}
 
 
-def _products(probes: pa.Table, block: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """Dot products of a few probes at a time with the block, through an inverted index of the block."""
+def _cells(probes: pa.Table, block: pa.Table) -> tuple[Cells, Cells]:
     known = flatten(block["features"])[0].unique()
-    asked, held = Cells(probes, known), Cells(block, known)
+    return Cells(probes, known), Cells(block, known)
+
+
+def _best_by_postings(probes: pa.Table, block: pa.Table, k: int, floors: np.ndarray) -> Pairs:
+    """Search the block in parts of doubling size. Each probe's k-th score so far is its floor for the next part."""
+    best, floors, first = [], floors.copy(), 0
+    while first < block.num_rows:
+        part = block.slice(first, max(first, _FIRST_PART_ROWS))
+        for rows, columns, scores in candidate_pairs(*_cells(probes, part), floors):
+            best.append(best_pairs(rows, columns + first, scores, k, floors))
+        rows, columns, scores = best_pairs(*map(np.concatenate, zip(*best)), k, floors)
+        is_kth = np.arange(len(rows)) - rows.searchsorted(rows) == k - 1
+        floors[rows[is_kth]] = scores[is_kth]
+        best, first = [(rows, columns, scores)], first + part.num_rows
+    return best[0]
+
+
+def _best_by_products(asked: Cells, held: Cells, k: int, floors: np.ndarray) -> Iterator[Pairs]:
+    """Score a few probes at a time against the whole block: common features densely, the others by their lists."""
     is_dense = asked.per_column * held.per_column > _DENSE_SHARE * asked.n_rows * held.n_rows
     dense_asked, dense_held = asked.dense(is_dense), held.dense(is_dense)
 
     by_feature = np.argsort(held.columns, kind="stable")
     posted_rows, posted_weights = held.rows[by_feature], held.weights[by_feature]
-    posting_ends, posting_lengths = np.cumsum(held.per_column), np.where(is_dense, 0, held.per_column)
+    firsts, posting_lengths = np.cumsum(held.per_column) - held.per_column, np.where(is_dense, 0, held.per_column)
 
     for chunk in chunks(asked.n_rows, _CHUNK_CELLS // held.n_rows):
         scores = dense_asked[chunk] @ dense_held.T
-        cells = slice(*np.searchsorted(asked.rows, [chunk.start, chunk.stop]))
-        lengths, ends = posting_lengths[asked.columns[cells]], posting_ends[asked.columns[cells]]
-        postings = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+        cells = slice(asked.starts[chunk.start], asked.starts[chunk.stop])
+        lengths = posting_lengths[asked.columns[cells]]
+        postings = ranges(firsts[asked.columns[cells]], lengths)
         targets = np.repeat((asked.rows[cells] - chunk.start) * held.n_rows, lengths) + posted_rows[postings]
         np.add.at(scores.reshape(-1), targets, np.repeat(asked.weights[cells], lengths) * posted_weights[postings])
-        yield chunk, scores
+        rows, columns = best_cells(scores, k, floors[chunk])
+        yield rows + chunk.start, columns, scores[rows, columns]

@@ -1,13 +1,16 @@
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from reelwright.functions.arrays import best_cells
+from reelwright.functions.arrays import best_cells, flatten
 from reelwright.plans import similar_movies
+from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
-from reelwright.similarity import neighbours, tiles
-from reelwright.similarity.index import indexed_search
+from reelwright.similarity import cones, neighbours, sparse, tiles
+from reelwright.similarity.index import indexed_search, strong_feature_search
+from reelwright.similarity.postings import Cells, candidate_pairs
 from reelwright.similarity.routing import cosine_ceiling, product_ceiling, route
 from tests.support import assert_ranked, assert_same_rows, expected, frame, rows_of
 
@@ -105,6 +108,50 @@ def test_approximate_text_neighbours_keep_most_of_the_similarity(spark, request,
     assert {row[0] for row in found if row[2] >= 0.5} == {row[0] for row in exact if row[2] >= 0.5}
 
 
+def test_approximate_text_search_follows_lists_over_many_blocks(spark, medium_dir):
+    vectors = Inputs(spark, medium_dir).text_vectors
+    assert vectors.selectExpr("explode(features) AS term").groupBy("term").count().where("count > 8 * 3").count() > 10
+    found = neighbours.nearest_movies(vectors, 20, 0.1, partial(strong_feature_search, block_rows=3))
+    exact = [row for row in rows_of(expected("text_neighbours", medium_dir)) if row[3] <= 20]
+    assert sum(row[2] for row in rows_of(found)) >= 0.95 * sum(row[2] for row in exact)
+
+
+def test_posting_lists_score_few_pairs_in_full_and_miss_none(spark, medium_dir, monkeypatch):
+    vectors = Inputs(spark, medium_dir).text_vectors.selectExpr("*", "0.1D AS floor").toArrow().sort_by("movie_id")
+    cells = Cells(vectors, flatten(vectors["features"])[0].unique())
+    matrix = cells.dense(cells.per_column > 0)
+    cosines = matrix @ matrix.T
+    rows, columns, scores = map(np.concatenate, zip(*candidate_pairs(cells, cells, np.full(len(matrix), 0.1))))
+    assert set(zip(rows, columns)) >= set(zip(*np.nonzero(cosines >= 0.1)))
+    assert scores == pytest.approx(cosines[rows, columns]) and len(scores) < 0.1 * cosines.size
+
+    monkeypatch.setattr(sparse, "_FIRST_PART_ROWS", 16)
+    (found,), ids = sparse.best_matches(vectors, vectors, 3), vectors["movie_id"].to_pylist()
+    wanted = [(ids[row], ids[column]) for row, column, *_ in brute_force(cosines, 3, 0.1)]
+    assert list(zip(found["movie_id"], found["neighbour_id"])) == wanted
+
+
+def test_cones_skip_most_pairs_of_clustered_vectors_and_miss_none(monkeypatch):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(12, 20))[rng.integers(12, size=1500)] + rng.normal(0, 0.2, (1500, 20))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    counting = Mock(wraps=best_cells)
+    monkeypatch.setattr(cones, "best_cells", counting)
+    _, columns = cones.nearest_rows(vectors, vectors, 6)
+    assert np.array_equal(columns.reshape(-1, 6), np.argsort(-(vectors @ vectors.T))[:, :6])
+    assert sum(call.args[0].size for call in counting.call_args_list) < 0.3 * 1500**2
+
+
+def test_approximate_metadata_search_over_many_blocks_is_nearly_all_true(spark, medium_dir):
+    search = partial(indexed_search, block_rows=16, slack=0.5)
+    vectors = Inputs(spark, medium_dir).metadata_vectors
+    found = rows_of(neighbours.nearest_movies(vectors, 20, neighbours.ANY_SIMILARITY, search))
+    exact = rows_of(expected("metadata_neighbours", medium_dir))
+    last = {movie: similarity for movie, _, similarity, rank in exact if rank == 20}
+    assert len(found) == len(exact)
+    assert sum(similarity >= last[movie] - 1e-9 for movie, _, similarity, _ in found) >= 0.9 * len(found)
+
+
 def test_slack_bounds_what_an_approximate_search_can_miss(spark):
     matrix = np.abs(odd_matrix(5, 900, 8)) + np.random.default_rng(5).random((900, 8)) * [1, 1, 1, 0, 0, 0, 0, 0]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
