@@ -19,13 +19,19 @@ class Recommender(ABC):
     """A fitted model. Subclasses are dataclasses, which ``reelwright.models.persistence`` saves and loads."""
 
     @abstractmethod
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
         """Up to ``n`` rows of (user_id, movie_id, score, rank) for each of the distinct ``users``.
 
-        ``history`` holds cleaned ratings; personal recommenders leave out the movies rated there.
-        Both tables may be read more than once, so pass stored ones.
+        ``history`` holds cleaned ratings. With ``exclude_seen``, personal recommenders leave out the movies
+        rated there. Both tables may be read more than once, so pass stored ones.
         """
 
+    def for_strangers(self, n: int = LIST_LENGTH) -> DataFrame | None:
+        """The (movie_id, score, rank) to serve users without history, if ``recommend`` leaves them out."""
+        return None
+
 
 class RatingPredictor(Recommender):
     """A recommender that can also estimate single ratings."""
@@ -35,11 +41,13 @@ class RatingPredictor(Recommender):
         """Add a ``prediction`` to distinct (user_id, movie_id) pairs."""
 
 
-def lists_of(models: Mapping[str, Recommender], users: DataFrame, history: DataFrame, n: int) -> DataFrame:
+def lists_of(
+    models: Mapping[str, Recommender], users: DataFrame, history: DataFrame, n: int, exclude_seen: bool = True
+) -> DataFrame:
     """The stored lists of several recommenders, told apart by ``model_name``."""
 
     def lists(name: str) -> DataFrame:
-        listed = models[name].recommend(users, history, n)
+        listed = models[name].recommend(users, history, n, exclude_seen)
         return materialize(listed.selectExpr(f"{literal(name)} AS model_name", *LIST_COLUMNS))
 
     return stack(concurrently(users.sparkSession, *(partial(lists, name) for name in models)))

@@ -24,7 +24,9 @@ class PopularityBaseline(Recommender):
     def fit(cls, ratings: DataFrame) -> Self:
         return cls(movie_totals(ratings))
 
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
         chart = top_overall(self.totals, ["-rating_sum", "movie_id"], n)
         return same_list_for(users, chart.selectExpr("*", "1D AS score"))
 
@@ -40,7 +42,9 @@ class RandomBaseline(Recommender):
     def fit(cls, ratings: DataFrame, seed: int = SEED) -> Self:
         return cls(index_ids(ratings, "movie_id", "movie_index"), seed)
 
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
         n_movies = self.movies.count()
         # Each draw picks among the indices that are left, then steps over those already taken.
         drawn = f"""aggregate(

@@ -30,11 +30,14 @@ class NeighbourRecommender(RatingPredictor):
     neighbours: DataFrame
     fallback_totals: DataFrame | None = None
 
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
         """``personal_lists`` and the fallback. The additional column ``source`` is 'content' or 'popular'."""
-        return self.with_fallback(self.personal_lists(history.join(users, "user_id", "left_semi"), n), users, n)
+        personal = self.personal_lists(history.join(users, "user_id", "left_semi"), n, exclude_seen)
+        return self.with_fallback(personal, users, n)
 
-    def personal_lists(self, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    def personal_lists(self, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True) -> DataFrame:
         """Lists for all users of ``history`` who have a candidate.
 
         A candidate scores the sum of similarity times relative rating over the liked movies that offer it.
@@ -46,7 +49,7 @@ class NeighbourRecommender(RatingPredictor):
             .selectExpr(*PAIR, f"similarity * rating / {MAX_RATING}D AS score")
         )
         # Rated movies veto themselves within the sum, which spares the many candidates an anti join.
-        vetoes = history.selectExpr(*PAIR, "double('-inf') AS score")
+        vetoes = (history if exclude_seen else history.limit(0)).selectExpr(*PAIR, "double('-inf') AS score")
         candidates = offers.unionByName(vetoes).groupBy(*PAIR).agg(*named(score="sum(score)"))
         return top_per_group(candidates.where(is_finite("score")), ["user_id"], BY_SCORE, n)
 

@@ -13,12 +13,11 @@ from reelwright.functions.numbers import clip_rating
 from reelwright.models.base import RatingPredictor
 from reelwright.models.learner import Learner, Shard, scattered_rows
 from reelwright.models.retrieval import best_unseen_bounded, score_pairs
-from reelwright.models.training import Trainer
+from reelwright.models.training import SHARD_EXAMPLES, Trainer
 from reelwright.operators.cleaning import PAIR
+from reelwright.operators.ranking import top_overall
 from reelwright.settings import DEFAULT_RATING, LIST_LENGTH, MAX_RATING, MIN_RATING, SEED
 
-PASSES_PER_MERGE = 5
-
 # Biases and factors are drawn to zero as if by this many further ratings, which steadies sparse users and movies.
 _BIAS_PRIOR = 2
 _FACTOR_PRIOR = 20
@@ -48,13 +47,13 @@ class FactorModel(RatingPredictor):
         ratings: DataFrame,
         settings: FactorSettings = FactorSettings(),
         seed: int = SEED,
-        passes_per_merge: int = PASSES_PER_MERGE,
+        shard_ratings: int = SHARD_EXAMPLES,
     ) -> Self:
-        """Learn from stored, cleaned ratings."""
+        """Learn from stored, cleaned ratings. Apart from rounding, the model does not depend on ``shard_ratings``."""
         mean = ratings.selectExpr(f"coalesce(avg(rating), {DEFAULT_RATING}D)").first()[0]
         learner = FactorLearner(settings.factors, settings.regularization, mean, seed)
-        trainer = Trainer(ratings.select(*PAIR, "rating"), [learner], group="user_id")
-        users, movies = trainer.fit(settings.passes, passes_per_merge).tables(user="user_id", movie="movie_id")
+        trainer = Trainer(ratings.select(*PAIR, "rating"), [learner], "user_id", shard_ratings)
+        users, movies = trainer.fit(settings.passes).tables(user="user_id", movie="movie_id")
         return cls(users, movies, mean, {**asdict(settings), "seed": seed})
 
     def predict(self, pairs: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -62,19 +61,26 @@ class FactorModel(RatingPredictor):
         scored = score_pairs(pairs, self.users, self.movies, 1 + self.parameters["factors"], score_rows)
         return scored.selectExpr(*pairs.columns, "known", f"{self._as_rating('raw_score')} AS prediction")
 
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        """The unseen movies with the highest predicted rating. Users unknown to the model get none."""
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
+        """The movies with the highest predicted rating. Users unknown to the model get none."""
         length = "sqrt(aggregate(slice(vector, 2, size(vector)), 0D, (total, value) -> total + value * value))"
         tastes = self.users.join(users, "user_id", "left_semi")
         lists = best_unseen_bounded(
             tastes.selectExpr("*", f"array(vector[0], 1D, {length}) AS point"),
             self.movies.selectExpr("*", f"array(1D, vector[0], {length}) AS point", "vector[0] AS promise"),
-            history,
+            history if exclude_seen else history.limit(0),
             score_all,
             n,
         )
         return lists.selectExpr(*PAIR, f"{self._as_rating('score')} AS score", "rank")
 
+    def for_strangers(self, n: int = LIST_LENGTH) -> DataFrame:
+        """The movies with the highest bias, which is all that is predicted for an unknown user."""
+        best = top_overall(self.movies.selectExpr("movie_id", "vector[0] AS bias"), ["-bias", "movie_id"], n)
+        return best.selectExpr("movie_id", f"{self._as_rating('bias')} AS score", "rank")
+
     def _as_rating(self, score: str) -> str:
         return clip_rating(f"{literal(self.mean_rating)} + {score}")
 
@@ -98,15 +104,15 @@ class _Batch(NamedTuple):
     partners: np.ndarray
     targets: np.ndarray
     is_real: np.ndarray
-    # The share of each row's ratings that lie in this shard, and so of its prior.
-    shares: np.ndarray
 
 
 @dataclass(frozen=True)
 class FactorLearner(Learner):
-    """Alternating least squares with one exact line search per pass in place of a full solve.
+    """Alternating least squares with one step per row and pass in place of a full solve.
 
-    That costs time linear in the number of factors, and needs no learning rate.
+    That costs time linear in the number of factors, and needs no learning rate. A user whose ratings all lie
+    in one shard takes an exact line search. Movies and the heaviest users then step by their gradient over a
+    bound on its curvature. Both are plain sums over ratings, so the number of shards makes no difference.
     """
 
     factors: int
@@ -123,18 +129,18 @@ class FactorLearner(Learner):
             rows[:, 1:] = scattered_rows(self.seed, table, ids, self.factors, _INITIAL_DEVIATION)
         return rows
 
-    def train(self, shard: Shard, n_passes: int, rng: np.random.Generator) -> None:
+    def run_pass(self, shard: Shard, rng: np.random.Generator) -> dict[str, np.ndarray]:
         users, movies = shard.weights["user"], shard.weights["movie"]
-        by_user, by_movie = list(self._batches(shard, "user", "movie")), list(self._batches(shard, "movie", "user"))
-        for _ in range(n_passes):
-            for batch in by_user:
-                self._descend(users, movies, batch)
-            for batch in by_movie:
-                self._descend(movies, users, batch)
+        for batch in self._batches(shard, "user", "movie", ~shard.is_shared["user"]):
+            self._search_line(users, movies, batch)
+        return {"user": self._gradients(shard, "user", "movie"), "movie": self._gradients(shard, "movie", "user")}
 
-    def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
-        counts = self._counts(shard, table).astype(float)
-        return counts, counts
+    def merge(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        counts, curvatures, errors, pulls = np.hsplit(sums, [1, 2, 3])
+        biases, factors = np.hsplit(rows, [1])
+        penalties = self.regularization * (counts + _FACTOR_PRIOR)
+        bias_steps = (errors - _BIAS_PRIOR * biases) / (counts + _BIAS_PRIOR)
+        return rows + np.hstack([bias_steps, (pulls - penalties * factors) / (curvatures + penalties + 1e-20)])
 
     def measure(self, shard: Shard) -> dict[str, float]:
         held_out = np.flatnonzero(~self._is_trained_on(shard))
@@ -145,33 +151,43 @@ class FactorLearner(Learner):
             errors[chunk] = np.clip(predicted, MIN_RATING, MAX_RATING) - shard.columns["rating"][held_out[chunk]]
         return {"n": len(errors), "squared": errors @ errors, "absolute": np.abs(errors).sum()} if len(errors) else {}
 
-    def _descend(self, own: np.ndarray, other: np.ndarray, batch: _Batch) -> None:
+    def _gradients(self, shard: Shard, table: str, partner_table: str) -> np.ndarray:
+        """Per shared row, sums over its ratings: 1, the partner's squared length, the error, and the error's pull."""
+        own, other, shared = shard.weights[table], shard.weights[partner_table], shard.is_shared[table]
+        squares, places = np.vecdot(other[:, 1:], other[:, 1:]), np.cumsum(shared) - 1
+        sums = np.zeros((shared.sum(), 3 + self.factors), np.float32)
+        for batch in self._batches(shard, table, partner_table, shared):
+            partners = other[batch.partners]
+            errors = _errors(own[batch.rows], partners, batch)
+            totals = [part.sum(axis=1) for part in (batch.is_real, squares[batch.partners] * batch.is_real, errors)]
+            sums[places[batch.rows]] = np.column_stack([*totals, (errors[:, None, :] @ partners[:, :, 1:])[:, 0]])
+        return sums
+
+    def _search_line(self, own: np.ndarray, other: np.ndarray, batch: _Batch) -> None:
         vectors, partners = own[batch.rows], other[batch.partners]
         biases, factors, partner_factors = vectors[:, 0], vectors[:, 1:], partners[:, :, 1:]
-        counts = batch.is_real.sum(axis=1)
-        predicted = biases[:, None] + partners[:, :, 0] + np.einsum("rpf,rf->rp", partner_factors, factors)
-        errors = (batch.targets - predicted) * batch.is_real
+        counts, errors = batch.is_real.sum(axis=1), _errors(vectors, partners, batch)
 
-        bias_prior = _BIAS_PRIOR * batch.shares
-        shift = (errors.sum(axis=1) - bias_prior * biases) / (counts + bias_prior)
+        shift = (errors.sum(axis=1) - _BIAS_PRIOR * biases) / (counts + _BIAS_PRIOR)
         biases += shift
         errors -= shift[:, None] * batch.is_real
 
-        penalty = self.regularization * (counts + _FACTOR_PRIOR * batch.shares)
+        penalty = self.regularization * (counts + _FACTOR_PRIOR)
         direction = (errors[:, None, :] @ partner_factors)[:, 0] - penalty[:, None] * factors
         effect = np.einsum("rpf,rf->rp", partner_factors, direction) * batch.is_real
         slope = np.vecdot(direction, direction)
         factors += direction * (slope / (np.vecdot(effect, effect) + penalty * slope + 1e-20))[:, None]
         own[batch.rows] = vectors
 
-    def _batches(self, shard: Shard, table: str, partner_table: str) -> Iterator[_Batch]:
-        trained_on = np.flatnonzero(self._is_trained_on(shard))
-        in_order = trained_on[np.argsort(shard.columns[f"{table}_id"][trained_on], kind="stable")]
+    def _batches(self, shard: Shard, table: str, partner_table: str, is_wanted: np.ndarray) -> Iterator[_Batch]:
+        own = shard.columns[f"{table}_id"]
+        chosen = np.flatnonzero(self._is_trained_on(shard) & is_wanted[own])
+        # Sorting the two numbers packed into one is much faster than a stable argsort.
+        in_order = np.sort(own[chosen] << 32 | chosen) & 0xFFFFFFFF
         partners = shard.columns[f"{partner_table}_id"][in_order]
         targets = (shard.columns["rating"][in_order] - self.mean_rating).astype(np.float32)
-        counts = self._counts(shard, table)
+        counts = np.bincount(own[chosen], minlength=len(is_wanted))
         starts = np.cumsum(counts) - counts
-        shares = (counts / np.maximum(shard.total_loads.get(table, counts), 1)).astype(np.float32)
         # Rows go from the most to the least rated, so a batch wastes little on padding to its first row.
         waiting = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         while len(waiting):
@@ -179,13 +195,14 @@ class FactorLearner(Learner):
             rows, waiting = np.split(waiting, [max(1, _BATCH_RATINGS // len(slots))])
             is_real = slots < counts[rows, None]
             places = starts[rows, None] + slots * is_real
-            yield _Batch(rows, partners[places], targets[places], is_real.astype(np.float32), shares[rows])
-
-    def _counts(self, shard: Shard, table: str) -> np.ndarray:
-        rows = shard.columns[f"{table}_id"][self._is_trained_on(shard)]
-        return np.bincount(rows, minlength=len(shard.weights[table]))
+            yield _Batch(rows, partners[places], targets[places], is_real.astype(np.float32))
 
     def _is_trained_on(self, shard: Shard) -> np.ndarray:
         if self.held_out_fold is None:
             return np.ones(len(shard.columns["rating"]), bool)
         return shard.columns["fold"] != self.held_out_fold
+
+
+def _errors(vectors: np.ndarray, partners: np.ndarray, batch: _Batch) -> np.ndarray:
+    predicted = vectors[:, :1] + partners[:, :, 0] + np.einsum("rpf,rf->rp", partners[:, :, 1:], vectors[:, 1:])
+    return (batch.targets - predicted) * batch.is_real

@@ -39,8 +39,10 @@ class WeightedHybrid(RatingPredictor):
         best = blending.search_weights(lists, validation, grid).where("is_best").first()
         return cls(models, {name: best[f"{name}_tenths"] / 10 for name in models})
 
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        return self.combine(lists_of(self.models, users, history, blending.OFFER_FACTOR * n), n)
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
+        return self.combine(lists_of(self.models, users, history, blending.OFFER_FACTOR * n, exclude_seen), n)
 
     def combine(self, lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """``recommend`` from lists that the models have already made."""
@@ -71,8 +73,11 @@ class SwitchingHybrid(RatingPredictor):
     min_ratings: int = 10
     stand_in: bool = True
 
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        return self.combine(lists_of(self.models, users, history, max(n, blending.CONFIDENCE_DEPTH)), history, n)
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
+        lists = lists_of(self.models, users, history, max(n, blending.CONFIDENCE_DEPTH), exclude_seen)
+        return self.combine(lists, history, n)
 
     def combine(self, lists: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """``recommend`` from lists that the models have already made."""

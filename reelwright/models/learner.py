@@ -21,12 +21,12 @@ class Shard:
 
     columns: dict[str, np.ndarray]
     weights: dict[str, np.ndarray]
-    # Per table, every row's load summed over all shards at the last merge; empty before the first.
-    total_loads: dict[str, np.ndarray]
+    # Per table, which rows other shards may hold too. All examples of the other rows are in this shard.
+    is_shared: dict[str, np.ndarray]
 
 
 class Learner(ABC):
-    """The part of a model's training that runs inside one task."""
+    """The part of a model's training that runs inside tasks."""
 
     # The embedding tables, each with the example columns that hold its ids, singly or as fixed-length lists.
     tables: ClassVar[Mapping[str, Sequence[str]]]
@@ -41,18 +41,51 @@ class Learner(ABC):
         return None
 
     @abstractmethod
-    def train(self, shard: Shard, n_passes: int, rng: np.random.Generator) -> None:
-        """Improve the shard's weights in place."""
+    def run_pass(self, shard: Shard, rng: np.random.Generator) -> dict[str, np.ndarray]:
+        """Improve the shard's own rows in place. For each shared row, give numbers to be summed over all shards."""
 
     @abstractmethod
-    def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
-        """A gain and a load per row. A merge adds sum(gain * change) / max(1, sum(load)) to the row."""
+    def merge(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Shared rows after a pass, given their sums."""
 
     def measure(self, shard: Shard) -> dict[str, float]:
         """Sums that describe how well the current weights fit the shard."""
         return {}
 
 
+class DescentLearner(Learner):
+    """Stochastic gradient descent. The changes to a rarely touched row add up; those to a settled row average."""
+
+    settling_updates: ClassVar[float] = 20
+
+    @abstractmethod
+    def descend(self, shard: Shard, rng: np.random.Generator) -> None:
+        """Make one pass of gradient steps on all the shard's weights."""
+
+    @abstractmethod
+    def updated_rows(self, shard: Shard, table: str) -> np.ndarray:
+        """The row of a table that each update of a pass goes to."""
+
+    def run_pass(self, shard: Shard, rng: np.random.Generator) -> dict[str, np.ndarray]:
+        before = {table: matrix[shard.is_shared[table]] for table, matrix in shard.weights.items()}
+        self.descend(shard, rng)
+        sums = {}
+        for table, matrix in shard.weights.items():
+            shared = shard.is_shared[table]
+            sums[table] = np.column_stack([self._loads(shard, table)[shared], matrix[shared] - before[table]])
+            matrix[shared] = before[table]
+        return sums
+
+    def merge(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return rows + sums[:, 1:] / np.maximum(sums[:, :1], 1)
+
+    def _loads(self, shard: Shard, table: str) -> np.ndarray:
+        if table == NETWORK:
+            return np.ones(len(shard.weights[table]), np.float32)
+        n_updates = np.bincount(self.updated_rows(shard, table), minlength=len(shard.weights[table]))
+        return -np.expm1(-n_updates / self.settling_updates).astype(np.float32)
+
+
 def scattered_rows(seed: int, table: str, ids: np.ndarray, width: int, deviation: float) -> np.ndarray:
     """Uniform random vectors that depend on nothing but the seed, the table and the id."""
     salt = np.random.default_rng([seed, zlib.crc32(table.encode())]).integers(1 << 63, size=width, dtype=np.uint64)
@@ -63,8 +96,3 @@ def scattered_rows(seed: int, table: str, ids: np.ndarray, width: int, deviation
         bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
         rows[chunk] = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB) >> 40
     return (rows / 2**24 - 0.5) * (deviation * math.sqrt(12))
-
-
-def saturating_influence(n_updates: np.ndarray, settling_updates: float = 20) -> tuple[np.ndarray, np.ndarray]:
-    """The influence of gradient steps: changes to a rarely touched row add up, those to a settled row average."""
-    return np.ones(len(n_updates)), -np.expm1(-n_updates / settling_updates)

@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import islice
+from itertools import product
 from typing import ClassVar, Literal, NamedTuple, Self
 
 import numpy as np
@@ -12,9 +12,9 @@ from reelwright.functions.arrays import chunks, sigmoid
 from reelwright.functions.columns import literal
 from reelwright.models.base import RatingPredictor
 from reelwright.models.layers import Adam, Layers, Layout, descend_rows, shuffled_batches
-from reelwright.models.learner import NETWORK, Learner, Shard, saturating_influence, scattered_rows
+from reelwright.models.learner import NETWORK, DescentLearner, Shard, scattered_rows
 from reelwright.models.retrieval import best_unseen, score_pairs
-from reelwright.models.training import Trainer, Weights
+from reelwright.models.training import Measures, Trainer, Weights
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import stack
 from reelwright.operators.partitioning import reshuffled
@@ -22,16 +22,16 @@ from reelwright.operators.sampling import implicit_examples
 from reelwright.runtime.scratch import materialize
 from reelwright.settings import LIST_LENGTH, MIN_RATING, RATING_SPAN, SEED
 
-PASSES_PER_MERGE = 5
 # What is predicted for a user or movie that the network has not seen.
 UNKNOWN_RATING = 2.5
 
 # Activations are held for this many pairs at a time, so that they stay in the processor's cache.
 _CHUNK_PAIRS = 1024
+_CHUNK_USERS = 8
 
 
 @dataclass(frozen=True)
-class NeuralLearner(Learner):
+class NeuralLearner(DescentLearner):
     """Fits a ``target`` between 0 and 1 on the examples that are not ``is_held_out``."""
 
     loss: Literal["cross_entropy", "squared"] = "cross_entropy"
@@ -67,16 +67,13 @@ class NeuralLearner(Learner):
     def initial_network(self) -> np.ndarray:
         return self.layout.initial(self.seed)
 
-    def train(self, shard: Shard, n_passes: int, rng: np.random.Generator) -> None:
+    def descend(self, shard: Shard, rng: np.random.Generator) -> None:
         optimiser = Adam(self.layout, shard.weights[NETWORK], self.learning_rate)
-        fitted = np.flatnonzero(~shard.columns["is_held_out"])
-        for _ in range(n_passes):
-            for batch in shuffled_batches(fitted, self.batch_size, rng):
-                self.learn_from(shard, batch, optimiser)
+        for batch in shuffled_batches(np.flatnonzero(~shard.columns["is_held_out"]), self.batch_size, rng):
+            self.learn_from(shard, batch, optimiser)
 
-    def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = shard.columns[f"{table}_id"][~shard.columns["is_held_out"]]
-        return saturating_influence(n_passes * np.bincount(rows, minlength=len(shard.weights[table])))
+    def updated_rows(self, shard: Shard, table: str) -> np.ndarray:
+        return shard.columns[f"{table}_id"][~shard.columns["is_held_out"]]
 
     def measure(self, shard: Shard) -> dict[str, float]:
         layers, is_held_out = self.layout.views(shard.weights[NETWORK]), shard.columns["is_held_out"]
@@ -137,7 +134,7 @@ class NeuralModel(RatingPredictor):
         """Learn which movies users like from stored ratings and as many unrated pairs."""
         labelled = implicit_examples(ratings, learner.seed)
         examples = materialize(labelled.selectExpr(*PAIR, "float(label) AS target", "false AS is_held_out"))
-        return cls._from(Trainer(examples, [learner], group="user_id").fit(passes, PASSES_PER_MERGE), learner)
+        return cls._from(Trainer(examples, [learner], group="user_id").fit(passes), learner)
 
     @classmethod
     def fit_until_stalled(
@@ -163,23 +160,21 @@ class NeuralModel(RatingPredictor):
         )
         n_fit, n_validation = examples.selectExpr("count_if(NOT is_held_out)", "count_if(is_held_out)").first()
 
-        log, best, best_rmse = [], None, np.inf
-        for weights, sums in islice(Trainer(examples, [learner], group="user_id").pass_by_pass(), max_passes):
-            if not n_fit:
-                return cls._from(weights, learner), log
-            train_mse = sums["fitted_squares"] / n_fit
-            rmse = (sums["held_out_squares"] / n_validation if n_validation else train_mse) ** 0.5
-            log.append(Epoch(len(log) + 1, n_fit, n_validation, train_mse, rmse, rmse < best_rmse - min_gain))
-            if log[-1].improved:
-                best, best_rmse = weights, rmse
-            elif not any(epoch.improved for epoch in log[-patience:]):
-                break
-        return cls._from(best, learner), log
-
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        """The unseen movies with the highest output, stretched onto the rating scale. Unknown users get none."""
-        known = self.users.join(users, "user_id", "left_semi")
-        lists = best_unseen(known, self.movies, history, partial(score_all, self.layers()), n)
+        def error(sums: Measures) -> float:
+            return (sums["held_out_squares"] / n_validation if n_validation else sums["fitted_squares"] / n_fit) ** 0.5
+
+        best, trials = Trainer(examples, [learner], "user_id").fit_until_stalled(error, max_passes, patience, min_gain)
+        return cls._from(best, learner), [
+            Epoch(number, n_fit, n_validation, trial.measures["fitted_squares"] / n_fit, trial.loss, trial.improved)
+            for number, trial in enumerate(trials, 1)
+        ]
+
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
+        """The movies with the highest output, stretched onto the rating scale. Unknown users get none."""
+        known, seen = self.users.join(users, "user_id", "left_semi"), history if exclude_seen else history.limit(0)
+        lists = best_unseen(known, self.movies, seen, partial(score_all, self.layers()), n)
         return lists.selectExpr(*PAIR, f"{_as_rating('score')} AS score", "rank")
 
     def predict(self, pairs: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -207,10 +202,11 @@ def score_all(layers: Layers, users: np.ndarray, movies: np.ndarray) -> np.ndarr
     first_shifts, movie_parts = users @ for_users + layers["first_bias"], movies @ for_movies
     second_shifts = first_shifts @ layers["second"] + layers["second_bias"]
     logits = np.empty((len(users), len(movies)), np.float32)
-    for chunk in chunks(len(movies), _CHUNK_PAIRS):
-        for row, (first_cut, second_cut) in enumerate(zip(-first_shifts, -second_shifts)):
-            hidden = np.maximum(movie_parts[chunk], first_cut) @ layers["second"]
-            logits[row, chunk] = np.maximum(hidden, second_cut, out=hidden) @ layers["output"][:, 0]
+    n_columns = min(len(movies), _CHUNK_PAIRS // _CHUNK_USERS)
+    for columns, rows in product(chunks(len(movies), n_columns), chunks(len(users), _CHUNK_PAIRS // n_columns)):
+        first = np.maximum(movie_parts[columns], -first_shifts[rows, None])
+        second = (first.reshape(-1, first.shape[-1]) @ layers["second"]).reshape(*first.shape[:2], -1)
+        logits[rows, columns] = np.maximum(second, -second_shifts[rows, None], out=second) @ layers["output"][:, 0]
     return logits + (second_shifts @ layers["output"] + layers["output_bias"])
 
 

@@ -4,6 +4,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
+from reelwright.errors import MissingInputError
 from reelwright.models.base import Recommender
 from reelwright.models.baselines import PopularityBaseline, RandomBaseline
 from reelwright.models.content import NeighbourRecommender
@@ -25,9 +26,13 @@ _KINDS = {
 }
 
 
-def save_models(release: Release, **models: Recommender) -> None:
-    """Write models under their names. The members of a hybrid are written too, each once, under theirs."""
-    tables = {}
+def save_models(release: Release, history: DataFrame, **models: Recommender) -> None:
+    """Write models under their names, and once the ratings that they learned from, which serving needs.
+
+    The members of a hybrid are written too, each once, under their own names.
+    """
+    history_name = f"training_ratings/{'-'.join(sorted(_with_members(models)))}"
+    tables = {history_name: history}
     for name, model in _with_members(models).items():
         values = {field.name: getattr(model, field.name) for field in fields(model)}
         members = list(values.pop("models", ()))
@@ -37,6 +42,7 @@ def save_models(release: Release, **models: Recommender) -> None:
             "kind": next(kind for kind, model_type in _KINDS.items() if isinstance(model, model_type)),
             "members": members,
             "tables": list(frames),
+            "history": history_name,
             "values": {field: value for field, value in values.items() if field not in frames},
         }
         release.write_document(f"models/{name}", description)
@@ -52,6 +58,30 @@ def load_model(store: Store, name: str) -> Recommender:
     return _KINDS[description["kind"]](**values)
 
 
+def load_history(store: Store, name: str) -> DataFrame:
+    """The ratings that the model saved under ``name`` learned from."""
+    return store.table(store.document(f"models/{name}")["history"])
+
+
+def record_published(release: Release, name: str, saved_in: Store | None, **measures: float) -> None:
+    """Make a model the one that is served by default. It is saved in this store, in one inside it, or not at all."""
+    folder = saved_in and saved_in.root.removeprefix(release.store.root).strip("/")
+    release.write_document("published_model", {"model_name": name, "saved_in": folder, **measures})
+
+
+def find_model(store: Store, name: str | None = None) -> tuple[Store, str]:
+    """Where a model is saved, and its name. It is looked for beside the published one first, which is the default."""
+    published = store.document("published_model") if "published_model" in store else {}
+    if not (name := name or published.get("model_name")):
+        raise MissingInputError(f"{store.root} has no published model; publish one, or name a saved one")
+    folder = published.get("saved_in")
+    for home in [Store(store.spark, f"{store.root}/{folder}"), store] if folder else [store]:
+        is_deployed_elsewhere = folder is None and name == published.get("model_name")
+        if f"models/{name}" in home and not is_deployed_elsewhere:
+            return home, name
+    raise MissingInputError(f"the model '{name}' is not saved in {store.root}")
+
+
 def _with_members(models: dict[str, Recommender]) -> dict[str, Recommender]:
     found = dict(models)
     for model in models.values():

@@ -10,26 +10,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelwright.functions.arrays import chunks, flatten, sigmoid, to_lists, to_matrix
+from reelwright.functions.arrays import chunks, flatten, log_sum_exp, sigmoid, to_lists, to_matrix
 from reelwright.functions.columns import named, ordered_list
 from reelwright.models.base import Recommender
 from reelwright.models.layers import Adam, Layers, Layout, descend_rows, shuffled_batches
-from reelwright.models.learner import NETWORK, Learner, Shard, saturating_influence, scattered_rows
-from reelwright.models.retrieval import best_unseen
-from reelwright.models.training import Trainer
+from reelwright.models.learner import NETWORK, DescentLearner, Shard, scattered_rows
+from reelwright.models.retrieval import likeliest_unseen
+from reelwright.models.training import Measures, Trainer
 from reelwright.operators.cleaning import PAIR
-from reelwright.operators.sequences import HISTORY_LENGTH, sequence_steps, with_history
+from reelwright.operators.partitioning import reshuffled, spread_by
+from reelwright.operators.sequences import HISTORY_LENGTH, distinct_cases, sequence_steps, with_history
 from reelwright.runtime.scratch import materialize
 from reelwright.settings import LIST_LENGTH, SEED
-from reelwright.similarity.tiles import scan
 
+MAX_PASSES = 50
+# Training has stalled once this many passes in a row fail to lower the held-out loss by the least gain.
+PATIENCE, MIN_GAIN = 2, 0.01
+
+_SAMPLES_PER_HELD_OUT = 16
 # A sample costs hundreds of times more to learn from than a rating, so shards are smaller.
 _SHARD_SAMPLES = 100_000
 _CHUNK_SESSIONS = 512
 
 
 @dataclass(frozen=True)
-class RecurrentLearner(Learner):
+class RecurrentLearner(DescentLearner):
     """Stacked gated recurrent units, trained to pick each history's target from the targets of its batch.
 
     Popular movies turn up as rivals as often as they do as targets. The network therefore learns how
@@ -63,15 +68,23 @@ class RecurrentLearner(Learner):
     def initial_network(self) -> np.ndarray:
         return self.layout.initial(self.seed)
 
-    def train(self, shard: Shard, n_passes: int, rng: np.random.Generator) -> None:
+    def descend(self, shard: Shard, rng: np.random.Generator) -> None:
         optimiser = Adam(self.layout, shard.weights[NETWORK], self.learning_rate)
-        for _ in range(n_passes):
-            for batch in shuffled_batches(np.arange(len(shard.columns["length"])), self.batch_size, rng):
-                self.learn_from(shard, batch, optimiser)
+        for batch in shuffled_batches(np.flatnonzero(~shard.columns["is_held_out"]), self.batch_size, rng):
+            self.learn_from(shard, batch, optimiser)
 
-    def influence(self, shard: Shard, table: str, n_passes: int) -> tuple[np.ndarray, np.ndarray]:
+    def updated_rows(self, shard: Shard, table: str) -> np.ndarray:
         rows = shard.columns["movie_id"] if table == "target" else shard.columns["history"][:, -1]
-        return saturating_influence(n_passes * np.bincount(rows, minlength=len(shard.weights[table])))
+        return rows[~shard.columns["is_held_out"]]
+
+    def measure(self, shard: Shard) -> dict[str, float]:
+        layers, held_out = self.layout.views(shard.weights[NETWORK]), np.flatnonzero(shard.columns["is_held_out"])
+        loss = 0.0
+        for chunk in chunks(len(held_out), self.batch_size):
+            _, states, _ = self._read(shard, held_out[chunk], layers)
+            logits = states @ shard.weights["target"][shard.columns["movie_id"][held_out[chunk]]].T
+            loss += float((log_sum_exp(logits) - logits.diagonal()).sum())
+        return {"n": len(held_out), "loss": loss}
 
     def encode(self, layers: Layers, inputs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The final state of each session, given the sessions' embeddings one after another.
@@ -102,19 +115,22 @@ class RecurrentLearner(Learner):
 
     def learn_from(self, shard: Shard, batch: np.ndarray, optimiser: Adam) -> None:
         """One gradient step on the examples with the given numbers."""
-        padded, lengths = shard.columns["history"][batch], shard.columns["length"][batch]
-        watched = padded[np.arange(padded.shape[1], 0, -1) <= lengths[:, None]]
-        states, backpropagate = self.encode(optimiser.layers, shard.weights["watched"][watched], lengths)
-
+        watched, states, backpropagate = self._read(shard, batch, optimiser.layers)
         targets = shard.columns["movie_id"][batch]
         rivals = shard.weights["target"][targets]
         logits = states @ rivals.T
-        slope = np.exp(logits - _log_sum_exp(logits)[:, None]) - np.eye(len(batch), dtype=np.float32)
+        slope = np.exp(logits - log_sum_exp(logits)[:, None]) - np.eye(len(batch), dtype=np.float32)
         input_slope = backpropagate(slope @ rivals, optimiser.gradients)
         optimiser.step()
         descend_rows(shard.weights["watched"], watched, input_slope, self.embedding_rate)
         descend_rows(shard.weights["target"], targets, slope.T @ states, self.embedding_rate)
 
+    def _read(self, shard: Shard, batch: np.ndarray, layers: Layers) -> tuple[np.ndarray, np.ndarray, Callable]:
+        """The rows of the movies in some histories, and what ``encode`` makes of them."""
+        padded, lengths = shard.columns["history"][batch], shard.columns["length"][batch]
+        watched = padded[np.arange(padded.shape[1], 0, -1) <= lengths[:, None]]
+        return watched, *self.encode(layers, shard.weights["watched"][watched], lengths)
+
 
 @dataclass(frozen=True)
 class RecurrentModel(Recommender):
@@ -127,13 +143,25 @@ class RecurrentModel(Recommender):
 
     @classmethod
     def fit(
-        cls, steps: DataFrame, movies: DataFrame, passes: int = 3, learner: RecurrentLearner = RecurrentLearner()
+        cls,
+        steps: DataFrame,
+        movies: DataFrame,
+        learner: RecurrentLearner = RecurrentLearner(),
+        max_passes: int = MAX_PASSES,
+        patience: int = PATIENCE,
     ) -> Self:
-        """Learn from every history and next movie of stored ``sequence_steps`` to choose among distinct ``movies``."""
+        """Learn from every history and next movie of stored ``sequence_steps`` to choose among distinct ``movies``.
+
+        A sixteenth of the samples is held out to tell when training stalls. The best weights then make one
+        last pass over all samples. ``parameters`` records the held-out loss after every pass before that.
+        """
         # The padding is skipped by its length, so any movie of the history will do.
-        padded = f"concat(array_repeat(history[0], {HISTORY_LENGTH} - size(history)), history)"
-        samples = materialize(with_history(steps).selectExpr(*PAIR, f"{padded} AS history", "size(history) AS length"))
-        weights = Trainer(samples, [learner], "user_id", _SHARD_SAMPLES).fit(passes, passes_per_merge=1)
+        padded = f"concat(array_repeat(history[0], {HISTORY_LENGTH} - size(history)), history) AS history"
+        held_out = f"pmod(xxhash64({learner.seed}, user_id, place), {_SAMPLES_PER_HELD_OUT}) = 0 AS is_held_out"
+        samples = materialize(with_history(steps).selectExpr(*PAIR, padded, "size(history) AS length", held_out))
+        trainer = Trainer(samples, [learner], "user_id", _SHARD_SAMPLES)
+        best, trials = trainer.fit_until_stalled(_mean_loss, max_passes - 1, patience, MIN_GAIN)
+        weights = best.trained(1, holds_out=False)
         watched, learned, network = weights.tables(watched="movie_id", target="movie_id", network="row_id")
 
         # Half an observation gives a movie that never came next a small chance.
@@ -143,31 +171,38 @@ class RecurrentModel(Recommender):
             .join(learned, "movie_id", "left")
             .selectExpr("movie_id", f"{prior} || coalesce(vector, array_repeat(float(0), {learner.units})) AS vector")
         )
-        return cls(watched, materialize(targets), network, asdict(learner))
+        record = {"passes": weights.n_passes, "held_out_losses": [trial.loss for trial in trials]}
+        return cls(watched, materialize(targets), network, {"learner": asdict(learner), **record})
 
-    def recommend(self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
         """``next_movies`` after the liked movies of the users who have a sequence, with the probability as score."""
         steps = materialize(sequence_steps(history.join(users, "user_id", "left_semi")))
-        return self.next_movies(steps, seen=history, n=n).withColumnRenamed("probability", "score")
+        lists = self.next_movies(steps, history if exclude_seen else history.limit(0), n)
+        return lists.withColumnRenamed("probability", "score")
 
     def next_movies(self, steps: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        """The likeliest movies after each sequence, other than ``seen``, with their ``probability`` among all."""
-        learner = RecurrentLearner(**self.parameters)
+        """The likeliest movies after each sequence, other than ``seen``, with their ``probability`` among all.
+
+        A null movie in a sequence is padding. Users with the same last movies and the same seen ones are
+        scored once.
+        """
+        stand_ins, histories = distinct_cases(steps, seen)
+        learner = RecurrentLearner(**self.parameters["learner"])
         embedding = f"coalesce(vector, array_repeat(float(0), {learner.embedding_size}))"
         sessions = (
-            steps.where(f"place > seq_length - {HISTORY_LENGTH}")
+            spread_by(histories, "user_id")
+            .selectExpr("user_id", "posexplode(history) AS (place, movie_id)")
             .join(self.watched, "movie_id", "left")
             .groupBy("user_id")
             .agg(*named(inputs=ordered_list(embedding, "place")))
         )
         encode = partial(_encode_sessions, learner=learner, layers=learner.layout.fetch(self.network))
-        states = materialize(sessions.mapInArrow(encode, "user_id bigint, vector array<float>"))
-
-        masses = scan(states, self.targets, _log_masses, "user_id bigint, log_mass double")
-        totals = masses.groupBy("user_id").agg(*named(log_masses="collect_list(log_mass)"))
-        probability = "1 / aggregate(log_masses, 0D, (total, log_mass) -> total + exp(log_mass - score))"
-        lists = best_unseen(states, self.targets, seen, _logits, n)
-        return lists.join(totals, "user_id").selectExpr(*PAIR, f"{probability} AS probability", "rank")
+        states = materialize(sessions.mapInArrow(encode, "user_id bigint, vector array<double>"))
+        lists = likeliest_unseen(states, self.targets, seen.select(*PAIR).distinct(), _logits, n)
+        shared = reshuffled(lists.withColumnRenamed("user_id", "stand_in"))
+        return stand_ins.join(shared, "stand_in").select(*lists.columns)
 
 
 def _gated_layer(layers: Layers, depth: int, inputs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, Callable]:
@@ -208,26 +243,20 @@ def _gated_layer(layers: Layers, depth: int, inputs: np.ndarray, bounds: np.ndar
 def _encode_sessions(
     batches: Iterator[pa.RecordBatch], learner: RecurrentLearner, layers: Layers
 ) -> Iterator[pa.RecordBatch]:
+    """In double precision, so that a history's probabilities do not depend on the others in its batch."""
+    layers = {name: layer.astype(np.float64) for name, layer in layers.items()}
     for batch in batches:
         for chunk in chunks(batch.num_rows, _CHUNK_SESSIONS):
             inputs, starts = flatten(batch["inputs"][chunk])
-            states, _ = learner.encode(layers, to_matrix(inputs), np.diff(starts))
+            states, _ = learner.encode(layers, to_matrix(inputs).astype(np.float64), np.diff(starts))
             # The leading 1 meets a target's log frequency.
-            vectors = np.column_stack([np.ones(len(states), np.float32), states])
+            vectors = np.column_stack([np.ones(len(states)), states])
             yield pa.record_batch({"user_id": batch["user_id"][chunk], "vector": to_lists(vectors)})
 
 
-def _log_masses(states: pa.Table, targets: pa.Table) -> Iterator[dict]:
-    vectors, target_vectors = to_matrix(states["vector"]), to_matrix(targets["vector"])
-    for chunk in chunks(states.num_rows, _CHUNK_SESSIONS // 4):
-        yield {"user_id": states["user_id"][chunk], "log_mass": _log_sum_exp(_logits(vectors[chunk], target_vectors))}
-
-
 def _logits(states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """In double precision, so that probabilities worked out in separate passes still add up to 1."""
-    return states.astype(np.float64) @ targets.T
+    return states @ targets.T
 
 
-def _log_sum_exp(logits: np.ndarray) -> np.ndarray:
-    peaks = logits.max(axis=1)
-    return peaks + np.log(np.exp(logits - peaks[:, None]).sum(axis=1))
+def _mean_loss(measures: Measures) -> float:
+    return measures["loss"] / max(1, measures["n"])

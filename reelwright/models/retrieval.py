@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.arrays import best_cells, chunks, flatten, owners, to_matrix
+from reelwright.functions.arrays import best_cells, chunks, flatten, log_sum_exp, owners, to_matrix
 from reelwright.functions.columns import named
 from reelwright.operators.frames import stack
 from reelwright.operators.ranking import number_rows, top_per_group
@@ -59,6 +59,19 @@ def best_unseen(
     return top_per_group(hits, ["user_id"], _BEST_FIRST, n)
 
 
+def likeliest_unseen(
+    users: DataFrame, movies: DataFrame, seen: DataFrame, logits: Scorer, n: int, shard_rows: int = tiles.SHARD_ROWS
+) -> DataFrame:
+    """``best_unseen`` with each movie's ``probability`` under a softmax over all movies, from the same pass."""
+    n_shards = tiles.count_blocks(movies.count(), shard_rows)
+    shards = tiles.hash_blocks(movies, "movie_id", n_shards)
+    found = materialize(_visit_all(users, shards, n_shards, seen, logits, n, with_masses=True))
+    masses = found.where("movie_id IS NULL").groupBy("user_id").agg(*named(log_masses="collect_list(score)"))
+    probability = "1 / aggregate(sort_array(log_masses), 0D, (total, log_mass) -> total + exp(log_mass - score))"
+    lists = top_per_group(found.where("movie_id IS NOT NULL"), ["user_id"], _BEST_FIRST, n)
+    return lists.join(masses, "user_id").selectExpr("user_id", "movie_id", f"{probability} AS probability", "rank")
+
+
 def best_unseen_bounded(
     users: DataFrame, movies: DataFrame, seen: DataFrame, scorer: Scorer, n: int, shard_rows: int = 8192
 ) -> DataFrame:
@@ -83,10 +96,16 @@ def best_unseen_bounded(
 
 
 def _visit_all(
-    users: DataFrame, shards: DataFrame, n_shards: int, seen: DataFrame, scorer: Scorer, n: int
+    users: DataFrame,
+    shards: DataFrame,
+    n_shards: int,
+    seen: DataFrame,
+    scorer: Scorer,
+    n: int,
+    with_masses: bool = False,
 ) -> DataFrame:
     visitors = _with_seen(tiles.to_every_block(users, n_shards), shards, seen)
-    kernel = partial(_best_of_tile, scorer=scorer, n=n)
+    kernel = partial(_best_of_tile, scorer=scorer, n=n, with_masses=with_masses)
     return tiles.meet_evenly(visitors, "user_id", users.count(), shards, n_shards, kernel, _SCORES)
 
 
@@ -98,7 +117,10 @@ def _with_seen(visitors: DataFrame, shards: DataFrame, seen: DataFrame) -> DataF
     return joined.selectExpr(*visitors.columns, "coalesce(seen, array()) AS seen")
 
 
-def _best_of_tile(users: pa.Table, movies: pa.Table, scorer: Scorer, n: int) -> Iterator[dict]:
+def _best_of_tile(
+    users: pa.Table, movies: pa.Table, scorer: Scorer, n: int, with_masses: bool = False
+) -> Iterator[dict]:
+    """Each user's best movies and, in a row without a movie, the log of the summed exponentials of all scores."""
     movies = movies.sort_by("movie_id")
     user_ids, movie_ids = np.asarray(users["user_id"]), np.asarray(movies["movie_id"])
     user_vectors, movie_vectors = to_matrix(users["vector"]), to_matrix(movies["vector"])
@@ -106,6 +128,8 @@ def _best_of_tile(users: pa.Table, movies: pa.Table, scorer: Scorer, n: int) ->
     seen_rows, seen_columns = owners(starts), np.searchsorted(movie_ids, seen)
     for chunk in chunks(len(user_ids), _CHUNK_CELLS // len(movie_ids)):
         scores = scorer(user_vectors[chunk], movie_vectors)
+        if with_masses:
+            yield {"user_id": user_ids[chunk], "movie_id": pa.nulls(len(scores)), "score": log_sum_exp(scores)}
         ruled_out = slice(starts[chunk.start], starts[chunk.stop])
         scores[seen_rows[ruled_out] - chunk.start, seen_columns[ruled_out]] = -np.inf
         rows, columns = best_cells(scores, n, np.full(len(scores), np.finfo(np.float32).min))

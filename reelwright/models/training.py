@@ -1,58 +1,113 @@
 """Data-parallel training of models whose embedding tables grow with the data.
 
-The examples are cut into shards of bounded size. Each task trains one shard for a few passes on
-just the embedding rows that its examples name. A shuffle by row then merges the shards' changes
-and sends every row back to the shards that hold it. No table is ever broadcast or collected, and the
-weights are written to shared storage after every merge, so a lost executor repeats one step at most.
+The examples are cut once into shards of bounded size, which stay in the shared folder with just the embedding
+rows that they name. After every pass, the shards report on the rows that others hold too; one shuffle adds
+up the reports on each row and a second sends the totals back. Nothing else moves, and no table is ever
+broadcast or collected. The totals are stored every few passes, so a lost executor repeats no more than those.
 
-All randomness is seeded by the shard and the pass, and changes are merged in a fixed order: the same
-examples give the same model, whatever their stored order or the size of the cluster.
+All randomness is seeded by the shard and the pass, and reports are added in a fixed order: the same examples
+give the same model, whatever their stored order or the size of the cluster.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count
+from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwright.functions.arrays import to_lists, to_matrix
 from reelwright.functions.columns import named
+from reelwright.models import training_tasks as tasks
 from reelwright.models.learner import Learner
-from reelwright.models.training_tasks import CHANGES, STATE, merge_changes, pool_changes, train_shard
 from reelwright.operators.partitioning import deal_groups
-from reelwright.runtime.scratch import LatestVersion, materialize
+from reelwright.runtime.array_files import shared_folder
+from reelwright.runtime.files import TemporaryFolder
+from reelwright.runtime.scratch import materialize, temporary_folder
 from reelwright.runtime.session import concurrently
 
 # The most examples that one task trains on.
 SHARD_EXAMPLES = 500_000
-# With more shards than this, changes are first pooled in teams, so that no task gets a popular row from all of them.
+# With more shards than this, reports are first pooled in teams, so that no task gets a popular row from all of them.
 MAX_FAN_IN = 256
+# A group with more examples than this is spread over shards, in parts of a quarter of it.
+MAX_GROUP_EXAMPLES = 1_000
 
+_PASSES_PER_JOB = 5
 # Smaller inputs are still spread over this many tasks, as long as each gets enough examples to learn from.
-_MIN_TASKS = 8
-_MIN_EXAMPLES = 2_000
+_MIN_TASKS, _MIN_SHARDS, _MIN_EXAMPLES = 8, 2, 2_000
+_MESSAGES = from_arrow_schema(tasks.MESSAGES).simpleString()
 
 Measures = dict[str, float]
 
 
+class Trial(NamedTuple):
+    """The measures after one pass of training with early stopping, and whether its loss was the best so far."""
+
+    measures: Measures
+    loss: float
+    improved: bool
+
+
 @dataclass(frozen=True)
 class Weights:
-    """A model's weights after a merge."""
-
-    state: DataFrame
+    """The state of some learners after ``n_passes``: the ``messages`` that lead each task to its files."""
+
+    learners: Sequence[Learner]
+    n_shards: int
+    n_passes: int
+    messages: DataFrame
+    folder: TemporaryFolder | None = None
+
+    def trained(self, n_passes: int, holds_out: bool = True) -> Self:
+        """The stored state after more passes. Unless ``holds_out``, they learn from the held-out examples too."""
+        spark, state = self.messages.sparkSession, self
+        folder = temporary_folder(spark, "weights")
+        address = shared_folder(spark, "weights", folder.path)
+        for n_done in range(self.n_passes, self.n_passes + n_passes):
+            reports = state._per_task(tasks.run_pass, (n_done, holds_out, address), _MESSAGES)
+            if self.n_shards > MAX_FAN_IN:
+                reports = self._per_row(reports, math.isqrt(self.n_shards), tasks.pool_reports)
+            state = replace(self, messages=self._per_row(reports, self.n_shards, tasks.answer_reports))
+        messages = materialize(state.messages, folder)
+        return replace(self, n_passes=self.n_passes + n_passes, messages=messages, folder=folder)
+
+    def measures(self) -> dict[int, Measures]:
+        """Every learner's measures, by its position, summed over the shards."""
+        totals = self._per_task(tasks.measure_shard, (), "learner int, measure string, total double")
+        measures = {}
+        for learner, name, total in totals.groupBy("learner", "measure").sum("total").collect():
+            measures.setdefault(learner, {})[name] = total
+        return measures
 
     def tables(self, **id_columns: str) -> list[DataFrame]:
-        """The named embedding tables, each as stored rows of its id column and a ``vector``."""
+        """The only learner's named embedding tables, each as stored rows of its id column and a ``vector``."""
 
         def table(name: str, id_column: str) -> DataFrame:
-            rows = self.state.where(f"table = '{name}' AND is_first_copy").selectExpr(f"id AS {id_column}", "vector")
-            return materialize(rows.mapInArrow(_decode_vectors, f"{id_column} bigint, vector array<float>"))
+            rows = self._per_task(tasks.export_rows, (name,), "id bigint, vector array<float>")
+            return materialize(rows.withColumnRenamed("id", id_column))
+
+        return concurrently(self.messages.sparkSession, *(partial(table, *entry) for entry in id_columns.items()))
+
+    def discard(self) -> None:
+        """Free the disk space of a state that will not be used again."""
+        if self.folder:
+            self.folder.remove()
 
-        return concurrently(self.state.sparkSession, *(partial(table, *entry) for entry in id_columns.items()))
+    def _per_task(self, work: Callable[..., pa.Table], arguments: tuple, schema: str) -> DataFrame:
+        work = partial(work, self.learners, self.n_shards, *arguments)
+        holders = "explode(holders) AS holder", "array(holder) AS holders"
+        delivered = self.messages.selectExpr("* EXCEPT (holders)", *holders)
+        by_task = deal_groups(delivered, "holder", self.n_shards * len(self.learners))
+        return by_task.applyInArrow(lambda messages: work(messages), schema)
+
+    def _per_row(self, reports: DataFrame, team_size: int, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """Bring the reports on each row within each team of one learner's consecutive shards together."""
+        seat = f"pmod(xxhash64(task div {team_size}, table, nvl(id, task)), {self.n_shards})"
+        seated = reports.selectExpr("*", f"int(task - task % {self.n_shards} + {seat}) AS owner")
+        return deal_groups(seated, "owner", self.n_shards * len(self.learners)).applyInArrow(combine, _MESSAGES)
 
 
 class Trainer:
@@ -64,91 +119,66 @@ class Trainer:
     def __init__(
         self, examples: DataFrame, learners: Sequence[Learner], group: str, shard_examples: int = SHARD_EXAMPLES
     ):
-        n_examples = examples.count()
+        n_parts = f"if(count(*) > {MAX_GROUP_EXAMPLES}, ceil(4 * count(*) / {MAX_GROUP_EXAMPLES}), NULL)"
+        large = examples.groupBy(group).agg(*named(n_parts=n_parts)).where("n_parts IS NOT NULL")
+        n_examples, large = concurrently(examples.sparkSession, examples.count, partial(materialize, large))
         n_for_speed = math.ceil(min(_MIN_TASKS, n_examples // _MIN_EXAMPLES) / len(learners))
-        self._learners = learners
-        self._n_shards = max(1, n_for_speed, math.ceil(n_examples / shard_examples))
-        self._n_tasks = self._n_shards * len(learners)
+        n_shards = max(_MIN_SHARDS, n_for_speed, math.ceil(n_examples / shard_examples))
 
-        # A group is split into parts of at most an eighth of a shard, so at most eight groups per shard are split.
-        part_size = math.ceil(max(n_examples, 1) / self._n_shards / 8)
-        split = examples.groupBy(group).agg(*named(n_parts=f"ceil(count(*) / {part_size})")).where("n_parts > 1")
         turn = f"xxhash64({', '.join(examples.columns)})"
-        shard = f"int(pmod(hash({group}) + pmod({turn}, coalesce(n_parts, 1)), {self._n_shards}))"
-        tasks = f"explode(sequence({shard}, {self._n_tasks - 1}, {self._n_shards}))"
-        self.examples = examples.join(materialize(split), group, "left").selectExpr(
-            *examples.columns, f"{turn} AS turn", f"{tasks} AS task"
+        shard = f"int(pmod(hash({group}) + pmod({turn}, coalesce(n_parts, 1)), {n_shards}))"
+        self.examples = examples.join(large, group, "left").selectExpr(
+            *examples.columns, "n_parts IS NOT NULL AS is_split", f"{turn} AS turn", f"{shard} AS shard"
         )
+        store = partial(tasks.store_shard, learners, n_shards, group, shared_folder(examples.sparkSession, "examples"))
+        notes = deal_groups(self.examples, "shard", n_shards).applyInArrow(lambda rows: store(rows), _MESSAGES)
+        self._untrained = Weights(learners, n_shards, 0, notes)
 
-    def fit(self, n_passes: int, passes_per_merge: int) -> Weights:
-        """Train the only learner for ``n_passes``. Merging more often costs shuffles and gains a little accuracy."""
-        state = LatestVersion()
-        for burst in _bursts([n_passes], passes_per_merge):
-            state.replace(self._advance(state.table, burst, measured=()))
-        return Weights(state.table)
-
-    def pass_by_pass(self) -> Iterator[tuple[Weights, Measures]]:
-        """Train the only learner for as long as the caller iterates, giving weights and measures after each pass."""
-        state = materialize(self._advance(None, range(0, 1), measured=()))
-        for done in count(1):
-            # Shards first see the merged weights when they start the next pass, so that is where they measure them.
-            following = materialize(self._advance(state, range(done, done + 1), measured=[done]))
-            yield Weights(state), self._measures(following).get((0, done), {})
-            state = following
-
-    def learning_curves(self, stops: Sequence[int], passes_per_merge: int) -> dict[tuple[int, int], Measures]:
-        """The measures of every learner, by its position, after each of the given numbers of passes."""
-        bursts = [*_bursts(sorted(stops), passes_per_merge), range(max(stops), max(stops))]
-        state, curves = LatestVersion(), {}
-        # A model with one shard has nothing to merge and runs to the end in one step.
-        while self._n_shards > 1 and len(bursts) > 1:
-            state.replace(self._advance(state.table, bursts.pop(0), stops))
-            curves |= self._measures(state.table)
-        return curves | self._measures(self._train(state.table, bursts, stops))
-
-    def _advance(self, state: DataFrame | None, burst: range, measured: Collection[int]) -> DataFrame:
-        changes = self._train(state, [burst], measured)
-        if self._n_shards > MAX_FAN_IN:
-            changes = self._per_row(changes, math.isqrt(self._n_shards), pool_changes, CHANGES)
-        return self._per_row(changes, self._n_shards, merge_changes, STATE)
-
-    def _train(self, state: DataFrame | None, bursts: Sequence[range], measured: Collection[int]) -> DataFrame:
-        train = partial(train_shard, self._learners, self._n_shards, bursts, measured)
-        shards = self._by_task(self.examples)
-        if state is None:
-            return shards.applyInArrow(lambda examples: train(examples, None), from_arrow_schema(CHANGES))
-        weights = self._by_task(state.selectExpr("explode(holders) AS task", "table", "id", "load", "vector"))
-        return shards.cogroup(weights).applyInArrow(lambda left, right: train(left, right), from_arrow_schema(CHANGES))
-
-    def _by_task(self, rows: DataFrame) -> GroupedData:
-        return deal_groups(rows, "task", self._n_tasks)
-
-    def _per_row(self, changes: DataFrame, team_size: int, combine: Callable, schema: pa.Schema) -> DataFrame:
-        """Bring the copies of each row within each team of consecutive tasks together."""
-        owner = f"int(pmod(xxhash64(task div {team_size}, table, id), {self._n_tasks}))"
-        owners = deal_groups(changes.selectExpr("*", f"{owner} AS owner"), "owner", self._n_tasks)
-        combine = partial(combine, self._n_shards)
-        return owners.applyInArrow(lambda rows: combine(rows.drop_columns("owner")), from_arrow_schema(schema))
-
-    def _measures(self, rows: DataFrame) -> dict[tuple[int, int], Measures]:
-        sums = rows.where("holders IS NULL").groupBy(*named(learner=f"task div {self._n_shards}"), "id", "table")
-        measures = {}
-        for learner, n_passes, name, total in sums.sum("load").collect():
-            measures.setdefault((learner, n_passes), {})[name] = total
-        return measures
-
+    def fit(self, n_passes: int) -> Weights:
+        """Train for a fixed number of passes."""
+        return _trained_up_to(self._untrained, n_passes)
 
-def _bursts(stops: Sequence[int], passes_per_merge: int) -> list[range]:
-    """Runs of at most ``passes_per_merge`` passes that end at each of the stops."""
-    if min(stops) < 1:
+    def learning_curves(self, stops: Sequence[int]) -> dict[tuple[int, int], Measures]:
+        """The measures of every learner, by its position, after each of the given numbers of passes."""
+        weights, curves = self._untrained, {}
+        for stop in sorted(set(stops)):
+            weights = _trained_up_to(weights, stop)
+            curves |= {(learner, stop): measures for learner, measures in weights.measures().items()}
+        weights.discard()
+        return curves
+
+    def fit_until_stalled(
+        self, loss: Callable[[Measures], float], max_passes: int, patience: int, min_gain: float
+    ) -> tuple[Weights, list[Trial]]:
+        """Train the only learner until ``patience`` passes in a row fail to lower its loss by ``min_gain``.
+
+        Returns the weights of the last pass that did, and a log of all passes, which is empty without
+        examples. Only the best and the latest weights are kept meanwhile.
+        """
+        if max_passes < 1:
+            return self._untrained, []
+        best = latest = self.fit(1)
+        log, lowest = [], math.inf
+        while measures := latest.measures().get(0):
+            value = loss(measures)
+            log.append(Trial(measures, value, value < lowest - min_gain))
+            if log[-1].improved:
+                if best is not latest:
+                    best.discard()
+                best, lowest = latest, value
+            is_over = latest.n_passes >= min(max_passes, best.n_passes + patience)
+            previous, latest = latest, None if is_over else latest.trained(1)
+            if previous is not best:
+                previous.discard()
+            if is_over:
+                break
+        return best, log
+
+
+def _trained_up_to(weights: Weights, n_passes: int) -> Weights:
+    if n_passes < 1:
         raise ValueError("training takes at least one pass")
-    return [
-        range(first, min(first + passes_per_merge, stop))
-        for start, stop in zip([0, *stops], stops)
-        for first in range(start, stop, passes_per_merge)
-    ]
-
-
-def _decode_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.set_column(1, "vector", to_lists(to_matrix(batch["vector"])))
+    while weights.n_passes < n_passes:
+        previous, weights = weights, weights.trained(min(_PASSES_PER_JOB, n_passes - weights.n_passes))
+        previous.discard()
+    return weights

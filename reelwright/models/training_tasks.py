@@ -1,10 +1,11 @@
-"""The tasks of a training step: training one shard, and merging the changes that shards made to the same rows.
+"""The tasks of training: storing a shard, making a pass over it, and adding up what shards report on shared rows.
 
-A ``task`` number stands for one shard of one learner. Measures travel among the weights as rows
-without a vector: their name as ``table``, the number of passes as ``id`` and their value as ``load``.
+A ``task`` number stands for one shard of one learner. Tasks exchange ``MESSAGES``: one for each shared row
+that they hold, and one without a table, addressed to the task itself, that names the ``files`` of its
+examples and its latest weights.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,126 +14,148 @@ import pyarrow.compute as pc
 
 from reelwright.functions.arrays import add_rows, to_blobs, to_lists, to_matrix
 from reelwright.models.learner import NETWORK, Learner, Shard
-
-_ROW = [
-    ("task", pa.int32()),
-    ("table", pa.string()),
-    ("id", pa.int64()),
-    # The tasks that this copy of the row speaks for, and that it goes back to.
-    ("holders", pa.list_(pa.int32())),
-    ("load", pa.float64()),
-    ("vector", pa.binary()),
-]
-CHANGES = pa.schema([*_ROW, ("change", pa.binary())])
-STATE = pa.schema([*_ROW, ("is_first_copy", pa.bool_())])
-
-
-class _Sums(NamedTuple):
-    """The ``copies`` of one table's rows, sorted by id, and what they add up to for each distinct row."""
-
-    copies: pa.Table
-    first_copies: np.ndarray
-    row_of_copy: np.ndarray
-    loads: np.ndarray
-    changes: np.ndarray
-
-
-def train_shard(
-    learners: Sequence[Learner],
-    n_shards: int,
-    bursts: Sequence[range],
-    measured: Collection[int],
-    examples: pa.Table,
-    state: pa.Table | None,
+from reelwright.runtime.array_files import map_arrays, write_arrays
+
+MESSAGES = pa.schema(
+    [
+        ("task", pa.int32()),
+        ("table", pa.string()),
+        ("id", pa.int64()),
+        # The tasks that this message speaks for, and that its answer goes to.
+        ("holders", pa.list_(pa.int32())),
+        ("sums", pa.binary()),
+        # Set in one answer per row, whose task then stands for the row.
+        ("is_first", pa.bool_()),
+        ("files", pa.list_(pa.string())),
+    ]
+)
+
+
+class _Opened(NamedTuple):
+    """A task's shard with all answers applied, and per table the ids of its rows and those that it stands for."""
+
+    task: int
+    learner: Learner
+    examples_file: str
+    shard: Shard
+    ids: dict[str, np.ndarray]
+    is_owned: dict[str, np.ndarray]
+
+
+def store_shard(learners: Sequence[Learner], n_shards: int, group: str, folder: str, examples: pa.Table) -> pa.Table:
+    """Write a shard's examples with their ids turned into row numbers, and tell every learner's task where."""
+    number, examples = examples["shard"][0].as_py(), examples.sort_by("turn").drop_columns(["turn", "shard"])
+    arrays = {
+        name: to_matrix(column).ravel() if pa.types.is_list(column.type) else np.asarray(column)
+        for name, column in zip(examples.column_names, examples.columns)
+    }
+    for table, names in learners[0].tables.items():
+        ids = np.unique(np.concatenate([arrays[name] for name in names]))
+        arrays |= {name: ids.searchsorted(arrays[name]) for name in names}
+        is_shared = np.full(len(ids), list(names) != [group])
+        is_shared[arrays[group][arrays["is_split"]] if group in names else []] = True
+        arrays |= {f"{table}.ids": ids, f"{table}.is_shared": is_shared}
+    path = f"{folder}/{write_arrays(folder, **arrays)}"
+    return pa.concat_tables(_note(task, [path]) for task in range(number, n_shards * len(learners), n_shards))
+
+
+def run_pass(
+    learners: Sequence[Learner], n_shards: int, n_done: int, holds_out: bool, folder: str, messages: pa.Table
 ) -> pa.Table:
-    """Run bursts of passes, measuring before those that start at a ``measured`` pass, and report ``CHANGES``.
-
-    After an empty last burst nothing follows, so only the measures are reported.
-    """
-    task = examples["task"][0].as_py()
-    learner = learners[task // n_shards]
-    shard, ids = _load_shard(learner, examples.sort_by("turn").drop_columns(["turn", "task"]), state)
-    before = {table: matrix.copy() for table, matrix in shard.weights.items()} if bursts[-1] else {}
-
-    measures = []
-    for burst in bursts:
-        if burst.start in measured:
-            sums = learner.measure(shard).items()
-            measures += [{"task": task, "table": name, "id": burst.start, "load": float(total)} for name, total in sums]
-        if burst:
-            learner.train(shard, len(burst), np.random.default_rng([learner.seed, task % n_shards, burst.start]))
-
-    parts = [pa.Table.from_pylist(measures, CHANGES)]
-    for table, start in before.items():
-        tasks, equal = np.full(len(start), task, np.int32), np.ones(len(start))
-        gain, load = (equal, equal) if table == NETWORK else learner.influence(shard, table, len(bursts[-1]))
-        change = (shard.weights[table] - start) * gain[:, None].astype(np.float32)
-        keys = [tasks, pa.repeat(table, len(start)), ids[table], to_lists(tasks[:, None])]
-        parts.append(pa.table([*keys, load, to_blobs(start), to_blobs(change)], schema=CHANGES))
+    """Make one more pass, write the weights to ``folder`` and report on the shared rows."""
+    task, learner, examples_file, shard, ids, _ = _open(learners, n_shards, messages)
+    if not holds_out:
+        shard.columns["is_held_out"] = np.zeros_like(shard.columns["is_held_out"])
+    reports = learner.run_pass(shard, np.random.default_rng([learner.seed, task % n_shards, n_done]))
+    name = write_arrays(folder, **{table: matrix.ravel() for table, matrix in shard.weights.items()})
+    parts = [_note(task, [examples_file, f"{folder}/{name}"])]
+    for table, sums in reports.items():
+        tasks = np.full(len(sums), task, np.int32)
+        row = {"task": tasks, "table": pa.repeat(table, len(sums)), "id": ids[table][shard.is_shared[table]]}
+        parts.append(_messages({**row, "holders": to_lists(tasks[:, None]), "sums": to_blobs(sums)}))
     return pa.concat_tables(parts)
 
 
-def pool_changes(n_shards: int, changes: pa.Table) -> pa.Table:
-    """Add up the ``CHANGES`` of single shards into one copy per row that speaks for all of them."""
-    parts = [_measures(changes, CHANGES)]
-    for sums in _add_up(n_shards, changes):
-        rows = sums.copies.take(sums.first_copies)
-        starts = np.append(sums.first_copies, sums.copies.num_rows).astype(np.int32)
-        holders = pa.ListArray.from_arrays(starts, np.asarray(sums.copies["task"]))
-        keys = [rows["task"], rows["table"], rows["id"], holders]
-        parts.append(pa.table([*keys, sums.loads, rows["vector"], to_blobs(sums.changes)], schema=CHANGES))
+def pool_reports(messages: pa.Table) -> pa.Table:
+    """Add up the reports of single shards into one per row that speaks for all of them."""
+    parts = [_notes(messages)]
+    for copies, firsts, _, totals in _add_up(messages):
+        starts = np.append(firsts, copies.num_rows).astype(np.int32)
+        holders = pa.ListArray.from_arrays(starts, np.asarray(copies["task"]))
+        row = {name: copies[name].take(firsts) for name in ("task", "table", "id")}
+        parts.append(_messages({**row, "holders": holders, "sums": to_blobs(totals)}))
     return pa.concat_tables(parts)
 
 
-def merge_changes(n_shards: int, changes: pa.Table) -> pa.Table:
-    """Apply all ``CHANGES`` to each row, and answer every copy with the row's new ``STATE``."""
-    parts = [_measures(changes, STATE)]
-    for copies, first_copies, row_of_copy, loads, summed in _add_up(n_shards, changes):
-        steps = summed / np.maximum(loads, 1)[:, None].astype(np.float32)
-        merged = to_matrix(copies["vector"].take(first_copies)) + steps
-        is_first = first_copies[row_of_copy] == np.arange(copies.num_rows)
-        keys = copies.select(["task", "table", "id", "holders"]).columns
-        parts.append(pa.table([*keys, loads[row_of_copy], to_blobs(merged[row_of_copy]), is_first], schema=STATE))
+def answer_reports(messages: pa.Table) -> pa.Table:
+    """Answer every report on a row with the sum of all reports on it."""
+    parts = [_notes(messages)]
+    for copies, firsts, row_of_copy, totals in _add_up(messages):
+        row = {name: copies[name] for name in ("task", "table", "id", "holders")}
+        is_first = firsts[row_of_copy] == np.arange(copies.num_rows)
+        parts.append(_messages({**row, "sums": to_blobs(totals[row_of_copy]), "is_first": is_first}))
     return pa.concat_tables(parts)
 
 
-def _load_shard(learner: Learner, examples: pa.Table, state: pa.Table | None) -> tuple[Shard, dict[str, np.ndarray]]:
-    """The shard, and per table the sorted ids that its row numbers stand for."""
-    columns = {
-        name: to_matrix(column) if pa.types.is_list(column.type) else np.asarray(column)
-        for name, column in zip(examples.column_names, examples.columns)
-    }
-    shard, ids = Shard(columns, weights={}, total_loads={}), {}
-    for table, names in learner.tables.items():
-        ids[table] = np.unique(np.concatenate([columns[name].ravel() for name in names]))
-        columns.update({name: np.searchsorted(ids[table], columns[name]) for name in names})
-    if state is None:
-        shard.weights = {table: learner.initial_rows(table, table_ids) for table, table_ids in ids.items()}
-        if (network := learner.initial_network()) is not None:
-            shard.weights[NETWORK], ids[NETWORK] = network, np.arange(len(network))
-        return shard, ids
-    for table in state["table"].unique().to_pylist():
-        rows = state.filter(pc.equal(state["table"], table)).sort_by("id")
-        ids[table], shard.total_loads[table] = np.asarray(rows["id"]), np.asarray(rows["load"])
-        shard.weights[table] = to_matrix(rows["vector"]).copy()
-    return shard, ids
-
-
-def _measures(changes: pa.Table, schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist(changes.filter(changes["vector"].is_null()).to_pylist(), schema)
-
-
-def _add_up(n_shards: int, changes: pa.Table) -> Iterator[_Sums]:
-    """The sums of every learner's every table. Copies are added in the order of their tasks."""
-    changes = changes.filter(changes["vector"].is_valid())
-    learners = np.asarray(changes["task"]) // n_shards
-    for table in changes["table"].unique():
-        in_table = np.asarray(pc.equal(changes["table"], table))
-        for learner in np.unique(learners[in_table]):
-            copies = changes.filter(in_table & (learners == learner))
-            copies = copies.sort_by([("id", "ascending"), ("task", "ascending")])
-            _, first_copies, row_of_copy = np.unique(copies["id"], return_index=True, return_inverse=True)
-            each = to_matrix(copies["change"])
-            summed = np.zeros((len(first_copies), each.shape[1]), np.float32)
-            add_rows(summed, row_of_copy, each)
-            yield _Sums(copies, first_copies, row_of_copy, np.bincount(row_of_copy, copies["load"]), summed)
+def measure_shard(learners: Sequence[Learner], n_shards: int, messages: pa.Table) -> pa.Table:
+    """The position of the task's ``learner``, with each ``measure`` and its ``total`` in the shard."""
+    opened = _open(learners, n_shards, messages)
+    sums = opened.learner.measure(opened.shard)
+    columns = [[opened.task // n_shards] * len(sums), list(sums), list(map(float, sums.values()))]
+    return pa.table(columns, schema=pa.schema({"learner": pa.int32(), "measure": pa.string(), "total": pa.float64()}))
+
+
+def export_rows(learners: Sequence[Learner], n_shards: int, table: str, messages: pa.Table) -> pa.Table:
+    """The ``id`` and ``vector`` of the rows of a table that this task stands for."""
+    opened = _open(learners, n_shards, messages)
+    owned = opened.is_owned[table]
+    return pa.table({"id": opened.ids[table][owned], "vector": to_lists(opened.shard.weights[table][owned])})
+
+
+def _open(learners: Sequence[Learner], n_shards: int, messages: pa.Table) -> _Opened:
+    (note,) = _notes(messages).to_pylist()
+    task, learner, (examples_file, *weights_file) = note["task"], learners[note["task"] // n_shards], note["files"]
+    arrays = {name: np.asarray(values) for name, values in map_arrays(examples_file).items()}
+    ids = {table: arrays.pop(f"{table}.ids") for table in learner.tables}
+    is_shared = {table: arrays.pop(f"{table}.is_shared") for table in learner.tables}
+    n_examples = len(arrays.pop("is_split"))
+    columns = {name: flat if len(flat) == n_examples else flat.reshape(n_examples, -1) for name, flat in arrays.items()}
+    if (network := learner.initial_network()) is not None:
+        ids[NETWORK], is_shared[NETWORK] = np.arange(len(network)), np.ones(len(network), bool)
+
+    if weights_file:
+        stored = map_arrays(*weights_file)
+        weights = {table: np.array(stored[table]).reshape(len(ids[table]), -1) for table in ids}
+    else:
+        weights = {table: network if table == NETWORK else learner.initial_rows(table, ids[table]) for table in ids}
+    is_owned = {table: ~shared for table, shared in is_shared.items()}
+    for table in messages["table"].drop_null().unique().to_pylist():
+        answers, shared = messages.filter(pc.equal(messages["table"], table)).sort_by("id"), is_shared[table]
+        weights[table][shared] = learner.merge(weights[table][shared], to_matrix(answers["sums"]))
+        is_owned[table][shared] = pc.and_(answers["is_first"], pc.equal(answers["task"], task))
+    return _Opened(task, learner, examples_file, Shard(columns, weights, is_shared), ids, is_owned)
+
+
+def _add_up(messages: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per table of one learner: the reports by id and task, each row's first, each report's row, and the totals."""
+    for table in messages["table"].drop_null().unique():
+        reports = messages.filter(pc.equal(messages["table"], table))
+        copies = reports.sort_by([("id", "ascending"), ("task", "ascending")])
+        _, firsts, row_of_copy = np.unique(copies["id"], return_index=True, return_inverse=True)
+        each = to_matrix(copies["sums"])
+        totals = np.zeros((len(firsts), each.shape[1]), np.float32)
+        add_rows(totals, row_of_copy, each)
+        yield copies, firsts, row_of_copy, totals
+
+
+def _note(task: int, files: list[str]) -> pa.Table:
+    return _messages({"task": [task], "holders": [[task]], "files": [files]})
+
+
+def _notes(messages: pa.Table) -> pa.Table:
+    return messages.filter(messages["table"].is_null()).select(MESSAGES.names).cast(MESSAGES)
+
+
+def _messages(columns: Mapping[str, Sequence]) -> pa.Table:
+    absent = {field.name: pa.nulls(len(columns["task"]), field.type) for field in MESSAGES}
+    return pa.table(absent | dict(columns), MESSAGES)

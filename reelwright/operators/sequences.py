@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from reelwright.functions.columns import named, ordered_list
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.ranking import rank_in_groups, top_per_group
+from reelwright.runtime.scratch import materialize
 from reelwright.settings import LIKED_RATING, LIST_LENGTH
 
 HISTORY_LENGTH = 10
@@ -47,6 +48,31 @@ def sequence_samples(steps: DataFrame, length: int = HISTORY_LENGTH) -> DataFram
     return with_history(steps, length).selectExpr("user_id", "place", f"{padded} AS history", "movie_id AS target_id")
 
 
+def session_steps(sessions: DataFrame, known_movies: DataFrame) -> DataFrame:
+    """Viewing sessions as ``sequence_steps``, each under its id as ``user_id``. Unknown movies become null."""
+    views = sessions.selectExpr("session_id AS user_id", "place AS moment", "movie_id").distinct()
+    steps = rank_in_groups(views, ["user_id"], ["moment"], "place", seq_length="1")
+    marked = steps.join(known_movies.selectExpr("movie_id", "movie_id AS known_id"), "movie_id", "left")
+    return marked.selectExpr("user_id", "known_id AS movie_id", "place", "seq_length")
+
+
+def distinct_cases(steps: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every user's ``stand_in``, the first with the same last and the same seen movies; and each one's ``history``.
+
+    A history starts at its first movie that is not null, but has at least one step.
+    """
+    recent = steps.where(f"place > seq_length - {HISTORY_LENGTH}").groupBy("user_id")
+    n_steps = "max(place) - coalesce(min(nvl2(movie_id, place, NULL)), max(place)) + 1"
+    in_order = "sort_array(collect_list(struct(place, movie_id))).movie_id"
+    histories = recent.agg(*named(history=f"slice({in_order}, -({n_steps}), {n_steps})"))
+    # 128 bits that tell sets of movies apart, however large they are.
+    digest = "array(bit_xor(xxhash64(1, movie_id)), bit_xor(xxhash64(2, movie_id)))"
+    sets = seen.select(*PAIR).dropna().distinct().groupBy("user_id").agg(*named(seen=digest))
+    cases = materialize(histories.join(sets, "user_id", "left").selectExpr("user_id", "struct(history, seen) AS state"))
+    firsts = materialize(cases.groupBy("state").agg(*named(stand_in="min(user_id)")))
+    return cases.join(firsts, "state").drop("state"), firsts.selectExpr("stand_in AS user_id", "state.history")
+
+
 def transitions(steps: DataFrame) -> DataFrame:
     """How likely each movie is to follow another directly, with its ``follower_rank`` after that one."""
     counts = with_history(steps, 1).groupBy(*named(last_movie_id="history[0]"), "movie_id").count()

@@ -23,18 +23,23 @@ def stored_metadata_neighbours(inputs: Inputs, k: int = OFFERED_NEIGHBOURS) -> D
     return materialize(nearest_movies(inputs.metadata_vectors, k, ANY_SIMILARITY))
 
 
-def text_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+def text_recommendations(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, exclude_seen: bool = True
+) -> DataFrame:
     """Recommend movies to every user from the overviews of those they liked, or else popular ones."""
     inputs = Inputs(spark, data_dir)
     ratings, nearest = concurrently(spark, lambda: inputs.stored_ratings, lambda: stored_text_neighbours(inputs))
     model = NeighbourRecommender(nearest, movie_totals(ratings))
-    return model.with_fallback(model.personal_lists(ratings, n), ratings.select("user_id").distinct(), n)
+    return model.with_fallback(model.personal_lists(ratings, n, exclude_seen), ratings.select("user_id").distinct(), n)
 
 
-def metadata_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+def metadata_recommendations(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, exclude_seen: bool = True
+) -> DataFrame:
     """Recommend movies to every user from the genres and numbers of those they liked."""
     inputs = Inputs(spark, data_dir)
-    return NeighbourRecommender(stored_metadata_neighbours(inputs)).personal_lists(inputs.ratings, n)
+    ratings, nearest = concurrently(spark, lambda: inputs.stored_ratings, lambda: stored_metadata_neighbours(inputs))
+    return NeighbourRecommender(nearest).personal_lists(ratings, n, exclude_seen)
 
 
 def text_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

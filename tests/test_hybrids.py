@@ -56,12 +56,12 @@ def test_reloaded_models_recommend_the_same(spark, members, users, history, tmp_
         "random": RandomBaseline.fit(history, seed=5),
     }
     with Store(spark, tmp_path).release() as release:
-        save_models(release, **models)
+        save_models(release, history, **models)
     for name, model in models.items():
         reloaded = load_model(Store(spark, tmp_path), name)
         assert_same_rows(*(each.recommend(users, history).select(*LIST_COLUMNS) for each in (reloaded, model)))
 
 
-def test_different_models_cannot_share_a_name(spark, members, tmp_path):
+def test_different_models_cannot_share_a_name(spark, members, history, tmp_path):
     with pytest.raises(ValueError, match="factor"), Store(spark, tmp_path).release() as release:
-        save_models(release, weighted=WeightedHybrid.evenly(members), factor=members["text"])
+        save_models(release, history, weighted=WeightedHybrid.evenly(members), factor=members["text"])

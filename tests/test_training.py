@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,6 +13,7 @@ from reelwright.models.neural import NeuralLearner, score_all
 from reelwright.models.recurrent import RecurrentLearner
 from reelwright.models.training import Trainer
 from reelwright.operators.evaluation import rating_errors
+from reelwright.runtime.array_files import mounted_path, shared_folder
 from reelwright.runtime.scratch import materialize
 from tests.support import frame, rows_of
 
@@ -59,10 +61,36 @@ def test_factors_are_recovered_and_do_not_depend_on_the_row_order(spark):
     assert rows_of(models[0].predict(strangers)) == [(1, -1, False, models[0].mean_rating)]
 
 
+def test_the_factor_model_is_the_same_on_few_and_on_many_shards(spark):
+    ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
+    train, test = ratings.where("fold != 1"), ratings.where("fold = 1")
+    few, many = (FactorModel.fit(train, FactorSettings(8, 5, 0.02), shard_ratings=size) for size in (10**6, 240))
+    assert train.count() / 240 > 64
+    errors = [rating_errors(model.predict(test)).first().rmse for model in (few, many)]
+    assert errors[0] == pytest.approx(errors[1], rel=1e-4)
+    assert np.allclose(*([vector for _, vector in rows_of(model.movies)] for model in (few, many)), atol=1e-3)
+
+
+def test_no_task_of_a_grid_holds_all_examples(spark):
+    ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
+    trainer = Trainer(ratings, [FactorLearner(2, 0.1, 3.0, seed) for seed in range(27)], group="user_id")
+    assert max(size for _, size in rows_of(trainer.examples.groupBy("shard").count())) < 0.6 * ratings.count()
+
+
+def test_early_stopping_returns_the_best_pass_and_keeps_no_other(spark):
+    ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
+    scratch = Path(mounted_path(shared_folder(spark, "probe"))).parent
+    before, losses = set(scratch.glob("weights-*")), iter([5.0, 6.0, 3.0, 2.95, 4.0, 0.0])
+    trainer = Trainer(ratings, [FactorLearner(2, 0.1, 3.0, seed=1, held_out_fold=1)], group="user_id")
+    best, log = trainer.fit_until_stalled(lambda _: next(losses), max_passes=50, patience=2, min_gain=0.1)
+    assert (best.n_passes, [trial.improved for trial in log]) == (3, [True, False, True, False, False])
+    assert [folder.name for folder in set(scratch.glob("weights-*")) - before] == [Path(best.folder.path).name]
+
+
 def test_a_hot_user_is_spread_over_shards(spark):
     ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
     trainer = Trainer(ratings, [FactorLearner(2, 0.1, 3.0, seed=1)], group="user_id", shard_examples=2000)
-    sizes = [size for _, size in rows_of(trainer.examples.groupBy("task").count())]
+    sizes = [size for _, size in rows_of(trainer.examples.groupBy("shard").count())]
     assert sum(sizes) == ratings.count()
     assert max(sizes) < 1.5 * 2000
 
@@ -70,10 +98,10 @@ def test_a_hot_user_is_spread_over_shards(spark):
 def test_learning_curves_agree_with_the_fitted_model_across_shards(spark):
     ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
     trainer = Trainer(ratings, [FactorLearner(4, 0.05, 3.0, seed=1, held_out_fold=1)], group="user_id")
-    weights = trainer.fit(4, passes_per_merge=2)
+    weights = trainer.fit(4)
     model = FactorModel(*weights.tables(user="user_id", movie="movie_id"), 3.0, {"factors": 4})
     errors = rating_errors(model.predict(ratings.where("fold = 1"))).first()
-    curves = trainer.learning_curves([2, 4], passes_per_merge=2)
+    curves = trainer.learning_curves([2, 4])
     assert curves[0, 4]["n"] == errors.n_pairs
     assert curves[0, 4]["absolute"] / errors.n_pairs == pytest.approx(errors.mae, rel=1e-5)
     assert curves[0, 4]["squared"] < curves[0, 2]["squared"]
@@ -83,9 +111,9 @@ def test_pooling_changes_in_teams_does_not_alter_the_model(spark, monkeypatch):
     ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
     learners = [FactorLearner(factors, 0.05, 3.0, seed=1, held_out_fold=1) for factors in (2, 5)]
     trainer = Trainer(ratings, learners, group="user_id", shard_examples=3600)
-    direct = trainer.learning_curves([1, 2], passes_per_merge=1)
+    direct = trainer.learning_curves([1, 2])
     monkeypatch.setattr(training, "MAX_FAN_IN", 2)
-    pooled = trainer.learning_curves([1, 2], passes_per_merge=1)
+    pooled = trainer.learning_curves([1, 2])
     assert len(direct) == 4
     assert pooled == {run: pytest.approx(measures, rel=1e-5) for run, measures in direct.items()}
 
