@@ -18,9 +18,9 @@ from reelwright.sources.csv_files import write_csv
 _READERS = {datetime: as_utc, Mapping: json.loads}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
     """Run one command. Returns 0, or 1 after a failure that the job itself reports, such as a failed gate."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or commands()).parse_args(arguments))
     command, settings, path, file_format = (options.pop(name) for name in ("command", "conf", "save", "format"))
     spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
     try:
@@ -37,15 +37,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--save", metavar="PATH", help="write the result to a new folder instead of showing its head")
     shared.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet", help="format of --save")
     shared.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
 
-    parser = argparse.ArgumentParser("reelwright", description="Movie recommendation data jobs on Apache Spark.")
+    parser = argparse.ArgumentParser("reelwright", description="Data jobs on Apache Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in commands().items():
+    for name, command in offered.items():
         description = inspect.getdoc(command)
         choice = choices.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
         choice.set_defaults(command=command)
@@ -62,7 +62,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.default is parameter.empty:
         parser.add_argument(parameter.name)
     elif parameter.annotation is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         read = _reader(parameter.annotation)
         parser.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")

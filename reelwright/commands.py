@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,8 +16,16 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (jobs, plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_public = function.__module__ == entry.name and not name.startswith("_")
-                if is_public and next(iter(inspect.signature(function).parameters), None) == "spark":
-                    found[name] = function
+            found |= commands_of(importlib.import_module(entry.name))
     return found
+
+
+def commands_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of one module whose first parameter is ``spark``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }

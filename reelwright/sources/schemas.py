@@ -37,6 +37,7 @@ SCHEMAS = {
         "score": "double",
         "estimate": "double",
     },
+    "sessions": {"session_id": "bigint", "place": "int", "movie_id": "bigint"},
     "genre_aliases": {"spelling": "string", "genre": "string"},
     "lexicon": {"word": "string", "lemma": "string", "is_stop": "boolean"},
 }

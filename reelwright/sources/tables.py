@@ -1,11 +1,13 @@
 """The input tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.errors import MissingInputError
 from reelwright.operators.frames import stack
 from reelwright.runtime.files import Files
-from reelwright.sources.csv_files import read_csv
+from reelwright.sources.csv_files import CSV_DIALECT, read_csv
 from reelwright.sources.schemas import SCHEMAS, ddl, require_columns
 
 # Tables that a delivery may leave out; they then read as empty.
@@ -32,6 +34,16 @@ def read_table(
     raise MissingInputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
+def read_requests(spark: SparkSession, path: str, id_columns: Sequence[str]) -> DataFrame:
+    """Some id columns of a Parquet table or, if the path ends in ``.csv``, of a CSV file with a header."""
+    path = str(path)
+    if not Files(spark, path).exists(path):
+        raise MissingInputError(f"{path} does not exist")
+    rows = spark.read.options(**CSV_DIALECT).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
+    require_columns(path, rows.columns, id_columns)
+    return rows.selectExpr(*(f"bigint({column}) AS {column}" for column in id_columns))
+
+
 def read_alias_object(spark: SparkSession, path: str) -> DataFrame:
     """Read genre aliases from a hand-written JSON object that maps each spelling to its genre."""
     aliases = "from_json(value, 'map<string, string>', map('mode', 'FAILFAST'))"
