@@ -55,7 +55,9 @@ def nest_lists(described: DataFrame) -> DataFrame:
 def blend(lists: DataFrame, weights: Mapping[str, float], n: int = LIST_LENGTH) -> DataFrame:
     """One list per user by the weighted sum of the models' scores, which are taken as they are."""
     offers = lists.where(f"rank <= {OFFER_FACTOR * n} AND {_is_among(weights)}")
-    sums = offers.groupBy(*PAIR).agg(*named(score=f"sum({lookup(weights, 'model_name')} * score)"))
+    # A user has only a few offers, so one shuffle by user serves both the sum and the rank.
+    by_user = offers.repartition("user_id")
+    sums = by_user.groupBy(*PAIR).agg(*named(score=f"sum({lookup(weights, 'model_name')} * score)"))
     return top_per_group(sums, ["user_id"], BY_SCORE, n)
 
 

@@ -4,7 +4,6 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from reelwright.errors import ReelwrightError
 from reelwright.functions.columns import named, ordered_list
 from reelwright.functions.numbers import is_finite, percent, ratio, ratio_or_zero
 from reelwright.operators.frames import stack, with_totals
@@ -17,8 +16,6 @@ from reelwright.operators.vectors import unit_vectors
 LEADING_ACTORS = 5
 # The year assumed for an announced movie that names none.
 DEFAULT_NEW_YEAR = 2020
-# A flag vector repeats every genre in every row; beyond this width only the sparse form is sensible.
-MAX_GENRE_FLAGS = 100_000
 
 # When a movie counts as having each input of the features.
 AVAILABILITY = {
@@ -57,8 +54,6 @@ def genre_order(enriched: DataFrame) -> DataFrame:
 
 def genre_flags(enriched: DataFrame, order: DataFrame) -> DataFrame:
     """One flag per genre of ``genre_order`` for every movie."""
-    if (width := order.count()) > MAX_GENRE_FLAGS:
-        raise ReelwrightError(f"{width} genres are too many for flag vectors; use the sparse content vectors")
     flags = "transform(all_genres, genre -> int(array_contains(genre_names, genre) IS TRUE))"
     return (
         with_totals(enriched, order.agg(*named(all_genres=ordered_list("genre", "flag_index"))))
@@ -129,7 +124,8 @@ def validation_report(
 ) -> DataFrame:
     """One row on the density, coverage and soundness of the built features, with an overall grade.
 
-    ``contributors`` holds ``n_actors`` and ``n_directors`` per movie, as the movie embeddings do.
+    ``contributors`` holds ``n_actors`` and ``n_directors`` per movie, as the movie embeddings do, and
+    ``flags`` its ``n_genres``.
     """
     bad_cells = " + ".join(f"count_if(NOT {is_finite(feature)})" for feature in NUMERIC_FEATURES)
     counts = with_totals(

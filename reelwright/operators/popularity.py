@@ -70,14 +70,16 @@ def _genre_picks(signups: DataFrame, per_genre: DataFrame, n: int) -> DataFrame:
     # No user picks more movies than this, so no pick lies deeper in its genre's chart.
     depth = signups.selectExpr(f"greatest({n}, max(array_size(preferred_genres)))").first()[0]
     entry = f"struct({highest_first('score')} AS sort_key, movie_id, score)"
-    charts = top_per_group(per_genre, ["genre"], BY_SCORE, depth).groupBy("genre")
-    charts = reshuffled(charts.agg(*named(chart=ordered_list(entry, "rank"))))
+    pages = top_per_group(per_genre, ["genre"], BY_SCORE, depth).groupBy("genre", *named(page=f"(rank - 1) div {n}"))
+    pages = reshuffled(pages.agg(*named(entries=ordered_list(entry, "rank"))))
 
+    # Charts are cut into pages, so that a long list of preferences makes nobody else read further.
     wishes = signups.selectExpr(
         "user_id", "size(preferred_genres) AS n_wishes", "explode(array_distinct(preferred_genres)) AS genre"
-    )
-    within_reach = f"map_from_entries(collect_list(struct(genre, slice(chart, 1, greatest({n}, n_wishes)))))"
-    user_charts = wishes.join(charts, "genre").groupBy("user_id").agg(*named(charts=within_reach))
+    ).selectExpr("user_id", "genre", f"explode(sequence(0L, (n_wishes - 1) div {n})) AS page")
+    in_reach = wishes.join(pages, ["genre", "page"]).repartition("user_id").groupBy("user_id", "genre")
+    charts = in_reach.agg(*named(chart=f"flatten({ordered_list('entries', 'page')})"))
+    user_charts = charts.groupBy("user_id").agg(*named(charts="map_from_entries(collect_list(struct(genre, chart)))"))
 
     chart = "coalesce(try_element_at(charts, genre), array())"
     quota = f"int(greatest(1, {n} div size(preferred_genres)))"
