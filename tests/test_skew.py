@@ -1,9 +1,12 @@
 """Where one key holds half of the rows and nothing can be broadcast, no task ends up with that half."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
 from reelwright.models.content import NeighbourRecommender
+from reelwright.models.factors import FactorModel
 from reelwright.operators import blending, cleaning, dimensions, enrichment, popularity, sequences
 from reelwright.runtime.scratch import materialize
 
@@ -59,6 +62,22 @@ def test_predictions_for_a_hot_user(spark, ratings):
     assert_balanced(blending.choose_by_profile(ratings, ratings, "a", "b"))
 
 
+def test_facts_and_predictions_of_a_hot_movie(spark):
+    ratings = table(spark, "id AS user_id", f"{HOT} AS movie_id", "rand(1) AS rating", "now() AS rated_at")
+    users, movies = (table(spark, f"id AS {side}_id", f"id + 1 AS {side}_key") for side in ("user", "movie"))
+    traits = [side.selectExpr(side.columns[0], "array(0F, 1F) AS vector") for side in (users, movies)]
+    nearest = table(spark, "id AS movie_id", "id + 1 AS neighbour_id", "0.5D AS similarity", "1 AS rank")
+    liked = ratings.selectExpr("user_id", "movie_id", "rating + 4 AS rating")
+    for result in (
+        dimensions.rating_facts(ratings, users, movies),
+        FactorModel(*traits, 3.0, {"factors": 1}).predict(ratings),
+        NeighbourRecommender(nearest).personal_lists(liked),
+        NeighbourRecommender(nearest).predict(ratings, ratings.withColumn("movie_id", ratings.movie_id + 1)),
+    ):
+        assert result.toArrow().num_rows == N_ROWS
+        assert re.search(r"Join\(skew=true\) \[movie_id", result._jdf.queryExecution().executedPlan().toString())
+
+
 def test_movies_that_share_one_document(spark):
     movies = cleaning.clean_movies(table(spark, "id AS movie_id", "md5(string(id)) AS title", "'Drama' AS genres"))
     hits = table(spark, "id AS movie_id", "1 AS hit_no", f"{HOT} AS meta_id", "'T' AS hit_title")
