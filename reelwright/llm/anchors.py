@@ -46,8 +46,8 @@ def anchor_runs(data: np.ndarray, starts: np.ndarray, window: int, gram: int) ->
     opens = opens_run(owner, anchor)
     opens |= opens_run((first - np.maximum.accumulate(first * opens)) // _LONGEST_RUN)
     closes = np.roll(opens, -1)
-    owner = owner[opens]
-    return Runs(anchor[opens], owner, first[opens] - starts[owner], end[closes] - first[opens], place[opens] != place[closes])
+    owner, first, recurs = owner[opens], first[opens], place[opens] != place[closes]
+    return Runs(anchor[opens], owner, first - starts[owner], end[closes] - first, recurs)
 
 
 def _anchor_changes(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:

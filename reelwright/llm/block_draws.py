@@ -8,7 +8,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from reelwright.llm.kernels import extend_hashes, ranges, row_hashes
+from reelwright.functions.arrays import ranges
+from reelwright.llm.kernels import extend_hashes, row_hashes
 
 _FEISTEL_ROUNDS = 6
 

@@ -22,7 +22,9 @@ class Forest:
     trees: list[str]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], label: str, n_trees: int, max_depth: int, seed: int) -> Self:
+    def fit(
+        cls, examples: DataFrame, features: Sequence[str], label: str, n_trees: int, max_depth: int, seed: int
+    ) -> Self:
         """Learn a boolean ``label`` from numeric ``features`` without nulls. Both labels must occur."""
         if examples.select(label).distinct().count() < 2:
             raise MissingInputError(f"training needs examples with and without {label}")
@@ -38,7 +40,8 @@ class Forest:
 
     def probability(self) -> Column:
         """The mean of the trees. Summing them in a lambda also keeps them out of Java's limits on generated code."""
-        return F.expr(f"aggregate(array({', '.join(self.trees)}), 0D, (total, vote) -> total + vote) / {len(self.trees)}")
+        votes = f"array({', '.join(self.trees)})"
+        return F.expr(f"aggregate({votes}, 0D, (total, vote) -> total + vote) / {len(self.trees)}")
 
 
 def _as_sql(nodes: Mapping[int, Row], node_id: int, features: Sequence[str]) -> str:
@@ -46,4 +49,5 @@ def _as_sql(nodes: Mapping[int, Row], node_id: int, features: Sequence[str]) ->
     if node.leftChild < 0:
         return literal(node.impurityStats[1] / (sum(node.impurityStats) or 1.0))
     left, right = (_as_sql(nodes, child, features) for child in (node.leftChild, node.rightChild))
-    return f"if({features[node.split.featureIndex]} <= {literal(node.split.leftCategoriesOrThreshold[0])}, {left}, {right})"
+    (threshold,) = node.split.leftCategoriesOrThreshold
+    return f"if({features[node.split.featureIndex]} <= {literal(threshold)}, {left}, {right})"

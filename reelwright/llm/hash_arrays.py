@@ -55,7 +55,8 @@ class HashTable:
         return numbers[back], values.take(back, axis=0)
 
     def _search(self, name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entries, directory, values = (np.asarray(self._files[name][part]) for part in ("entries", "directory", "values"))
+        shard = self._files[name]
+        entries, directory, values = (np.asarray(shard[part]) for part in ("entries", "directory", "values"))
         values = values.reshape(-1, self._width)
         mask = _row_mask(len(values))
         keys = keys & ~mask

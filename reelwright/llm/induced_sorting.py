@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from reelwright.llm.kernels import opens_run, part_sums, ranges, slices_of, starts_of
+from reelwright.functions.arrays import ranges
+from reelwright.llm.kernels import opens_run, part_sums, slices_of, starts_of
 from reelwright.llm.spilling import DiskQueue, Workspace
 
 MAX_SYMBOLS = 2**31 - 1
@@ -192,12 +193,12 @@ class _CommonPrefixes:
         """Note the next popped tuples and give each one's common prefix with the one before it."""
         both = np.concatenate((self._last, (keys, links)), axis=1)
         (keys, links), self._last = both, both[:, -1:]
-        repeats = keys & _LOW
-        is_induced, repeats, changed = repeats[1:] <= MAX_SYMBOLS, np.minimum(repeats, _LOW - repeats), keys[1:] ^ keys[:-1]
+        repeats, is_induced = np.minimum(keys & _LOW, ~keys & _LOW), keys[1:] & _LOW <= MAX_SYMBOLS
+        same_key, same_symbol = keys[1:] == keys[:-1], keys[1:] ^ keys[:-1] <= _LOW
 
         # With different repeats, the shorter run is all that two suffixes share.
-        common = np.where(changed == 0, links[1:], (np.minimum(repeats[1:], repeats[:-1]) + 1) * (changed >> _HALF == 0))
-        (tied,) = (is_induced & (changed == 0)).nonzero()
+        common = np.where(same_key, links[1:], (np.minimum(repeats[1:], repeats[:-1]) + 1) * same_symbol)
+        (tied,) = (is_induced & same_key).nonzero()
         common[tied] = repeats[tied] + 1 + self._least(links[tied], links[tied + 1])
         self._append(np.minimum(common, self._limit, out=common))
         return common

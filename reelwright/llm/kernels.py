@@ -73,12 +73,6 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int)
             yield batch[rows]
 
 
-def ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``first, first + 1, ..., first + size - 1`` for every pair, end to end."""
-    starts = starts_of(sizes)
-    return np.repeat(firsts - starts[:-1], sizes) + np.arange(starts[-1])
-
-
 def part_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of each of consecutive parts; zero for an empty one."""
     sums = np.zeros(len(starts) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
@@ -131,12 +125,14 @@ def row_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` for evenly spread hashes, several times faster than NumPy's.
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """Order 64-bit keys by all but their low bits, in which their places ride along through a fast plain sort."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
 
-    The places ride along in the low bits through a plain sort, which leaves at most a few rows to mend.
-    """
-    low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, several times faster than NumPy's for evenly spread hashes."""
+    order = rough_order(hashes)
     nearly = hashes[order]
     return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order

@@ -40,7 +40,8 @@ def remove_duplicate_lines(
     result. ``tile_lines`` shapes the plan but not the result.
     """
     found = keyed_texts(docs).select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    firsts = found.where(F.col("line").rlike(WORD)).groupBy("line").agg(*named(first="min(struct(_id, _digest, line_no))"))
+    worded = found.where(F.col("line").rlike(WORD))
+    firsts = worded.groupBy("line").agg(F.min(F.struct(*ROW_KEY, "line_no")).alias("first"))
     lines = store(firsts.withColumn("node", F.monotonically_increasing_id()))
 
     linked = store(line_components(lines, similarity, tile_lines).join(lines.drop("line"), "node"))
@@ -51,11 +52,8 @@ def remove_duplicate_lines(
 
 def line_components(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
     """The ``component`` of each distinct ``line``, numbered as ``node``, that has a near copy."""
-    members = store(
-        records_with_shared_keys(
-            lines.select("node", "line"), partial(_bands, similarity), ["bucket", "node"], lines.count() * similarity.n_bands
-        )
-    )
+    texts, n_keys = lines.select("node", "line"), lines.count() * similarity.n_bands
+    members = store(records_with_shared_keys(texts, partial(_bands, similarity), ["bucket", "node"], n_keys))
     crowded = store(members.groupBy("bucket").count().where(f"count > {tile_lines}"))
     tile = f"pmod(xxhash64(bucket, node), ceil(nvl(count, 1) / {tile_lines}))"
     tiles = members.join(crowded, "bucket", "left").selectExpr("bucket", f"{tile} AS cell", "node")
@@ -100,8 +98,8 @@ def _cells_across_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
 
 def _confirmed_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Compare the lines within each ``cell`` of a ``bucket``. The same lines often meet in many bands, but go once."""
-    cells = members.groupBy("bucket", "cell").agg(*named(nodes="sort_array(collect_list(node))")).select("nodes").distinct()
-    seats = cells.selectExpr("nodes[0] AS lowest", "xxhash64(nodes) AS digest", "nodes")
+    cells = members.groupBy("bucket", "cell").agg(*named(nodes="sort_array(collect_list(node))"))
+    seats = cells.select("nodes").distinct().selectExpr("nodes[0] AS lowest", "xxhash64(nodes) AS digest", "nodes")
     seated = seats.selectExpr("lowest", "digest", "explode(nodes) AS node").join(lines, "node")
     groups = seated.groupBy("lowest", "digest").agg(*named(members="collect_list(struct(node, line))"))
     return groups.select("members").mapInArrow(partial(_compare, similarity), LINKS)

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelwright.functions.arrays import chunks, owners
-from reelwright.llm.kernels import as_bytes, ranges, row_hashes, scramble, slices_of, starts_of
+from reelwright.functions.arrays import chunks, owners, ranges
+from reelwright.llm.kernels import as_bytes, row_hashes, scramble, slices_of, starts_of
 
 # So many shingles, and their permuted values, fit in a processor's cache.
 _SHINGLES_AT_ONCE = 1 << 16
@@ -69,7 +69,8 @@ class LineSimilarity:
         return left[left < right], right[left < right]
 
     def _code_points(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        plain = [line.decode(errors="replace").strip().lower().ljust(self.shingle_chars, "\n") for line in as_bytes(lines)]
+        decoded = (line.decode(errors="replace") for line in as_bytes(lines))
+        plain = [line.strip().lower().ljust(self.shingle_chars, "\n") for line in decoded]
         return np.frombuffer("".join(plain).encode("utf-32-le"), "<u4"), starts_of(list(map(len, plain)))
 
     def _shingle_places(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -41,7 +41,7 @@ class Mixture:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """For every row: ``doc_id``, ``size``, its source's size and ``target``, the words ``taken``, and ``source``."""
+        """For every row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
         taken = self.spans.groupBy("position", "size").agg(F.sum("n_words").alias("taken"))
         return self.placed.join(taken, ["position", "size"], "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
@@ -51,10 +51,11 @@ class Mixture:
         """The mixture itself: ``shard``, ``slot``, ``source``, and the block's ``words`` and ``doc_ids`` in order."""
         span = "struct(shard, slot, source, place, first_word, n_words)"
         wanted = self.spans.groupBy(*ROW_KEY).agg(*named(spans=f"collect_list({span})"))
-        words = F.regexp_extract_all("row.text", F.lit(WORD), 0).alias("words")
+        words = F.regexp_extract_all("row.text", F.lit(WORD), 0)
         cut = "struct(span, slice(words, int(span.first_word + 1), int(span.n_words)) AS words)"
-        parts = self._rows().join(wanted, ROW_KEY).select("row.doc_id", "spans", F.explode(F.array(words)).alias("words"))
-        parts = parts.selectExpr("doc_id", f"inline(transform(spans, span -> {cut})) AS (span, part)")
+        # Exploding a list of one keeps Spark from splitting the text again for every span.
+        split = self._rows().join(wanted, ROW_KEY).withColumn("words", F.explode(F.array(words)))
+        parts = split.selectExpr("row.doc_id", f"inline(transform(spans, span -> {cut})) AS (span, part)")
         in_order = parts.groupBy("span.shard", "span.slot", "span.source").agg(
             *named(parts="sort_array(collect_list(struct(span.place, doc_id, part)))")
         )
@@ -71,7 +72,8 @@ class Mixture:
         words = f"regexp_extract_all(row.text, {literal(WORD + r'[\x20\x09-\x0D]*')}, 0)"
         cut = "flatten(transform(spans, span -> slice(words, int(span.first_word + 1), int(span.n_words))))"
         text = F.expr(f"if(taken = size, row.text, array_join(transform(array({words}), words -> {cut})[0], ''))")
-        return self._rows().join(uses, ROW_KEY).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        used = self._rows().join(uses, ROW_KEY)
+        return used.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _rows(self) -> DataFrame:
         return keyed_rows(self.docs, "source").dropDuplicates(ROW_KEY)

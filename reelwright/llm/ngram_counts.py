@@ -16,18 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from reelwright.functions.arrays import ranges
 from reelwright.llm.exchange import BLOCKS, deal, gather, shard_of
 from reelwright.llm.hash_arrays import HashTable, into_shard, write_shard
-from reelwright.llm.kernels import (
-    as_bytes,
-    digests,
-    hash_order,
-    opens_run,
-    ranges,
-    row_hashes,
-    small_batches,
-    split_words,
-)
+from reelwright.llm.kernels import as_bytes, digests, hash_order, opens_run, row_hashes, small_batches, split_words
 from reelwright.llm.shared_storage import MappedFiles, store
 
 # Below the longest length, a row holds the n-gram's count, and then of its continuations
@@ -130,7 +122,9 @@ def _token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return digests([*as_bytes(words.distinct), _END_TOKEN]), codes, words.starts + np.arange(len(words.starts))
 
 
-def _write_ngrams(folder: str, n_shards: int, length: int, is_longest: bool, shard: int, columns: np.ndarray) -> pa.Table:
+def _write_ngrams(
+    folder: str, n_shards: int, length: int, is_longest: bool, shard: int, columns: np.ndarray
+) -> pa.Table:
     """Add up and store one shard, and pass on what it tells about the next shorter length."""
     hashes = row_hashes(columns[:length])
     firsts, values = _add_up(hashes, columns[length:])

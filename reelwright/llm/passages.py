@@ -64,10 +64,10 @@ def remove_repeated_passages(
 
     sharded = distinct.withColumn("shard", F.expr(f"int(pmod(xxhash64(route), {n_shards}))"))
     repeats = store(deal_groups(sharded, "shard", n_shards).applyInArrow(search, _REPEATS))
-    located = stretches.join(repeats, ["route", "digest"])
-    spans = located.groupBy(*ROW_KEY).agg(*named(spans="collect_set(struct(start + first AS first, start + end AS end))"))
-    marked = texts.join(spans, ROW_KEY, "left").selectExpr("doc_id", "bytes", "sort_array(nvl(spans, array())) AS spans")
-    return marked.mapInArrow(_cut_out, _RESULT)
+    span = "struct(start + first AS first, start + end AS end)"
+    spans = stretches.join(repeats, ["route", "digest"]).groupBy(*ROW_KEY).agg(*named(spans=f"collect_set({span})"))
+    marked = texts.join(spans, ROW_KEY, "left").withColumn("spans", F.expr("sort_array(nvl(spans, array()))"))
+    return marked.drop(*ROW_KEY).mapInArrow(_cut_out, _RESULT)
 
 
 def _deal_stretches(pieces: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:

@@ -73,7 +73,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, error_rate: float = 0.15
     return find_leaks(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), error_rate)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None
+) -> DataFrame:
     """Score every document with a Kneser-Ney model of those that are not held out, which includes any without an id."""
     docs = read_corpus_table(spark, data_dir)
     model = LanguageModel.fit(docs.where(f"NOT {HELD_OUT}"), order, model_dir)
@@ -105,7 +107,7 @@ def standard_mixture(docs: DataFrame) -> Mixture:
 
 
 def write_and_verify_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write a token store, a temporary one if no folder is given, and read it back with each document's ``ids_crc32``."""
+    """Write a token store, a temporary one without a folder, and read it back with each document's ``ids_crc32``."""
     path = output_dir or scratch_path(docs.sparkSession, "tokens")
     write_tokens(docs, path)
     stored = read_tokens(docs.sparkSession, path)

@@ -71,7 +71,7 @@ class SecretScanner:
         max_depth: int = 8,
         seed: int = 42,
     ) -> Self:
-        """Learn from ``findings``: a ``candidate``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``.
+        """Learn ``is_secret`` from findings: a ``candidate``, the text ``before`` and ``after`` it, and its ``path``.
 
         A repeatable sample of at most ``max_findings`` is used. Findings without a candidate or a label are
         ignored, and other nulls read as empty. The dictionary is the ``dictionary_words`` most frequent words in
@@ -87,8 +87,9 @@ class SecretScanner:
         )
         sample = store(usable.withColumn("draw", F.xxhash64(F.lit(seed), "*")).orderBy("draw").limit(max_findings))
         # Bagging draws by partition and place, so both are fixed.
-        examples = store(with_features(sample, dictionary)).repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw")
-        return cls(Forest.fit(examples, FEATURES, "is_secret", n_trees, max_depth, seed), dictionary)
+        dealt = store(with_features(sample, dictionary)).repartition(_TRAINING_TASKS, "draw")
+        forest = Forest.fit(dealt.sortWithinPartitions("draw"), FEATURES, "is_secret", n_trees, max_depth, seed)
+        return cls(forest, dictionary)
 
     def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add to findings without nulls the forest's ``probability``, and whether it is ``reported``."""
@@ -96,14 +97,15 @@ class SecretScanner:
         return scored.drop(*FEATURES).withColumn("reported", F.col("probability") >= threshold)
 
     def scan(self, docs: DataFrame, path_column: str = "source", threshold: float = 0.5) -> DataFrame:
-        """A row for each candidate in the whole texts: ``doc_id``, ``start``, ``length``, ``probability``, ``is_secret``.
+        """For each candidate in the whole texts: ``doc_id``, ``start``, ``length``, ``probability``, ``is_secret``.
 
         ``start`` counts characters from 1, as ``substring`` does; the candidate itself is not repeated, so that
         the report is safe to pass on. Null and empty texts have no rows, a null path is empty, and rows that
         agree in id, text and path are reported once.
         """
         judged = self.judge(store(find_candidates(docs, path_column)), threshold)
-        return judged.selectExpr("doc_id", "start", "length(candidate) AS length", "probability", "reported AS is_secret")
+        length, verdict = "length(candidate) AS length", "reported AS is_secret"
+        return judged.selectExpr("doc_id", "start", length, "probability", verdict)
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
@@ -131,7 +133,8 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     digest = F.xxhash64("candidate").alias("_candidate")
     distinct = findings.select("candidate").distinct().select(digest, "candidate")
     # A run of letters is cut after 63 so that a bit mask can mark its covered ones.
-    runs = distinct.selectExpr("_candidate", "posexplode(regexp_extract_all(lower(candidate), '[a-z]{1,63}', 0)) AS (run_no, run)")
+    letter_runs = "regexp_extract_all(lower(candidate), '[a-z]{1,63}', 0)"
+    runs = distinct.selectExpr("_candidate", f"posexplode({letter_runs}) AS (run_no, run)")
     pieces = (
         runs.where(f"length(run) >= {_SHORTEST_WORD}")
         .selectExpr("*", f"explode(sequence(0, length(run) - {_SHORTEST_WORD})) AS skip")

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.arrays import ranges
 from reelwright.functions.columns import lookup, named
 from reelwright.llm.components import LINKS, connected_components, spanning_links
 from reelwright.llm.corpus import ROW_KEY, keyed_rows, keyed_texts
-from reelwright.llm.kernels import as_bytes, digests, opens_run, ranges, slices_of, starts_of
+from reelwright.llm.kernels import as_bytes, digests, opens_run, slices_of, starts_of
 from reelwright.llm.shared_storage import store
 from reelwright.operators.frames import stack
 from reelwright.operators.partitioning import reshuffled, spread_by

@@ -92,7 +92,8 @@ def _drain(runs: list[np.ndarray], limit: int, block: int) -> Iterator[np.ndarra
         is_last = max(counts, default=0) <= block
         if not is_last:
             bound, bounding = min((runs[age][block - 1, 0], age) for age, count in enumerate(counts) if count > block)
-            counts = [run[:, 0].searchsorted(bound, "right" if age < bounding else "left") for age, run in enumerate(runs)]
+            sides = ("right" if age < bounding else "left" for age in range(len(runs)))
+            counts = [run[:, 0].searchsorted(bound, side) for run, side in zip(runs, sides)]
             counts[bounding] = block
         heads = []
         for age, count in enumerate(counts):

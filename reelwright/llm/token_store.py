@@ -60,9 +60,8 @@ def write_tokens(
             ids, starts = encoder.encode(batch["text"])
             ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
             lists = pa.ListArray.from_arrays(starts.astype(np.int32), ids)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "offset": n_written + starts[:-1], "n_tokens": np.diff(starts), "ids": lists}
-            )
+            places = {"offset": n_written + starts[:-1], "n_tokens": np.diff(starts)}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **places, "ids": lists})
             n_written += len(ids)
 
     in_order = keyed_texts(docs).repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reelwright.llm.kernels import as_bytes, byte_view, cut_bytes, ranges, starts_of
+from reelwright.functions.arrays import ranges
+from reelwright.llm.kernels import as_bytes, byte_view, cut_bytes, starts_of
 
 _ID_BYTES = 4
 _WORDS_PER_CALL = 256

@@ -62,7 +62,7 @@ def index_rules(rules: DataFrame, shard_rules: int = 2_000_000) -> RuleIndex:
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
-    """For every row: ``page_id``, the ``host`` and ``path`` of its ``url``, the ``rule`` that decides, and the ``verdict``.
+    """For every row: ``page_id``, the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and the ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from there
     to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. A rule fits its host and all

@@ -49,8 +49,10 @@ def test_matches_equal_brute_force_over_several_blocks(spark):
 
 def test_case_and_punctuation_hide_no_item_and_odd_rows_stay(spark):
     item = prose(1, 30)
-    benchmark = frame(spark, ITEMS, [(None, item), (2, None), (3, ""), (4, "x"), (5, "吾輩は猫である名前はまだ無い")])
-    leaking = [(1, f"{prose(2, 50)}\n{item.upper().replace(' ', '!! | ')}"), (None, item), (2, "「吾輩は猫である。名前はまだない」")]
+    unspaced = "吾輩は猫である名前はまだ無い"
+    benchmark = frame(spark, ITEMS, [(None, item), (2, None), (3, ""), (4, "x"), (5, unspaced)])
+    leaking = [(1, f"{prose(2, 50)}\n{item.upper().replace(' ', '!! | ')}"), (None, item)]
+    leaking += [(2, "「吾輩は猫である。名前はまだない」")]
     docs = documents(spark, leaking + odd_rows())
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

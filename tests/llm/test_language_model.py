@@ -75,7 +75,8 @@ def test_held_out_documents_are_predicted_better_than_by_word_counts(spark, medi
 
 
 def test_a_stored_model_knows_word_order(spark, tmp_path):
-    LanguageModel.fit(documents(spark, [(1, "the cat sat"), (1, "the cat sat"), (2, "a dog ran")]), folder=str(tmp_path))
+    training = documents(spark, [(1, "the cat sat"), (1, "the cat sat"), (2, "a dog ran")])
+    LanguageModel.fit(training, folder=str(tmp_path))
     docs = documents(spark, [(1, "The cat sat"), (2, "sat cat the")])
     right, wrong = LanguageModel.load(spark, str(tmp_path)).score(docs).orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
@@ -84,5 +85,6 @@ def test_a_stored_model_knows_word_order(spark, tmp_path):
 
 def test_a_model_of_nothing_scores_zero(spark):
     model = LanguageModel.fit(documents(spark, []))
-    assert tally(model.score(documents(spark, [(1, "a b"), (2, None)]))) == Counter([(1, 3, 0, 0, 0, 1), (2, 1, 0, 0, 0, 1)])
+    scores = model.score(documents(spark, [(1, "a b"), (2, None)]))
+    assert tally(scores) == Counter([(1, 3, 0, 0, 0, 1), (2, 1, 0, 0, 0, 1)])
     assert model.score(documents(spark, [])).isEmpty()

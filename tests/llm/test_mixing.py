@@ -84,7 +84,8 @@ def test_odd_rows_are_documents_like_any_others(spark):
     mixture = mix_sources(documents(spark, rows, SCHEMA), {None: 1}, total_share=5)
     wanted = Counter((doc_id, len(words_of(text)), 2 * len(words_of(text))) for doc_id, text, _ in rows)
     assert tally(mixture.usage(), "doc_id", "size", "taken") == wanted
-    assert tally(mixture.documents(), "doc_id", "text", "source") == Counter(2 * [row for row in rows if words_of(row[1])])
+    worded = [row for row in rows if words_of(row[1])]
+    assert tally(mixture.documents(), "doc_id", "text", "source") == Counter(2 * worded)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", "b")]])

@@ -17,7 +17,8 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     item, clean = prose(-1.5, 30), [(number, prose(number, 2000 if number == 2 else 300)) for number in range(30)]
     planted = [(100, "spam and eggs " * 40), (101, clean[1][1]), (102, edited(clean[2][1], 1, 1))]
     planted += [(103, f"{prose(103, 80)} {edited(item, 1, 2)} {prose(104, 80)}")]
-    rows = [(*row, ["web", "books", None][place % 3], None) for place, row in enumerate(clean + planted + odd_rows()[:-1])]
+    texts = clean + planted + odd_rows()[:-1]
+    rows = [(*row, ["web", "books", None][place % 3], None) for place, row in enumerate(texts)]
     pq.write_table(arrow_table("item_id bigint, text string", [(1, item)]), tmp_path / "benchmark.parquet")
 
     tables = [documents(spark, rows, SCHEMA)]

@@ -12,7 +12,7 @@ def brute_force(doc_id, text):
     def covered(n, first_too):
         grams = [tuple(words[first : first + n]) for first in range(len(words) - n + 1)]
         counts, earliest = Counter(grams), {gram: first for first, gram in reversed(list(enumerate(grams)))}
-        firsts = [first for first, gram in enumerate(grams) if counts[gram] > 1 and (first_too or first > earliest[gram])]
+        firsts = [at for at, gram in enumerate(grams) if counts[gram] > 1 and (first_too or at > earliest[gram])]
         return {first + step for first in firsts for step in range(n)}
 
     line_chars = sum((count - 1) * len("".join(words_of(line))) for line, count in Counter(lines).items())

@@ -37,7 +37,8 @@ def findings(seed, n):
 def scanner(spark):
     unusable = [(None, None, None, None, True), ("x" * 20, None, None, None, None), ("y" * 20, None, None, None, False)]
     labelled = frame(spark, FINDINGS, [*findings(1, 1500), *unusable])
-    return SecretScanner.fit(labelled, documents(spark, [(1, " ".join(WORDS)), (2, None)]), max_findings=1200, n_trees=15)
+    known_words = documents(spark, [(1, " ".join(WORDS)), (2, None)])
+    return SecretScanner.fit(labelled, known_words, max_findings=1200, n_trees=15)
 
 
 def test_held_out_findings_are_told_apart(spark, scanner):
@@ -53,7 +54,8 @@ def test_candidates_are_located_in_odd_rows_without_python(spark, scanner):
     many = " é😀 ".join(value for value, *_ in findings(3, 2000))
     rows = [*odd_rows(), (1, many), (1, many), (None, "A1" * 100_000 + "==="), (2, "a" * 15)]
     report = scanner.scan(documents(spark, [(*row, None) for row in rows], DOCUMENTS))
-    matches = ((doc_id, match) for doc_id, text in set(rows) for match in re.finditer(r"(?a)[\w+/-]{16,}=?=?", text or ""))
+    pattern = re.compile(r"[\w+/-]{16,}=?=?", re.ASCII)
+    matches = ((doc_id, match) for doc_id, text in set(rows) for match in pattern.finditer(text or ""))
     wanted = Counter((doc_id, match.start() + 1, len(match[0])) for doc_id, match in matches)
     assert tally(report, "doc_id", "start", "length") == wanted
     assert not re.search("Python|Pandas|Arrow|UDF", report._jdf.queryExecution().executedPlan().toString())

@@ -46,7 +46,8 @@ def test_bit_sliced_counters_agree_with_counting_bits(radius):
 def test_splitting_crowded_buckets_loses_no_link(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     chance = random.Random(2)
-    marks = {sum(1 << bit for bit in chance.sample(range(0, 63, 2), 5)) - 2**63 * chance.randrange(2) for _ in range(700)}
+    low_bits = (sum(1 << bit for bit in chance.sample(range(0, 63, 2), 5)) for _ in range(700))
+    marks = {bits - 2**63 * chance.randrange(2) for bits in low_bits}
     links = set(tally(close_links(frame(spark, "fingerprint bigint", zip(marks)), radius=3, bucket_rows=200)))
     wanted = groups_of(marks, lambda one, other: ((one ^ other) % 2**64).bit_count() <= 3)
     assert 1 < max(map(len, wanted.values())) < 300

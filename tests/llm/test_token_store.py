@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelwright.llm import tokenizing
@@ -17,7 +18,8 @@ from reelwright.llm.token_store import DEFAULT_VOCABULARY, read_tokens, write_to
 from tests.llm.support import documents, odd_rows, prose, stored_rows
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
-FRAGMENTS = [*" \n\t\r\u00a0\u0085\u2003\u2028\u3000\u1680\x1c.'1éß漢😀", "  ", "'s", "the", "<|endoftext|>", "<|", "|>"]
+FRAGMENTS = [*" \n\t\r\xa0\x85\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}\N{OGHAM SPACE MARK}\x1c"]
+FRAGMENTS += [*".'1éß漢😀", "  ", "'s", "the", "<|endoftext|>", "<|", "|>"]
 
 
 def definition(name=DEFAULT_VOCABULARY):
@@ -71,7 +73,7 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, tmp_pa
     # The id lies within a row group's range, so only the Bloom filter can rule it out.
     assert rows_scanned("doc_id = 7001") == 0
     configure({"spark.sql.files.maxPartitionBytes": "200k"})
-    tasks = read_tokens(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    tasks = read_tokens(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 3 and sum(count for _, count in tasks) == 12_000
 
 

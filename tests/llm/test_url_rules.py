@@ -13,7 +13,7 @@ from tests.llm.support import documents, tally
 from tests.support import assert_same_rows, frame
 
 RULES, PAGES = "host string, path string, action string", "page_id bigint, url string"
-ODD_URLS = [None, "", "a.b/x", "://", "x:///a", "x://A.B", "x://a.b?/x", "x://a.b#/x", "x://.a/x", "x://É.a/é", "x://a:80/x"]
+ODD_URLS = [None, "", *"a.b/x :// x:///a x://A.B x://a.b?/x x://a.b#/x x://.a/x x://É.a/é x://a:80/x".split()]
 
 
 def brute_force(url, rules):
@@ -57,5 +57,6 @@ def test_the_standard_rules_match_their_sql(spark, medium_dir):
 
 def test_without_rules_the_default_decides(spark):
     index = index_rules(frame(spark, RULES, []))
-    assert tally(judge_urls(documents(spark, [(1, "x://a/b")], PAGES), index, "block")) == {(1, "a", "/b", None, "block"): 1}
+    verdicts = judge_urls(documents(spark, [(1, "x://a/b")], PAGES), index, "block")
+    assert tally(verdicts) == {(1, "a", "/b", None, "block"): 1}
     assert judge_urls(documents(spark, [], PAGES), index).isEmpty()
