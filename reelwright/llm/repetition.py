@@ -37,11 +37,15 @@ _BYTES_AT_ONCE = 1 << 19
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """What a document must meet. Shares are of the characters in its words; a limit itself still passes."""
+    """What a document must meet. Shares are of the characters in its words; a limit itself still passes.
+
+    Up to ``tolerated_chars`` may always repeat, so a short text is not lost for having its heading as its footer.
+    """
 
     min_words: int = 50
     window_words: int = 3
     max_repeat_percent: int = 50
+    tolerated_chars: int = 100
     max_line_share: float = 0.20
     max_ngram_shares: Mapping[int, float] = field(default_factory=NGRAM_LIMITS.copy)
 
@@ -60,7 +64,7 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
     - ``base_failed``: too few words, or too many repeated ones;
     - ``dup_line_share`` and ``dup_<n>gram_share``: the share of word characters in lines, or in word n-grams,
       that occurred earlier in the text. Where n-grams overlap, a character counts once;
-    - ``kept``: the base did not fail and no share is above its limit.
+    - ``kept``: the base did not fail and no share of more than the tolerated characters is above its limit.
 
     A null text is empty: all its measures are zero and it is not kept. Repeated rows each get their row.
     """
@@ -92,7 +96,8 @@ def _judge(texts: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
     found["dup_line_share"] = line_chars / found["word_chars"].clip(1)
     too_repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
     found["base_failed"] = (found["n_words"] < rules.min_words) | too_repetitive
-    within_limits = [found[name] <= limit for name, limit in rules.share_limits.items()]
+    tolerated = rules.tolerated_chars / found["word_chars"].clip(1)
+    within_limits = [found[name] <= np.maximum(limit, tolerated) for name, limit in rules.share_limits.items()]
     return {**found, "kept": ~found["base_failed"] & np.all(within_limits, axis=0)}
 
 

@@ -20,7 +20,8 @@ def brute_force(doc_id, text):
     shares = [amount / max(1, chars) for amount in (line_chars, *gram_chars)]
     n_repeated = len(covered(3, True))
     failed = len(words) < 50 or 2 * n_repeated > len(words)
-    kept = not failed and all(share <= limit for share, limit in zip(shares, (0.2, *NGRAM_LIMITS.values())))
+    limits = zip((line_chars, *gram_chars), (0.2, *NGRAM_LIMITS.values()))
+    kept = not failed and all(amount <= 100 or amount / chars <= limit for amount, limit in limits)
     n_symbols = sum(char in "#*$%&|<>" for char in text or "")
     return doc_id, len(words), chars, n_symbols, len(lines) - len(set(lines)), n_repeated, failed, kept, *shares
 
@@ -38,10 +39,15 @@ def test_a_passage_repeated_within_the_base_limit_is_still_rejected(spark):
     assert tally(drop_repetitive(docs)) == tally(docs.where("doc_id = 1"))
 
 
+def test_a_short_text_may_repeat_its_heading(spark):
+    (row,) = measure_repetition(documents(spark, [(1, f"{prose(1, 12)}\n{prose(2, 30)}\n{prose(1, 12)}")])).collect()
+    assert row.dup_line_share > 0.2 and row.kept
+
+
 def test_documents_labelled_good_are_kept(spark, medium_dir):
     good = {doc_id for doc_id, quality in stored_rows(medium_dir, "labels", ["doc_id", "quality"]) if quality}
     measures = measure_repetition(documents(spark, [row for row in stored_rows(medium_dir) if row[0] in good]))
-    assert measures.where("NOT base_failed").selectExpr("avg(int(kept))").first()[0] > 0.98
+    assert measures.where("NOT base_failed").selectExpr("avg(int(kept))").first()[0] > 0.998
 
 
 def test_tables_without_words_or_rows(spark):
