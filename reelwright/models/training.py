@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwright.functions.columns import named
 from reelwright.models import training_tasks as tasks
 from reelwright.models.learner import Learner
 from reelwright.operators.partitioning import deal_groups
@@ -113,23 +112,18 @@ class Weights:
 class Trainer:
     """Trains one model per learner on the same stored examples.
 
-    Examples with the same ``group`` value share a shard, unless there are too many of them.
+    Examples with the same ``group`` value share a shard, unless there are too many of them. Without a
+    group, every shard is a random sample.
     """
 
     def __init__(
-        self, examples: DataFrame, learners: Sequence[Learner], group: str, shard_examples: int = SHARD_EXAMPLES
+        self, examples: DataFrame, learners: Sequence[Learner], group: str | None, shard_examples: int = SHARD_EXAMPLES
     ):
-        n_parts = f"if(count(*) > {MAX_GROUP_EXAMPLES}, ceil(4 * count(*) / {MAX_GROUP_EXAMPLES}), NULL)"
-        large = examples.groupBy(group).agg(*named(n_parts=n_parts)).where("n_parts IS NOT NULL")
-        n_examples, large = concurrently(examples.sparkSession, examples.count, partial(materialize, large))
+        n_examples, marked = concurrently(examples.sparkSession, examples.count, partial(_with_lots, examples, group))
         n_for_speed = math.ceil(min(_MIN_TASKS, n_examples // _MIN_EXAMPLES) / len(learners))
         n_shards = max(_MIN_SHARDS, n_for_speed, math.ceil(n_examples / shard_examples))
 
-        turn = f"xxhash64({', '.join(examples.columns)})"
-        shard = f"int(pmod(hash({group}) + pmod({turn}, coalesce(n_parts, 1)), {n_shards}))"
-        self.examples = examples.join(large, group, "left").selectExpr(
-            *examples.columns, "n_parts IS NOT NULL AS is_split", f"{turn} AS turn", f"{shard} AS shard"
-        )
+        self.examples = marked.selectExpr("* EXCEPT (lot)", f"int(pmod(lot, {n_shards})) AS shard")
         store = partial(tasks.store_shard, learners, n_shards, group, shared_folder(examples.sparkSession, "examples"))
         notes = deal_groups(self.examples, "shard", n_shards).applyInArrow(lambda rows: store(rows), _MESSAGES)
         self._untrained = Weights(learners, n_shards, 0, notes)
@@ -175,6 +169,18 @@ class Trainer:
         return best, log
 
 
+def _with_lots(examples: DataFrame, group: str | None) -> DataFrame:
+    """Add each example's ``turn``, the ``lot`` that picks its shard, and whether its group ``is_split``."""
+    turned = examples.selectExpr("*", "xxhash64(*) AS turn")
+    if group is None:
+        return turned.selectExpr("*", "true AS is_split", "turn AS lot")
+    sizes = examples.groupBy(group).count().where(f"count > {MAX_GROUP_EXAMPLES}")
+    n_parts = f"coalesce(ceil(4 * count / {MAX_GROUP_EXAMPLES}), 1)"
+    return turned.join(materialize(sizes), group, "left").selectExpr(
+        *turned.columns, "count IS NOT NULL AS is_split", f"hash({group}) + pmod(turn, {n_parts}) AS lot"
+    )
+
+
 def _trained_up_to(weights: Weights, n_passes: int) -> Weights:
     if n_passes < 1:
         raise ValueError("training takes at least one pass")

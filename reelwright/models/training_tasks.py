@@ -42,7 +42,9 @@ class _Opened(NamedTuple):
     is_owned: dict[str, np.ndarray]
 
 
-def store_shard(learners: Sequence[Learner], n_shards: int, group: str, folder: str, examples: pa.Table) -> pa.Table:
+def store_shard(
+    learners: Sequence[Learner], n_shards: int, group: str | None, folder: str, examples: pa.Table
+) -> pa.Table:
     """Write a shard's examples with their ids turned into row numbers, and tell every learner's task where."""
     number, examples = examples["shard"][0].as_py(), examples.sort_by("turn").drop_columns(["turn", "shard"])
     arrays = {
