@@ -28,7 +28,9 @@ def owners(starts: np.ndarray) -> np.ndarray:
 def ranges(firsts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``first, first + 1, ..., first + size - 1`` for every pair, end to end."""
     ends = np.cumsum(sizes, dtype=np.int64)
-    return np.repeat(firsts + sizes - ends, sizes) + np.arange(ends[-1] if len(ends) else 0)
+    places = np.repeat(firsts + sizes - ends, sizes)
+    places += np.arange(len(places))
+    return places
 
 
 def to_matrix(column: ArrowColumn) -> np.ndarray:

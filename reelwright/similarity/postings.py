@@ -67,11 +67,14 @@ def candidate_pairs(
         cells = slice(asked.starts[chunk.start], asked.starts[chunk.stop])
         own_rows, n_read = asked.rows[cells] - chunk.start, lengths[cells]
         read = ranges(firsts[cells], n_read)
-        touched = (own_rows * held.n_rows).repeat(n_read) + posted_rows[read]
-        np.add.at(sums, touched, asked.weights[cells].repeat(n_read) * posted_weights[read])
-        needed = ((1 - _SLACK) * floors[chunk] - TIE_MARGIN)[own_rows]
-        promising = np.sort(touched[sums[touched] >= needed.repeat(n_read)])
-        rows, columns = np.divmod(promising[np.diff(promising, prepend=-1) > 0], held.n_rows)
+        touched, gains = posted_rows.take(read), posted_weights.take(read)
+        touched += (own_rows * held.n_rows).repeat(n_read)
+        gains *= asked.weights[cells].repeat(n_read)
+        np.add.at(sums, touched, gains)
+        needed = (1 - _SLACK) * floors[chunk] - TIE_MARGIN
+        found = np.sort(touched[sums.take(touched) >= needed.min()])
+        is_promising = (np.diff(found, prepend=-1) > 0) & (sums[found] >= needed[found // held.n_rows])
+        rows, columns = np.divmod(found[is_promising], held.n_rows)
         sums[touched] = 0
 
         own_cells = own_rows * n_columns + asked.columns[cells]
