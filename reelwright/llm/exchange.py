@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.kernels import as_bytes, hash_order, in_long_run, opens_run, row_hashes, starts_of
+from reelwright.llm.kernels import as_bytes, hash_order, in_long_run, opens_run, rough_order, row_hashes, starts_of
 from reelwright.operators.partitioning import deal_groups
 
 BLOCKS = "target int, n_records bigint, widths binary, planes binary"
@@ -65,10 +65,10 @@ def records_with_shared_keys(
             first = opens_run(records[0])
             routes = records[0].copy()
             routes[~first] = row_hashes(records[:, ~first])
-            yield deal([in_long_run(first), *records], shard_of(routes, n_shards), n_shards)
+            yield deal([*records, in_long_run(first)], shard_of(routes, n_shards), n_shards)
 
     def keep_shared(_: int, columns: np.ndarray) -> pa.Table:
-        known, records = columns[0], columns[1:]
+        records, known = columns[:-1], columns[-1]
         order = hash_order(records[0])
         shared = order[in_long_run(opens_run(records[0][order])) | (known[order] > 0)]
         return pa.table(list(records.take(shared, axis=1).view(np.int64)), list(names))
@@ -108,35 +108,40 @@ def _forward(blocks: DataFrame, n_shards: int, stride: int) -> DataFrame:
 
 
 def _pack(columns: Sequence[np.ndarray], stride: int) -> pa.RecordBatch:
-    """Split the columns into planes of equally significant bytes, and compress each plane of a block apart."""
-    targets = columns[0] // stride
-    order = np.argsort((targets % FAN_OUT).astype(np.uint16), kind="stable")
-    targets = targets[order]
-    widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
-    planes = [
-        np.ascontiguousarray(plane)
-        for column, width in zip(columns, widths)
-        for plane in column[order].astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]
-    ]
-    starts = np.append(np.flatnonzero(opens_run(targets)), len(targets))
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for first, end in pairwise(starts):
-        stream = compressor.compressobj(size=len(planes) * int(end - first))
-        parts = [stream.compress(plane[first:end]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-        packed.append(b"".join([*parts, stream.flush()]))
-    return pa.record_batch(
-        [targets[starts[:-1]].astype(np.int32), np.diff(starts), [widths] * len(packed), packed],
-        ["target", "n_records", "widths", "planes"],
-    )
+    """Split the columns into planes of equally significant bytes, and compress each plane of a block apart.
+
+    The order of a block's records is free, so they are sorted by their first column, which is stored as differences.
+    """
+    shards, leads, *others = (column.astype("<u8", copy=False) for column in columns)
+    widths = bytes((int(column.max(initial=1)).bit_length() + 7) // 8 for column in (shards, leads, *others))
+    order = rough_order(shards // stride << 56 | leads << 8 * (8 - widths[1]) >> 8)
+    ordered = [shards[order], np.diff(leads[order], prepend=np.uint64(0)), *(column[order] for column in others)]
+    targets = ordered[0] // stride
+    firsts = np.flatnonzero(opens_run(targets))
+    ordered[1][firsts] = leads[order[firsts]]
+    octets = (column.view(np.uint8).reshape(-1, 8).T for column in ordered)
+    planes = np.vstack([own[:width].copy() for own, width in zip(octets, widths)])
+
+    starts, compressor = np.append(firsts, len(order)), zstandard.ZstdCompressor(level=1)
+    packed = [_compress(compressor, planes[:, first:end]) for first, end in pairwise(starts)]
+    fields = [targets[firsts].astype(np.int32), np.diff(starts), [widths] * len(packed), packed]
+    return pa.record_batch(fields, ["target", "n_records", "widths", "planes"])
+
+
+def _compress(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
+    stream = compressor.compressobj(size=planes.size)
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*parts, stream.flush()])
 
 
 def _unpack(blocks: pa.Table) -> np.ndarray:
     starts, all_widths = starts_of(np.asarray(blocks["n_records"])), as_bytes(blocks["widths"])
     octets = np.zeros((len(all_widths[0]), starts[-1], 8), np.uint8)
-    decompressor = zstandard.ZstdDecompressor()
+    columns, decompressor = octets.view("<u8")[:, :, 0], zstandard.ZstdDecompressor()
     for (first, end), widths, packed in zip(pairwise(starts), all_widths, as_bytes(blocks["planes"])):
         planes = iter(np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(-1, end - first))
         for column, width in enumerate(widths):
             for significance in range(width):
                 octets[column, first:end, significance] = next(planes)
-    return octets.view("<u8")[:, :, 0]
+        columns[1, first:end] = columns[1, first:end].cumsum() & (1 << 8 * widths[1]) - 1
+    return columns
