@@ -7,13 +7,12 @@ whole numbers. With more shards than ``FAN_OUT`` they travel in several hops, wh
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelwright.llm.kernels import as_bytes, hash_order, in_long_run, opens_run, rough_order, row_hashes, starts_of
 from reelwright.operators.partitioning import deal_groups
@@ -30,15 +29,13 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 def deal(columns: Sequence[np.ndarray], shards: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """Pack records into rows of the schema ``BLOCKS`` that ``gather`` delivers to the given shards."""
-    return _pack([shards, *columns], _first_stride(n_shards))
+    return _pack([shards, *columns], _strides(n_shards)[0])
 
 
 def gather(blocks: DataFrame, n_shards: int, work: Callable[[int, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Call ``work(shard, columns)`` on all records of each shard that has any, in no particular order."""
-    stride = _first_stride(n_shards)
-    while stride > 1:
-        blocks = _forward(blocks, n_shards, stride)
-        stride //= FAN_OUT
+    for stride, finer in pairwise(_strides(n_shards)):
+        blocks = _forward(blocks, n_shards, stride, finer)
 
     def unpack_and_work(table: pa.Table) -> pa.Table:
         return work(table["target"][0].as_py(), _unpack(table)[1:])
@@ -55,7 +52,8 @@ def records_with_shared_keys(
     """Of the records made from some rows, those whose first column, a 64-bit hash, occurs more than once.
 
     A key goes to its own shard once per million records that a task makes. Its other records are already
-    known to be shared and are scattered over all shards, so a hot key crowds none.
+    known to be shared and are scattered over all shards, so a hot key crowds none. Which record goes where
+    depends on the order of the rows, so they must be stored or sorted, lest a repeated task decide otherwise.
     """
     n_shards = max(1, math.ceil(n_expected / RECORDS_PER_SHARD))
 
@@ -89,22 +87,24 @@ def _accumulate(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def _first_stride(n_shards: int) -> int:
-    """How many consecutive shards share a target in the first hop."""
-    stride = 1
-    while stride * FAN_OUT < n_shards:
-        stride *= FAN_OUT
-    return stride
+def _strides(n_shards: int) -> list[int]:
+    """How many consecutive shards share a target in each hop. All hops fan out equally."""
+    n_hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_shards)
+    fan_out = next(width for width in count(1) if width**n_hops >= n_shards)
+    return [fan_out**hop for hop in reversed(range(n_hops))]
 
 
-def _forward(blocks: DataFrame, n_shards: int, stride: int) -> DataFrame:
-    """One hop: as many tasks as a target has shards share its blocks, and repack them for finer targets."""
+def _forward(blocks: DataFrame, n_shards: int, stride: int, finer: int) -> DataFrame:
+    """One hop: as many tasks as a target has shards share its blocks, and repack them for finer targets.
+
+    They share by sender, so a sender that is run again delivers the same records, however it packs them.
+    """
 
     def repack(table: pa.Table) -> pa.Table:
-        return pa.table(_pack(_unpack(table), stride // FAN_OUT))
+        return pa.table(_pack(_unpack(table), finer))
 
-    relay = F.expr(f"int(target * {stride} + pmod(xxhash64(planes), least({stride}, {n_shards} - target * {stride})))")
-    return deal_groups(blocks.withColumn("relay", relay), "relay", n_shards).applyInArrow(repack, BLOCKS)
+    relay = f"int(target * {stride} + spark_partition_id() % least({stride}, {n_shards} - target * {stride})) AS relay"
+    return deal_groups(blocks.selectExpr("*", relay), "relay", n_shards).applyInArrow(repack, BLOCKS)
 
 
 def _pack(columns: Sequence[np.ndarray], stride: int) -> pa.RecordBatch:

@@ -46,8 +46,9 @@ def remove_repeated_passages(
 
     A byte is removed if it lies in a string of ``window`` bytes that also starts anywhere else, in the same
     document or another; every occurrence goes, and no match crosses documents. Spans are maximal, in order, and
-    run from byte ``first`` up to ``end``. A cut may fall inside a character, so ``kept`` is binary. A null text
-    is empty, and repeated rows are copies of each other like any others.
+    run from byte ``first`` up to ``end``. A cut may fall inside a character, so ``kept`` is binary; ``text``
+    is the same with U+FFFD for such remains. A null text is empty, and repeated rows are copies of each other
+    like any others.
 
     A shard holds about ``shard_bytes`` of text. Its sort keeps every array of more than ``memory_bytes`` on disk,
     provided that the shared folder is a mounted file system.
@@ -67,7 +68,8 @@ def remove_repeated_passages(
     span = "struct(start + first AS first, start + end AS end)"
     spans = stretches.join(repeats, ["route", "digest"]).groupBy(*ROW_KEY).agg(*named(spans=f"collect_set({span})"))
     marked = texts.join(spans, ROW_KEY, "left").withColumn("spans", F.expr("sort_array(nvl(spans, array()))"))
-    return marked.drop(*ROW_KEY).mapInArrow(_cut_out, _RESULT)
+    result = marked.drop(*ROW_KEY).mapInArrow(_cut_out, _RESULT)
+    return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 def _deal_stretches(pieces: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +90,9 @@ def _deal_stretches(pieces: DataFrame, window: int, shard_bytes: int) -> tuple[D
 
 def _shared_stretches(pieces: DataFrame, window: int, gram: int, by_owner: bool) -> DataFrame:
     """Cut out the windows whose anchor occurs twice or more. Equal windows get the same ``route``."""
-    n_bytes = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    names = ["anchor", *_STRETCH_KEY, "first", "n_windows"]
-    runs = records_with_shared_keys(pieces, partial(_anchors, window, gram), names, 2 * n_bytes / (window - gram + 2))
+    n_runs = 2 * (pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0) / (window - gram + 2)
+    names, in_order = ["anchor", *_STRETCH_KEY, "first", "n_windows"], pieces.sortWithinPartitions(*_STRETCH_KEY)
+    runs = records_with_shared_keys(in_order, partial(_anchors, window, gram), names, n_runs)
     if by_owner:
         runs = store(runs)
         runs = runs.join(reshuffled(runs.groupBy("anchor").agg(F.min("_digest").alias("route"))), "anchor")

@@ -29,6 +29,7 @@ def brute_force(rows, window):
 def assert_like_brute_force(spark, rows, window, **options):
     found = remove_repeated_passages(documents(spark, rows), window, **options).collect()
     plain = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
+    assert all(row.text == row.kept.decode(errors="replace") for row in found)
     assert Counter(plain) == Counter(brute_force(rows, window))
 
 
