@@ -18,10 +18,22 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Two columns without nulls that tell documents apart and sort them by id, missing ids last.
 ROW_KEY = ["_id", "_digest"]
 _LAST_ID = 2**63 - 1
+# Spark's own batches suit short rows. With documents, each of the copies that a task holds of one takes 64 MB.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+    "spark.sql.orc.columnarReaderBatchSize": "256",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those ``SMALL_BATCHES`` settings that a session leaves open. They bound memory and change no result."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``<name>.parquet`` from a data folder, with all its columns."""
+    """Read ``<name>.parquet`` from a data folder, with all its columns, to be processed in small batches."""
+    use_small_batches(spark)
     path = f"{data_dir}/{name}.parquet"
     if not Files(spark, path).exists(path):
         raise MissingInputError(f"{data_dir} does not hold {name}.parquet")
