@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.llm.corpus import read_corpus_table
+from reelwright.llm.corpus import read_corpus_table, use_small_batches
 from reelwright.llm.decontamination import drop_contaminated
 from reelwright.llm.queries import standard_mixture, write_and_verify_tokens
 from reelwright.llm.repetition import drop_repetitive
@@ -21,6 +21,7 @@ from reelwright.runtime.session import build_session
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are too short or too repetitive, which includes null and empty ones."""
+    use_small_batches(spark)
     return drop_repetitive(docs)
 
 
@@ -44,6 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every row's token ids as ORC and return them as read back. A repeated document is written each time."""
+    use_small_batches(spark)
     return write_and_verify_tokens(docs, output_dir)
 
 
