@@ -113,7 +113,8 @@ def mix_sources(
             for shard in batch["id"].to_pylist():
                 yield pa.record_batch(shard_slots(sizes, wanted, block_words, shard, n_shards, seed))
 
-    slots = spark.range(0, n_shards, numPartitions=min(n_shards, MAX_TASKS)).mapInArrow(draw, _SLOTS)
+    # Unless the slots are stored, Spark takes them to be as small as the list of shards and broadcasts them.
+    slots = store(spark.range(0, n_shards, numPartitions=min(n_shards, MAX_TASKS)).mapInArrow(draw, _SLOTS))
     filled = _block_parts(placed, block_words).join(slots, ["source_no", "block"]).where("place < n_used")
     return Mixture(docs, placed, filled.withColumn("n_words", F.expr("least(size - first_word, n_used - place)")))
 
