@@ -35,7 +35,7 @@ _ORC_OPTIONS = {
     # Rows are large, so the writer must look often whether a stripe is full.
     "orc.rows.between.memory.checks": "100",
 }
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 4 << 20
 
 
 def write_tokens(

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,8 +22,9 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level vocabulary never forms a token across the place where white space follows another
-    character. With such a one, texts are cut there and the ids of each word are looked up in ``known``, a
-    bounded memo that may outlive the encoder. Any other vocabulary is handed whole texts.
+    character, or where a full stop or comma follows a letter. With such a one, texts are cut there and the ids
+    of each word are looked up in ``known``, a bounded memo that may outlive the encoder. Any other vocabulary
+    is handed whole texts.
     """
 
     def __init__(self, definition: str, known: dict[bytes, bytes]):
@@ -42,6 +44,8 @@ class Encoder:
         is_cut[text_starts] = True
         spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
         is_cut[spaces[_ends_word(data, spaces)]] = True
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[marks[(data[marks] | 0x20) - ord("a") < 26] + 1] = True
         cuts = np.flatnonzero(is_cut)
 
         words = cut_bytes(data, cuts).dictionary_encode()
@@ -102,7 +106,7 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
     )
     if not is_plain:
         return None

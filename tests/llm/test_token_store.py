@@ -19,7 +19,7 @@ from tests.llm.support import documents, odd_rows, prose, stored_rows
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
 FRAGMENTS = [*" \n\t\r\xa0\x85\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}\N{OGHAM SPACE MARK}\x1c"]
-FRAGMENTS += [*".'1éß漢😀", "  ", "'s", "the", "<|endoftext|>", "<|", "|>"]
+FRAGMENTS += [*".,Z'1éß漢😀", "  ", "'s", "the", "<|endoftext|>", "<|", "|>"]
 
 
 def definition(name=DEFAULT_VOCABULARY):
