@@ -16,6 +16,7 @@ from reelwright.llm.corpus import ROW_KEY, row_key, whole_text
 from reelwright.llm.forest import Forest
 from reelwright.llm.shared_storage import store
 from reelwright.operators.partitioning import reshuffled
+from reelwright.operators.ranking import among_first
 
 # Sixteen or more characters of the alphabets that keys and tokens are written in.
 CANDIDATE = "[A-Za-z0-9_+/-]{16,}+={0,2}"
@@ -73,11 +74,11 @@ class SecretScanner:
     ) -> Self:
         """Learn ``is_secret`` from findings: a ``candidate``, the text ``before`` and ``after`` it, and its ``path``.
 
-        A repeatable sample of at most ``max_findings`` is used. Findings without a candidate or a label are
-        ignored, and other nulls read as empty. The dictionary is the ``dictionary_words`` most frequent words in
-        all of the ``text`` of ``prose``.
+        A repeatable sample of at most ``max_findings`` is used. Repeated findings count once, those without a
+        candidate or a label are ignored, and other nulls read as empty. The dictionary is the ``dictionary_words``
+        most frequent words in all of the ``text`` of ``prose``.
         """
-        dictionary = store(_frequent_words(prose, dictionary_words))
+        dictionary = _first(_word_counts(prose), ["-count", "word"], dictionary_words).select("word")
         usable = findings.where("length(candidate) > 0 AND is_secret IS NOT NULL").select(
             "candidate",
             F.right(whole_text("before"), F.lit(CONTEXT_CHARS)).alias("before"),
@@ -85,7 +86,7 @@ class SecretScanner:
             whole_text("path").alias("path"),
             F.col("is_secret").cast("boolean"),
         )
-        sample = store(usable.withColumn("draw", F.xxhash64(F.lit(seed), "*")).orderBy("draw").limit(max_findings))
+        sample = _first(usable.distinct().withColumn("draw", F.xxhash64(F.lit(seed), "*")), ["draw"], max_findings)
         # Bagging draws by partition and place, so both are fixed.
         dealt = store(with_features(sample, dictionary)).repartition(_TRAINING_TASKS, "draw")
         forest = Forest.fit(dealt.sortWithinPartitions("draw"), FEATURES, "is_secret", n_trees, max_depth, seed)
@@ -153,8 +154,13 @@ def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     return joined.select(*findings.columns, *features)
 
 
-def _frequent_words(prose: DataFrame, n_words: int) -> DataFrame:
+def _word_counts(prose: DataFrame) -> DataFrame:
     pattern = rf"(?<![\p{{L}}0-9])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![\p{{L}}0-9])"
     words = prose.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(pattern), 0)).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return counts.orderBy(F.desc("count"), "word").limit(n_words).select("word")
+    return words.groupBy(F.lower("word").alias("word")).count()
+
+
+def _first(rows: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows, stored. A plain limit would send that many from every task to a single one."""
+    stored = store(rows)
+    return store(stored.where(among_first(stored, order, n, stored.count())))
