@@ -7,13 +7,17 @@ from reelwright.runtime.array_files import map_arrays, mounted_path
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import with_settings
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 _MOST_MAPPINGS = 8192
 
 
 def store(table: DataFrame) -> DataFrame:
-    """``materialize`` a table and free the disk space of its shuffles now, not at some later garbage collection."""
-    with with_settings(table.sparkSession, _RELEASE_SHUFFLES):
+    """``materialize`` a table compactly, and free its shuffle files now rather than at a later garbage collection."""
+    with with_settings(table.sparkSession, _SPARE_DISK):
         return materialize(table)
 
 
