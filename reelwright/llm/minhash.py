@@ -51,12 +51,9 @@ class LineSimilarity:
         """The places of the lines that are near copies of each other within consecutive groups, judged exactly."""
         points, starts = self._code_points(lines)
         places, firsts = self._shingle_places(starts)
-        shingles = sliding_window_view(points, self.shingle_chars).view(f"V{points.itemsize * self.shingle_chars}")
-        packed = [None, pa.py_buffer(shingles[:, 0][places].view(np.uint8))]
-        coded = pa.Array.from_buffers(pa.binary(shingles.itemsize), len(places), packed).dictionary_encode()
-        codes, line_of = np.asarray(coded.indices).astype(np.int64), owners(firsts)
+        (codes, n_codes), line_of = _renumbered(self._shingle_codes(points)[places]), owners(firsts)
 
-        pairs, last_seen = [], np.empty(len(coded.dictionary), np.int64)
+        pairs, last_seen = [], np.empty(n_codes, np.int64)
         for first, end in pairwise(group_starts.tolist()):
             own = slice(firsts[first], firsts[end])
             last_seen[codes[own]] = numbers = np.arange(own.stop - own.start)
@@ -64,8 +61,9 @@ class LineSimilarity:
             columns = ((seen_at == numbers).cumsum() - 1)[seen_at]
             shared = _intersections(line_of[own] - first, columns, end - first)
             sizes = shared.diagonal()
-            pairs.append(np.argwhere(shared >= self.threshold * (sizes + sizes[:, None] - shared) - 1e-9) + first)
-        left, right = np.concatenate(pairs).T
+            left, right = (shared >= self.threshold * (sizes + sizes[:, None] - shared) - 1e-9).nonzero()
+            pairs.append((left + first, right + first))
+        left, right = map(np.concatenate, zip(*pairs))
         return left[left < right], right[left < right]
 
     def _code_points(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +75,18 @@ class LineSimilarity:
         counts = np.diff(starts) - self.shingle_chars + 1
         return ranges(starts[:-1], counts), starts_of(counts)
 
+    def _shingle_codes(self, points: np.ndarray) -> np.ndarray:
+        """A number for the shingle at every place. Unlike hashes, equal numbers mean equal shingles."""
+        letters, n_letters = _renumbered(points)
+        codes, n_codes = np.zeros(len(points) - self.shingle_chars + 1, np.int64), 1
+        for column in sliding_window_view(letters, len(codes)):
+            if n_codes * n_letters >= 2**63:
+                codes, n_codes = _renumbered(codes)
+            codes *= n_letters
+            codes += column
+            n_codes *= n_letters
+        return codes
+
     def _shingle_hashes(self, points: np.ndarray) -> np.ndarray:
         hashes = np.zeros(len(points) - self.shingle_chars + 1, np.uint64)
         for column in sliding_window_view(points.astype(np.uint64), len(hashes)):
@@ -85,12 +95,17 @@ class LineSimilarity:
         return scramble(hashes).astype(np.uint32)
 
 
+def _renumbered(values: np.ndarray) -> tuple[np.ndarray, int]:
+    coded = pa.array(values).dictionary_encode()
+    return np.asarray(coded.indices).astype(np.int64), len(coded.dictionary)
+
+
 def _intersections(rows: np.ndarray, columns: np.ndarray, n_rows: int) -> np.ndarray:
     """How many columns each two rows share, by multiplying their incidence matrix slab by slab."""
-    shared = np.zeros((n_rows, n_rows))
-    for slab in chunks(columns.max() + 1, _MATRIX_CELLS // n_rows):
-        inside = (columns >= slab.start) & (columns < slab.stop)
+    shared, slabs = np.zeros((n_rows, n_rows)), list(chunks(columns.max() + 1, _MATRIX_CELLS // n_rows))
+    for slab in slabs:
         incidence = np.zeros((n_rows, slab.stop - slab.start), np.float32)
-        incidence[rows[inside], columns[inside] - slab.start] = 1
+        cells = rows * incidence.shape[1] + (columns - slab.start)
+        incidence.ravel()[cells[(columns >= slab.start) & (columns < slab.stop)] if len(slabs) > 1 else cells] = 1
         shared += incidence @ incidence.T
     return shared

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelwright.llm import minhash
 from reelwright.llm.lines import remove_duplicate_lines
 from reelwright.llm.minhash import LineSimilarity
 from tests.llm.support import documents, edited, groups_of, odd_rows, prose, stored_rows, tally, words_of
@@ -57,6 +58,14 @@ def test_links_between_tiles_of_a_crowded_bucket_are_found(spark):
     assert tally(remove_duplicate_lines(documents(spark, rows), similarity, tile_lines=8)) == brute_force(rows)
 
 
+def test_similarity_is_exact_for_large_alphabets_and_wide_groups(monkeypatch):
+    monkeypatch.setattr(minhash, "_MATRIX_CELLS", 1000)
+    han = "".join(map(chr, range(0x4E00, 0x4E00 + 9004)))
+    # The three lines have 9000, 7200 and 7199 of the same shingles.
+    left, right = LineSimilarity().similar_pairs(pa.array([han, han[:7204], han[:7203]]), np.array([0, 3]))
+    assert list(zip(left, right)) == [(0, 1), (1, 2)]
+
+
 def test_banding_finds_pairs_at_the_threshold():
     chance = random.Random(1)
     lines = [prose(seed, chance.randint(12, 120)) for seed in range(6000)]
