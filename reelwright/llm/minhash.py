@@ -1,5 +1,12 @@
-"""MinHash band keys and exact Jaccard similarity over the character shingles of lines."""
+"""MinHash band keys and exact Jaccard similarity over the character shingles of lines.
 
+A signature is filled in rounds (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). In each, every
+shingle draws slots and values, and a slot keeps the least value of the first round that reaches it. As with
+one permutation per slot, two lines agree in a slot with the probability of their Jaccard similarity. But a line is
+finished once it has no empty slot, so the shingles of a long line are hashed once rather than once per slot.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,12 +15,16 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from reelwright.functions.arrays import chunks, owners, ranges
-from reelwright.llm.kernels import as_bytes, row_hashes, scramble, slices_of, starts_of
+from reelwright.llm.kernels import as_bytes, scramble, slices_of, starts_of
 
-# So many shingles, and their permuted values, fit in a processor's cache.
-_SHINGLES_AT_ONCE = 1 << 16
+# So many shingles and slots together fit in a processor's cache.
+_VALUES_AT_ONCE = 1 << 17
 _MATRIX_CELLS = 1 << 22
-_CODE_POINTS = 0x110001
+# A slot holds the number of a round, and below it a value of so many bits.
+_VALUE_BITS = 27
+_EMPTY_SLOT = np.uint32(2**32 - 1)
+# An odd number with evenly spread bits: 2**32 divided by the golden ratio.
+_MULTIPLIER = np.uint32(0x9E3779B9)
 
 
 @dataclass(frozen=True)
@@ -21,7 +32,7 @@ class LineSimilarity:
     """Lines are near copies if the Jaccard similarity of their sets of shingles reaches ``threshold``.
 
     Shingles are ``shingle_chars`` characters of the line, trimmed and in lower case; a shorter line is one
-    shingle. A pair of similarity ``s`` is found with probability ``1 - (1 - s ** band_rows) ** n_bands``:
+    shingle. A pair of similarity ``s`` is found with a probability of about ``1 - (1 - s ** band_rows) ** n_bands``:
     by default 99.93 % at the threshold, and 99.999 % at 0.85.
     """
 
@@ -34,18 +45,15 @@ class LineSimilarity:
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """A hash of each band of each line's signature, as a matrix of bands by lines."""
         points, starts = self._code_points(lines)
-        n_hashes = self.n_bands * self.band_rows
-        multipliers = scramble(np.arange(n_hashes) + self.seed * n_hashes).astype(np.uint32) | 1
-        signatures = np.empty((n_hashes, len(lines)), np.uint32)
-        for some in slices_of(starts, _SHINGLES_AT_ONCE):
+        weights = scramble(np.arange(self._n_slots)).reshape(self.n_bands, self.band_rows)
+        keys = np.empty((self.n_bands, len(lines)), np.uint64)
+        for some in slices_of(starts + self._n_slots * np.arange(len(starts)), _VALUES_AT_ONCE):
             own_starts = starts[some.start : some.stop + 1]
             places, firsts = self._shingle_places(own_starts - own_starts[0])
             hashes = self._shingle_hashes(points[own_starts[0] : own_starts[-1]])[places]
-            permuted, firsts = np.empty_like(hashes), firsts[:-1]
-            for multiplier, minima in zip(multipliers, signatures[:, some]):
-                np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), firsts, out=minima)
-        bands = np.arange(self.n_bands)[:, None]
-        return row_hashes([bands, *signatures.reshape(self.band_rows, self.n_bands, -1)])
+            rows = self._signatures(hashes, np.diff(firsts)).reshape(-1, self.n_bands, self.band_rows)
+            keys[:, some] = np.einsum("lbr,br->bl", rows, weights)
+        return scramble(keys)
 
     def similar_pairs(self, lines: pa.Array, group_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the lines that are near copies of each other within consecutive groups, judged exactly."""
@@ -66,6 +74,37 @@ class LineSimilarity:
         left, right = map(np.concatenate, zip(*pairs))
         return left[left < right], right[left < right]
 
+    @property
+    def _n_slots(self) -> int:
+        return self.n_bands * self.band_rows
+
+    def _signatures(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A row of slots for each line, given the hashes of the lines' shingles end to end and their counts."""
+        least, unfinished = np.full((len(counts), self._n_slots), _EMPTY_SLOT), np.arange(len(counts))
+        first_slots = np.repeat(unfinished.astype(np.uint32) * self._n_slots, counts)
+        for round_no, multipliers in enumerate(self._rounds()):
+            drawn = multipliers[:, None] * hashes
+            slots = drawn >> 16
+            slots *= self._n_slots
+            slots >>= 16
+            slots += first_slots
+            drawn &= (1 << _VALUE_BITS) - 1
+            drawn |= round_no << _VALUE_BITS
+            np.minimum.at(least.ravel(), slots.ravel(), drawn.ravel())
+            has_gap = (least[unfinished] == _EMPTY_SLOT).any(axis=1)
+            if not has_gap.any():
+                return least
+            going = has_gap.repeat(counts[unfinished])
+            hashes, first_slots, unfinished = hashes[going], first_slots[going], unfinished[has_gap]
+
+    def _rounds(self) -> Iterator[np.ndarray]:
+        """The odd multipliers of each round. Only short lines need many draws, so later rounds make ever more."""
+        first = 0
+        while True:
+            end = first * 3 // 2 + 1
+            yield scramble(np.arange(first, end) + (self.seed << 32)).astype(np.uint32) | 1
+            first = end
+
     def _code_points(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         decoded = (line.decode(errors="replace") for line in as_bytes(lines))
         plain = [line.strip().lower().ljust(self.shingle_chars, "\n") for line in decoded]
@@ -88,11 +127,13 @@ class LineSimilarity:
         return codes
 
     def _shingle_hashes(self, points: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(points) - self.shingle_chars + 1, np.uint64)
-        for column in sliding_window_view(points.astype(np.uint64), len(hashes)):
-            hashes *= _CODE_POINTS
+        """An odd hash of the shingle at every place, whose multiples therefore reach every slot."""
+        hashes = np.zeros(len(points) - self.shingle_chars + 1, np.uint32)
+        for column in sliding_window_view(points, len(hashes)):
             hashes += column
-        return scramble(hashes).astype(np.uint32)
+            hashes *= _MULTIPLIER
+            hashes ^= hashes >> 15
+        return hashes | 1
 
 
 def _renumbered(values: np.ndarray) -> tuple[np.ndarray, int]:

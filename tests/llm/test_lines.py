@@ -77,6 +77,22 @@ def test_banding_finds_pairs_at_the_threshold():
     assert not (keys == np.roll(other_keys, 1, axis=1)).any()
 
 
+@pytest.mark.parametrize("n_words", [1, 3, 20, 400])
+def test_slots_agree_as_often_as_shingles_are_shared(n_words):
+    ones, others = ([prose(seed, n_words) + prose(seed + side, n_words) for seed in range(300)] for side in (300, 600))
+    slots, other_slots = (LineSimilarity(n_bands=144, band_rows=1).band_keys(pa.array(side)) for side in (ones, others))
+    errors = (slots == other_slots).mean(axis=0) - list(map(jaccard, ones, others))
+    assert abs(errors.mean()) < 0.01
+    assert abs(errors).max() < 0.17
+
+
+def test_band_keys_do_not_depend_on_the_other_lines_of_a_batch():
+    lines = ["a", "\x00" * 5, prose(1, 4), prose(2, 50_000), "b" * 9000, prose(3, 60)]
+    alone = np.hstack([LineSimilarity().band_keys(pa.array([line])) for line in lines])
+    assert (LineSimilarity().band_keys(pa.array(lines)) == alone).all()
+    assert len(np.unique(alone)) == alone.size
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n \n"), (3, "alone")]])
 def test_tables_without_copies_stay_as_they_are(spark, rows):
     assert tally(remove_duplicate_lines(documents(spark, rows))) == brute_force(rows)
