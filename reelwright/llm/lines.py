@@ -27,6 +27,7 @@ from reelwright.llm.shared_storage import store
 from reelwright.operators.partitioning import reshuffled
 
 _BYTES_AT_ONCE = 1 << 18
+_SMALL_CELLS_PER_TILE = 8
 
 
 def remove_duplicate_lines(
@@ -57,7 +58,7 @@ def line_components(lines: DataFrame, similarity: LineSimilarity, tile_lines: in
     crowded = store(members.groupBy("bucket").count().where(f"count > {tile_lines}"))
     tile = f"pmod(xxhash64(bucket, node), ceil(nvl(count, 1) / {tile_lines}))"
     tiles = members.join(crowded, "bucket", "left").selectExpr("bucket", f"{tile} AS cell", "node")
-    components = store(connected_components(_confirmed_links(tiles, lines, similarity)))
+    components = store(connected_components(_confirmed_links(tiles, lines, similarity, tile_lines)))
     if crowded.isEmpty():
         return components
 
@@ -65,7 +66,7 @@ def line_components(lines: DataFrame, similarity: LineSimilarity, tile_lines: in
     across = store(_cells_across_tiles(store(labelled.withColumn("component", F.nvl("component", "node"))), tile_lines))
     if across.isEmpty():
         return components
-    return connected_components(_confirmed_links(across, lines, similarity).union(components))
+    return connected_components(_confirmed_links(across, lines, similarity, tile_lines).union(components))
 
 
 def _bands(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -96,11 +97,15 @@ def _cells_across_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
     ).selectExpr("bucket", "node", "shiftleft(least(tile, partner), 32) + greatest(tile, partner) AS cell")
 
 
-def _confirmed_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Compare the lines within each ``cell`` of a ``bucket``. The same lines often meet in many bands, but go once."""
+def _confirmed_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
+    """Compare the lines within each ``cell`` of a ``bucket``.
+
+    Much the same lines meet in many bands. So equal cells go once, and small cells with the same lowest line are
+    pooled. A line has one such cell per band at most, which keeps a pool to the size of a few tiles.
+    """
     cells = members.groupBy("bucket", "cell").agg(*named(nodes="sort_array(collect_list(node))"))
-    seats = cells.select("nodes").distinct().selectExpr("nodes[0] AS lowest", "xxhash64(nodes) AS digest", "nodes")
-    seated = seats.selectExpr("lowest", "digest", "explode(nodes) AS node").join(lines, "node")
+    digest = f"if(size(nodes) <= {tile_lines // _SMALL_CELLS_PER_TILE}, 0, xxhash64(nodes)) AS digest"
+    seated = cells.selectExpr("nodes[0] AS lowest", digest, "explode(nodes) AS node").distinct().join(lines, "node")
     groups = seated.groupBy("lowest", "digest").agg(*named(members="collect_list(struct(node, line))"))
     return groups.select("members").mapInArrow(partial(_compare, similarity), LINKS)
 
