@@ -50,14 +50,15 @@ def write_tokens(
     an empty store.
     """
     spark = docs.sparkSession
-    # A worker process keeps its copy of a broadcast value, so the words it has encoded serve its later tasks.
-    vocabulary = spark.sparkContext.broadcast((_definition(tokenizer_file), {}))
+    # A worker process keeps its copy of a broadcast value, so an encoder left there serves its later tasks.
+    vocabulary = spark.sparkContext.broadcast({"definition": _definition(tokenizer_file)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, n_written = None, 0
+        kept, n_written = vocabulary.value, 0
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"])
         for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
-            encoder = encoder or Encoder(*vocabulary.value)
-            ids, starts = encoder.encode(batch["text"])
+            ids, starts = kept["encoder"].encode(batch["text"])
             ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
             lists = pa.ListArray.from_arrays(starts.astype(np.int32), ids)
             places = {"offset": n_written + starts[:-1], "n_tokens": np.diff(starts)}

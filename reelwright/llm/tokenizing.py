@@ -7,15 +7,14 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelwright.functions.arrays import ranges
+from reelwright.functions.arrays import flatten, ranges
 from reelwright.llm.kernels import as_bytes, byte_view, cut_bytes, starts_of
 
-_ID_BYTES = 4
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 650_000
-_LONGEST_REMEMBERED = 64
+_MEMO_BYTES = 64 << 20
 
 
 class Encoder:
@@ -23,17 +22,18 @@ class Encoder:
 
     A plain byte-level vocabulary never forms a token across the place where white space follows another
     character, or where a full stop or comma follows a letter. With such a one, texts are cut there and the ids
-    of each word are looked up in ``known``, a bounded memo that may outlive the encoder. Any other vocabulary
-    is handed whole texts.
+    of each word are looked up in a memo. Once that outgrows its bound, it starts again from the latest words. Any
+    other vocabulary is handed whole texts.
     """
 
-    def __init__(self, definition: str, known: dict[bytes, bytes]):
+    def __init__(self, definition: str):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._known = Tokenizer.from_str(definition), known
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_sizes(json.loads(definition))
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts end to end, and where each text starts among them, with the end appended."""
@@ -49,35 +49,32 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, starts = self._look_up(as_bytes(words.dictionary))
+        ids, starts = flatten(self._look_up(words.dictionary))
         codes = np.asarray(words.indices)
         sizes = np.diff(starts)[codes]
-        return ids[ranges(starts[codes], sizes)], starts_of(sizes)[cuts.searchsorted(text_starts)]
-
-    def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known.clear()
-            self._known.update((word, ids) for word, ids in zip(words, found) if ids)
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // _ID_BYTES
-        return np.frombuffer(b"".join(found), np.int32), starts_of(sizes)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        return np.asarray(ids)[ranges(starts[codes], sizes)], starts_of(sizes)[cuts.searchsorted(text_starts)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. As they are far fewer than the known ones, the hash table is built of them."""
+        places, rows = pc.index_in(self._known_words, value_set=words), np.full(len(words), -1)
+        rows[np.asarray(places.drop_null())] = np.flatnonzero(places.is_valid())
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._known_words) + np.arange(len(missing))
+        new_words = words.take(missing)
+        all_words = pa.concat_arrays([self._known_words, new_words])
+        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        ids, fits = all_ids.take(rows), all_words.nbytes + all_ids.nbytes <= _MEMO_BYTES
+        self._known_words, self._known_ids = (all_words, all_ids) if fits else (words, ids)
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Join words wherever the tokenizer will cut them apart again, which halves its cost per word."""
-        if not words:
-            return []
-        joined, starts = b"".join(words), starts_of(list(map(len, words)))
-        data, joints = np.frombuffer(joined, np.uint8), starts[:-1]
+        data, starts = byte_view(words)
+        joints = starts[:-1]
         is_safe = np.isin(data[joints], list(b" \n")) & _ends_word(data, joints)
         is_safe[::_WORDS_PER_CALL] = False
-        ids, _ = self._encode_whole([joined[first:end] for first, end in pairwise([*joints[~is_safe], len(joined)])])
-        packed, bounds = ids.tobytes(), starts_of(self._token_bytes[ids]).searchsorted(starts) * _ID_BYTES
-        return [packed[first:end] for first, end in pairwise(bounds.tolist())]
+        ids, _ = self._encode_whole(as_bytes(cut_bytes(data, np.append(joints[~is_safe], len(data)))))
+        return pa.LargeListArray.from_arrays(starts_of(self._token_bytes[ids]).searchsorted(starts), ids)
 
     def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False) for text in texts)

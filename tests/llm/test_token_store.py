@@ -26,10 +26,12 @@ def definition(name=DEFAULT_VOCABULARY):
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-@pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
-def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
-    tokenizer, encoder = Tokenizer.from_str(definition(name)), tokenizing.Encoder(definition(name), {})
+@pytest.mark.parametrize(
+    ("name", "memo_bytes"), [(DEFAULT_VOCABULARY, 2000), (DEFAULT_VOCABULARY, 1 << 20), ("word_bpe_49k.json", 2000)]
+)
+def test_remembered_words_give_the_ids_of_whole_texts(name, memo_bytes, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", memo_bytes)
+    tokenizer, encoder = Tokenizer.from_str(definition(name)), tokenizing.Encoder(definition(name))
 
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6))
     @settings(max_examples=400, deadline=None)
