@@ -28,6 +28,8 @@ from reelwright.operators.partitioning import reshuffled
 
 _BYTES_AT_ONCE = 1 << 18
 _SMALL_CELLS_PER_TILE = 8
+# The low bits of a bucket's number tell its band.
+_BAND_MASK = np.uint64(63)
 
 
 def remove_duplicate_lines(
@@ -70,8 +72,10 @@ def line_components(lines: DataFrame, similarity: LineSimilarity, tile_lines: in
 
 
 def _bands(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    bands = np.arange(similarity.n_bands, dtype=np.uint64)[:, None] & _BAND_MASK
     for batch in small_batches(batches, "line", _BYTES_AT_ONCE):
-        yield [similarity.band_keys(batch["line"]).ravel(), np.tile(batch["node"], similarity.n_bands)]
+        buckets = similarity.band_keys(batch["line"]) & ~_BAND_MASK | bands
+        yield [buckets.ravel(), np.tile(batch["node"], similarity.n_bands)]
 
 
 def _cells_across_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
@@ -101,23 +105,31 @@ def _confirmed_links(members: DataFrame, lines: DataFrame, similarity: LineSimil
     """Compare the lines within each ``cell`` of a ``bucket``.
 
     Much the same lines meet in many bands. So equal cells go once, and small cells with the same lowest line are
-    pooled. A line has one such cell per band at most, which keeps a pool to the size of a few tiles.
+    pooled. A line has one such cell per band at most, which keeps a pool to the size of a few tiles. Two lines of a
+    pool are linked only if one of their ``bands`` brought both, so pooling changes no result.
     """
     cells = members.groupBy("bucket", "cell").agg(*named(nodes="sort_array(collect_list(node))"))
     digest = f"if(size(nodes) <= {tile_lines // _SMALL_CELLS_PER_TILE}, 0, xxhash64(nodes)) AS digest"
-    seated = cells.selectExpr("nodes[0] AS lowest", digest, "explode(nodes) AS node").distinct().join(lines, "node")
-    groups = seated.groupBy("lowest", "digest").agg(*named(members="collect_list(struct(node, line))"))
+    seats = (
+        cells.selectExpr("bucket", "nodes[0] AS lowest", digest, "explode(nodes) AS node")
+        .groupBy("lowest", "digest", "node")
+        .agg(*named(bands=f"bit_or(shiftleft(1L, int(bucket & {_BAND_MASK})))"))
+    )
+    seated = seats.join(lines, "node")
+    groups = seated.groupBy("lowest", "digest").agg(*named(members="collect_list(struct(node, bands, line))"))
     return groups.select("members").mapInArrow(partial(_compare, similarity), LINKS)
 
 
 def _compare(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members, starts = flatten(batch["members"])
-        nodes, lines = members.flatten()
+        nodes, bands = (np.asarray(members.field(name)) for name in ("node", "bands"))
+        lines = members.field("line")
         for cells in slices_of(byte_view(lines)[1][starts], _BYTES_AT_ONCE):
             first, end = starts[cells.start], starts[cells.stop]
             left, right = similarity.similar_pairs(lines[first:end], starts[cells.start : cells.stop + 1] - first)
-            yield spanning_links(np.asarray(nodes)[first + left], np.asarray(nodes)[first + right])
+            have_met = bands[first + left] & bands[first + right] != 0
+            yield spanning_links(nodes[first + left[have_met]], nodes[first + right[have_met]])
 
 
 def _rewrite(docs: DataFrame, staying: DataFrame) -> DataFrame:

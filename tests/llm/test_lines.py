@@ -23,10 +23,10 @@ def jaccard(one, other):
     return shared / (len(shingles(one)) + len(shingles(other)) - shared)
 
 
-def brute_force(rows):
+def brute_force(rows, linked=lambda one, other: jaccard(one, other) >= 0.8):
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
     lines = {line for _, text in distinct for line in (text or "").split("\n") if words_of(line)}
-    group_of, gone, results = groups_of(lines, lambda one, other: jaccard(one, other) >= 0.8), set(), {}
+    group_of, gone, results = groups_of(lines, linked), set(), {}
     for doc_id, text in distinct:
         own, kept = [] if text is None else text.split("\n"), []
         for line in own:
@@ -58,6 +58,16 @@ def test_links_between_tiles_of_a_crowded_bucket_are_found(spark):
     assert tally(remove_duplicate_lines(documents(spark, rows), similarity, tile_lines=8)) == brute_force(rows)
 
 
+def test_exactly_the_near_copies_that_share_a_band_are_linked(spark):
+    # With so few bands, many near copies share none and meet only in the pool of a third line.
+    similarity = LineSimilarity(n_bands=4, band_rows=4)
+    lines = [edited(prose(seed // 8, 30), seed, 1 + seed % 3) for seed in range(800)]
+    keys = dict(zip(lines, map(set, similarity.band_keys(pa.array(lines)).T)))
+    rows = list(enumerate(lines))
+    wanted = brute_force(rows, lambda one, other: keys[one] & keys[other] and jaccard(one, other) >= 0.8)
+    assert tally(remove_duplicate_lines(documents(spark, rows), similarity)) == wanted
+
+
 def test_similarity_is_exact_for_large_alphabets_and_wide_groups(monkeypatch):
     monkeypatch.setattr(minhash, "_MATRIX_CELLS", 1000)
     han = "".join(map(chr, range(0x4E00, 0x4E00 + 9004)))
