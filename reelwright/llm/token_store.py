@@ -6,20 +6,17 @@ indexes and Bloom filters on ``doc_id`` let a filtered read skip stripes and row
 how many ids precede each file. It is written last, so a store without it is unfinished.
 """
 
-import os
 from collections.abc import Iterator
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.errors import MissingInputError
 from reelwright.llm.corpus import ROW_KEY, keyed_texts
 from reelwright.llm.kernels import small_batches
-from reelwright.llm.tokenizing import Encoder
+from reelwright.llm.tokenizing import Encoder, vocabulary_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
@@ -49,9 +46,9 @@ def write_tokens(
     with equal ids follow each other in a fixed order, and rows without one come last. An empty table gives
     an empty store.
     """
-    spark = docs.sparkSession
+    spark, definition = docs.sparkSession, vocabulary_file(tokenizer_file, DEFAULT_VOCABULARY).read_text("utf-8")
     # A worker process keeps its copy of a broadcast value, so an encoder left there serves its later tasks.
-    vocabulary = spark.sparkContext.broadcast({"definition": _definition(tokenizer_file)})
+    vocabulary = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, n_written = vocabulary.value, 0
@@ -86,9 +83,3 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     shards = F.broadcast(spark.read.schema(_SHARDS).orc(f"{path}/shards"))
     tokens = spark.read.schema(_TOKENS).orc(f"{path}/tokens")
     return tokens.join(shards, "shard").selectExpr("doc_id", "first_token + offset AS start", "n_tokens", "ids")
-
-
-def _definition(tokenizer_file: str | None) -> str:
-    if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:
-        raise MissingInputError(f"name a tokenizer file, or set TOKENIZER_DIR to a folder with {DEFAULT_VOCABULARY}")
-    return Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")

@@ -3,13 +3,16 @@
 import json
 import os
 import re
-from itertools import chain, pairwise
+from collections.abc import Callable
+from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from reelwright.errors import MissingInputError
 from reelwright.functions.arrays import flatten, ranges
 from reelwright.llm.kernels import as_bytes, byte_view, cut_bytes, starts_of
 
@@ -17,23 +20,52 @@ _WORDS_PER_CALL = 256
 _MEMO_BYTES = 64 << 20
 
 
+class WordMemo:
+    """The ids of the words met so far. Once it outgrows its bound, it starts again from the latest words."""
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
+        self._encode_words = encode_words
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.int32()))
+
+    def encode(self, data: np.ndarray, cuts: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the ``cuts`` of some bytes, and where each text starts among those ids."""
+        words = cut_bytes(data, cuts).dictionary_encode()
+        ids, starts = flatten(self._look_up(words.dictionary))
+        codes = np.asarray(words.indices)
+        sizes = np.diff(starts)[codes]
+        return np.asarray(ids)[ranges(starts[codes], sizes)], starts_of(sizes)[cuts.searchsorted(text_starts)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. As they are far fewer than the known ones, the hash table is built of them."""
+        places, rows = pc.index_in(self._known_words, value_set=words), np.full(len(words), -1)
+        rows[np.asarray(places.drop_null())] = np.flatnonzero(places.is_valid())
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._known_words) + np.arange(len(missing))
+        new_words = words.take(missing)
+        all_words = pa.concat_arrays([self._known_words, new_words])
+        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        ids, fits = all_ids.take(rows), all_words.nbytes + all_ids.nbytes <= _MEMO_BYTES
+        self._known_words, self._known_ids = (all_words, all_ids) if fits else (words, ids)
+        return ids
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level vocabulary never forms a token across the place where white space follows another
     character, or where a full stop or comma follows a letter. With such a one, texts are cut there and the ids
-    of each word are looked up in a memo. Once that outgrows its bound, it starts again from the latest words. Any
-    other vocabulary is handed whole texts.
+    of each word are looked up in a memo. Any other vocabulary is handed whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = special_as_text
         self._token_bytes = _token_sizes(json.loads(definition))
-        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.int32()))
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts end to end, and where each text starts among them, with the end appended."""
@@ -46,26 +78,7 @@ class Encoder:
         is_cut[spaces[_ends_word(data, spaces)]] = True
         marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[marks[(data[marks] | 0x20) - ord("a") < 26] + 1] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = cut_bytes(data, cuts).dictionary_encode()
-        ids, starts = flatten(self._look_up(words.dictionary))
-        codes = np.asarray(words.indices)
-        sizes = np.diff(starts)[codes]
-        return np.asarray(ids)[ranges(starts[codes], sizes)], starts_of(sizes)[cuts.searchsorted(text_starts)]
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. As they are far fewer than the known ones, the hash table is built of them."""
-        places, rows = pc.index_in(self._known_words, value_set=words), np.full(len(words), -1)
-        rows[np.asarray(places.drop_null())] = np.flatnonzero(places.is_valid())
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._known_words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        all_words = pa.concat_arrays([self._known_words, new_words])
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        ids, fits = all_ids.take(rows), all_words.nbytes + all_ids.nbytes <= _MEMO_BYTES
-        self._known_words, self._known_ids = (all_words, all_ids) if fits else (words, ids)
-        return ids
+        return self._memo.encode(data, np.flatnonzero(is_cut), text_starts)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Join words wherever the tokenizer will cut them apart again, which halves its cost per word."""
@@ -82,6 +95,13 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int32), starts_of(list(map(len, ids)))
 
 
+def vocabulary_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the default one in the folder that the environment variable TOKENIZER_DIR names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise MissingInputError(f"name a tokenizer file, or set TOKENIZER_DIR to a folder with {default_name}")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name))
+
+
 def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character before each place is certainly not white space.
 
