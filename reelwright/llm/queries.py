@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.arrays import flatten
+from reelwright.functions.columns import literal
+from reelwright.llm.alignment import Aligner
 from reelwright.llm.corpus import read_corpus_table
 from reelwright.llm.decontamination import find_leaks
+from reelwright.llm.infilling import fill_in_middle, restored
 from reelwright.llm.language_model import LanguageModel
+from reelwright.llm.licenses import scan_licenses, standard_templates
 from reelwright.llm.lines import remove_duplicate_lines
 from reelwright.llm.minhash import LineSimilarity
 from reelwright.llm.mixing import Mixture, mix_sources
 from reelwright.llm.passages import remove_repeated_passages
 from reelwright.llm.repetition import measure_repetition
+from reelwright.llm.shared_storage import store
 from reelwright.llm.simhash import near_duplicate_groups
 from reelwright.llm.token_store import read_tokens, write_tokens
 from reelwright.llm.url_rules import index_rules, judge_urls
@@ -33,6 +38,8 @@ URL_RULES = [
 ]
 # One document in seven, chosen by its id, is kept out of a language model's training.
 HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
+# The license phrases whose places are counted and reported apart from all other matches.
+BASE_PHRASES = ["under the MIT License", "Apache License, Version 2", "CC BY-NC"]
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +108,60 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_and_verify_tokens(read_corpus_table(spark, data_dir), output_dir).drop("ids")
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Align each document's tokens under two vocabularies, and tell how usual its links are in the corpus."""
+    aligner = Aligner(a_file, b_file)
+    aligned = store(aligner.align(read_corpus_table(spark, data_dir)))
+    described = {"agreement": aligner.agreement(aligner.count_links(aligned)), "notation": aligner.notation()}
+    return aligned.withColumns(described).selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(size(a_sizes)) AS n_groups",
+        "bigint(size(a_sizes)) AS n_links",
+        "agreement.*",
+        "if(notation = '', '', sha2(notation, 256)) AS groups_sha256",
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Turn each document into a fill-in-the-middle example, with digests of that and of the text restored from it."""
+    examples = fill_in_middle(read_corpus_table(spark, data_dir), seed=seed)
+    return examples.select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(examples["text"], examples["form"]), 256).alias("restored_sha256"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str, templates_file: str | None = None) -> DataFrame:
+    """Label each document with the licenses that it names or quotes, and score it by its most similar match.
+
+    ``templates_file`` is Parquet with further templates: the columns template, label, text and min_similarity.
+    """
+    templates = standard_templates(spark)
+    if templates_file:
+        templates = templates.unionByName(spark.read.parquet(templates_file).select(*templates.columns))
+    scanned = scan_licenses(read_corpus_table(spark, data_dir), templates)
+    base = f"filter(matches, found -> array_contains({literal(BASE_PHRASES)}, found.template)) AS base"
+    return scanned.selectExpr("*", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "nvl(array_max(matches.similarity), 0D) AS score",
+    )
+
+
 def standard_mixture(docs: DataFrame) -> Mixture:
     """One and a half times the words of a corpus by ``SOURCE_WEIGHTS``, with no document more than twice."""
     return mix_sources(docs, lambda sources: list(islice(cycle(SOURCE_WEIGHTS), len(sources))), 1.5, max_epochs=2)
