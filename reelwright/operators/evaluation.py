@@ -108,6 +108,31 @@ def scorecard(lists: DataFrame, test: DataFrame, models: DataFrame, asked: DataF
     )
 
 
+def paired_comparison(
+    lists: DataFrame, test: DataFrame, challenger: str, incumbent: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
+    """One row that sets the ``f1`` of one model against the ``incumbent_f1`` of another, both as in ``mean_accuracy``.
+
+    ``gain`` is their ratio minus 1, or null for a zero divisor. Among the users in both means, ``wins`` and ``losses``
+    count those who fare better and worse, and ``t_statistic`` is their mean difference over its standard error.
+    Without an incumbent, all but ``f1`` are null.
+    """
+    sides = {"own": challenger, "other": incumbent}
+    values = {side: f"max(f1) FILTER (WHERE model_name = {literal(model)})" for side, model in sides.items()}
+    pairs = user_metrics(lists, test, [k]).where("n_relevant > 0").groupBy("user_id").agg(*named(**values))
+    f1, incumbent_f1 = (f"coalesce(avg({side}), 0D)" for side in sides)
+    compared = {
+        "incumbent_f1": incumbent_f1,
+        "gain": f"{ratio(f1, incumbent_f1)} - 1",
+        "wins": f"count_if({comparable('own')} > {comparable('other')})",
+        "losses": f"count_if({comparable('own')} < {comparable('other')})",
+        "t_statistic": ratio("avg(own - other) * sqrt(count(own - other))", "stddev_samp(own - other)"),
+    }
+    if incumbent is None:
+        compared = {name: f"if(false, {value}, NULL)" for name, value in compared.items()}
+    return pairs.agg(*named(f1=f1, **compared))
+
+
 def champions(measures: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The best and the second-best model for each metric, and the lead of the best in percent."""
     values = measures.unpivot("model_name", list(metrics), "metric", "value")

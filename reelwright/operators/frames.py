@@ -1,9 +1,11 @@
 """Putting tables together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwright.functions.columns import literal
 
 
 def with_totals(rows: DataFrame, *totals: DataFrame) -> DataFrame:
@@ -16,3 +18,15 @@ def with_totals(rows: DataFrame, *totals: DataFrame) -> DataFrame:
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables. A column that one of them lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
+    """A few rows of Python values, with columns of the given names and types. They become part of the plan."""
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
+    values = literal([dict(zip(types, row, strict=True)) for row in rows])
+    return spark.sql(f"SELECT inline(CAST({values} AS array<struct<{fields}>>))")
+
+
+def digest(rows: DataFrame) -> tuple[int, int | None]:
+    """A summary of distinct rows that does not depend on their order."""
+    return tuple(rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.columns import literal, named
+from reelwright.functions.numbers import ratio_or_zero
 from reelwright.operators.frames import with_totals
 from reelwright.runtime.scratch import materialize
 
@@ -80,6 +81,24 @@ def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return placed.join(summaries, part).selectExpr(*rows.columns, f"int(_row + _shift) AS {rank}", *sums)
 
 
+def running_shares(rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the share of its group's ``amount`` that each row and the earlier ones hold; 0 if the group has none.
+
+    A window sums within one sorted range at a time, and one summary row per range carries the sums across them.
+    """
+    placed = _sort_into_ranges(rows, [*group, *order])
+    part, whole_group = [*group, "_range"], f"PARTITION BY {', '.join(group)}"
+    parts = placed.groupBy(*part).agg(*named(_sum=f"sum({amount})"))
+    summaries = parts.selectExpr(
+        *part,
+        f"sum(_sum) OVER ({whole_group} ORDER BY _range) - _sum AS _before",
+        f"sum(_sum) OVER ({whole_group}) AS _total",
+    )
+    within = placed.selectExpr("*", f"sum({amount}) OVER (PARTITION BY {', '.join(part)} ORDER BY _row) AS _within")
+    share = ratio_or_zero("_before + _within", "_total")
+    return within.join(summaries, part).selectExpr(*rows.columns, f"{share} AS {name}")
+
+
 def among_first(rows: DataFrame, order: Sequence[str], count: int, n_rows: int, sample_rows: int = 10_000) -> str:
     """A predicate that holds for exactly the first ``count`` of ``n_rows`` rows, found without sorting them.
 

@@ -15,7 +15,7 @@ from reelwright.functions.columns import named
 from reelwright.functions.numbers import percent, ratio
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import stack
-from reelwright.operators.ranking import among_first
+from reelwright.operators.ranking import among_first, number_rows
 from reelwright.runtime.session import concurrently
 from reelwright.settings import SEED
 
@@ -64,6 +64,12 @@ def split_leave_one_out(ratings: DataFrame, min_ratings: int = 10, seed: int = S
     return ratings.join(held_out, PAIR, "left").selectExpr(*ratings.columns, "if(n IS NULL, 'train', 'test') AS split")
 
 
+def deal_folds(ratings: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Add a ``fold`` from 0 on, dealt in turn in the shuffled order. Unlike a split, this sorts the ratings."""
+    numbered = number_rows(ratings, shuffled_order(seed), "fold")
+    return numbered.selectExpr(*ratings.columns, f"int(fold % {n_folds}) AS fold")
+
+
 def part(split: DataFrame, name: str) -> DataFrame:
     """The ratings of one part of a split."""
     return split.where(f"split = '{name}'").drop("split")
