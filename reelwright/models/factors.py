@@ -11,7 +11,7 @@ from reelwright.functions.arrays import chunks
 from reelwright.functions.columns import literal
 from reelwright.functions.numbers import clip_rating
 from reelwright.models.base import RatingPredictor
-from reelwright.models.learner import Learner, Shard, scattered_rows
+from reelwright.models.learner import Learner, Shard, padded_batches, scattered_rows
 from reelwright.models.retrieval import best_unseen_bounded, score_pairs
 from reelwright.models.training import SHARD_EXAMPLES, Trainer
 from reelwright.operators.cleaning import PAIR
@@ -135,7 +135,7 @@ class FactorLearner(Learner):
             self._search_line(users, movies, batch)
         return {"user": self._gradients(shard, "user", "movie"), "movie": self._gradients(shard, "movie", "user")}
 
-    def merge(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    def merge(self, table: str, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
         counts, curvatures, errors, pulls = np.hsplit(sums, [1, 2, 3])
         biases, factors = np.hsplit(rows, [1])
         penalties = self.regularization * (counts + _FACTOR_PRIOR)
@@ -180,22 +180,10 @@ class FactorLearner(Learner):
         own[batch.rows] = vectors
 
     def _batches(self, shard: Shard, table: str, partner_table: str, is_wanted: np.ndarray) -> Iterator[_Batch]:
-        own = shard.columns[f"{table}_id"]
-        chosen = np.flatnonzero(self._is_trained_on(shard) & is_wanted[own])
-        # Sorting the two numbers packed into one is much faster than a stable argsort.
-        in_order = np.sort(own[chosen] << 32 | chosen) & 0xFFFFFFFF
-        partners = shard.columns[f"{partner_table}_id"][in_order]
-        targets = (shard.columns["rating"][in_order] - self.mean_rating).astype(np.float32)
-        counts = np.bincount(own[chosen], minlength=len(is_wanted))
-        starts = np.cumsum(counts) - counts
-        # Rows go from the most to the least rated, so a batch wastes little on padding to its first row.
-        waiting = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-        while len(waiting):
-            slots = np.arange(counts[waiting[0]])
-            rows, waiting = np.split(waiting, [max(1, _BATCH_RATINGS // len(slots))])
-            is_real = slots < counts[rows, None]
-            places = starts[rows, None] + slots * is_real
-            yield _Batch(rows, partners[places], targets[places], is_real.astype(np.float32))
+        own, partners = shard.columns[f"{table}_id"], shard.columns[f"{partner_table}_id"]
+        targets = (shard.columns["rating"] - self.mean_rating).astype(np.float32)
+        for rows, examples, is_real in padded_batches(own, self._is_trained_on(shard) & is_wanted[own]):
+            yield _Batch(rows, partners[examples], targets[examples], is_real)
 
     def _is_trained_on(self, shard: Shard) -> np.ndarray:
         if self.held_out_fold is None:

@@ -3,7 +3,7 @@
 import math
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -45,8 +45,8 @@ class Learner(ABC):
         """Improve the shard's own rows in place. For each shared row, give numbers to be summed over all shards."""
 
     @abstractmethod
-    def merge(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Shared rows after a pass, given their sums."""
+    def merge(self, table: str, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The shared rows of a table after a pass, given their sums."""
 
     def measure(self, shard: Shard) -> dict[str, float]:
         """Sums that describe how well the current weights fit the shard."""
@@ -76,7 +76,7 @@ class DescentLearner(Learner):
             matrix[shared] = before[table]
         return sums
 
-    def merge(self, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    def merge(self, table: str, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
         return rows + sums[:, 1:] / np.maximum(sums[:, :1], 1)
 
     def _loads(self, shard: Shard, table: str) -> np.ndarray:
@@ -86,6 +86,24 @@ class DescentLearner(Learner):
         return -np.expm1(-n_updates / self.settling_updates).astype(np.float32)
 
 
+def padded_batches(
+    row_of_example: np.ndarray, is_chosen: np.ndarray | None = None, batch_examples: int = 2048
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows of a table at a time, a matrix of the numbers of all their examples, and 0 where that is padding."""
+    chosen = np.arange(len(row_of_example)) if is_chosen is None else np.flatnonzero(is_chosen)
+    # Sorting the two numbers packed into one is much faster than a stable argsort.
+    in_order = np.sort(row_of_example[chosen] << 32 | chosen) & 0xFFFFFFFF
+    counts = np.bincount(row_of_example[chosen])
+    starts = np.cumsum(counts) - counts
+    # Rows go from the most examples to the fewest, so a batch wastes little on padding to its first row.
+    waiting = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    while len(waiting):
+        slots = np.arange(counts[waiting[0]])
+        rows, waiting = np.split(waiting, [max(1, batch_examples // len(slots))])
+        is_real = slots < counts[rows, None]
+        yield rows, in_order[starts[rows, None] + slots * is_real], is_real.astype(np.float32)
+
+
 def scattered_rows(seed: int, table: str, ids: np.ndarray, width: int, deviation: float) -> np.ndarray:
     """Uniform random vectors that depend on nothing but the seed, the table and the id."""
     salt = np.random.default_rng([seed, zlib.crc32(table.encode())]).integers(1 << 63, size=width, dtype=np.uint64)

@@ -133,7 +133,7 @@ def _open(learners: Sequence[Learner], n_shards: int, messages: pa.Table) -> _Op
     is_owned = {table: ~shared for table, shared in is_shared.items()}
     for table in messages["table"].drop_null().unique().to_pylist():
         answers, shared = messages.filter(pc.equal(messages["table"], table)).sort_by("id"), is_shared[table]
-        weights[table][shared] = learner.merge(weights[table][shared], to_matrix(answers["sums"]))
+        weights[table][shared] = learner.merge(table, weights[table][shared], to_matrix(answers["sums"]))
         is_owned[table][shared] = pc.and_(answers["is_first"], pc.equal(answers["task"], task))
     return _Opened(task, learner, examples_file, Shard(columns, weights, is_shared), ids, is_owned)
 
