@@ -7,10 +7,12 @@ from typing import Literal, Self
 from pyspark.sql import DataFrame
 
 from reelwright.functions.columns import literal
-from reelwright.models.base import RatingPredictor, lists_of
+from reelwright.models.base import RatingPredictor, Recommender, lists_of, users_of
+from reelwright.models.weight_search import N_TRIALS, BlendScorer
 from reelwright.operators import blending
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.frames import stack
+from reelwright.operators.quantiles import as_quantiles, count_scores
 from reelwright.runtime.scratch import materialize
 from reelwright.settings import LIST_LENGTH
 
@@ -39,6 +41,14 @@ class WeightedHybrid(RatingPredictor):
         best = blending.search_weights(lists, validation, grid).where("is_best").first()
         return cls(models, {name: best[f"{name}_tenths"] / 10 for name in models})
 
+    @classmethod
+    def searched(
+        cls, models: dict[str, RatingPredictor], lists: DataFrame, validation: DataFrame, n_trials: int = N_TRIALS
+    ) -> Self:
+        """``tuned`` by a Bayesian search over continuous weights, which also suits more models than a grid could."""
+        trials = BlendScorer(lists, validation, list(models)).search(n_trials)
+        return cls(models, next(trial.weights for trial in trials if trial.is_best))
+
     def recommend(
         self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
     ) -> DataFrame:
@@ -93,3 +103,51 @@ class SwitchingHybrid(RatingPredictor):
             self.models[name].predict(chosen.where(f"chosen_model = {literal(name)}"), history)
             for name in (experienced, novice)
         ).select(*pairs.columns, "prediction", "chosen_model")
+
+
+@dataclass(frozen=True)
+class NormalizedHybrid(Recommender):
+    """Blends the quantiles of its models' scores.
+
+    Quantiles are taken among the ``score_counts`` from when it was fitted, so that a user's list does not depend on
+    who else is asked for.
+    """
+
+    models: dict[str, Recommender]
+    weights: dict[str, float]
+    score_counts: DataFrame
+
+    @classmethod
+    def fit(cls, models: dict[str, Recommender], history: DataFrame, weights: dict[str, float] | None = None) -> Self:
+        """Learn each model's scale from its lists for all users of the history. Weights are equal by default."""
+        return cls(models, weights or dict.fromkeys(models, 1 / len(models)), _usual_scores(models, history))
+
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
+        lists = lists_of(self.models, users, history, blending.OFFER_FACTOR * n, exclude_seen)
+        return blending.counted_blend(as_quantiles(lists, self.score_counts), self.weights, n)
+
+
+@dataclass(frozen=True)
+class ItemSwitchingHybrid(Recommender):
+    """Takes the ``cold_movies`` from the second of its two models and all others from the first, by their quantiles."""
+
+    models: dict[str, Recommender]
+    cold_movies: DataFrame
+    score_counts: DataFrame
+
+    @classmethod
+    def fit(cls, models: dict[str, Recommender], history: DataFrame, cold_movies: DataFrame) -> Self:
+        """Learn each model's scale from its lists for all users of the history."""
+        return cls(models, materialize(cold_movies.select("movie_id").distinct()), _usual_scores(models, history))
+
+    def recommend(
+        self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
+    ) -> DataFrame:
+        lists = lists_of(self.models, users, history, max(n, blending.SEARCH_DEPTH), exclude_seen)
+        return blending.switch_by_item(as_quantiles(lists, self.score_counts), self.cold_movies, *self.models, n=n)
+
+
+def _usual_scores(models: Mapping[str, Recommender], history: DataFrame) -> DataFrame:
+    return materialize(count_scores(lists_of(models, users_of(history), history, blending.SEARCH_DEPTH)))

@@ -54,10 +54,15 @@ def nest_lists(described: DataFrame) -> DataFrame:
 
 def blend(lists: DataFrame, weights: Mapping[str, float], n: int = LIST_LENGTH) -> DataFrame:
     """One list per user by the weighted sum of the models' scores, which are taken as they are."""
-    offers = lists.where(f"rank <= {OFFER_FACTOR * n} AND {_is_among(weights)}")
+    return counted_blend(lists, weights, n).drop("n_models")
+
+
+def counted_blend(lists: DataFrame, weights: Mapping[str, float], n: int = LIST_LENGTH) -> DataFrame:
+    """``blend`` with ``n_models``, the number of models that offered each movie."""
+    offers = lists.where(f"rank <= {OFFER_FACTOR * n} AND {is_among(weights)}")
     # A user has only a few offers, so one shuffle by user serves both the sum and the rank.
-    by_user = offers.repartition("user_id")
-    sums = by_user.groupBy(*PAIR).agg(*named(score=f"sum({lookup(weights, 'model_name')} * score)"))
+    by_movie = offers.repartition("user_id").groupBy(*PAIR)
+    sums = by_movie.agg(*named(score=f"sum({lookup(weights, 'model_name')} * score)", n_models="int(count(*))"))
     return top_per_group(sums, ["user_id"], BY_SCORE, n)
 
 
@@ -68,13 +73,18 @@ def weight_grid(models: Sequence[str], sums: Iterable[int]) -> list[dict[str, in
     return [dict(zip(models, tenths)) for tenths in choices if sum(tenths) in allowed]
 
 
+def validated_candidates(lists: DataFrame, validation: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The movies offered to users with a validation rating, with the ``scores`` of all models; 0 if not offered."""
+    validated = validation.select("user_id").distinct()
+    offers = lists.where(f"rank <= {SEARCH_DEPTH} AND {is_among(models)}").join(validated, "user_id")
+    scores = ", ".join(f"sum(if(model_name = {literal(model)}, score, 0D))" for model in models)
+    return offers.groupBy(*PAIR).agg(*named(scores=f"array({scores})"))
+
+
 def search_weights(lists: DataFrame, validation: DataFrame, grid: Sequence[Mapping[str, int]]) -> DataFrame:
     """Score every weighting of a ``weight_grid`` by its blend's mean precision at the cutoffs."""
     models = list(grid[0])
-    validated = validation.select("user_id").distinct()
-    offers = lists.where(f"rank <= {SEARCH_DEPTH} AND {_is_among(models)}").join(validated, "user_id")
-    scores = ", ".join(f"sum(if(model_name = {literal(model)}, score, 0D))" for model in models)
-    candidates = materialize(offers.groupBy(*PAIR).agg(*named(scores=f"array({scores})")))
+    candidates = materialize(validated_candidates(lists, validation, models))
     hits = candidates.join(validation.where(f"rating >= {RELEVANT_RATING}"), PAIR, "left_semi")
 
     ranks = _blended_ranks(hits, candidates, [[tenths[model] / 10 for model in models] for tenths in grid])
@@ -92,7 +102,7 @@ def search_weights(lists: DataFrame, validation: DataFrame, grid: Sequence[Mappi
 
 def blend_estimates(pairs: DataFrame, estimates: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """Predict each pair as the weighted mean of the models that have a finite ``estimate`` for it."""
-    usable = estimates.where(f"{is_finite('estimate')} AND {_is_among(weights)}")
+    usable = estimates.where(f"{is_finite('estimate')} AND {is_among(weights)}")
     weight = lookup(weights, "model_name")
     means = (
         usable.select("model_name", *PAIR, "estimate")
@@ -121,7 +131,7 @@ def switch_by_profile(
 
     If the chosen model has no list for a user, the first of ``models`` that has one steps in.
     """
-    offered = lists.where(f"rank = 1 AND {_is_among(models)}").select("user_id", "model_name")
+    offered = lists.where(f"rank = 1 AND {is_among(models)}").select("user_id", "model_name")
     chosen = choose_by_profile(offered, history, models[0], models[1], min_ratings)
     used = first_per_group(chosen, ["user_id"], ["model_name != chosen_model", _place_among(models)])
     return _serve(lists, used, n).select(*PAIR, "score", "rank", "chosen_model", "used_model")
@@ -130,7 +140,7 @@ def switch_by_profile(
 def switch_by_confidence(lists: DataFrame, models: Sequence[str], n: int = LIST_LENGTH) -> DataFrame:
     """Serve each user the list of the model whose best scores are most spread out."""
     confidences = (
-        lists.where(f"rank <= {CONFIDENCE_DEPTH} AND {_is_among(models)}")
+        lists.where(f"rank <= {CONFIDENCE_DEPTH} AND {is_among(models)}")
         .groupBy("user_id", "model_name")
         .agg(*named(confidence=comparable("stddev_pop(score)")))
     )
@@ -138,6 +148,42 @@ def switch_by_confidence(lists: DataFrame, models: Sequence[str], n: int = LIST_
     return _serve(lists, used, n).select(*PAIR, "score", "rank", "used_model", "confidence")
 
 
+def cold_described_movies(
+    totals: DataFrame, content_cells: DataFrame, min_ratings: int = 10, min_labels: int = 5
+) -> DataFrame:
+    """The movies with fewer than ``min_ratings``, but with at least ``min_labels`` genres, actors and directors."""
+    described = content_cells.where("kind != 'number'").groupBy("movie_id").count().where(f"count >= {min_labels}")
+    counted = described.join(totals, "movie_id", "left")
+    return counted.where(f"coalesce(num_ratings, 0) < {min_ratings}").select("movie_id")
+
+
+def switch_by_item(
+    lists: DataFrame, cold_movies: DataFrame, usual_model: str, cold_model: str, n: int = LIST_LENGTH
+) -> DataFrame:
+    """One list per user that takes the stored ``cold_movies`` from one model and all others from another.
+
+    The scores of both must be on one scale. A movie's ``chosen_model`` is the same for everyone, but a user whom
+    only one of the two serves gets that whole list, so the ``used_model`` may differ from it.
+    """
+    marked = lists.where(is_among([usual_model, cold_model])).join(
+        cold_movies.selectExpr("movie_id", "true AS is_cold"), "movie_id", "left"
+    )
+    routed = marked.selectExpr(
+        *PAIR,
+        "score",
+        f"if(is_cold, {literal(cold_model)}, {literal(usual_model)}) AS chosen_model",
+        "model_name AS used_model",
+        "size(collect_set(model_name) OVER (PARTITION BY user_id)) AS n_lists",
+    )
+    merged = top_per_group(routed.where("used_model = chosen_model OR n_lists = 1"), ["user_id"], BY_SCORE, n)
+    return merged.select(*PAIR, "score", "rank", "chosen_model", "used_model")
+
+
+def is_among(models: Iterable[str]) -> str:
+    """Holds for the rows of the named models."""
+    return f"model_name IN ({', '.join(map(literal, models))})"
+
+
 def _blended_ranks(hits: DataFrame, candidates: DataFrame, trials: Sequence[Sequence[float]]) -> DataFrame:
     """The rank that every hit would have in its user's blend, for each ``trial`` of weights.
 
@@ -164,9 +210,5 @@ def _serve(lists: DataFrame, used: DataFrame, n: int) -> DataFrame:
     return served.withColumnRenamed("model_name", "used_model")
 
 
-def _is_among(models: Iterable[str]) -> str:
-    return f"model_name IN ({', '.join(map(literal, models))})"
-
-
 def _place_among(models: Sequence[str]) -> str:
     return f"array_position({literal(list(models))}, model_name)"

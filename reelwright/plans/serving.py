@@ -1,17 +1,22 @@
 """Lists for serving, made from the scores that deployed models exported."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright.models.weight_search import N_TRIALS, BlendScorer
 from reelwright.operators import blending
 from reelwright.operators.cleaning import PAIR
+from reelwright.operators.exploration import movie_totals
+from reelwright.operators.frames import constant_rows
 from reelwright.operators.partitioning import reshuffled
+from reelwright.operators.quantiles import as_quantiles
 from reelwright.plans.deployment import Deployment, scored_users
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
-from reelwright.settings import DEPLOYED_MODELS, LIST_LENGTH
+from reelwright.runtime.session import concurrently
+from reelwright.settings import DEPLOYED_MODELS, LIST_LENGTH, SEED
 from reelwright.sources.store import publish
 
 ESTIMATE_WEIGHTS = MappingProxyType({"collab": 0.5, "content": 0.2, "neural": 0.3})
@@ -47,6 +52,41 @@ def hybrid_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return blending.search_weights(deployed.lists, deployed.test, blending.weight_grid(DEPLOYED_MODELS, sums=[10]))
 
 
+def hybrid_bayesian_search(
+    spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, batch_trials: int = 2, seed: int = SEED
+) -> DataFrame:
+    """Search continuous blend weights for the best precision on later ratings, guided by the scores so far."""
+    deployed = Deployment(Inputs(spark, data_dir))
+    scorer = BlendScorer(deployed.lists, deployed.test, DEPLOYED_MODELS)
+    trials = enumerate(scorer.search(n_trials, batch_trials, seed), 1)
+    rows = [(number, *trial.weights.values(), scorer.n_users, trial.score, trial.is_best) for number, trial in trials]
+    weights = {f"{model}_weight": "double" for model in DEPLOYED_MODELS}
+    types = {"trial": "int", **weights, "n_users": "bigint", "score": "double", "is_best": "boolean"}
+    return constant_rows(spark, rows, types)
+
+
+def hybrid_normalized(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = EQUAL_WEIGHTS, n: int = LIST_LENGTH
+) -> DataFrame:
+    """Blend the models' lists by the quantiles of their scores, so that no model dominates through its units."""
+    return blending.counted_blend(_quantile_lists(spark, data_dir, weights, n), weights, n)
+
+
+def hybrid_switch_by_item(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, min_ratings: int = 10, min_labels: int = 5
+) -> DataFrame:
+    """Merge rarely rated but well-described movies from the content model with the collaborative model's others."""
+    inputs = Inputs(spark, data_dir)
+
+    def find_cold_movies() -> DataFrame:
+        totals = movie_totals(inputs.ratings.where(f"NOT {inputs.is_after_scoring}"))
+        return materialize(blending.cold_described_movies(totals, inputs.content_cells, min_ratings, min_labels))
+
+    models = "collab", "content"
+    lists, cold_movies = concurrently(spark, lambda: _quantile_lists(spark, data_dir, models, n), find_cold_movies)
+    return blending.switch_by_item(lists, cold_movies, *models, n=n)
+
+
 def hybrid_predictions(
     spark: SparkSession, data_dir: str, weights: Mapping[str, float] = ESTIMATE_WEIGHTS
 ) -> DataFrame:
@@ -68,3 +108,8 @@ def hybrid_switch_by_confidence(spark: SparkSession, data_dir: str, n: int = LIS
     """Serve each user the list of the model whose top scores are most spread out."""
     lists = materialize(ranked_lists(spark, data_dir, max(n, blending.CONFIDENCE_DEPTH)))
     return blending.switch_by_confidence(lists, DEPLOYED_MODELS, n)
+
+
+def _quantile_lists(spark: SparkSession, data_dir: str, models: Iterable[str], n: int) -> DataFrame:
+    depth = max(blending.SEARCH_DEPTH, blending.OFFER_FACTOR * n)
+    return as_quantiles(materialize(ranked_lists(spark, data_dir, depth).where(blending.is_among(models))))
