@@ -1,10 +1,11 @@
 """The daily refresh: merging one more delivery into a loaded store.
 
-Of the tables that grow with the ratings, only the buckets of the delivery's users are read and rewritten.
-The reports on the merged store come from running totals, so they need no scan of it either.
+Of the tables that grow with the ratings, only the buckets of the delivery's users are read, and only the changed
+rows are written. The reports on the merged store come from running totals, so they need no scan of it either.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from reelwright.jobs.runs import recorded_run
 from reelwright.operators import changes, cleaning, dimensions, quality
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.dimensions import FACT_KEY
-from reelwright.operators.frames import stack
+from reelwright.operators.frames import constant_rows, stack
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import concurrently
@@ -39,6 +40,17 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str, as_of: da
     return actions
 
 
+def compact_store(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Fold the changes of refreshes and streams into their tables, and list how many layers each table had.
+
+    No row changes. Run it ahead of jobs that read whole tables, or of tools that read their files.
+    """
+    store = Store(spark, output_dir)
+    with recorded_run(store, "compact_store"), store.release() as release:
+        layers = zip(list(store), concurrently(spark, *(partial(release.compact, name) for name in store)))
+    return constant_rows(spark, [entry for entry in layers if entry[1]], {"table": "string", "n_layers": "int"})
+
+
 def _merge(release: Release, delivery: Inputs) -> DataFrame:
     before, now = release.store, delivery.as_of
     then, lines = datetime.fromisoformat(before.document("as_of")), delivery.raw("ratings")
@@ -115,11 +127,14 @@ def _merge_clean_ratings(release: Release, vetted: DataFrame) -> None:
 def _merge_totals(release: Release, touched: DataFrame, then: datetime, now: datetime) -> None:
     totals = materialize(changes.changed_totals(touched, release.table("movie_totals", near=touched), now, then))
     tally = quality.changed_tally(release.table("line_tally"), touched, now, then)
-    early = stack([release.table("early_lines").join(touched, PAIR, "left_anti"), touched.drop("replaces")])
+    was_early = touched.select("replaces.*").where(is_early(then))
+    early = stack([touched.where(is_early(now)), touched.join(was_early, PAIR, "left_semi")]).drop("replaces")
+    early_changes = early.distinct().selectExpr("*", f"{is_early(now)} IS NOT TRUE AS is_deleted")
     concurrently(
         touched.sparkSession,
         lambda: release.merge_rows("movie_totals", totals, ["movie_id"]),
-        lambda: release.write_tables(line_tally=tally, early_lines=early.where(is_early(now))),
+        lambda: release.merge_rows("early_lines", early_changes, PAIR),
+        lambda: release.write_table("line_tally", tally),
     )
 
 

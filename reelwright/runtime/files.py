@@ -25,6 +25,10 @@ class Files:
         entries = self._system.listStatus(self._path(path))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self, path: str) -> int:
+        """The bytes of all files in a folder and below it."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -4,19 +4,21 @@ Every run writes new files and then one manifest, ``_releases/<number>.json``, t
 of all current outputs. Readers follow the newest manifest. Nothing is overwritten or removed, so a
 run that stops half way leaves the store as it was, and a retry cannot double any rows.
 
-A table with a key is partitioned into buckets by the hash of the key's first column. A merge reads and
-rewrites only the buckets that its changes fall into, and the manifest names each bucket's current folder.
+A table with a key is partitioned into buckets by the hash of the key's first column, so that a lookup reads only the
+buckets of its keys. A merge writes just its changes, as a new layer that readers lay over the older ones. Once the
+layers above one are as large as it is, the next merge folds them together. So there are logarithmically few layers,
+a row is rewritten logarithmically often, and the bytes written follow the changes rather than the table.
 """
 
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from reelwright.errors import ConcurrentReleaseError, MissingInputError
 from reelwright.runtime.files import Files
@@ -47,6 +49,9 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._outputs
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._outputs)
+
     def table(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """A published table. Of a keyed one, only the buckets that the keys of ``near`` fall into, if that is given."""
         return _read(self, self._output(name), near)
@@ -56,7 +61,7 @@ class Store:
         return json.loads(self.files.read_text(self.paths(name)[0]))
 
     def paths(self, name: str) -> list[str]:
-        """Where the files of an output lie, for tools other than Spark."""
+        """Where the files of an output lie. Other tools can read a keyed table from there once it is compacted."""
         return [f"{self.root}/{path}" for path in self._output(name)["paths"]]
 
     def live_paths(self) -> set[str]:
@@ -116,9 +121,8 @@ class Release:
     def write_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace a table that later runs will merge into."""
         n_buckets = int(self.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        bucket = f"pmod(xxhash64({key[0]}), {n_buckets})"
-        paths = self._save_buckets(name, rows, bucket)
-        self.outputs[name] = {"format": "parquet", "schema": rows.schema.jsonValue(), "bucket": bucket, "paths": paths}
+        layout = {"key": list(key), "bucket": f"pmod(xxhash64({key[0]}), {n_buckets})", "layers": {}, "paths": []}
+        self._add_layer(name, {"format": "parquet", "schema": rows.schema.jsonValue(), **layout}, rows)
         return self.table(name)
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
@@ -131,38 +135,47 @@ class Release:
         if name not in self.outputs:
             return self.write_table(name, rows)
         output = self.outputs[name]
-        if "bucket" in output:
-            added = self._save_buckets(name, rows, output["bucket"])
+        if "key" in output:
+            self.merge_rows(name, rows.selectExpr("*", "false AS is_deleted"), output["key"])
         else:
-            added = [self._save(name, rows, output["format"])]
-        self.outputs[name] = {**output, "paths": [*output["paths"], *added]}
+            self.outputs[name] = {**output, "paths": [*output["paths"], self._save(name, rows, output["format"])]}
         return self.table(name)
 
     def merge_rows(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace stored rows by their non-null key, and delete those whose ``is_deleted`` is true."""
-        output, rows = self.outputs.get(name), changes.where("NOT is_deleted").drop("is_deleted")
-        touched = _paths_near(output, changes) if output else []
-        if touched:
-            old = _read(self.store, {**output, "paths": touched})
-            rows = old.join(changes, list(key), "left_anti").unionByName(rows, True).select(*old.columns)
-        if output and "bucket" in output:
-            paths = sorted(set(output["paths"]).difference(touched)) + self._save_buckets(name, rows, output["bucket"])
-            self.outputs[name] = {**output, "paths": paths}
+        output = self.outputs.get(name, {})
+        sizes = list(output.get("layers", {}).values())
+        n_kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        if n_kept:
+            folded = _read_changes(self.store, _with_layers(output, slice(n_kept, None)))
+            self._add_layer(name, _with_layers(output, slice(n_kept)), _overlay(key, folded, changes))
+            return
+        rows = _apply(key, self.table(name) if output else changes.drop("is_deleted").limit(0), changes)
+        if sizes:
+            self._add_layer(name, _with_layers(output, slice(0)), rows)
         else:
             self.write_keyed(name, rows, key)
 
+    def compact(self, name: str) -> int:
+        """Fold all layers of a table into one, which spares its readers a join. Returns how many it had."""
+        output = self.outputs[name]
+        if (n_layers := len(output.get("layers", ()))) > 1:
+            self._add_layer(name, _with_layers(output, slice(0)), self.table(name))
+        return n_layers
+
     def write_document(self, name: str, content: Any) -> None:
         """Replace a small JSON document."""
         path = f"{name}/{uuid.uuid4().hex}.json"
         self.store.files.create_text(f"{self.store.root}/{path}", json.dumps(content, indent=2, default=str))
         self.outputs[name] = {"format": "document", "paths": [path]}
 
-    def _save_buckets(self, name: str, rows: DataFrame, bucket: str) -> list[str]:
-        path = f"{name}/{uuid.uuid4().hex}"
+    def _add_layer(self, name: str, output: dict, rows: DataFrame) -> None:
+        layer, files = f"{name}/{uuid.uuid4().hex}", self.store.files
         # Rebalancing gives a small bucket one file and a hot one many writers.
-        dealt = rows.selectExpr("*", f"{bucket} AS key_bucket").hint("rebalance", "key_bucket")
-        dealt.write.partitionBy("key_bucket").parquet(f"{self.store.root}/{path}")
-        return [f"{path}/{folder}" for folder in self.store.files.folders_in(f"{self.store.root}/{path}")]
+        dealt = rows.selectExpr("*", f"{output['bucket']} AS key_bucket").hint("rebalance", "key_bucket")
+        dealt.write.partitionBy("key_bucket").parquet(folder := f"{self.store.root}/{layer}")
+        paths = [*output["paths"], *(f"{layer}/{bucket}" for bucket in files.folders_in(folder))]
+        self.outputs[name] = {**output, "layers": {**output["layers"], layer: files.size(folder)}, "paths": paths}
 
     def _save(self, name: str, rows: DataFrame, file_format: str) -> str:
         path = f"{name}/{uuid.uuid4().hex}"
@@ -177,7 +190,37 @@ def publish(rows: DataFrame, name: str, root: str | None, file_format: str = "pa
 
 
 def _read(store: Store, output: dict, near: DataFrame | None = None) -> DataFrame:
-    paths = [f"{store.root}/{path}" for path in _paths_near(output, near)]
+    output = {**output, "paths": _paths_near(output, near)}
+    if len(output.get("layers", ())) < 2:
+        return _read_files(store, output)
+    changes = _read_changes(store, _with_layers(output, slice(1, None)))
+    return _apply(output["key"], _read_files(store, _with_layers(output, slice(1))), changes)
+
+
+def _read_changes(store: Store, output: dict) -> DataFrame:
+    """The latest change of every key in some layers above the first."""
+    flagged = {**output, "schema": StructType.fromJson(output["schema"]).add("is_deleted", BooleanType()).jsonValue()}
+    layers = (_with_layers(flagged, slice(place, place + 1)) for place in range(max(1, len(output["layers"]))))
+    return reduce(partial(_overlay, output["key"]), (_read_files(store, layer) for layer in layers))
+
+
+def _overlay(key: Sequence[str], older: DataFrame, newer: DataFrame) -> DataFrame:
+    return older.join(newer, list(key), "left_anti").unionByName(newer, True).select(*older.columns)
+
+
+def _apply(key: Sequence[str], rows: DataFrame, changes: DataFrame) -> DataFrame:
+    changed = _overlay(key, rows.selectExpr("*", "false AS is_deleted"), changes)
+    return changed.where("NOT is_deleted").drop("is_deleted")
+
+
+def _with_layers(output: dict, chosen: slice) -> dict:
+    layers = dict(list(output["layers"].items())[chosen])
+    paths = [path for path in output["paths"] if path.rpartition("/")[0] in layers]
+    return {**output, "layers": layers, "paths": paths}
+
+
+def _read_files(store: Store, output: dict) -> DataFrame:
+    paths = [f"{store.root}/{path}" for path in output["paths"]]
     schema, file_format = StructType.fromJson(output["schema"]), output["format"]
     if not paths:
         return store.spark.createDataFrame([], schema).limit(0)

@@ -55,7 +55,7 @@ def merge_popularity(release: Release, batch: DataFrame, as_of: datetime = AS_OF
 
 
 def _merge_lines(release: Release, batch: DataFrame, merge_derived: Callable[[DataFrame], None]) -> None:
-    """Merge the batch's winning lines into the buckets of their users, and pass them on to ``merge_derived``.
+    """Merge the batch's winning lines into the stored ones, and pass them on to ``merge_derived``.
 
     Invalid winners are remembered too, so that an older line cannot bring a removed pair back.
     """

@@ -89,6 +89,10 @@ def run_records(store_dir: Path, job: str) -> list[dict]:
     return [json.loads(path.read_text()) for path in sorted(store_dir.glob(f"_runs/{job}/[!.]*.json"))]
 
 
+def folder_bytes(folder: Path) -> int:
+    return sum(path.stat().st_size for path in folder.rglob("*") if path.is_file())
+
+
 def _in_order(rows: DataFrame | pa.Table | list) -> list[tuple]:
     return sorted(rows, key=_sort_key) if isinstance(rows, list) else rows_of(rows)
 

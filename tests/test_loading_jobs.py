@@ -7,13 +7,13 @@ from pyspark.sql import DataFrameReader
 from reelwright.errors import EmptyLoadError, MissingColumnsError, MissingInputError
 from reelwright.jobs import refresh
 from reelwright.jobs.full_load import STAR_TABLES, etl_full_load
-from reelwright.jobs.refresh import daily_refresh
+from reelwright.jobs.refresh import compact_store, daily_refresh
 from reelwright.operators.dimensions import resolve_facts
 from reelwright.operators.quality import quality_report
 from reelwright.plans import loading, statistics
 from reelwright.sources.store import Store
 from tests.odd_tables import YEAR_2025, odd_tables
-from tests.support import assert_same_rows, data_folder, expected, rows_of, run_records
+from tests.support import assert_same_rows, data_folder, expected, folder_bytes, rows_of, run_records
 
 MOVIES = [(1, "One (2001)", "Drama"), (2, "Two", "Western")]
 RATINGS = [
@@ -155,6 +155,25 @@ def test_a_small_delivery_reads_only_its_buckets(spark, tmp_path, monkeypatch):
     assert store.table("quality_report").where("dataset = 'ratings'").first().future_removed == 0
 
 
+def test_a_delivery_of_a_hundred_users_writes_as_little_to_a_large_store_as_to_a_small_one(spark, tmp_path):
+    lines = [(10**6 + user, user, 1, 4.5 if user % 10 else None, 200) for user in range(100)]
+    delivery, written = data_folder(tmp_path / "delivery", ratings=lines), []
+    for n_users in (2_000, 200_000):
+        history = [(user, user, 1, 4.0, user + YEAR_2025 * (user % 50 == 49)) for user in range(n_users)]
+        store_dir = tmp_path / f"store-{n_users}"
+        etl_full_load(spark, data_folder(tmp_path / str(n_users), ratings=history, movies=MOVIES), store_dir)
+        loaded = folder_bytes(store_dir)
+        daily_refresh(spark, delivery, store_dir)
+        written.append(folder_bytes(store_dir) - loaded)
+    assert written[1] == pytest.approx(written[0], rel=0.05) and written[1] < 0.02 * loaded
+
+    layered = Store(spark, store_dir)
+    assert ("clean_ratings", 2) in rows_of(compact_store(spark, store_dir))
+    for store in (layered, Store(spark, store_dir)):
+        assert rows_of(store.table("clean_ratings").groupBy("rating").count()) == [(4.5, 90), (4.0, 196_000 - 98)]
+        assert store.table("early_lines").count() == 4000 - 2
+
+
 def test_loading_single_tables_into_a_refreshed_store_moves_no_key(spark, tmp_path):
     movies, ratings = [(20, "Twenty", "Western")], [(1, 5, 20, 4.0, 100)]
     first = data_folder(tmp_path / "first", movies=movies, ratings=ratings)

@@ -6,7 +6,7 @@ import pytest
 from reelwright.errors import ConcurrentReleaseError, MissingInputError, ReelwrightError
 from reelwright.runtime import scratch
 from reelwright.runtime.files import Files
-from reelwright.sources.store import DEFAULT_BUCKETS, Store, publish
+from reelwright.sources.store import BUCKETS_SETTING, DEFAULT_BUCKETS, Store, publish
 from tests.support import frame, rows_of
 
 CHANGES = "key int, version int, is_deleted boolean"
@@ -64,6 +64,28 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path
     assert rows_of(after.table("table")) == [(key, int(key == 7)) for key in range(1000)]
 
 
+def test_many_small_merges_keep_few_layers_and_never_rewrite_the_table(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "2"})
+    rng, wanted = random.Random(4), dict.fromkeys(range(50_000), -1)
+    with Store(spark, tmp_path).release() as release:
+        release.write_keyed("table", frame(spark, "key int, version int", wanted.items()), ["key"])
+    loaded = Store(spark, tmp_path).live_paths()
+    for version in range(12):
+        changes = [(key, version, rng.random() < 0.4) for key in rng.sample(range(-10, 30), 15)]
+        with Store(spark, tmp_path).release() as release:
+            release.merge_rows("table", frame(spark, CHANGES, changes), ["key"])
+        wanted |= {key: None if is_deleted else version for key, version, is_deleted in changes}
+        assert len(release.outputs["table"]["layers"]) <= 5 and loaded <= release.store.live_paths()
+
+    store, kept = Store(spark, tmp_path), sorted(entry for entry in wanted.items() if entry[1] is not None)
+    assert rows_of(store.table("table")) == kept
+    near = rows_of(store.table("table", near=frame(spark, "key int", [kept[0][:1]])))
+    assert kept[0] in near and set(near) < set(kept)
+    with store.release() as release:
+        assert release.compact("table") > 1 == release.compact("table")
+    assert rows_of(spark.read.parquet(*store.paths("table"))) == kept
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or scratch.fallback_folder(spark.sparkContext)
     files = scratch.materialize(spark.range(10)).inputFiles()

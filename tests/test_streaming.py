@@ -10,7 +10,7 @@ from reelwright.streaming.documents import stream_enrichment
 from reelwright.streaming.ratings import merge_popularity, stream_movie_popularity, stream_ratings_upsert
 from reelwright.streaming.sink import merge_stream
 from tests.odd_tables import FETCHED_AT, odd_tables
-from tests.support import assert_same_rows, data_folder, expected, rows_of, write_rows
+from tests.support import assert_same_rows, data_folder, expected, folder_bytes, rows_of, write_rows
 
 
 def arrive(folder, table: str, *files: list[tuple]) -> str:
@@ -26,6 +26,16 @@ def test_streamed_ratings_equal_the_batch_result_across_a_restart(spark, odd_dir
     assert_same_rows(stored, expected("clean_ratings", odd_dir))
 
 
+def test_a_small_batch_writes_little_to_a_large_table(spark, tmp_path):
+    sizes = []
+    for first_line, n_users in [(0, 100_000), (10**6, 100)]:
+        lines = [(first_line + user, user, 1, 4.0, user) for user in range(n_users)]
+        stored = stream_ratings_upsert(spark, arrive(tmp_path / "in", "ratings", lines), tmp_path / "out")
+        sizes.append(folder_bytes(tmp_path / "out"))
+    assert sizes[1] < 1.03 * sizes[0]
+    assert stored.selectExpr("count(*)", "count_if(line_no >= 1000000)").first() == (100_000, 100)
+
+
 def test_an_older_line_does_not_bring_a_removed_rating_back(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert stream_movie_popularity(spark, tmp_path / "in", tmp_path / "out").count() == 0
