@@ -15,7 +15,7 @@ from reelwright.functions.times import as_utc
 from reelwright.runtime.session import build_session
 from reelwright.sources.csv_files import write_csv
 
-_READERS = {datetime: as_utc, Mapping: json.loads}
+_READERS = {datetime: as_utc, Mapping: json.loads, Sequence: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
@@ -60,7 +60,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         # A scheduler learns of a failure from the exit code alone.
         parser.set_defaults(strict=True)
     elif parameter.default is parameter.empty:
-        parser.add_argument(parameter.name)
+        parser.add_argument(parameter.name, type=_reader(parameter.annotation))
     elif parameter.annotation is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:

@@ -1,6 +1,13 @@
-"""Saving recommenders as Parquet tables and a JSON description. Loading one runs no stored code."""
+"""Saving recommenders as numbered versions that never change, and recording which one is published.
 
-from dataclasses import fields
+A version is a JSON description and Parquet tables, so loading one runs no stored code. Every save makes new
+versions, a name stands for its newest, and both hybrids and the publication refer to versions by number. So no
+later training can alter what was saved, or what is served by default.
+"""
+
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +16,10 @@ from reelwright.models.base import Recommender
 from reelwright.models.baselines import PopularityBaseline, RandomBaseline
 from reelwright.models.content import NeighbourRecommender
 from reelwright.models.factors import FactorModel
-from reelwright.models.hybrids import SwitchingHybrid, WeightedHybrid
+from reelwright.models.hybrids import ItemSwitchingHybrid, NormalizedHybrid, SwitchingHybrid, WeightedHybrid
 from reelwright.models.neural import NeuralModel
 from reelwright.models.recurrent import RecurrentModel
+from reelwright.models.svdpp import SvdppModel
 from reelwright.sources.store import Release, Store
 
 _KINDS = {
@@ -19,67 +27,109 @@ _KINDS = {
     "random": RandomBaseline,
     "neighbours": NeighbourRecommender,
     "factors": FactorModel,
+    "svdpp": SvdppModel,
     "neural": NeuralModel,
     "recurrent": RecurrentModel,
     "weighted": WeightedHybrid,
+    "normalized": NormalizedHybrid,
     "switching": SwitchingHybrid,
+    "item_switching": ItemSwitchingHybrid,
 }
+_DESCRIPTION = re.compile(r"models/([^/]+)/([0-9]+)")
+_PUBLISHED = "published_model"
+
+
+@dataclass(frozen=True)
+class Version:
+    """A saved model, ready to use, with the ratings that it learned from."""
 
+    number: int
+    name: str
+    model: Recommender
+    history: DataFrame
 
-def save_models(release: Release, history: DataFrame, **models: Recommender) -> None:
-    """Write models under their names, and once the ratings that they learned from, which serving needs.
 
-    The members of a hybrid are written too, each once, under their own names.
+def save_models(release: Release, history: DataFrame, **models: Recommender) -> dict[str, int]:
+    """Write a new version of each model, and once the ratings that they learned from. Returns the numbers by name.
+
+    The members of a hybrid become versions too, each once, under their own names.
     """
-    history_name = f"training_ratings/{'-'.join(sorted(_with_members(models)))}"
-    tables = {history_name: history}
-    for name, model in _with_members(models).items():
+    models, first = _with_members(models), max(version_names(release.outputs), default=0) + 1
+    numbers = {name: number for number, name in enumerate(models, first)}
+    tables = {f"training_ratings/{first}": history}
+    for name, model in models.items():
+        if not _DESCRIPTION.fullmatch(output := f"models/{name}/{numbers[name]}"):
+            raise ValueError(f"'{name}' cannot name a model")
         values = {field.name: getattr(model, field.name) for field in fields(model)}
-        members = list(values.pop("models", ()))
+        members = {member: numbers[member] for member in values.pop("models", ())}
         frames = {field: value for field, value in values.items() if isinstance(value, DataFrame)}
-        tables |= {f"models/{name}/{field}": frame for field, frame in frames.items()}
+        tables |= {f"{output}/{field}": frame for field, frame in frames.items()}
         description = {
             "kind": next(kind for kind, model_type in _KINDS.items() if isinstance(model, model_type)),
             "members": members,
             "tables": list(frames),
-            "history": history_name,
+            "history": f"training_ratings/{first}",
             "values": {field: value for field, value in values.items() if field not in frames},
         }
-        release.write_document(f"models/{name}", description)
+        release.write_document(output, description)
     release.write_tables(**tables)
+    return numbers
+
 
+def version_names(outputs: Iterable[str]) -> dict[int, str]:
+    """The name of every version among the outputs of a store, by its number."""
+    return dict(sorted((int(found[2]), found[1]) for found in map(_DESCRIPTION.fullmatch, list(outputs)) if found))
 
-def load_model(store: Store, name: str) -> Recommender:
-    """The model that was saved under ``name``, ready to use."""
-    description = store.document(f"models/{name}")
-    values = description["values"] | {field: store.table(f"models/{name}/{field}") for field in description["tables"]}
+
+def load_version(store: Store, wanted: int | str | None = None) -> Version:
+    """The version with a number, the newest with a name, or by default the published one."""
+    number = _number_of(store, wanted)
+    name = version_names(store)[number]
+    output = f"models/{name}/{number}"
+    description = store.document(output)
+    values = description["values"] | {field: store.table(f"{output}/{field}") for field in description["tables"]}
     if description["members"]:
-        values["models"] = {member: load_model(store, member) for member in description["members"]}
-    return _KINDS[description["kind"]](**values)
+        values["models"] = {member: load_model(store, pinned) for member, pinned in description["members"].items()}
+    return Version(number, name, _KINDS[description["kind"]](**values), store.table(description["history"]))
+
+
+def load_model(store: Store, wanted: int | str | None = None) -> Recommender:
+    """The model of ``load_version``."""
+    return load_version(store, wanted).model
+
+
+def publications(store: Store) -> list[dict]:
+    """The ``model_name``, ``version`` and measures of each publication that was not undone. The last is current."""
+    if _PUBLISHED not in store:
+        return []
+    current = store.document(_PUBLISHED)
+    return [*current.pop("earlier"), current]
 
 
-def load_history(store: Store, name: str) -> DataFrame:
-    """The ratings that the model saved under ``name`` learned from."""
-    return store.table(store.document(f"models/{name}")["history"])
+def record_published(release: Release, name: str, version: int | None, **measures: float) -> None:
+    """Make a version the one that is served by default. A model that is deployed elsewhere has no version."""
+    earlier = publications(release.store)
+    # Confirming the current model is nothing that a rollback should have to undo.
+    if earlier and (earlier[-1]["model_name"], earlier[-1]["version"]) == (name, version):
+        earlier.pop()
+    write_publications(release, [*earlier, {"model_name": name, "version": version, **measures}])
 
 
-def record_published(release: Release, name: str, saved_in: Store | None, **measures: float) -> None:
-    """Make a model the one that is served by default. It is saved in this store, in one inside it, or not at all."""
-    folder = saved_in and saved_in.root.removeprefix(release.store.root).strip("/")
-    release.write_document("published_model", {"model_name": name, "saved_in": folder, **measures})
+def write_publications(release: Release, records: list[dict]) -> None:
+    """Replace the ``publications`` by one or more."""
+    release.write_document(_PUBLISHED, {**records[-1], "earlier": records[:-1]})
 
 
-def find_model(store: Store, name: str | None = None) -> tuple[Store, str]:
-    """Where a model is saved, and its name. It is looked for beside the published one first, which is the default."""
-    published = store.document("published_model") if "published_model" in store else {}
-    if not (name := name or published.get("model_name")):
-        raise MissingInputError(f"{store.root} has no published model; publish one, or name a saved one")
-    folder = published.get("saved_in")
-    for home in [Store(store.spark, f"{store.root}/{folder}"), store] if folder else [store]:
-        is_deployed_elsewhere = folder is None and name == published.get("model_name")
-        if f"models/{name}" in home and not is_deployed_elsewhere:
-            return home, name
-    raise MissingInputError(f"the model '{name}' is not saved in {store.root}")
+def _number_of(store: Store, wanted: int | str | None) -> int:
+    if wanted is None:
+        if not (records := publications(store)):
+            raise MissingInputError(f"{store.root} has no published model; publish one, or name a saved one")
+        wanted, number = records[-1]["model_name"], records[-1]["version"]
+    else:
+        number = max((entry[0] for entry in version_names(store).items() if wanted in entry), default=None)
+    if number is None:
+        raise MissingInputError(f"the model {wanted!r} is not saved in {store.root}")
+    return number
 
 
 def _with_members(models: dict[str, Recommender]) -> dict[str, Recommender]:

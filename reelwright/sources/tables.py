@@ -34,14 +34,14 @@ def read_table(
     raise MissingInputError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_requests(spark: SparkSession, path: str, id_columns: Sequence[str]) -> DataFrame:
-    """Some id columns of a Parquet table or, if the path ends in ``.csv``, of a CSV file with a header."""
+def read_requests(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of ratings from a Parquet table or, if the path ends in ``.csv``, a CSV file with a header."""
     path = str(path)
     if not Files(spark, path).exists(path):
         raise MissingInputError(f"{path} does not exist")
     rows = spark.read.options(**CSV_DIALECT).csv(path) if path.endswith(".csv") else spark.read.parquet(path)
-    require_columns(path, rows.columns, id_columns)
-    return rows.selectExpr(*(f"bigint({column}) AS {column}" for column in id_columns))
+    require_columns(path, rows.columns, columns)
+    return rows.selectExpr(*(f"CAST({column} AS {SCHEMAS['ratings'][column]}) AS {column}" for column in columns))
 
 
 def read_alias_object(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,10 @@
 import pytest
 
-from reelwright.models.base import LIST_COLUMNS
+from reelwright.models.base import LIST_COLUMNS, lists_of
 from reelwright.models.baselines import PopularityBaseline, RandomBaseline
 from reelwright.models.content import NeighbourRecommender
 from reelwright.models.factors import FactorModel
-from reelwright.models.hybrids import SwitchingHybrid, WeightedHybrid
+from reelwright.models.hybrids import ItemSwitchingHybrid, NormalizedHybrid, SwitchingHybrid, WeightedHybrid
 from reelwright.models.persistence import load_model, save_models
 from reelwright.sources.store import Store
 from tests.support import assert_same_rows, frame, rows_of
@@ -49,6 +49,44 @@ def test_hybrid_predictions(members, users, history):
     assert rows_of(switched) == [(1, 12, 4.0, "factor"), (2, 12, 4.0, "text"), (3, 12, 3.0, "text")]
 
 
+def test_searched_weights_favour_the_model_that_lists_the_liked_movies(spark, members):
+    rows = [(name, 1, 100 * side + rank, 1 / rank, rank) for side, name in enumerate(members) for rank in range(1, 21)]
+    lists = frame(spark, "model_name string, user_id bigint, movie_id bigint, score double, rank int", rows)
+    liked = lists.where("model_name = 'text'").selectExpr("user_id", "movie_id", "5D AS rating")
+    assert WeightedHybrid.searched(members, lists, liked, n_trials=9).weights["text"] > 0.9
+
+
+def test_normalized_lists_do_not_depend_on_who_else_is_asked_for(members, users, history):
+    hybrid = NormalizedHybrid.fit(members, history)
+    # The factor scores are 2, 2, 4, 4 and the text scores 0.16, 0.2, 0.64, 0.8.
+    wanted = [(2, 12, (1 + 1 / 4) / 2, 2, 1), (2, 13, (1 / 2 + 3 / 4) / 2, 2, 2)]
+    for asked in (users, users.where("user_id = 2")):
+        assert_same_rows(hybrid.recommend(asked, history).where("user_id = 2"), wanted)
+
+
+def test_a_cold_movie_comes_from_the_second_model(spark, members, users, history):
+    hybrid = ItemSwitchingHybrid.fit(members, history, frame(spark, "movie_id bigint", [(13,)]))
+    lists = rows_of(hybrid.recommend(users.where("user_id = 2"), history), "rank", "movie_id", "score", "used_model")
+    assert lists == [(1, 12, 1.0, "factor"), (2, 13, 0.75, "text")]
+
+
+def test_later_saves_change_no_hybrid(spark, members, users, history, tmp_path):
+    store, cold = Store(spark, tmp_path), frame(spark, "movie_id bigint", [(13,)])
+    hybrids = {
+        "weighted": WeightedHybrid.evenly(members),
+        "switching": SwitchingHybrid(members, min_ratings=2),
+        "normalized": NormalizedHybrid.fit(members, history),
+        "by_item": ItemSwitchingHybrid.fit(members, history, cold),
+    }
+    with store.release() as release:
+        save_models(release, history, **hybrids)
+    with store.release() as release:
+        newer = save_models(release, history.limit(1), **dict.fromkeys(members, PopularityBaseline.fit(history)))
+    assert newer == {"factor": 7, "text": 8} and isinstance(load_model(store, "factor"), PopularityBaseline)
+    reloaded = {name: load_model(Store(spark, tmp_path), name) for name in hybrids}
+    assert_same_rows(*(lists_of(models, users, history, n=2) for models in (reloaded, hybrids)))
+
+
 def test_reloaded_models_recommend_the_same(spark, members, users, history, tmp_path):
     models = {
         "weighted": WeightedHybrid.evenly(members),
