@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelwright.functions.columns import named
-from reelwright.functions.numbers import clip_rating, is_finite
+from reelwright.functions.columns import literal, named
+from reelwright.functions.numbers import clip_rating, comparable, is_finite
 from reelwright.models.base import RatingPredictor
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.partitioning import reshuffled
@@ -24,11 +24,14 @@ class NeighbourRecommender(RatingPredictor):
     """Works from any table of ranked ``neighbours``, by text or by metadata.
 
     Given ``fallback_totals``, the movie totals of some ratings, users without a candidate get the
-    popular fallback list.
+    popular fallback list. A liked movie offers its first ``n_offered`` neighbours. Given a ``threshold``, less
+    similar movies are no neighbours at all.
     """
 
     neighbours: DataFrame
     fallback_totals: DataFrame | None = None
+    n_offered: int = OFFERED_NEIGHBOURS
+    threshold: float | None = None
 
     def recommend(
         self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
@@ -44,7 +47,7 @@ class NeighbourRecommender(RatingPredictor):
         """
         offers = (
             history.where(f"rating >= {RELEVANT_RATING}")
-            .join(self._neighbour_lists(OFFERED_NEIGHBOURS), "movie_id")
+            .join(self._neighbour_lists(self.n_offered), "movie_id")
             .selectExpr("user_id", "rating", "inline(neighbours) AS (movie_id, similarity)")
             .selectExpr(*PAIR, f"similarity * rating / {MAX_RATING}D AS score")
         )
@@ -92,5 +95,8 @@ class NeighbourRecommender(RatingPredictor):
 
     def _neighbour_lists(self, length: int) -> DataFrame:
         """One row per movie, so that ratings are joined first and multiplied afterwards."""
-        nearest = self.neighbours.where(f"rank <= {length}").groupBy("movie_id")
-        return materialize(nearest.agg(*named(neighbours="collect_list(struct(neighbour_id, similarity))")))
+        nearest = self.neighbours.where(f"rank <= {length}")
+        if self.threshold is not None:
+            nearest = nearest.where(f"{comparable('similarity')} >= {literal(self.threshold)}")
+        packed = named(neighbours="collect_list(struct(neighbour_id, similarity))")
+        return materialize(nearest.groupBy("movie_id").agg(*packed))
