@@ -24,7 +24,8 @@ ROUNDED_MEAN = half_even(ratio("rating_sum", "num_ratings"), 2)
 SEGMENTS = ("light", "medium", "heavy")
 _SEGMENT = "CASE WHEN num_ratings <= 10 THEN 'light' WHEN num_ratings <= 50 THEN 'medium' ELSE 'heavy' END"
 
-_POOLED_RATINGS = {
+# The count and the mean of the ratings of a group of movies, from their totals.
+POOLED_RATINGS = {
     "n_ratings": "coalesce(sum(num_ratings), 0)",
     "avg_rating": ratio("sum(rating_sum)", "sum(num_ratings)"),
 }
@@ -162,7 +163,7 @@ def release_year_stats(totals: DataFrame, movies: DataFrame) -> DataFrame:
         .join(totals, "movie_id", "left")
         .selectExpr("num_ratings", "rating_sum", f"{grains} AS (grain, period_start)")
         .groupBy("grain", "period_start")
-        .agg(*named(n_movies="count(*)", **_POOLED_RATINGS))
+        .agg(*named(n_movies="count(*)", **POOLED_RATINGS))
     )
     # Years have four digits, so a grain has at most ten thousand rows.
     place = "row_number() OVER (PARTITION BY grain ORDER BY n_movies DESC, period_start)"
@@ -177,7 +178,7 @@ def genre_statistics(totals: DataFrame, genres: DataFrame) -> DataFrame:
         .groupBy("genre")
         .agg(
             *named(n_movies="count(*)", sole_movies="count_if(size(genres_list) = 1)"),
-            *named(listed_first="count_if(place = 0)", **_POOLED_RATINGS),
+            *named(listed_first="count_if(place = 0)", **POOLED_RATINGS),
         )
     )
     ranked = number_rows(per_genre, ["-n_movies", "genre"], "rank", start=1)
@@ -188,14 +189,14 @@ def genre_statistics(totals: DataFrame, genres: DataFrame) -> DataFrame:
         "sole_movies",
         "n_movies / all_movies AS movie_share",
         "int(rank) AS rank",
-        *_POOLED_RATINGS,
+        *POOLED_RATINGS,
     )
 
 
 def parent_genre_statistics(totals: DataFrame, genres: DataFrame) -> DataFrame:
     """Movies and their pooled ratings per parent genre. A movie counts once under each of its parents."""
     rated = parent_links(genres).join(totals, "movie_id", "left")
-    return rated.groupBy("parent_genre").agg(*named(n_movies="count(*)", **_POOLED_RATINGS))
+    return rated.groupBy("parent_genre").agg(*named(n_movies="count(*)", **POOLED_RATINGS))
 
 
 def summarize(ratings: DataFrame, users: DataFrame, totals: DataFrame, genres: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Statistics of users, movies and genres."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.operators import exploration
+from reelwright.operators import exploration, genre_patterns
 from reelwright.plans.inputs import Inputs
+from reelwright.runtime.scratch import materialize
+
+GENRE_PATTERNS = ("Music", "Fi(lm|ction)", "^(Action|Adventure)$")
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +60,19 @@ def genre_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.genre_statistics(inputs.movie_totals, inputs.genres)
 
 
+def genre_pattern_statistics(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = GENRE_PATTERNS, n_commonest: int = 10
+) -> DataFrame:
+    """Count movies and average their ratings by regular expressions that their genres match wholly or in part.
+
+    The names of the commonest genres are tried as well, taken literally. A repeated pattern counts once.
+    """
+    inputs = Inputs(spark, data_dir)
+    genres = materialize(inputs.genres.select("movie_id", "genres_list"))
+    asked = genre_patterns.patterns_of(patterns, genre_patterns.commonest_genres(genres, n_commonest))
+    return genre_patterns.pattern_statistics(inputs.movie_totals, genres, asked)
+
+
 def genre_taxonomy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll movies and ratings up to the parent genres."""
     inputs = Inputs(spark, data_dir)

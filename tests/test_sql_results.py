@@ -16,7 +16,8 @@ STATED = sorted(QUERIES.keys() & statement_names())
 REPORTS = [
     "activity_distribution", "data_quality_report", "dataset_info", "enrichment_summary", "etl_full_load",
     "evaluate_content_models", "exploration_report", "feature_availability", "feature_correlation",
-    "feature_validation", "hybrid_weight_search", "integrity_checks", "split_overlap_report", "text_similarity_stats",
+    "feature_validation", "genre_pattern_statistics", "hybrid_weight_search", "integrity_checks",
+    "split_overlap_report", "text_similarity_stats", "tune_text_recommender",
 ]
 CASES = [(folder, name) for folder in ("medium_dir", "odd_dir") for name in STATED]
 CASES += [("empty_dir", name) for name in REPORTS]
