@@ -10,7 +10,7 @@ tokens are never shuffled.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from typing import NamedTuple, Self
 
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.arrays import flatten, ranges, to_lists
+from reelwright.functions.arrays import ranges, to_lists
 from reelwright.llm.corpus import whole_text
 from reelwright.llm.kernels import byte_view, cut_bytes, part_sums, small_batches, starts_of
 from reelwright.llm.shared_storage import store
@@ -29,11 +29,13 @@ from reelwright.llm.tokenizing import vocabulary_file
 from reelwright.llm.vocabularies import Vocabulary, open_vocabulary
 
 DEFAULT_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
-# A text's ids under either vocabulary, and how many of them each group takes.
-ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+# A text's ids under either vocabulary, and a byte for each that is 1 where a group ends. All four are binary, which
+# Spark moves and stores several times faster than lists of numbers; ``Aligner.groups`` unpacks them.
+ALIGNMENT = ("a_ids", "a_ends", "b_ids", "b_ends")
 
+_SIZES = ("doc_id", "n_a", "n_b", "n_groups")
 _TALLIES = pa.schema({"a_id": pa.int32(), "b_id": pa.int32(), "count": pa.int64(), "vector": pa.list_(pa.int64())})
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 2 << 20
 # Count vectors travel in slices of this many ids, so that many tasks share the adding.
 _SLICE_IDS = 256
 
@@ -49,6 +51,8 @@ class Aligner:
         paths = map(vocabulary_file, (a_file, b_file), DEFAULT_VOCABULARIES)
         self._files = [(path.suffix, path.read_bytes()) for path in paths]
         self.a_tokens, self.b_tokens = (open_vocabulary(*file).tokens.to_pylist() for file in self._files)
+        self._n_ids = max(len(self.a_tokens), len(self.b_tokens))
+        self._id_type = "<u2" if self._n_ids <= 1 << 16 else "<u4"
 
     @cached_property
     def identity_map(self) -> np.ndarray:
@@ -64,22 +68,22 @@ class Aligner:
         return within_a + sum(in_a[token[cut:]] for token in self.b_tokens for cut in range(1, len(token)))
 
     def align(self, docs: DataFrame) -> DataFrame:
-        """For every row, ``doc_id`` and the ``ALIGNMENT`` of a space followed by its whole text.
+        """For every row: ``doc_id``, ``n_a``, ``n_b``, ``n_groups`` and the ``ALIGNMENT`` of a space and its whole text.
 
-        All four lists are empty if the text is null, empty or not valid UTF-8, or if the tokens of either
+        A text has no tokens if it is null, empty or not valid UTF-8, or if the tokens of either
         vocabulary do not spell it exactly. Repeated rows each give their row, other columns are ignored, and an
         empty table gives none. While a text is aligned, it takes about a hundred times its size in memory.
         """
         # A worker process keeps its copy of a broadcast value, so vocabularies left there serve its later tasks.
         kept = docs.sparkSession.sparkContext.broadcast({"files": self._files})
         spaced = F.concat(F.lit(" "), F.coalesce(F.try_validate_utf8(whole_text()), F.lit("")))
-        schema = ", ".join(["doc_id bigint", *(f"{name} array<int>" for name in ALIGNMENT)])
+        schema = ", ".join([*(f"{name} bigint" for name in _SIZES), *(f"{name} binary" for name in ALIGNMENT)])
         texts = docs.select(F.col("doc_id").cast("bigint"), spaced.alias("text"))
-        return texts.mapInArrow(partial(_align, kept), schema)
+        return texts.mapInArrow(partial(_align, kept, self._id_type), schema)
 
     def count_links(self, aligned: DataFrame) -> DataFrame:
         """Every linked pair of ``a_id`` and ``b_id`` in all the aligned texts, with its ``count``."""
-        tally = partial(_tally_links, self.identity_map)
+        tally = partial(_tally_links, self.identity_map, self._id_type)
         schema = "a_id int, b_id int, count bigint, vector array<bigint>"
         tallies = store(aligned.select(*ALIGNMENT).mapInArrow(tally, schema))
         irregular = tallies.where("vector IS NULL").groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
@@ -102,28 +106,44 @@ class Aligner:
             raise ValueError("these are not the link counts of these vocabularies")
         known = _LinkCounts(self.identity_map, len(self.b_tokens), *map(np.asarray, table.columns))
 
-        @F.arrow_udf("n_best bigint, count_sum bigint")
-        def measure(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-            a, b, (_, starts) = _last_ids(a_ids, a_sizes), _last_ids(b_ids, b_sizes), flatten(a_sizes)
-            found = known.look_up(a, b)
-            sums = [part_sums(found == known.highest[b], starts), part_sums(found, starts)]
+        def measure(a: _Side, b: _Side) -> pa.Array:
+            found, starts = known.look_up(a.linked, b.linked), a.closers.searchsorted(a.starts)
+            sums = [part_sums(found == known.highest[b.linked], starts), part_sums(found, starts)]
             return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
-        return measure(*ALIGNMENT)
+        return self._derive("n_best bigint, count_sum bigint", measure)
+
+    def groups(self) -> Column:
+        """The groups of an aligned text in order, each with its ids of ``a`` and of ``b``."""
+
+        def nest(a: _Side, b: _Side) -> pa.Array:
+            lists = [_as_lists(side.ids.astype(np.int32), np.append(0, side.closers + 1)) for side in (a, b)]
+            return _as_lists(pa.StructArray.from_arrays(lists, ["a", "b"]), a.closers.searchsorted(a.starts))
+
+        return self._derive("array<struct<a: array<int>, b: array<int>>>", nest)
 
     def notation(self) -> Column:
         """The groups of an aligned text in the form ``a1,a2|b1;a3|b2,b3``; empty if it has none."""
-        n_ids = max(len(self.a_tokens), len(self.b_tokens))
+        spellings = pa.array([f"{number}{ending}" for ending in (",", "|", ";", "") for number in range(self._n_ids)])
+        return self._derive("string", partial(_write_groups, spellings))
+
+    def _derive(self, result_type: str, work: Callable[..., pa.Array]) -> Column:
+        id_type = self._id_type
+
+        @F.arrow_udf(result_type)
+        def unpack_and_work(a_ids: pa.Array, a_ends: pa.Array, b_ids: pa.Array, b_ends: pa.Array) -> pa.Array:
+            return work(_Side(a_ids, a_ends, id_type), _Side(b_ids, b_ends, id_type))
 
-        @F.arrow_udf("string")
-        def write(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            numbers = pa.array(np.arange(n_ids)).cast(pa.string())
-            ended = [pc.binary_join_element_wise(numbers, ending, "") for ending in (",", "|", ";", "")]
-            spellings = pa.concat_arrays(ended)
-            for columns in batches:
-                yield _write_groups(spellings, n_ids, *columns)
+        return unpack_and_work(*ALIGNMENT)
 
-        return write(*ALIGNMENT)
+
+class _Side:
+    """One side of some aligned texts: all ``ids``, where each text ``starts``, and the ``closers`` of the groups."""
+
+    def __init__(self, ids: pa.Array, ends: pa.Array, id_type: str):
+        self.ids, (flags, self.starts) = byte_view(ids)[0].view(id_type), byte_view(ends)
+        self.closers = np.flatnonzero(flags.view(bool))
+        self.linked = self.ids[self.closers].astype(np.int64)
 
 
 class _Tokens(NamedTuple):
@@ -135,6 +155,8 @@ class _Tokens(NamedTuple):
 
     def only(self, is_kept: np.ndarray) -> Self:
         """Leave the other texts without tokens."""
+        if is_kept.all():
+            return self
         sizes = np.diff(self.starts)
         mask = np.repeat(is_kept, sizes)
         return _Tokens(self.ids[mask], self.lengths[mask], starts_of(sizes * is_kept))
@@ -158,16 +180,19 @@ class _LinkCounts:
         return counts
 
 
-def _align(kept: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(kept: Broadcast, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if "opened" not in kept.value:
         kept.value["opened"] = [open_vocabulary(*file) for file in kept.value["files"]]
     for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
         texts = batch["text"].cast(pa.large_binary())
         (a, a_spells), (b, b_spells) = (_tokenize(vocabulary, texts) for vocabulary in kept.value["opened"])
         is_aligned = a_spells & b_spells & (np.asarray(pc.binary_length(texts)) > 1)
-        sides = a.only(is_aligned), b.only(is_aligned)
-        lists = [_as_lists(side.ids, side.starts) for side in sides] + _group_sizes(sides)
-        yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", *ALIGNMENT])
+        a, b = a.only(is_aligned), b.only(is_aligned)
+        a_ends, b_ends = _group_ends(a, b)
+        sizes = [np.diff(a.starts), np.diff(b.starts), part_sums(a_ends, a.starts)]
+        parts = [(a.ids.astype(id_type), a), (a_ends, a), (b.ids.astype(id_type), b), (b_ends, b)]
+        packed = [cut_bytes(part.view(np.uint8), side.starts * part.itemsize).cast(pa.binary()) for part, side in parts]
+        yield pa.record_batch([batch["doc_id"], *sizes, *packed], [*_SIZES, *ALIGNMENT])
 
 
 def _tokenize(vocabulary: Vocabulary, texts: pa.Array) -> tuple[_Tokens, np.ndarray]:
@@ -177,22 +202,21 @@ def _tokenize(vocabulary: Vocabulary, texts: pa.Array) -> tuple[_Tokens, np.ndar
     return _Tokens(ids, np.diff(offsets), starts), np.asarray(pc.equal(cut_bytes(data, offsets[starts]), texts))
 
 
-def _group_sizes(sides: tuple[_Tokens, _Tokens]) -> list[pa.Array]:
+def _group_ends(*sides: _Tokens) -> list[np.ndarray]:
     """Both sides spell the same bytes and end every text together, so all texts can be cut at once."""
     ends = [np.cumsum(side.lengths) for side in sides]
     n_ending = np.zeros(sides[0].lengths.sum() + 1, np.int8)
     for offsets in ends:
         n_ending[offsets] += 1
-    closers = [np.flatnonzero(n_ending[offsets] == 2) for offsets in ends]
-    return [_as_lists(np.diff(last, prepend=-1), last.searchsorted(side.starts)) for last, side in zip(closers, sides)]
+    return [n_ending[offsets] == len(sides) for offsets in ends]
 
 
-def _tally_links(identity_map: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_links(identity_map: np.ndarray, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts: the slices of its ``vector``, each with its first id, and a row for each irregular pair."""
     vector = np.zeros(-(-len(identity_map) // _SLICE_IDS) * _SLICE_IDS, np.int64)
     pairs, counts = np.empty((2, 0), np.int64)
     for batch in batches:
-        a, b = _last_ids(batch["a_ids"], batch["a_sizes"]), _last_ids(batch["b_ids"], batch["b_sizes"])
+        a, b = (_Side(batch[f"{side}_ids"], batch[f"{side}_ends"], id_type).linked for side in "ab")
         is_regular = identity_map[a] == b
         vector += np.bincount(a[is_regular], minlength=len(vector))
         new_pairs, new_counts = np.unique(_pack(a[~is_regular], b[~is_regular]), return_counts=True)
@@ -206,13 +230,12 @@ def _tally_links(identity_map: np.ndarray, batches: Iterator[pa.RecordBatch]) ->
     yield pa.record_batch([pairs >> 32, pairs & 0xFFFFFFFF, counts, no_slice], _TALLIES.names).cast(_TALLIES)
 
 
-def _write_groups(spellings: pa.Array, n_ids: int, *alignment: pa.Array) -> pa.Array:
+def _write_groups(spellings: pa.Array, a: _Side, b: _Side) -> pa.Array:
     """``spellings`` has all ids four times: followed by a comma, a bar, a semicolon and nothing."""
-    values, (a_starts, b_starts, *_) = zip(*map(flatten, alignment))
-    a_ids, b_ids, a_sizes, b_sizes = map(np.asarray, values)
-    groups, texts = starts_of(a_sizes + b_sizes), a_starts.astype(np.int64) + b_starts
+    a_sizes, b_sizes, n_ids = np.diff(a.closers, prepend=-1), np.diff(b.closers, prepend=-1), len(spellings) // 4
+    groups, texts = starts_of(a_sizes + b_sizes), a.starts + b.starts
     bars, codes = groups[:-1] + a_sizes, np.empty(groups[-1], np.int32)
-    codes[ranges(groups[:-1], a_sizes)], codes[ranges(bars, b_sizes)] = a_ids, b_ids
+    codes[ranges(groups[:-1], a_sizes)], codes[ranges(bars, b_sizes)] = a.ids, b.ids
     codes[bars - 1] += n_ids
     codes[groups[1:] - 1] += 2 * n_ids
     codes[np.unique(texts)[1:] - 1] += n_ids
@@ -220,14 +243,9 @@ def _write_groups(spellings: pa.Array, n_ids: int, *alignment: pa.Array) -> pa.A
     return cut_bytes(data, offsets[texts]).cast(pa.string())
 
 
-def _last_ids(ids: pa.Array, sizes: pa.Array) -> np.ndarray:
-    """One side of every link of some aligned texts."""
-    return np.asarray(flatten(ids)[0])[np.cumsum(flatten(sizes)[0], dtype=np.int64) - 1]
-
-
 def _pack(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) << 32 | b
 
 
-def _as_lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(starts.astype(np.int32), values.astype(np.int32, copy=False))
+def _as_lists(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(starts.astype(np.int32), values)

@@ -117,10 +117,10 @@ def token_alignment(
     described = {"agreement": aligner.agreement(aligner.count_links(aligned)), "notation": aligner.notation()}
     return aligned.withColumns(described).selectExpr(
         "doc_id",
-        "bigint(size(a_ids)) AS n_a",
-        "bigint(size(b_ids)) AS n_b",
-        "bigint(size(a_sizes)) AS n_groups",
-        "bigint(size(a_sizes)) AS n_links",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_groups AS n_links",
         "agreement.*",
         "if(notation = '', '', sha2(notation, 256)) AS groups_sha256",
     )

@@ -19,23 +19,28 @@ from reelwright.llm.kernels import as_bytes, byte_view, cut_bytes, starts_of
 _WORDS_PER_CALL = 256
 _MEMO_BYTES = 64 << 20
 
+# Takes distinct words and returns the list of ids of each.
+WordEncoding = Callable[[pa.Array], pa.Array]
+
 
 class WordMemo:
     """The ids of the words met so far. Once it outgrows its bound, it starts again from the latest words."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int = _MEMO_BYTES):
+        self._max_bytes = max_bytes
         self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.int32()))
 
-    def encode(self, data: np.ndarray, cuts: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, data: np.ndarray, cuts: np.ndarray, text_starts: np.ndarray, encode_words: WordEncoding
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words between the ``cuts`` of some bytes, and where each text starts among those ids."""
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, starts = flatten(self._look_up(words.dictionary))
+        ids, starts = flatten(self._look_up(words.dictionary, encode_words))
         codes = np.asarray(words.indices)
         sizes = np.diff(starts)[codes]
         return np.asarray(ids)[ranges(starts[codes], sizes)], starts_of(sizes)[cuts.searchsorted(text_starts)]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    def _look_up(self, words: pa.Array, encode_words: WordEncoding) -> pa.Array:
         """The ids of distinct words. As they are far fewer than the known ones, the hash table is built of them."""
         places, rows = pc.index_in(self._known_words, value_set=words), np.full(len(words), -1)
         rows[np.asarray(places.drop_null())] = np.flatnonzero(places.is_valid())
@@ -43,8 +48,8 @@ class WordMemo:
         rows[missing] = len(self._known_words) + np.arange(len(missing))
         new_words = words.take(missing)
         all_words = pa.concat_arrays([self._known_words, new_words])
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        ids, fits = all_ids.take(rows), all_words.nbytes + all_ids.nbytes <= _MEMO_BYTES
+        all_ids = pa.concat_arrays([self._known_ids, encode_words(new_words)])
+        ids, fits = all_ids.take(rows), all_words.nbytes + all_ids.nbytes <= self._max_bytes
         self._known_words, self._known_ids = (all_words, all_ids) if fits else (words, ids)
         return ids
 
@@ -57,7 +62,7 @@ class Encoder:
     of each word are looked up in a memo. Any other vocabulary is handed whole texts.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False):
+    def __init__(self, definition: str, special_as_text: bool = False, memo_bytes: int = _MEMO_BYTES):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -65,7 +70,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         self._token_bytes = _token_sizes(json.loads(definition))
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(memo_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts end to end, and where each text starts among them, with the end appended."""
@@ -78,7 +83,7 @@ class Encoder:
         is_cut[spaces[_ends_word(data, spaces)]] = True
         marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[marks[(data[marks] | 0x20) - ord("a") < 26] + 1] = True
-        return self._memo.encode(data, np.flatnonzero(is_cut), text_starts)
+        return self._memo.encode(data, np.flatnonzero(is_cut), text_starts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Join words wherever the tokenizer will cut them apart again, which halves its cost per word."""

@@ -16,6 +16,8 @@ from reelwright.llm.tokenizing import Encoder, WordMemo
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
+# A task holds two vocabularies, so each gets half the usual memo.
+_MEMO_BYTES = 32 << 20
 
 
 class Vocabulary(ABC):
@@ -42,7 +44,7 @@ class ByteLevelVocabulary(Vocabulary):
         spelled = {entries[entry]: bytes(map(byte_of.get, entry)) for entry in entries if byte_of.keys() >= set(entry)}
         spelled |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         self.tokens = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
-        self._encoder = Encoder(content.decode(), special_as_text=True)
+        self._encoder = Encoder(content.decode(), special_as_text=True, memo_bytes=_MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._encoder.encode(texts)
@@ -56,7 +58,7 @@ class PieceVocabulary(Vocabulary):
         pieces = list(map(self._bytes_of, range(self._model.get_piece_size())))
         self.tokens = pa.array(pieces, pa.large_binary())
         self._spans_words = any(re.search(b"[^ ] ", piece) for piece in pieces)
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(_MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = byte_view(pc.replace_substring(texts, _SPACE_MARK, " "))
@@ -67,7 +69,7 @@ class PieceVocabulary(Vocabulary):
             # A final space stays with its word, because the model makes nothing of an empty one.
             is_cut[text_starts[1:] - 1] = False
         is_cut[text_starts] = True
-        return self._memo.encode(data, np.flatnonzero(is_cut), text_starts)
+        return self._memo.encode(data, np.flatnonzero(is_cut), text_starts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The model adds the leading space itself."""

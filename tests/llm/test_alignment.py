@@ -114,13 +114,13 @@ def test_links_that_another_corpus_lacks_add_nothing(spark):
 
 
 def test_the_vocabularies_can_change_sides(spark):
-    docs = documents(spark, [(1, prose(1, 50))])
-    swapped = Aligner(*reversed(paths())).align(docs)
-    assert swapped.select("doc_id", "b_ids", "a_ids", "b_sizes", "a_sizes").first() == Aligner().align(docs).first()
+    texts, swapped = [prose(1, 50), None, prose(2, 5)], Aligner(*reversed(paths()))
+    found = swapped.align(documents(spark, enumerate(texts))).select("doc_id", swapped.groups())
+    assert [[(a, b) for b, a in groups] for _, groups in sorted(found.collect())] == list(map(plain_groups, texts))
 
 
 def test_invalid_bytes_and_an_empty_table(spark, tmp_path):
     broken = standard_aligner().align(spark.sql("SELECT 1L AS doc_id, string(x'61FF62') AS text"))
-    assert broken.collect() == [(1, [], [], [], [])]
+    assert broken.collect() == [(1, 0, 0, 0, b"", b"", b"", b"")]
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.token_alignment(spark, str(tmp_path)).isEmpty()
