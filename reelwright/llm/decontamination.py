@@ -1,46 +1,56 @@
 """Benchmark items in documents, found despite a few edited words.
 
 An item that may suffer ``k`` edits is cut into ``k + 1`` pieces, of which any such occurrence leaves one
-intact. An Aho-Corasick automaton finds the pieces, and Myers' bit-parallel algorithm measures the edit
-distance around each hit. Words are compared without case, and whatever is neither letter nor digit only
-separates them. The items are stored in blocks of bounded size that every task reads in turn, so documents
-are never shuffled and a benchmark of any size fits.
+intact. The pieces are found by their hashes, and Myers' bit-parallel algorithm measures the edit distance around
+each hit. Words are compared by their 64-bit hashes and without case; whatever is neither letter nor digit only
+separates them.
+
+The benchmark is indexed once, into sorted arrays in files of bounded size that tasks memory-map. A text is split
+and hashed once however many files there are, and documents are never shuffled.
 """
 
-import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Hashable, Iterator, Sequence
+from functools import partial
+from itertools import chain
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.arrays import ranges
 from reelwright.llm.corpus import whole_text
-from reelwright.llm.kernels import as_bytes
+from reelwright.llm.kernels import as_bytes, byte_view, digests, extend_hashes, scramble, slices_of, starts_of
+from reelwright.llm.shared_storage import MappedFiles
 from reelwright.operators.partitioning import deal_groups
-from reelwright.runtime.array_files import map_arrays, shared_folder, write_arrays
+from reelwright.runtime.array_files import shared_folder, write_arrays
 
 # Kana and Han characters, which are written without spaces and so count as a word each.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
-_MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()})
+_MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64(), "item_words": pa.int32()})
+# A longer piece is looked up by this many of its first words.
+_KEY_WORDS = 8
+_BYTES_AT_ONCE = 4 << 20
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, min_words: int = 5, block_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, ``n_items``, their ``min_distance`` and ``matches``.
 
     An item (``item_id``, ``text``) matches if some passage of the document can be turned into it by inserting,
-    deleting or replacing at most ``error_rate`` of the item's words, rounded down. Each match gives the item,
-    the fewest edits, and the number of words up to the end of the first such passage. Items of fewer than
-    ``min_words`` words, null and empty ones included, prove no leak and match nothing; nor does a null text.
-    Repeated documents each get their row, and repeated items count once.
+    deleting or replacing at most ``error_rate`` of the item's words, rounded down; so a short item must occur word
+    for word. Each match gives the item, the fewest edits, the number of words up to the end of the first such
+    passage, and the item's length, by which a caller can discount short ones.
+
+    Items and texts without a word, null and empty ones included, match nothing. Repeated documents each get their
+    row, repeated items count once, and an empty table gives no rows. While a text is searched, it takes about
+    twenty-five times its size in memory.
     """
-    found = docs.select("doc_id", _matches(benchmark, error_rate, min_words, block_bytes).alias("matches"))
+    found = docs.select("doc_id", _matches(benchmark, error_rate, block_bytes).alias("matches"))
     return found.selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",
@@ -51,10 +61,10 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, min_words: int = 5, block_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.15, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return docs.where(F.size(_matches(benchmark, error_rate, min_words, block_bytes)) == 0)
+    return docs.where(F.size(_matches(benchmark, error_rate, block_bytes)) == 0)
 
 
 def plain_words(text: bytes) -> list[str]:
@@ -62,13 +72,13 @@ def plain_words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").casefold())
 
 
-def closest_passage(item: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
+def closest_passage(item: Sequence[Hashable], words: Sequence[Hashable]) -> tuple[int, int]:
     """The least edit distance between an item and any passage of ``words``, and where the first such one ends.
 
     One column of the distance table is held as two bit vectors, which mark where it rises and where it falls
     (Myers, "A fast bit-vector algorithm for approximate string matching", 1999).
     """
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for place, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << place
     everywhere, last = (1 << len(item)) - 1, len(item) - 1
@@ -84,82 +94,100 @@ def closest_passage(item: Sequence[str], words: Sequence[str]) -> tuple[int, int
     return best
 
 
-class _ItemIndex:
-    """The pieces of one block of items."""
-
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, error_rate: float, min_words: int):
-        self._items, pieces = [], defaultdict(list)
-        for item_id, words in zip(item_ids.to_pylist(), map(plain_words, as_bytes(texts))):
-            if len(words) >= max(1, min_words):
-                budget = math.floor(round(error_rate * len(words), 9))
-                for first, end in pairwise(len(words) * piece // (budget + 1) for piece in range(budget + 2)):
-                    pieces[_spaced(words[first:end])].append((len(self._items), end))
-                self._items.append((item_id, words, budget))
-        self._automaton = ahocorasick.Automaton()
-        for piece, places in pieces.items():
-            self._automaton.add_word(piece, places)
-        self._automaton.make_automaton()
-
-    def matches(self, text: bytes) -> Iterator[tuple[int | None, int, int]]:
-        words = plain_words(text)
-        for number, guesses in self._likely_starts(words).items():
-            item_id, item, budget = self._items[number]
-            found = []
-            for first, end in _merged((start - budget, start + len(item) + budget) for start in sorted(guesses)):
-                distance, length = closest_passage(item, words[first:end])
-                found.append((distance, first + length))
-            if min(found)[0] <= budget:
-                yield item_id, *min(found)
+class _HashedTexts:
+    """The ``words`` of some texts end to end as hashes, and where each text ``starts`` among them."""
+
+    def __init__(self, texts: pa.Array):
+        words = list(map(plain_words, as_bytes(texts)))
+        coded = pa.array(list(chain.from_iterable(words)), pa.large_string()).dictionary_encode()
+        self.words = digests(as_bytes(coded.dictionary))[np.asarray(coded.indices)]
+        self.starts = starts_of(list(map(len, words)))
+        self._runs = [scramble(self.words)]
 
-    def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
-        """For each item with a piece in the text, the words at which it would start if it were unedited."""
-        starts, text = defaultdict(set), _spaced(words)
-        n_read = n_words = 0
-        for place, pieces in self._automaton.iter(text) if self._items else ():
-            n_read, n_words = place, n_words + text.count(" ", n_read, place)
-            for number, end in pieces:
-                starts[number].add(n_words - end)
-        return starts
+    def runs(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` words from each place on."""
+        while len(self._runs) < length:
+            self._runs.append(extend_hashes(self._runs[-1][:-1], self.words[len(self._runs) :]))
+        return self._runs[length - 1]
 
 
-def _matches(benchmark: DataFrame, error_rate: float, min_words: int, block_bytes: int) -> Column:
+def _matches(benchmark: DataFrame, error_rate: float, block_bytes: int) -> Column:
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
     folder = shared_folder(benchmark.sparkSession, "benchmark")
-    blocks = _store_items(benchmark, folder, block_bytes)
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
+    n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    numbered = items.withColumn("block", F.expr(f"int(pmod(xxhash64(item_id, text), {n_blocks}))"))
+    write = partial(_write_index, folder, error_rate)
+    written = deal_groups(numbered, "block", n_blocks).applyInArrow(lambda block: write(block), "name string")
+    names = [name for (name,) in written.collect()]
 
-    @F.arrow_udf("array<struct<item_id: bigint, distance: int, end_word: bigint>>")
+    @F.arrow_udf("array<struct<item_id: bigint, distance: int, end_word: bigint, item_words: int>>")
     def match_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        loaded, index = None, None
-        for texts in map(as_bytes, batches):
-            found = [[] for _ in texts]
-            for block in blocks:
-                if block != loaded:
-                    items = map_arrays(f"{folder}/{block}")
-                    loaded, index = block, _ItemIndex(items["item_id"], items["text"], error_rate, min_words)
-                for matches, text in zip(found, texts):
-                    matches.extend(index.matches(text))
+        indexes = MappedFiles(folder)
+        for batch in batches:
+            found = [[] for _ in range(len(batch))]
+            for some in slices_of(byte_view(batch)[1], _BYTES_AT_ONCE):
+                texts = _HashedTexts(batch[some])
+                for text_no, *match in chain.from_iterable(_search(indexes[name], texts) for name in names):
+                    found[some.start + text_no].append(tuple(match))
             yield pa.array(found, pa.list_(_MATCH))
 
     return F.sort_array(match_items(whole_text()))
 
 
-def _store_items(benchmark: DataFrame, folder: str, block_bytes: int) -> list[str]:
-    """Write the distinct items in blocks of about ``block_bytes`` and return the names of the files."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-
-    def write(block: pa.Table) -> pa.Table:
-        distinct = block.group_by(["item_id", "text"]).aggregate([])
-        columns = {name: distinct[name].combine_chunks() for name in distinct.column_names}
-        return pa.table({"name": [write_arrays(folder, **columns)]})
-
-    numbered = items.withColumn("block", F.expr(f"int(pmod(xxhash64(item_id, text), {n_blocks}))"))
-    return [name for (name,) in deal_groups(numbered, "block", n_blocks).applyInArrow(write, "name string").collect()]
-
-
-def _spaced(words: Sequence[str]) -> str:
-    return f" {' '.join(words)} "
+def _write_index(folder: str, error_rate: float, block: pa.Table) -> pa.Table:
+    """Write some items with their pieces sorted by key, and a ``sieve`` that marks the low bits of all keys."""
+    items = _HashedTexts(block["text"].combine_chunks())
+    sizes = np.diff(items.starts)
+    budgets = np.floor(np.round(error_rate * sizes, 9)).astype(np.int64)
+    n_pieces = np.minimum(budgets + 1, sizes)
+    owners, turns = np.repeat(np.arange(len(sizes)), n_pieces), ranges(0, n_pieces)
+    firsts, ends = (sizes[owners] * turn // n_pieces[owners] for turn in (turns, turns + 1))
+
+    lengths, keys = np.minimum(ends - firsts, _KEY_WORDS), np.empty(len(owners), np.uint64)
+    for length in np.unique(lengths):
+        keys[lengths == length] = items.runs(length)[(items.starts[owners] + firsts)[lengths == length]]
+    sieve = np.zeros(16 << len(keys).bit_length(), np.uint8)
+    sieve[keys & (len(sieve) - 1)] = 1
+    order = np.argsort(keys)
+    pieces = {"keys": keys[order], "owners": owners[order], "firsts": firsts[order], "lengths": np.unique(lengths)}
+    whole = {"ids": block["item_id"].combine_chunks(), "words": items.words, "starts": items.starts, "budgets": budgets}
+    return pa.table({"name": [write_arrays(folder, sieve=sieve, **pieces, **whole)]})
+
+
+def _search(index: dict[str, pa.Array], texts: _HashedTexts) -> Iterator[tuple]:
+    """The number of a text and the fields of a match, for every item of one index file that the text holds."""
+    item_words, item_starts, budgets = (np.asarray(index[name]) for name in ("words", "starts", "budgets"))
+    for text_no, likely_starts in _likely_starts(index, texts):
+        words = texts.words[texts.starts[text_no] : texts.starts[text_no + 1]]
+        for item_no, guesses in likely_starts.items():
+            item, budget = item_words[item_starts[item_no] : item_starts[item_no + 1]].tolist(), int(budgets[item_no])
+            found = []
+            for first, end in _merged((start - budget, start + len(item) + budget) for start in sorted(guesses)):
+                distance, length = closest_passage(item, words[first:end].tolist())
+                found.append((distance, first + length))
+            if min(found)[0] <= budget:
+                yield text_no, index["ids"][item_no].as_py(), *min(found), len(item)
+
+
+def _likely_starts(index: dict[str, pa.Array], texts: _HashedTexts) -> Iterator[tuple[int, dict[int, set[int]]]]:
+    """For each text with a piece in it, the words at which each such item would start if it were unedited."""
+    keys, owners, firsts, sieve = (np.asarray(index[name]) for name in ("keys", "owners", "firsts", "sieve"))
+    hits = defaultdict(list)
+    for runs in map(texts.runs, index["lengths"].to_pylist()):
+        places = np.flatnonzero(sieve[runs.view(np.int64) & (len(sieve) - 1)])
+        lows, highs = (keys.searchsorted(runs[places], side) for side in ("left", "right"))
+        text_nos = texts.starts.searchsorted(places, "right") - 1
+        located = np.column_stack([text_nos, places - texts.starts[text_nos], lows, highs])
+        for text_no, *hit in located[lows < highs].tolist():
+            hits[text_no].append(hit)
+    for text_no, own_hits in hits.items():
+        starts = defaultdict(set)
+        for place, low, high in own_hits:
+            for item_no, first in zip(owners[low:high].tolist(), firsts[low:high].tolist()):
+                starts[item_no].add(place - first)
+        yield text_no, starts
 
 
 def _merged(windows: Iterator[tuple[int, int]]) -> list[list[int]]:

@@ -29,6 +29,7 @@ def test_bit_parallel_distance_equals_the_full_table(item, words):
 def test_matches_equal_brute_force_over_several_blocks(spark):
     chance = random.Random(1)
     items = [(number, chance.choices("abcdef", k=chance.randint(5, 70))) for number in range(12)]
+    items += [(12, ["x"]), (13, ["a", "y"]), (14, list("abc"))]
 
     def damaged(words):
         words = list(words)
@@ -38,8 +39,8 @@ def test_matches_equal_brute_force_over_several_blocks(spark):
         return chance.choices("abcdef", k=chance.randrange(9)) + words
 
     texts = [damaged(chance.choice(items)[1]) + damaged(chance.choice(items)[1]) for _ in range(120)]
-    measured = [(n, i, *distance_table(item, text)) for n, text in enumerate(texts) for i, item in items]
-    wanted = Counter(match for match in measured if match[2] <= len(items[match[1]][1]) * 15 // 100)
+    measured = [(n, i, *distance_table(item, text), len(item)) for n, text in enumerate(texts) for i, item in items]
+    wanted = Counter(match for match in measured if match[2] <= match[4] * 15 // 100)
     assert 100 < len(wanted) and max(match[2] for match in wanted) > 5
 
     benchmark = frame(spark, ITEMS, [(number, " ".join(words)) for number, words in items * 2])
@@ -48,11 +49,11 @@ def test_matches_equal_brute_force_over_several_blocks(spark):
 
 
 def test_case_and_punctuation_hide_no_item_and_odd_rows_stay(spark):
-    item = prose(1, 30)
+    item, short = prose(1, 30), "Who discovered polonium first?"
     unspaced = "吾輩は猫である名前はまだ無い"
-    benchmark = frame(spark, ITEMS, [(None, item), (2, None), (3, ""), (4, "x"), (5, unspaced)])
+    benchmark = frame(spark, ITEMS, [(None, item), (2, None), (3, ""), (4, "?!"), (5, unspaced), (6, short)])
     leaking = [(1, f"{prose(2, 50)}\n{item.upper().replace(' ', '!! | ')}"), (None, item)]
-    leaking += [(2, "「吾輩は猫である。名前はまだない」")]
+    leaking += [(2, "「吾輩は猫である。名前はまだない」"), (3, f"{prose(3, 9)} {short} {prose(4, 9)}")]
     docs = documents(spark, leaking + odd_rows())
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
@@ -66,6 +67,13 @@ def test_verbatim_items_in_the_sample_corpus_are_found_and_little_else(spark, me
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
 
 
+def test_without_a_budget_a_long_item_must_occur_whole(spark):
+    item = prose(1, 40)
+    docs = documents(spark, [(1, f"{prose(2, 9)} {item}"), (2, item.rpartition(" ")[0])])
+    leaks = find_leaks(docs, frame(spark, ITEMS, [(1, item)]), error_rate=0)
+    assert tally(leaks, "doc_id", "contaminated") == {(1, True): 1, (2, False): 1}
+
+
 def test_empty_tables_leak_nothing(spark):
     assert tally(find_leaks(documents(spark, [(1, "a")]), frame(spark, ITEMS, [])), "contaminated") == {(False,): 1}
     assert find_leaks(documents(spark, []), frame(spark, ITEMS, [(1, prose(1, 9))])).isEmpty()
