@@ -1,8 +1,8 @@
-"""Finding credentials in text: a broad pattern proposes candidates, and a random forest removes the false ones.
+"""Finding credentials in text: broad patterns propose candidates, and a random forest removes the false ones.
 
-The forest learns from labelled findings. It sees a candidate's length, its transitions between kinds of
-characters, how much of it dictionary words cover, the path of its document and the words next to it. The
-whole scan consists of Spark SQL functions, and only candidates are shuffled, never texts.
+The forest learns from labelled findings. It sees a candidate's length, its transitions between characters, how much
+of it dictionary words cover, the path of its document and the words next to it. The whole scan consists of Spark SQL
+functions, and only candidates are shuffled, never texts.
 """
 
 from dataclasses import dataclass
@@ -11,55 +11,23 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.columns import literal, named
-from reelwright.llm.corpus import ROW_KEY, row_key, whole_text
+from reelwright.llm.corpus import whole_text
 from reelwright.llm.forest import Forest
+from reelwright.llm.secret_candidates import CONTEXT_CHARS, find_candidates
+from reelwright.llm.secret_features import FEATURES, Language, learn_evidence, with_features
 from reelwright.llm.shared_storage import store
-from reelwright.operators.partitioning import reshuffled
 from reelwright.operators.ranking import among_first
 
-# Sixteen or more characters of the alphabets that keys and tokens are written in.
-CANDIDATE = "[A-Za-z0-9_+/-]{16,}+={0,2}"
-CONTEXT_CHARS = 40
-# Parts of paths, by what they say about a file.
-PATH_HINTS = {
-    "in_settings": "config|settings|secret|credential|deploy|[.]env",
-    "in_samples": "test|example|sample|fixture|readme|docs/",
-    "in_manifest": "lock|checksum|changelog|manifest|[.]sum|[.]log",
-}
-# Words that announce a credential, and words that announce a harmless identifier.
-SECRET_WORDS = "secret|token|passw|pwd|key|credential|auth|bearer"
-HARMLESS_WORDS = r"commit|checksum|sha[0-9]|md5|hash|digest|uuid|etag|revision|integrity|example|(\b|_)id\b"
-_SHORTEST_WORD, _LONGEST_WORD = 4, 12
 _TRAINING_TASKS = 8
 
 
-def _count(pattern: str) -> str:
-    return f"regexp_count(candidate, {literal(pattern)})"
-
-
-_ROW_FEATURES = {
-    "n_chars": "length(candidate)",
-    "transitions": f"{_count('[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+')} / length(candidate)",
-    "case_transitions": f"{_count('[a-z][A-Z]')} / length(candidate)",
-    "digit_transitions": f"{_count('[0-9][a-zA-Z]')} / length(candidate)",
-    "self_transitions": f"{_count(r'(.)(?=\1)')} / length(candidate)",
-    "n_separators": _count("[_/-]"),
-    **{name: f"int(lower(path) RLIKE {literal(pattern)})" for name, pattern in PATH_HINTS.items()},
-    "is_assigned": f"int(before RLIKE {literal(r'''[=:]\s*["']?$''')})",
-    "secret_word_before": f"int(lower(before) RLIKE {literal(rf'({SECRET_WORDS})\w*\W*$')})",
-    "secret_word_near": f"int(lower(before || ' ' || after) RLIKE {literal(SECRET_WORDS)})",
-    "harmless_word_near": f"int(lower(before || ' ' || after) RLIKE {literal(HARMLESS_WORDS)})",
-}
-FEATURES = [*_ROW_FEATURES, "dictionary_coverage"]
-
-
 @dataclass(frozen=True)
 class SecretScanner:
-    """A trained forest, and the bounded ``dictionary`` that its coverage feature was measured with."""
+    """A trained forest, with the ``language`` and the ``evidence`` of words that its features were measured by."""
 
     forest: Forest
-    dictionary: DataFrame
+    language: Language
+    evidence: list[float]
 
     @classmethod
     def fit(
@@ -67,18 +35,17 @@ class SecretScanner:
         findings: DataFrame,
         prose: DataFrame,
         max_findings: int = 100_000,
-        dictionary_words: int = 50_000,
         n_trees: int = 40,
         max_depth: int = 8,
         seed: int = 42,
     ) -> Self:
         """Learn ``is_secret`` from findings: a ``candidate``, the text ``before`` and ``after`` it, and its ``path``.
 
-        A repeatable sample of at most ``max_findings`` is used. Repeated findings count once, those without a
-        candidate or a label are ignored, and other nulls read as empty. The dictionary is the ``dictionary_words``
-        most frequent words in all of the ``text`` of ``prose``.
+        A repeatable sample of at most ``max_findings`` is used. Half of it gives the evidence of words and the other
+        half trains the forest, which so learns how far that evidence holds for findings that it has not come from.
+        Repeated findings count once, those without a candidate or a label are ignored, and other nulls read as
+        empty. The dictionary and the letter pairs come from all of the ``text`` of ``prose``.
         """
-        dictionary = _first(_word_counts(prose), ["-count", "word"], dictionary_words).select("word")
         usable = findings.where("length(candidate) > 0 AND is_secret IS NOT NULL").select(
             "candidate",
             F.right(whole_text("before"), F.lit(CONTEXT_CHARS)).alias("before"),
@@ -86,81 +53,27 @@ class SecretScanner:
             whole_text("path").alias("path"),
             F.col("is_secret").cast("boolean"),
         )
-        sample = _first(usable.distinct().withColumn("draw", F.xxhash64(F.lit(seed), "*")), ["draw"], max_findings)
+        drawn = store(usable.distinct().withColumn("draw", F.xxhash64(F.lit(seed), "*")))
+        sample = store(drawn.where(among_first(drawn, ["draw"], max_findings, drawn.count())))
+        language, evidence = Language.of(prose), learn_evidence(sample.where("draw % 2 = 0"))
+        examples = store(with_features(sample.where("draw % 2 != 0"), language, evidence))
         # Bagging draws by partition and place, so both are fixed.
-        dealt = store(with_features(sample, dictionary)).repartition(_TRAINING_TASKS, "draw")
-        forest = Forest.fit(dealt.sortWithinPartitions("draw"), FEATURES, "is_secret", n_trees, max_depth, seed)
-        return cls(forest, dictionary)
+        dealt = examples.repartition(_TRAINING_TASKS, "draw").sortWithinPartitions("draw")
+        return cls(Forest.fit(dealt, FEATURES, "is_secret", n_trees, max_depth, seed), language, evidence)
 
     def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add to findings without nulls the forest's ``probability``, and whether it is ``reported``."""
-        scored = with_features(findings, self.dictionary).withColumn("probability", self.forest.probability())
+        measured = store(with_features(findings, self.language, self.evidence))
+        scored = measured.withColumn("probability", self.forest.probability())
         return scored.drop(*FEATURES).withColumn("reported", F.col("probability") >= threshold)
 
     def scan(self, docs: DataFrame, path_column: str = "source", threshold: float = 0.5) -> DataFrame:
         """For each candidate in the whole texts: ``doc_id``, ``start``, ``length``, ``probability``, ``is_secret``.
 
         ``start`` counts characters from 1, as ``substring`` does; the candidate itself is not repeated, so that
-        the report is safe to pass on. Null and empty texts have no rows, a null path is empty, and rows that
-        agree in id, text and path are reported once.
+        the report is safe to pass on. Null and empty texts and an empty table have no rows, a null path is empty, and
+        rows that agree in id, text and path are reported once. A text takes a few times its size in memory.
         """
         judged = self.judge(store(find_candidates(docs, path_column)), threshold)
         length, verdict = "length(candidate) AS length", "reported AS is_secret"
         return judged.selectExpr("doc_id", "start", length, "probability", verdict)
-
-
-def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """Every match of ``CANDIDATE`` with its ``doc_id`` and ``start``, as an unlabelled finding."""
-    parts = docs.select(
-        "doc_id",
-        *row_key(path_column),
-        whole_text(path_column).alias("path"),
-        F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0).alias("matches"),
-        F.split(whole_text(), CANDIDATE).alias("gaps"),
-    )
-    finding = (
-        f"struct(place, candidate, right(gaps[place], {CONTEXT_CHARS}) AS before,"
-        f" left(gaps[place + 1], {CONTEXT_CHARS}) AS after, length(gaps[place]) AS gap)"
-    )
-    found = parts.selectExpr("* EXCEPT (matches, gaps)", f"inline(transform(matches, (candidate, place) -> {finding}))")
-    in_text = f"OVER (PARTITION BY {', '.join(ROW_KEY)} ORDER BY place)"
-    once = found.withColumn("previous", F.expr(f"lag(place) {in_text}")).where("NOT previous <=> place")
-    start = f"sum(gap + length(candidate)) {in_text} - length(candidate) + 1 AS start"
-    return once.selectExpr("doc_id", start, "candidate", "before", "after", "path")
-
-
-def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the ``FEATURES``. Coverage is worked out once for each distinct candidate."""
-    digest = F.xxhash64("candidate").alias("_candidate")
-    distinct = findings.select("candidate").distinct().select(digest, "candidate")
-    # A run of letters is cut after 63 so that a bit mask can mark its covered ones.
-    letter_runs = "regexp_extract_all(lower(candidate), '[a-z]{1,63}', 0)"
-    runs = distinct.selectExpr("_candidate", f"posexplode({letter_runs}) AS (run_no, run)")
-    pieces = (
-        runs.where(f"length(run) >= {_SHORTEST_WORD}")
-        .selectExpr("*", f"explode(sequence(0, length(run) - {_SHORTEST_WORD})) AS skip")
-        .selectExpr("*", f"explode(sequence({_SHORTEST_WORD}, least({_LONGEST_WORD}, length(run) - skip))) AS size")
-        .withColumn("word", F.expr("substring(run, skip + 1, size)"))
-    )
-    covered = (
-        pieces.join(F.broadcast(dictionary), "word", "left_semi")
-        .groupBy("_candidate", "run_no")
-        .agg(*named(letters="bit_count(bit_or(shiftleft(shiftleft(1L, size) - 1, skip)))"))
-        .groupBy("_candidate")
-        .agg(F.sum("letters").alias("_covered"))
-    )
-    joined = findings.select("*", digest).join(reshuffled(covered), "_candidate", "left")
-    features = named(**_ROW_FEATURES, dictionary_coverage="nvl(_covered, 0) / length(candidate)")
-    return joined.select(*findings.columns, *features)
-
-
-def _word_counts(prose: DataFrame) -> DataFrame:
-    pattern = rf"(?<![\p{{L}}0-9])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![\p{{L}}0-9])"
-    words = prose.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(pattern), 0)).alias("word"))
-    return words.groupBy(F.lower("word").alias("word")).count()
-
-
-def _first(rows: DataFrame, order: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows, stored. A plain limit would send that many from every task to a single one."""
-    stored = store(rows)
-    return store(stored.where(among_first(stored, order, n, stored.count())))

@@ -1,14 +1,20 @@
 """Every key, token and password here is made up for the test from random characters."""
 
+import math
 import random
 import re
 import string
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 
 from reelwright.errors import MissingInputError
-from reelwright.llm.secret_scan import SecretScanner, with_features
+from reelwright.llm.forest import Forest
+from reelwright.llm.secret_candidates import find_candidates
+from reelwright.llm.secret_features import Language, learn_evidence, with_features
+from reelwright.llm.secret_scan import SecretScanner
 from tests.llm.support import documents, odd_rows, prose, tally
 from tests.support import frame
 
@@ -52,7 +58,7 @@ def test_held_out_findings_are_told_apart(spark, scanner):
 
 def test_candidates_are_located_in_odd_rows_without_python(spark, scanner):
     many = " é😀 ".join(value for value, *_ in findings(3, 2000))
-    rows = [*odd_rows(), (1, many), (1, many), (None, "A1" * 100_000 + "==="), (2, "a" * 15)]
+    rows = [*odd_rows(), (1, many), (1, many), (None, "A1" * 100_000 + "=="), (2, "a" * 15)]
     report = scanner.scan(documents(spark, [(*row, None) for row in rows], DOCUMENTS))
     pattern = re.compile(r"[\w+/-]{16,}=?=?", re.ASCII)
     matches = ((doc_id, match) for doc_id, text in set(rows) for match in pattern.finditer(text or ""))
@@ -62,12 +68,50 @@ def test_candidates_are_located_in_odd_rows_without_python(spark, scanner):
     assert scanner.scan(documents(spark, [], DOCUMENTS)).isEmpty()
 
 
+def test_assigned_values_of_any_length_and_alphabet_are_candidates(spark):
+    wanted = {
+        'é password = "k3!#$&@ x" and pin:42; ok': ["k3!#$&@ x", "42"],
+        "url='postgres://app:s3cr3t@host/db' http://a.b/c": ["s3cr3t"],
+        'VERY_LONG_SETTING_NAME="é"': ["VERY_LONG_SETTING_NAME", "é"],
+        'note: "use 0123456789abcdefg here"': ["0123456789abcdefg"],
+        "-----BEGIN EC PRIVATE KEY-----\nAb+/\r\n  cD==\n-----END EC PRIVATE KEY-----": ["Ab+/\r\n  cD=="],
+        'a = "" or b = "unclosed\nc:': [],
+    }
+    texts = list(wanted)
+    found = find_candidates(documents(spark, [(*row, None) for row in enumerate(texts)], DOCUMENTS)).collect()
+    assert [[row.candidate for row in sorted(found) if row.doc_id == n] for n in range(6)] == list(wanted.values())
+    for row in found:
+        text, first = texts[row.doc_id], row.start - 1
+        assert text[first:].startswith(row.candidate + row.after) and row.before == text[:first][-40:]
+
+
 def test_features_of_a_worked_example(spark):
-    finding = frame(spark, FINDINGS, [("MyPassword_77wordsx", 'db_key = "', '" commit', "docs/setup.md", False)])
-    row = with_features(finding, frame(spark, "word string", zip(["pass", "sword", "word", "words"]))).first()
-    assert (row.n_chars, row.transitions, row.dictionary_coverage) == (19, 7 / 19, 13 / 19)
-    assert (row.is_assigned, row.secret_word_before, row.harmless_word_near) == (1, 1, 1)
-    assert (row.in_samples, row.in_settings) == (1, 0)
+    labelled = [("x", "dbKey=", "", "etc/a", True), ("x", "see ", " commit", "docs/b", False)] * 4
+    language = Language.of(documents(spark, [(1, "Pass sword word words")]))
+    finding = frame(spark, FINDINGS, [("MyPassword_77wordsx", 'new_key = "', '" commit', "docs/setup.md", False)])
+    row = with_features(finding, language, learn_evidence(frame(spark, FINDINGS, labelled))).first()
+    assert (row.n_chars, row.transitions, row.dictionary_coverage, row.is_assigned) == (19, 7 / 19, 13 / 19, 1)
+    assert (row.nearest_max, row.name_min, row.nearby_min, row.path_min, row.path_max) == (0.693, 0, -0.693, -0.693, 0)
+
+    scores = dict(zip((a + b for a in string.ascii_lowercase for b in string.ascii_lowercase), language.pair_scores))
+    assert scores["wo"] == pytest.approx(math.log(3.5 / 16))
+    pairs = re.findall("(?=([a-z]{2}))", "mypassword_77wordsx")
+    assert row.pair_likelihood == pytest.approx(sum(map(scores.get, pairs)) / len(pairs))
+
+
+def test_the_dictionary_holds_every_word(spark):
+    words = spark.range(100_000, 160_000).selectExpr("translate(id * 100000001, '0123456789', 'abcdefghij') AS text")
+    assert Language.of(words).dictionary.count() == 60_000
+
+
+def test_the_sql_forest_gives_the_probabilities_of_mllib(spark):
+    examples = spark.range(0, 600, 1, 2).selectExpr("id % 17 AS a", "id % 31 / 7 AS b", "a + b + id % 5 > 12 AS is_high")
+    forest = Forest.fit(examples, ["a", "b"], "is_high", n_trees=7, max_depth=4, seed=1)
+    assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(examples)
+    classifier = RandomForestClassifier(numTrees=7, maxDepth=4, minInstancesPerNode=3, seed=1)
+    scored = classifier.fit(assembled.selectExpr("features", "double(is_high) AS label")).transform(assembled)
+    by_sql, by_mllib = zip(*scored.select(forest.probability(), "probability").collect())
+    assert len(set(by_sql)) > 10 and by_sql == pytest.approx([chances[1] for chances in by_mllib])
 
 
 def test_training_needs_both_labels(spark):
