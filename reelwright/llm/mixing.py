@@ -22,8 +22,12 @@ from reelwright.llm.kernels import starts_of
 from reelwright.llm.shared_storage import store
 from reelwright.operators.partitioning import MAX_TASKS
 from reelwright.operators.ranking import total_before
+from reelwright.sources.schemas import require_columns
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
+# Where a piece of a document stands in a mixture: its shard, its block's slot there, and its first word's place.
+MIXTURE_ORDER = ["mix_shard", "mix_slot", "mix_place"]
+_SPACED_WORDS = f"regexp_extract_all(row.text, {literal(WORD + r'[\x20\x09-\x0D]*')}, 0)"
 _SLOTS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint, n_used bigint"
 
 
@@ -69,12 +73,31 @@ class Mixture:
         uses = self.spans.groupBy(*ROW_KEY, "position", "size", "epoch").agg(
             *named(taken="sum(n_words)", spans="sort_array(collect_list(struct(first_word, n_words)))")
         )
-        words = f"regexp_extract_all(row.text, {literal(WORD + r'[\x20\x09-\x0D]*')}, 0)"
         cut = "flatten(transform(spans, span -> slice(words, int(span.first_word + 1), int(span.n_words))))"
-        text = F.expr(f"if(taken = size, row.text, array_join(transform(array({words}), words -> {cut})[0], ''))")
+        partial = f"array_join(transform(array({_SPACED_WORDS}), words -> {cut})[0], '')"
+        text = F.expr(f"if(taken = size, row.text, {partial})")
         used = self._rows().join(uses, ROW_KEY)
         return used.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def pieces(self) -> DataFrame:
+        """The mixture as rows of ``docs`` with the ``MIXTURE_ORDER``: a document once for every block that it is in.
+
+        ``text`` holds the document's words in that block, with the white space after each. In that order, the rows
+        spell the ``blocks`` word for word. Earlier columns of those names are replaced.
+        """
+        uses = self.spans.groupBy(*ROW_KEY, "position", "size").agg(
+            *named(shortest="min(n_words)", spans="collect_list(struct(shard, slot, place, first_word, n_words))")
+        )
+        part = "array_join(slice(words, int(span.first_word + 1), int(span.n_words)), '')"
+        cut = f"transform(spans, span -> struct(span, if(span.n_words = size, row.text, {part}) AS text))"
+        split_once = f"transform(array(if(shortest = size, NULL, {_SPACED_WORDS})), words -> {cut})[0]"
+        rest = F.col("row").withField("text", F.lit("")).alias("rest")
+        parts = self._rows().join(uses, ROW_KEY).select(rest, F.expr(split_once).alias("parts"))
+        whole = F.col("rest").withField("text", F.col("text"))
+        for name, field in zip(MIXTURE_ORDER, ("shard", "slot", "place")):
+            whole = whole.withField(name, F.col("span")[field])
+        return parts.select("rest", F.inline("parts")).select(whole.alias("row")).select("row.*")
+
     def _rows(self) -> DataFrame:
         return keyed_rows(self.docs, "source").dropDuplicates(ROW_KEY)
 
@@ -96,8 +119,10 @@ def mix_sources(
     source's last one and its last draw.
 
     Null is a source like any other. A null text has no words and is never taken, and repeated rows are
-    documents of their own. Like the weights, one size per source is held where the job is started.
+    documents of their own. An empty table gives an empty mixture. Like the weights, one size per source is held
+    where the job is started. A text that is cut into blocks takes about fifteen times its size in memory.
     """
+    require_columns("the documents", docs.columns, ["source"])
     spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
     measured = store(docs.select("doc_id", F.col("source").cast("string"), size, *row_key("source")))

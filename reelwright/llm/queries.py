@@ -1,6 +1,7 @@
 """The corpus operators with their standard settings, applied to the tables of a data folder."""
 
 import zlib
+from collections.abc import Sequence
 from itertools import cycle, islice, pairwise
 
 import numpy as np
@@ -167,12 +168,12 @@ def standard_mixture(docs: DataFrame) -> Mixture:
     return mix_sources(docs, lambda sources: list(islice(cycle(SOURCE_WEIGHTS), len(sources))), 1.5, max_epochs=2)
 
 
-def write_and_verify_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
+def write_and_verify_tokens(docs: DataFrame, output_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Write a token store, a temporary one without a folder, and read it back with each document's ``ids_crc32``."""
     path = output_dir or scratch_path(docs.sparkSession, "tokens")
-    write_tokens(docs, path)
+    write_tokens(docs, path, order=order)
     stored = read_tokens(docs.sparkSession, path)
-    return stored.select("doc_id", "start", "n_tokens", _checksum(stored["ids"]).alias("ids_crc32"), "ids")
+    return stored.select("doc_id", "start", "n_tokens", _checksum(stored["ids"]).alias("ids_crc32"), "ids", *order)
 
 
 def _checksum(ids: Column) -> Column:

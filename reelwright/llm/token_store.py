@@ -1,12 +1,12 @@
-"""Token ids in ORC files, in the order of their documents' ids.
+"""Token ids in ORC files, in the order of their documents' ids or in another given one.
 
-A store is a folder with two tables. ``tokens`` has one row per document and one file per range of ids.
+A store is a folder with two tables. ``tokens`` has one row per document and one file per range of that order.
 ORC packs the ids by integer run-length encoding into stripes, which Spark reads in parallel; its row
 indexes and Bloom filters on ``doc_id`` let a filtered read skip stripes and row groups. ``shards`` tells
 how many ids precede each file. It is written last, so a store without it is unfinished.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.llm.corpus import ROW_KEY, keyed_texts
+from reelwright.llm.corpus import ROW_KEY, row_key, whole_text
 from reelwright.llm.kernels import small_batches
 from reelwright.llm.tokenizing import Encoder, vocabulary_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
-_TOKENS, _SHARDS = f"{_ENCODED}, shard int", "shard int, first_token bigint"
+_SHARDS = "shard int, first_token bigint"
 _ORC_OPTIONS = {
     "compression": "zstd",
     # The file version whose run-length encoding has the delta and bit-packed forms.
@@ -36,7 +36,12 @@ _BYTES_AT_ONCE = 4 << 20
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 2, stripe_bytes: int = 16 << 20
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str | None = None,
+    end_id: int = 2,
+    stripe_bytes: int = 16 << 20,
+    order: Sequence[str] = (),
 ) -> None:
     """Encode every whole text, append ``end_id``, and write a new store at ``path``.
 
@@ -44,7 +49,8 @@ def write_tokens(
     ``DEFAULT_VOCABULARY`` in the folder that the environment variable TOKENIZER_DIR names. A null text is
     empty and gives the end id alone; bytes that are not UTF-8 read as U+FFFD. Every row is written: rows
     with equal ids follow each other in a fixed order, and rows without one come last. An empty table gives
-    an empty store.
+    an empty store. Whole-number columns named in ``order`` sort the rows ahead of their ids, and are stored too.
+    While a text is encoded, it takes about fifty times its size in memory.
     """
     spark, definition = docs.sparkSession, vocabulary_file(tokenizer_file, DEFAULT_VOCABULARY).read_text("utf-8")
     # A worker process keeps its copy of a broadcast value, so an encoder left there serves its later tasks.
@@ -59,15 +65,19 @@ def write_tokens(
             ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
             lists = pa.ListArray.from_arrays(starts.astype(np.int32), ids)
             places = {"offset": n_written + starts[:-1], "n_tokens": np.diff(starts)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **places, "ids": lists})
+            carried = {name: batch[name] for name in order}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **places, "ids": lists, **carried})
             n_written += len(ids)
 
-    in_order = keyed_texts(docs).repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    encoded = in_order.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(encode, _ENCODED)
+    numbers = [F.col(name).cast("bigint") for name in ("doc_id", *order)]
+    keyed = docs.select(*numbers, whole_text().alias("text"), *row_key())
+    in_order = keyed.repartitionByRange(*order, *ROW_KEY).sortWithinPartitions(*order, *ROW_KEY)
+    schema = ", ".join([_ENCODED, *(f"`{name}` bigint" for name in order)])
+    encoded = in_order.select(*numbers, F.make_valid_utf8("text").alias("text")).mapInArrow(encode, schema)
     writer = encoded.withColumn("shard", F.spark_partition_id()).write
     writer.options(**_ORC_OPTIONS).option("orc.stripe.size", stripe_bytes).orc(f"{path}/tokens")
 
-    written = spark.read.schema(_TOKENS).orc(f"{path}/tokens")
+    written = spark.read.schema("shard int, n_tokens bigint").orc(f"{path}/tokens")
     sizes = dict(sorted(written.groupBy("shard").sum("n_tokens").collect()))
     firsts = list(accumulate(sizes.values(), initial=0))[:-1]
     shards = pa.table({"shard": pa.array(list(sizes), pa.int32()), "first_token": pa.array(firsts, pa.int64())})
@@ -75,11 +85,11 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """A store's documents: ``doc_id``, ``start`` (the ids before it), ``n_tokens`` and ``ids``.
+    """A store's documents: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``ids`` and any order columns.
 
     A filter on ``doc_id`` reaches the files' indexes, and ``ids`` is read only if it is selected.
     """
     # One short row per file.
     shards = F.broadcast(spark.read.schema(_SHARDS).orc(f"{path}/shards"))
-    tokens = spark.read.schema(_TOKENS).orc(f"{path}/tokens")
-    return tokens.join(shards, "shard").selectExpr("doc_id", "first_token + offset AS start", "n_tokens", "ids")
+    tokens = spark.read.orc(f"{path}/tokens").join(shards, "shard")
+    return tokens.selectExpr("doc_id", "first_token + offset AS start", "* EXCEPT (doc_id, first_token, offset, shard)")
