@@ -3,6 +3,8 @@
 Run it as ``spark-submit corpus_pipeline.py <data folder> <new token folder>``. The data folder holds
 ``documents.parquet`` and ``benchmark.parquet``. Every stage's result is written to the shared folder as Parquet
 and read from there by the next, so a lost executor costs at most a part of one stage.
+
+Every stage reads whole texts of any length, keeps all other columns until the last, and gives no rows for none.
 """
 
 import argparse
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import read_corpus_table, use_small_batches
 from reelwright.llm.decontamination import drop_contaminated
+from reelwright.llm.mixing import MIXTURE_ORDER
 from reelwright.llm.queries import standard_mixture, write_and_verify_tokens
 from reelwright.llm.repetition import drop_repetitive
 from reelwright.llm.shared_storage import store
@@ -20,33 +23,49 @@ from reelwright.runtime.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive, which includes null and empty ones."""
+    """Drop the documents that are too short or too repetitive, which includes null and empty ones.
+
+    Each row is judged alone, so repeated rows and rows without an id stay or go like any other.
+    """
     use_small_batches(spark)
     return drop_repetitive(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: the one with the smallest id."""
+    """Keep one row of each group of copies and near copies: the one with the smallest id.
+
+    Repeated rows are copies, and so are all null, empty and wordless texts. A missing id counts as the largest.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark. An empty benchmark drops none."""
+    """Drop the documents that contain an item of the benchmark. An empty benchmark drops none.
+
+    Null and empty texts stay, and each of repeated rows is judged alone.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, cut to the blocks drawn, kept, or repeated."""
-    mixed = standard_mixture(docs).documents()
+    """Bring the sources to their weights: a row for each document in each drawn block, with the ``MIXTURE_ORDER``.
+
+    Null, empty and wordless texts fill no block and go. Null is a source, and repeated rows are documents of their own.
+    """
+    mixed = standard_mixture(docs).pieces()
     if "n_chars" not in mixed.columns:
         return mixed
     return mixed.withColumn("n_chars", F.length("text").cast(mixed.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row's token ids as ORC and return them as read back. A repeated document is written each time."""
+    """Write every row's token ids as ORC in the order of the mixture, and return them as read back.
+
+    Rows that were not mixed go by their ids. A repeated row is written each time, and a null or empty text gives the
+    end id alone.
+    """
     use_small_batches(spark)
-    return write_and_verify_tokens(docs, output_dir)
+    return write_and_verify_tokens(docs, output_dir, MIXTURE_ORDER if set(MIXTURE_ORDER) <= set(docs.columns) else ())
 
 
 STAGES = [
