@@ -1,11 +1,15 @@
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from reelwright.llm.mixing import MIXTURE_ORDER, mix_sources
 from reelwright.llm.shared_storage import store
+from reelwright.llm.token_store import DEFAULT_VOCABULARY, read_tokens
+from reelwright.llm.tokenizing import vocabulary_file
 from tests.llm.support import documents, edited, odd_rows, prose, tally, words_of
 from tests.support import arrow_table
 
@@ -17,14 +21,14 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     item, clean = prose(-1.5, 30), [(number, prose(number, 2000 if number == 2 else 300)) for number in range(30)]
     planted = [(100, "spam and eggs " * 40), (101, clean[1][1]), (102, edited(clean[2][1], 1, 1))]
     planted += [(103, f"{prose(103, 80)} {edited(item, 1, 2)} {prose(104, 80)}")]
-    texts = clean + planted + odd_rows()[:-1]
+    texts = clean + planted + odd_rows()
     rows = [(*row, ["web", "books", None][place % 3], None) for place, row in enumerate(texts)]
     pq.write_table(arrow_table("item_id bigint, text string", [(1, item)]), tmp_path / "benchmark.parquet")
 
     tables = [documents(spark, rows, SCHEMA)]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(store(stage(spark, tables[-1], str(tmp_path))))
-    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
+    assert all(table.drop(*MIXTURE_ORDER).dtypes == tables[0].dtypes for table in tables[:-1])
     ids = [Counter(doc_id for (doc_id,) in tally(table, "doc_id").elements()) for table in tables]
     assert ids[0] - ids[1] == Counter([100, 9001, 9002, 9003, 9004, 9005, None])
     assert ids[1] - ids[2] == Counter([101, 102, 9008])
@@ -36,6 +40,21 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert tables[4].where("NOT n_chars <=> length(text)").isEmpty()
 
 
+def test_the_token_files_spell_the_drawn_blocks_in_their_order(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(n, prose(n, n * 7 % 90), "books" if n % 3 else "web", None) for n in range(400)], SCHEMA)
+    mixture = mix_sources(docs, {"web": 3, "books": 2}, block_words=16, shard_blocks=300)
+    monkeypatch.setattr(corpus_pipeline, "standard_mixture", lambda docs: mixture)
+    corpus_pipeline.encode(spark, store(corpus_pipeline.mix(spark, docs, "")), "", f"{tmp_path}/tokens")
+
+    decode, blocks = Tokenizer.from_file(str(vocabulary_file(None, DEFAULT_VOCABULARY))).decode, defaultdict(list)
+    for row in read_tokens(spark, f"{tmp_path}/tokens").orderBy("start").collect():
+        blocks[row.mix_shard, row.mix_slot] += words_of(decode(row.ids[:-1]))
+    drawn = sorted(mixture.blocks().collect())
+    assert list(blocks.items()) == [((block.shard, block.slot), block.words) for block in drawn]
+    sizes, from_web = Counter(block.shard for block in drawn), Counter(b.shard for b in drawn if b.source == "web")
+    assert [from_web[shard] / size for shard, size in sizes.items()] == pytest.approx([0.6] * 4, abs=0.1)
+
+
 def test_an_empty_corpus_gives_an_empty_store(spark, tmp_path):
     pq.write_table(arrow_table(SCHEMA, []), tmp_path / "documents.parquet")
     pq.write_table(arrow_table("item_id bigint, text string", []), tmp_path / "benchmark.parquet")
