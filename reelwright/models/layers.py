@@ -11,6 +11,7 @@ from reelwright.functions.arrays import add_rows, chunks, to_matrix
 
 # Layers are stored and merged as rows of this many weights.
 _ROW_WIDTH = 4096
+_MIN_STEPS = 16
 
 Layers = Mapping[str, np.ndarray]
 
@@ -66,6 +67,15 @@ def shuffled_batches(examples: np.ndarray, batch_size: int, rng: np.random.Gener
     return (order[chunk] for chunk in chunks(len(order), batch_size))
 
 
+def network_batches(examples: np.ndarray, batch_size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """``shuffled_batches``, made smaller in a small shard.
+
+    Layers are averaged over the shards, so they move only as far in a pass as each shard takes them. With too few
+    steps per shard, the same examples would teach them more slowly the more shards they are cut into.
+    """
+    return shuffled_batches(examples, min(batch_size, math.ceil(len(examples) / _MIN_STEPS)), rng)
+
+
 def descend_rows(embeddings: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
     """A gradient step on embedding rows, damped for rows that fill much of the batch so they cannot overshoot."""
     _, row_of_example, repeats = np.unique(rows, return_inverse=True, return_counts=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from reelwright.functions.arrays import chunks, sigmoid
 from reelwright.functions.columns import literal
 from reelwright.models.base import RatingPredictor
-from reelwright.models.layers import Adam, Layers, Layout, descend_rows, shuffled_batches
+from reelwright.models.layers import Adam, Layers, Layout, descend_rows, network_batches
 from reelwright.models.learner import NETWORK, DescentLearner, Shard, scattered_rows
 from reelwright.models.retrieval import best_unseen, score_pairs
 from reelwright.models.training import Measures, Trainer, Weights
@@ -69,7 +69,7 @@ class NeuralLearner(DescentLearner):
 
     def descend(self, shard: Shard, rng: np.random.Generator) -> None:
         optimiser = Adam(self.layout, shard.weights[NETWORK], self.learning_rate)
-        for batch in shuffled_batches(np.flatnonzero(~shard.columns["is_held_out"]), self.batch_size, rng):
+        for batch in network_batches(np.flatnonzero(~shard.columns["is_held_out"]), self.batch_size, rng):
             self.learn_from(shard, batch, optimiser)
 
     def updated_rows(self, shard: Shard, table: str) -> np.ndarray:

@@ -9,10 +9,12 @@ from reelwright.functions.arrays import sigmoid
 from reelwright.models import training
 from reelwright.models.factors import FactorLearner, FactorModel, FactorSettings
 from reelwright.models.learner import Shard, scattered_rows
-from reelwright.models.neural import NeuralLearner, score_all
-from reelwright.models.recurrent import RecurrentLearner
+from reelwright.models.neural import RATING_LEARNER, NeuralLearner, score_all
+from reelwright.models.recurrent import RecurrentLearner, RecurrentModel
 from reelwright.models.training import Trainer
 from reelwright.operators.evaluation import rating_errors
+from reelwright.operators.sequences import sequence_steps
+from reelwright.plans.inputs import Inputs
 from reelwright.runtime.array_files import mounted_path, shared_folder
 from reelwright.runtime.scratch import materialize
 from tests.support import frame, rows_of
@@ -71,6 +73,34 @@ def test_the_factor_model_is_the_same_on_few_and_on_many_shards(spark):
     assert np.allclose(*([vector for _, vector in rows_of(model.movies)] for model in (few, many)), atol=1e-3)
 
 
+def test_the_neural_model_learns_as_fast_on_48_shards_as_on_8(spark, medium_dir):
+    held_out = "pmod(xxhash64(user_id, movie_id), 5) = 0 AS is_held_out"
+    ratings = Inputs(spark, medium_dir).ratings
+    examples = materialize(ratings.selectExpr("user_id", "movie_id", "float((rating - 0.5) / 4.5) AS target", held_out))
+    n_examples, n_held_out = examples.selectExpr("count(*)", "count_if(is_held_out)").first()
+
+    def errors(n_shards: int) -> list[float]:
+        trainer = Trainer(examples, [RATING_LEARNER], "user_id", shard_examples=n_examples // n_shards + 1)
+        return [(sums["held_out_squares"] / n_held_out) ** 0.5 for sums in trainer.learning_curves([3, 6]).values()]
+
+    few = errors(8)
+    assert max(few) < 0.8 and errors(48) == pytest.approx(few, rel=0.01)
+
+
+def test_the_recurrent_model_is_as_good_on_48_shards_as_on_8(spark, medium_dir):
+    steps = materialize(sequence_steps(Inputs(spark, medium_dir).ratings))
+    visible = steps.where("place < seq_length").selectExpr("* EXCEPT (seq_length)", "seq_length - 1 AS seq_length")
+    movies, n_samples = steps.select("movie_id").distinct(), visible.where("place > 1").count()
+
+    def surprise(n_shards: int) -> float:
+        model = RecurrentModel.fit(visible, movies, RecurrentLearner(32, 48, 1), 3, 2, n_samples // n_shards + 1)
+        chances = model.next_movies(visible, seen=visible.limit(0), n=1000)
+        hidden = chances.join(steps.where("place = seq_length"), ["user_id", "movie_id"])
+        return hidden.selectExpr("avg(-ln(probability))").first()[0]
+
+    assert surprise(48) == pytest.approx(surprise(8), rel=0.002)
+
+
 def test_no_task_of_a_grid_holds_all_examples(spark):
     ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
     trainer = Trainer(ratings, [FactorLearner(2, 0.1, 3.0, seed) for seed in range(27)], group="user_id")
