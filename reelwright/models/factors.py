@@ -12,7 +12,7 @@ from reelwright.functions.columns import literal
 from reelwright.functions.numbers import clip_rating
 from reelwright.models.base import RatingPredictor
 from reelwright.models.learner import Learner, Shard, padded_batches, scattered_rows
-from reelwright.models.retrieval import best_unseen_bounded, score_pairs
+from reelwright.models.retrieval import FACTOR_LENGTH, best_unseen_bounded, score_pairs
 from reelwright.models.training import SHARD_EXAMPLES, Trainer
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.ranking import top_overall
@@ -65,11 +65,10 @@ class FactorModel(RatingPredictor):
         self, users: DataFrame, history: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = True
     ) -> DataFrame:
         """The movies with the highest predicted rating. Users unknown to the model get none."""
-        length = "sqrt(aggregate(slice(vector, 2, size(vector)), 0D, (total, value) -> total + value * value))"
         tastes = self.users.join(users, "user_id", "left_semi")
         lists = best_unseen_bounded(
-            tastes.selectExpr("*", f"array(vector[0], 1D, {length}) AS point"),
-            self.movies.selectExpr("*", f"array(1D, vector[0], {length}) AS point", "vector[0] AS promise"),
+            tastes.selectExpr("*", f"array(vector[0], 1D, {FACTOR_LENGTH}) AS point"),
+            self.movies.selectExpr("*", f"array(1D, vector[0], {FACTOR_LENGTH}) AS point", "vector[0] AS promise"),
             history if exclude_seen else history.limit(0),
             score_all,
             n,

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from reelwright.functions.arrays import chunks, flatten, log_sum_exp, sigmoid, to_lists, to_matrix
 from reelwright.functions.columns import named, ordered_list
 from reelwright.models.base import Recommender
-from reelwright.models.layers import Adam, Layers, Layout, descend_rows, shuffled_batches
+from reelwright.models.layers import Adam, Layers, Layout, descend_rows, network_batches
 from reelwright.models.learner import NETWORK, DescentLearner, Shard, scattered_rows
-from reelwright.models.retrieval import likeliest_unseen
+from reelwright.models.retrieval import FACTOR_LENGTH, best_unseen_bounded, with_probabilities
 from reelwright.models.training import Measures, Trainer
 from reelwright.operators.cleaning import PAIR
 from reelwright.operators.partitioning import reshuffled, spread_by
@@ -70,7 +70,7 @@ class RecurrentLearner(DescentLearner):
 
     def descend(self, shard: Shard, rng: np.random.Generator) -> None:
         optimiser = Adam(self.layout, shard.weights[NETWORK], self.learning_rate)
-        for batch in shuffled_batches(np.flatnonzero(~shard.columns["is_held_out"]), self.batch_size, rng):
+        for batch in network_batches(np.flatnonzero(~shard.columns["is_held_out"]), self.batch_size, rng):
             self.learn_from(shard, batch, optimiser)
 
     def updated_rows(self, shard: Shard, table: str) -> np.ndarray:
@@ -149,6 +149,7 @@ class RecurrentModel(Recommender):
         learner: RecurrentLearner = RecurrentLearner(),
         max_passes: int = MAX_PASSES,
         patience: int = PATIENCE,
+        shard_samples: int = _SHARD_SAMPLES,
     ) -> Self:
         """Learn from every history and next movie of stored ``sequence_steps`` to choose among distinct ``movies``.
 
@@ -159,7 +160,7 @@ class RecurrentModel(Recommender):
         padded = f"concat(array_repeat(history[0], {HISTORY_LENGTH} - size(history)), history) AS history"
         held_out = f"pmod(xxhash64({learner.seed}, user_id, place), {_SAMPLES_PER_HELD_OUT}) = 0 AS is_held_out"
         samples = materialize(with_history(steps).selectExpr(*PAIR, padded, "size(history) AS length", held_out))
-        trainer = Trainer(samples, [learner], "user_id", _SHARD_SAMPLES)
+        trainer = Trainer(samples, [learner], "user_id", shard_samples)
         best, trials = trainer.fit_until_stalled(_mean_loss, max_passes - 1, patience, MIN_GAIN)
         weights = best.trained(1, holds_out=False)
         watched, learned, network = weights.tables(watched="movie_id", target="movie_id", network="row_id")
@@ -182,11 +183,12 @@ class RecurrentModel(Recommender):
         lists = self.next_movies(steps, history if exclude_seen else history.limit(0), n)
         return lists.withColumnRenamed("probability", "score")
 
-    def next_movies(self, steps: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    def next_movies(self, steps: DataFrame, seen: DataFrame, n: int = LIST_LENGTH, softmax: bool = True) -> DataFrame:
         """The likeliest movies after each sequence, other than ``seen``, with their ``probability`` among all.
 
         A null movie in a sequence is padding. Users with the same last movies and the same seen ones are
-        scored once.
+        scored once. The search skips movies that are too rare to be listed; only the probability needs them all.
+        Without ``softmax`` that scan is spared, and the same lists come with the logit as their ``score``.
         """
         stand_ins, histories = distinct_cases(steps, seen)
         learner = RecurrentLearner(**self.parameters["learner"])
@@ -200,7 +202,15 @@ class RecurrentModel(Recommender):
         )
         encode = partial(_encode_sessions, learner=learner, layers=learner.layout.fetch(self.network))
         states = materialize(sessions.mapInArrow(encode, "user_id bigint, vector array<double>"))
-        lists = likeliest_unseen(states, self.targets, seen.select(*PAIR).distinct(), _logits, n)
+        lists = best_unseen_bounded(
+            states.selectExpr("*", f"array(1D, {FACTOR_LENGTH}) AS point"),
+            self.targets.selectExpr("*", f"array(vector[0], {FACTOR_LENGTH}) AS point", "vector[0] AS promise"),
+            seen.select(*PAIR).distinct(),
+            _logits,
+            n,
+        )
+        if softmax:
+            lists = with_probabilities(lists, states, self.targets, _logits)
         shared = reshuffled(lists.withColumnRenamed("user_id", "stand_in"))
         return stand_ins.join(shared, "stand_in").select(*lists.columns)
 

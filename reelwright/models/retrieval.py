@@ -16,6 +16,9 @@ from reelwright.runtime.scratch import materialize
 from reelwright.similarity import tiles
 from reelwright.similarity.routing import product_ceiling, route
 
+# The length of a ``vector`` without its first number, which bounds its dot product with any other.
+FACTOR_LENGTH = "sqrt(aggregate(slice(vector, 2, size(vector)), 0D, (total, value) -> total + value * value))"
+
 _SCORES = "user_id bigint, movie_id bigint, score double"
 _BEST_FIRST = ["-score", "movie_id"]
 _CHUNK_CELLS = 1 << 21
@@ -59,16 +62,19 @@ def best_unseen(
     return top_per_group(hits, ["user_id"], _BEST_FIRST, n)
 
 
-def likeliest_unseen(
-    users: DataFrame, movies: DataFrame, seen: DataFrame, logits: Scorer, n: int, shard_rows: int = tiles.SHARD_ROWS
+def with_probabilities(
+    lists: DataFrame, users: DataFrame, movies: DataFrame, logits: Scorer, shard_rows: int = tiles.SHARD_ROWS
 ) -> DataFrame:
-    """``best_unseen`` with each movie's ``probability`` under a softmax over all movies, from the same pass."""
+    """Replace the logit that is each listed movie's score by its ``probability`` under a softmax over all movies.
+
+    Users pass every shard of the movies, and one number per user leaves each.
+    """
     n_shards = tiles.count_blocks(movies.count(), shard_rows)
-    shards = tiles.hash_blocks(movies, "movie_id", n_shards)
-    found = materialize(_visit_all(users, shards, n_shards, seen, logits, n, with_masses=True))
-    masses = found.where("movie_id IS NULL").groupBy("user_id").agg(*named(log_masses="collect_list(score)"))
+    visitors, shards = tiles.to_every_block(users, n_shards), tiles.hash_blocks(movies, "movie_id", n_shards)
+    kernel, schema = partial(_masses_of_tile, logits=logits), "user_id bigint, log_mass double"
+    parts = tiles.meet_evenly(visitors, "user_id", users.count(), shards, n_shards, kernel, schema)
+    masses = parts.groupBy("user_id").agg(*named(log_masses="collect_list(log_mass)"))
     probability = "1 / aggregate(sort_array(log_masses), 0D, (total, log_mass) -> total + exp(log_mass - score))"
-    lists = top_per_group(found.where("movie_id IS NOT NULL"), ["user_id"], _BEST_FIRST, n)
     return lists.join(masses, "user_id").selectExpr("user_id", "movie_id", f"{probability} AS probability", "rank")
 
 
@@ -96,16 +102,10 @@ def best_unseen_bounded(
 
 
 def _visit_all(
-    users: DataFrame,
-    shards: DataFrame,
-    n_shards: int,
-    seen: DataFrame,
-    scorer: Scorer,
-    n: int,
-    with_masses: bool = False,
+    users: DataFrame, shards: DataFrame, n_shards: int, seen: DataFrame, scorer: Scorer, n: int
 ) -> DataFrame:
     visitors = _with_seen(tiles.to_every_block(users, n_shards), shards, seen)
-    kernel = partial(_best_of_tile, scorer=scorer, n=n, with_masses=with_masses)
+    kernel = partial(_best_of_tile, scorer=scorer, n=n)
     return tiles.meet_evenly(visitors, "user_id", users.count(), shards, n_shards, kernel, _SCORES)
 
 
@@ -117,10 +117,15 @@ def _with_seen(visitors: DataFrame, shards: DataFrame, seen: DataFrame) -> DataF
     return joined.selectExpr(*visitors.columns, "coalesce(seen, array()) AS seen")
 
 
-def _best_of_tile(
-    users: pa.Table, movies: pa.Table, scorer: Scorer, n: int, with_masses: bool = False
-) -> Iterator[dict]:
-    """Each user's best movies and, in a row without a movie, the log of the summed exponentials of all scores."""
+def _masses_of_tile(users: pa.Table, movies: pa.Table, logits: Scorer) -> Iterator[dict]:
+    """For each user, the log of the summed exponentials of all logits."""
+    user_vectors, movie_vectors = to_matrix(users["vector"]), to_matrix(movies.sort_by("movie_id")["vector"])
+    for chunk in chunks(len(user_vectors), _CHUNK_CELLS // len(movie_vectors)):
+        masses = log_sum_exp(logits(user_vectors[chunk], movie_vectors))
+        yield {"user_id": np.asarray(users["user_id"][chunk]), "log_mass": masses}
+
+
+def _best_of_tile(users: pa.Table, movies: pa.Table, scorer: Scorer, n: int) -> Iterator[dict]:
     movies = movies.sort_by("movie_id")
     user_ids, movie_ids = np.asarray(users["user_id"]), np.asarray(movies["movie_id"])
     user_vectors, movie_vectors = to_matrix(users["vector"]), to_matrix(movies["vector"])
@@ -128,8 +133,6 @@ def _best_of_tile(
     seen_rows, seen_columns = owners(starts), np.searchsorted(movie_ids, seen)
     for chunk in chunks(len(user_ids), _CHUNK_CELLS // len(movie_ids)):
         scores = scorer(user_vectors[chunk], movie_vectors)
-        if with_masses:
-            yield {"user_id": user_ids[chunk], "movie_id": pa.nulls(len(scores)), "score": log_sum_exp(scores)}
         ruled_out = slice(starts[chunk.start], starts[chunk.stop])
         scores[seen_rows[ruled_out] - chunk.start, seen_columns[ruled_out]] = -np.inf
         rows, columns = best_cells(scores, n, np.full(len(scores), np.finfo(np.float32).min))
