@@ -68,11 +68,11 @@ class Aligner:
         return within_a + sum(in_a[token[cut:]] for token in self.b_tokens for cut in range(1, len(token)))
 
     def align(self, docs: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, ``n_a``, ``n_b``, ``n_groups`` and the ``ALIGNMENT`` of a space and its whole text.
+        """For every row: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, and the ``ALIGNMENT`` of a space and its text.
 
-        A text has no tokens if it is null, empty or not valid UTF-8, or if the tokens of either
-        vocabulary do not spell it exactly. Repeated rows each give their row, other columns are ignored, and an
-        empty table gives none. While a text is aligned, it takes about a hundred times its size in memory.
+        A text has no tokens if it is null, empty or not valid UTF-8, or if the tokens of either vocabulary do not
+        spell it exactly. Repeated rows each give their row, other columns are ignored, and an empty table gives
+        none. A text is aligned as a whole, in memory proportional to its length.
         """
         # A worker process keeps its copy of a broadcast value, so vocabularies left there serve its later tasks.
         kept = docs.sparkSession.sparkContext.broadcast({"files": self._files})

@@ -47,8 +47,8 @@ def find_leaks(
     passage, and the item's length, by which a caller can discount short ones.
 
     Items and texts without a word, null and empty ones included, match nothing. Repeated documents each get their
-    row, repeated items count once, and an empty table gives no rows. While a text is searched, it takes about
-    twenty-five times its size in memory.
+    row, repeated items count once, and an empty table gives no rows. A text is searched as a whole, in memory
+    proportional to its length.
     """
     found = docs.select("doc_id", _matches(benchmark, error_rate, block_bytes).alias("matches"))
     return found.selectExpr(

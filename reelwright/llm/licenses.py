@@ -52,7 +52,7 @@ def scan_licenses(
 
     Null and empty texts have no words and match nothing, as documents or as templates. Repeated documents each
     give their row and repeated templates count once. Other columns are ignored, and an empty table gives no rows.
-    While a text is scanned, it takes about thirty times its size in memory.
+    A text is scanned as a whole, in memory proportional to its length.
     """
     prepared = store(_prepare(templates))
     shortest, total = prepared.selectExpr("min(size(words))", "nvl(sum(size(words)), 0)").first()

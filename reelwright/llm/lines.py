@@ -40,7 +40,8 @@ def remove_duplicate_lines(
     Lines end at line feeds. Of all lines that a chain of near copies connects, only the first stays: the one
     with the smallest ``doc_id``, missing ids last, and the earliest there. Lines without a word always stay. A
     null text stays null and has no lines. Rows that agree in id and text are one document and get the same
-    result. ``tile_lines`` shapes the plan but not the result.
+    result. ``tile_lines`` shapes the plan but not the result. An empty table gives no rows. A text is split as a
+    whole, in memory proportional to its length.
     """
     found = keyed_texts(docs).select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = found.where(F.col("line").rlike(WORD))

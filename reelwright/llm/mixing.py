@@ -120,7 +120,7 @@ def mix_sources(
 
     Null is a source like any other. A null text has no words and is never taken, and repeated rows are
     documents of their own. An empty table gives an empty mixture. Like the weights, one size per source is held
-    where the job is started. A text that is cut into blocks takes about fifteen times its size in memory.
+    where the job is started. A text is cut into blocks as a whole, in memory proportional to its length.
     """
     require_columns("the documents", docs.columns, ["source"])
     spark = docs.sparkSession

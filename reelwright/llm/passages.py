@@ -48,7 +48,7 @@ def remove_repeated_passages(
     document or another; every occurrence goes, and no match crosses documents. Spans are maximal, in order, and
     run from byte ``first`` up to ``end``. A cut may fall inside a character, so ``kept`` is binary; ``text``
     is the same with U+FFFD for such remains. A null text is empty, and repeated rows are copies of each other
-    like any others.
+    like any others. An empty table gives no rows.
 
     A shard holds about ``shard_bytes`` of text. Its sort keeps every array of more than ``memory_bytes`` on disk,
     provided that the shared folder is a mounted file system.

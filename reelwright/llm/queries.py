@@ -21,7 +21,7 @@ from reelwright.llm.lines import remove_duplicate_lines
 from reelwright.llm.minhash import LineSimilarity
 from reelwright.llm.mixing import Mixture, mix_sources
 from reelwright.llm.passages import remove_repeated_passages
-from reelwright.llm.repetition import measure_repetition
+from reelwright.llm.repetition import RepetitionRules, measure_repetition
 from reelwright.llm.shared_storage import store
 from reelwright.llm.simhash import near_duplicate_groups
 from reelwright.llm.token_store import read_tokens, write_tokens
@@ -43,9 +43,11 @@ HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 BASE_PHRASES = ["under the MIT License", "Apache License, Version 2", "CC BY-NC"]
 
 
-def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how repetitive each document is, and whether it is kept."""
-    return measure_repetition(read_corpus_table(spark, data_dir))
+def repetition_quality(
+    spark: SparkSession, data_dir: str, tolerated_chars: int = RepetitionRules.tolerated_chars
+) -> DataFrame:
+    """Measure how repetitive each document is, and whether it is kept. ``tolerated_chars`` may always repeat."""
+    return measure_repetition(read_corpus_table(spark, data_dir), RepetitionRules(tolerated_chars=tolerated_chars))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:

@@ -66,7 +66,8 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules
       that occurred earlier in the text. Where n-grams overlap, a character counts once;
     - ``kept``: the base did not fail and no share of more than the tolerated characters is above its limit.
 
-    A null text is empty: all its measures are zero and it is not kept. Repeated rows each get their row.
+    A null text is empty: all its measures are zero and it is not kept. Repeated rows each get their row, and an
+    empty table gives none. A text is measured as a whole, in memory proportional to its length.
     """
     return docs.select("doc_id", repetition(whole_text(), rules).alias("measures")).select("doc_id", "measures.*")
 

@@ -89,7 +89,8 @@ def with_features(findings: DataFrame, language: Language, evidence: list[float]
     """Add the ``FEATURES`` to findings without nulls."""
     digest = F.xxhash64("candidate").alias("_candidate")
     covered = _covered_letters(findings.select("candidate").distinct().select(digest, "candidate"), language.dictionary)
-    pair_numbers = f"transform({_letter_pairs('candidate')}, pair -> 26 * ascii(pair) + ascii(right(pair, 1)) - 27 * 97)"
+    pair_number = "26 * (ascii(pair) - ascii('a')) + ascii(right(pair, 1)) - ascii('a')"
+    pair_numbers = f"transform({_letter_pairs('candidate')}, pair -> {pair_number})"
     all_slots = f"array({', '.join(map(_slots, _ROLES))})"
     scored = findings.select("*", digest).join(reshuffled(covered), "_candidate", "left").withColumns(
         {

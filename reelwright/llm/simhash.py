@@ -39,7 +39,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and through any chain of such
     links. A null or wordless text has fingerprint zero and is linked like any other. Repeated rows each get
     their row; ``component_id`` is null only if no document of the component has an id. ``bucket_rows`` shapes
-    the plan but not the result.
+    the plan but not the result. An empty table gives no rows. A task holds the words of one text at a time.
     """
     grouped, leaders = _groups(docs, shingle_words, radius, bucket_rows)
     return grouped.join(reshuffled(leaders.select("component", "component_id")), "component").selectExpr(

@@ -50,7 +50,7 @@ def write_tokens(
     empty and gives the end id alone; bytes that are not UTF-8 read as U+FFFD. Every row is written: rows
     with equal ids follow each other in a fixed order, and rows without one come last. An empty table gives
     an empty store. Whole-number columns named in ``order`` sort the rows ahead of their ids, and are stored too.
-    While a text is encoded, it takes about fifty times its size in memory.
+    A text is encoded as a whole, in memory proportional to its length.
     """
     spark, definition = docs.sparkSession, vocabulary_file(tokenizer_file, DEFAULT_VOCABULARY).read_text("utf-8")
     # A worker process keeps its copy of a broadcast value, so an encoder left there serves its later tasks.

@@ -67,7 +67,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path from there
     to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. A rule fits its host and all
     subdomains if the path starts with its own. The longest rule decides, of equally long ones that with the
-    longer host. Without one, ``rule`` is null and the verdict is ``default``. Repeated rows each get their row.
+    longer host. Without one, ``rule`` is null and the verdict is ``default``. Repeated rows each get their row,
+    and an empty table gives none.
     """
     found = pages.select("page_id", *_host_and_path()).withColumn("best", _best_rule(index))
     return found.select("page_id", "host", "path", "best.rule", _verdict(default).alias("verdict"))

@@ -105,11 +105,11 @@ def test_the_dictionary_holds_every_word(spark):
 
 
 def test_the_sql_forest_gives_the_probabilities_of_mllib(spark):
-    examples = spark.range(0, 600, 1, 2).selectExpr("id % 17 AS a", "id % 31 / 7 AS b", "a + b + id % 5 > 12 AS is_high")
-    forest = Forest.fit(examples, ["a", "b"], "is_high", n_trees=7, max_depth=4, seed=1)
+    examples = spark.range(0, 600, 1, 2).selectExpr("id % 17 AS a", "id % 31 / 7 AS b", "a + b + id % 5 > 12 AS high")
+    forest = Forest.fit(examples, ["a", "b"], "high", n_trees=7, max_depth=4, seed=1)
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(examples)
     classifier = RandomForestClassifier(numTrees=7, maxDepth=4, minInstancesPerNode=3, seed=1)
-    scored = classifier.fit(assembled.selectExpr("features", "double(is_high) AS label")).transform(assembled)
+    scored = classifier.fit(assembled.selectExpr("features", "double(high) AS label")).transform(assembled)
     by_sql, by_mllib = zip(*scored.select(forest.probability(), "probability").collect())
     assert len(set(by_sql)) > 10 and by_sql == pytest.approx([chances[1] for chances in by_mllib])
 
