@@ -38,7 +38,8 @@ def test_a_pipeline_and_its_model_reload_and_keep_every_row(spark, by_neighbours
     model.save(f"{tmp_path}/model")
 
     asked = frame(spark, RATINGS, [(7, 9, None), (7, 9, None), (8, 1, 2.0), (None, 1, None)])
-    wanted = [(7, 9, None, [{"movie_id": 2, "score": 0.5}], 5.0)] * 2 + [(8, 1, 1.0, [], 2.0), (None, 1, None, [], None)]
+    wanted = [(7, 9, None, [{"movie_id": 2, "score": 0.5}], 5.0)] * 2
+    wanted += [(8, 1, 1.0, [], 2.0), (None, 1, None, [], None)]
     for each in (model, PipelineModel.load(f"{tmp_path}/model")):
         assert_same_rows(each.transform(asked), wanted)
     with pytest.raises(ValueError, match="guess"):
