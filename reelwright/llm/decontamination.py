@@ -33,7 +33,9 @@ _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64(), "item_words": pa.int32()})
 # A longer piece is looked up by this many of its first words.
 _KEY_WORDS = 8
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
+# From a store that cannot be mapped, a task keeps this many index files in memory.
+_FILES_IN_MEMORY = 8
 
 
 def find_leaks(
@@ -124,7 +126,7 @@ def _matches(benchmark: DataFrame, error_rate: float, block_bytes: int) -> Colum
 
     @F.arrow_udf("array<struct<item_id: bigint, distance: int, end_word: bigint, item_words: int>>")
     def match_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        indexes = MappedFiles(folder)
+        indexes = MappedFiles(folder, _FILES_IN_MEMORY)
         for batch in batches:
             found = [[] for _ in range(len(batch))]
             for some in slices_of(byte_view(batch)[1], _BYTES_AT_ONCE):

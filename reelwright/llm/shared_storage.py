@@ -24,9 +24,9 @@ def store(table: DataFrame) -> DataFrame:
 class MappedFiles:
     """The files of one folder as a task uses them: mapped on first use, and kept while that costs no memory."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, max_in_memory: int = 1):
         self._folder = folder
-        self._capacity = _MOST_MAPPINGS if mounted_path(folder) else 1
+        self._capacity = _MOST_MAPPINGS if mounted_path(folder) else max_in_memory
         self._open: dict[str, dict[str, pa.Array]] = {}
 
     def __getitem__(self, name: str) -> dict[str, pa.Array]:
