@@ -40,8 +40,8 @@ class Forest:
 
     def probability(self) -> Column:
         """The mean of the trees. Summing them in a lambda also keeps them out of Java's limits on generated code."""
-        votes = f"array({', '.join(self.trees)})"
-        return F.expr(f"aggregate({votes}, 0D, (total, vote) -> total + vote) / {len(self.trees)}")
+        votes = F.array(*map(F.expr, self.trees))
+        return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / len(self.trees)
 
 
 def _as_sql(nodes: Mapping[int, Row], node_id: int, features: Sequence[str]) -> str:
