@@ -12,9 +12,9 @@ from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelwright.llm import tokenizing
 from reelwright.llm.queries import write_and_verify_tokens
 from reelwright.llm.token_store import DEFAULT_VOCABULARY, read_tokens, write_tokens
+from reelwright.llm.tokenizing import Encoder
 from tests.llm.support import documents, odd_rows, prose, stored_rows
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabularies")
@@ -29,9 +29,8 @@ def definition(name=DEFAULT_VOCABULARY):
 @pytest.mark.parametrize(
     ("name", "memo_bytes"), [(DEFAULT_VOCABULARY, 2000), (DEFAULT_VOCABULARY, 1 << 20), ("word_bpe_49k.json", 2000)]
 )
-def test_remembered_words_give_the_ids_of_whole_texts(name, memo_bytes, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", memo_bytes)
-    tokenizer, encoder = Tokenizer.from_str(definition(name)), tokenizing.Encoder(definition(name))
+def test_remembered_words_give_the_ids_of_whole_texts(name, memo_bytes):
+    tokenizer, encoder = Tokenizer.from_str(definition(name)), Encoder(definition(name), memo_bytes=memo_bytes)
 
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6))
     @settings(max_examples=400, deadline=None)
