@@ -36,6 +36,15 @@ def write_arrays(folder: str, **arrays: np.ndarray | pa.Array) -> str:
     return name
 
 
+def publish_arrays(folder: str, written: str, name: str) -> None:
+    """Give a file of ``write_arrays`` the name that other tasks expect. They never see a part of it.
+
+    A task that runs twice replaces its own file, so either run's contents must do.
+    """
+    system, path = _locate(folder)
+    system.move(f"{path}/{written}", f"{path}/{name}")
+
+
 def map_arrays(address: str) -> dict[str, pa.Array]:
     """The arrays of one file, memory-mapped. A file in a remote store cannot be mapped and is read instead."""
     system, path = _locate(address)
