@@ -1,8 +1,9 @@
 """Allow and block rules for URLs, looked up in sorted arrays of digests.
 
 Spark hashes and sorts the rules into files in the shared folder. Tasks memory-map them, so a list of any
-size is neither broadcast nor joined and the pages are never shuffled. A URL asks for every host suffix and
-path prefix that a rule could have, and a digest that is found counts only if the stored string agrees.
+size is neither broadcast nor joined and the pages are never shuffled. A URL first asks for the suffixes of its
+host. Only where one has rules does it ask for prefixes of its path, and only of the lengths that those rules have.
+A digest that is found counts only if the stored string agrees.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.arrays import flatten, owners
+from reelwright.functions.arrays import chunks, flatten, owners
 from reelwright.functions.columns import literal, named
 from reelwright.llm.corpus import whole_text
 from reelwright.llm.kernels import as_bytes, digests
@@ -24,16 +25,19 @@ from reelwright.runtime.array_files import shared_folder, write_arrays
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# An entry is a rule, which ``allows`` or not, or a host, with the bytes in the paths of its rules, or both.
+_ENTRY = pa.schema({"rule": pa.string(), "allows": pa.bool_(), "path_sizes": pa.list_(pa.int32())})
+_URLS_AT_ONCE = 5000
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Stored rules: the file of each shard, and which numbers of host labels occur with which path lengths."""
+    """Stored rules: the file of each shard, and the numbers of labels that their hosts have, highest first."""
 
     folder: str
     n_shards: int
     files: dict[int, str]
-    shapes: list[list[int]]
+    host_depths: list[int]
 
 
 def index_rules(rules: DataFrame, shard_rules: int = 2_000_000) -> RuleIndex:
@@ -44,21 +48,21 @@ def index_rules(rules: DataFrame, shard_rules: int = 2_000_000) -> RuleIndex:
     """
     host, path = _lower_case(whole_text("host")).alias("host"), whole_text("path").alias("path")
     usable = rules.select(host, path, "action").where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
-    distinct = store(usable.groupBy("host", "path").agg(*named(allows="bool_and(action <=> 'allow')")))
-    shape = "array(size(split(host, '[.]')), length(path))"
-    n_rules, shapes = distinct.selectExpr("count(*)", f"collect_set({shape})").first()
-    folder, n_shards = shared_folder(rules.sparkSession, "url-rules"), n_rules // shard_rules + 1
+    both = "stack(2, host || path, action <=> 'allow', NULL, host, NULL, octet_length(path)) AS (rule, allows, size)"
+    merged = named(allows="bool_and(allows)", path_sizes="collect_set(size)")
+    entries = store(usable.selectExpr(both).groupBy("rule").agg(*merged))
+    depth = "if(size(path_sizes) > 0, size(split(rule, '[.]')), NULL)"
+    n_entries, depths = entries.selectExpr("count(*)", f"collect_set({depth})").first()
+    folder, n_shards = shared_folder(rules.sparkSession, "url-rules"), n_entries // shard_rules + 1
 
     def write(shard: pa.Table) -> pa.Table:
         in_order = shard.sort_by("digest")
-        arrays = {name: in_order[name].combine_chunks() for name in ("digest", "rule", "allows")}
+        arrays = {name: in_order[name].combine_chunks() for name in ("digest", *_ENTRY.names)}
         return pa.table({"shard": shard["shard"][:1], "name": [write_arrays(folder, **arrays)]})
 
-    hashed = distinct.select(
-        "allows", *named(rule="host || path", digest="xxhash64(rule)", shard=f"int(pmod(digest, {n_shards}))")
-    )
+    hashed = entries.select("*", *named(digest="xxhash64(rule)", shard=f"int(pmod(digest, {n_shards}))"))
     files = deal_groups(hashed, "shard", n_shards).applyInArrow(write, "shard int, name string").collect()
-    return RuleIndex(folder, n_shards, dict(files), sorted(shapes, reverse=True))
+    return RuleIndex(folder, n_shards, dict(files), sorted(depths, reverse=True))
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
@@ -80,6 +84,25 @@ def drop_blocked(pages: DataFrame, index: RuleIndex, default: str = "allow") ->
     return found.where(_verdict(default) == "allow").select("row.*")
 
 
+def deciding_rules(index: RuleIndex, files: MappedFiles, suffixes: pa.Array, paths: pa.Array) -> pa.Array:
+    """Each URL's ``rule`` and whether it ``allows``, given its path and the suffixes of its host, longest first."""
+    hosts, starts = flatten(suffixes)
+    hosts, paths, url_of_host = as_bytes(hosts), as_bytes(paths), owners(starts)
+    listed, host_entries = _look_up(index, files, hosts)
+    sizes, size_starts = flatten(host_entries["path_sizes"])
+    sizes, asking = np.asarray(sizes), listed[owners(size_starts)]
+    fits = sizes <= np.fromiter(map(len, paths), np.int64)[url_of_host[asking]]
+    sizes, asking = sizes[fits], asking[fits]
+
+    wanted = zip(asking.tolist(), url_of_host[asking].tolist(), sizes.tolist())
+    hits, rules = _look_up(index, files, [hosts[host] + paths[url][:size] for host, url, size in wanted])
+    by_merit = np.lexsort((asking[hits], -np.asarray(pc.utf8_length(rules["rule"]))))
+    urls, firsts = np.unique(url_of_host[asking[hits[by_merit]]], return_index=True)
+    best = np.full(len(paths), -1)
+    best[urls] = by_merit[firsts]
+    return rules.select(["rule", "allows"]).take(pa.array(best, mask=best < 0)).to_struct_array().combine_chunks()
+
+
 def find_strings(keys: np.ndarray, strings: pa.Array, probe_keys: np.ndarray, probes: pa.Array) -> np.ndarray:
     """Where each probe stands among ``strings``, or -1. ``keys`` are their sorted digests, which may collide."""
     found, places = np.full(len(probes), -1), keys.searchsorted(probe_keys)
@@ -108,33 +131,23 @@ def _verdict(default: str) -> Column:
 
 def _best_rule(index: RuleIndex) -> Column:
     @F.arrow_udf("rule string, allows boolean")
-    def best_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def best_rule(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         files = MappedFiles(index.folder)
-        for lists in batches:
-            probes, starts = flatten(lists)
-            coded = probes.dictionary_encode()
-            is_rule, allows = (answer[np.asarray(coded.indices)] for answer in _look_up(index, files, coded.dictionary))
-            hits = np.flatnonzero(is_rule)
-            hits = hits[np.argsort(-np.asarray(pc.utf8_length(probes))[hits], kind="stable")]
-            rows, firsts = np.unique(owners(starts)[hits], return_index=True)
-            best = np.full(len(lists), -1)
-            best[rows] = hits[firsts]
-            chosen = pa.array(best, mask=best < 0)
-            yield pa.StructArray.from_arrays([probes.take(chosen), pa.array(allows).take(chosen)], ["rule", "allows"])
-
-    shapes = f"filter(CAST({literal(index.shapes)} AS array<array<int>>), shape -> shape[1] <= length(path))"
-    return best_rule(F.expr(f"transform({shapes}, s -> substring_index(host, '.', -s[0]) || left(path, s[1]))"))
-
-
-def _look_up(index: RuleIndex, files: MappedFiles, probes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each probe is a rule, and whether that rule allows."""
-    is_rule, allows = np.zeros((2, len(probes)), bool)
-    keys = digests(as_bytes(probes)).view(np.int64)
-    shards = keys % index.n_shards
-    for shard, name in index.files.items():
-        if len(asked := np.flatnonzero(shards == shard)):
-            stored = files[name]
-            places = find_strings(np.asarray(stored["digest"]), stored["rule"], keys[asked], probes.take(asked))
-            is_rule[asked] = places >= 0
-            allows[asked[places >= 0]] = stored["allows"].take(places[places >= 0])
-    return is_rule, allows
+        for suffixes, paths in batches:
+            parts = chunks(len(paths), _URLS_AT_ONCE)
+            yield pa.concat_arrays([deciding_rules(index, files, suffixes[part], paths[part]) for part in parts])
+
+    depths = f"CAST({literal(index.host_depths)} AS array<int>)"
+    return best_rule(F.expr(f"array_distinct(transform({depths}, n -> substring_index(host, '.', -n)))"), "path")
+
+
+def _look_up(index: RuleIndex, files: MappedFiles, probes: list[bytes]) -> tuple[np.ndarray, pa.Table]:
+    """The places of the probes that have an entry, and those entries."""
+    keys, strings = digests(probes).view(np.int64), pa.array(probes, pa.binary())
+    shards, found, entries = keys % index.n_shards, [np.empty(0, np.int64)], [_ENTRY.empty_table()]
+    for shard in index.files.keys() & np.unique(shards).tolist():
+        asked, stored = np.flatnonzero(shards == shard), files[index.files[shard]]
+        places = find_strings(np.asarray(stored["digest"]), stored["rule"], keys[asked], strings.take(asked))
+        found.append(asked[places >= 0])
+        entries.append(pa.table([stored[name].take(places[places >= 0]) for name in _ENTRY.names], schema=_ENTRY))
+    return np.concatenate(found), pa.concat_tables(entries)

@@ -6,8 +6,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from reelwright.llm import url_rules
+from reelwright.llm.kernels import digests
 from reelwright.llm.queries import url_verdicts
-from reelwright.llm.url_rules import drop_blocked, find_strings, index_rules, judge_urls
+from reelwright.llm.shared_storage import MappedFiles
+from reelwright.llm.url_rules import deciding_rules, drop_blocked, find_strings, index_rules, judge_urls
 from reelwright.sql_files import duckdb_sql
 from tests.llm.support import documents, tally
 from tests.support import assert_same_rows, frame
@@ -43,6 +46,16 @@ def test_verdicts_equal_brute_force_over_many_shards(spark):
     assert tally(drop_blocked(table, index), "page_id") == Counter(row[:1] for row in wanted if row[-1] == "allow")
 
 
+def test_paths_are_probed_only_at_the_lengths_that_their_own_host_has(spark, monkeypatch):
+    rules = [(f"site{size}.test", "/" + "x" * size, "block") for size in range(300)]
+    index, probes = index_rules(frame(spark, RULES, rules)), []
+    monkeypatch.setattr(url_rules, "digests", lambda strings: probes.extend(strings) or digests(strings))
+    suffixes, paths = pa.array([["site2.test"], ["unlisted.test"], ["site9.test"]]), ["/" + "x" * 400] * 2 + ["/x"]
+    found = deciding_rules(index, MappedFiles(index.folder), suffixes, pa.array(paths))
+    assert found.field("rule").to_pylist() == ["site2.test/xx", None, None]
+    assert probes == [b"site2.test", b"unlisted.test", b"site9.test", b"site2.test/xx"]
+
+
 def test_colliding_digests_are_told_apart_by_their_strings():
     keys, strings = np.array([3, 7, 7, 7]), pa.array(["three", "one", "two", "last"])
     probes = pa.array(["two", "impostor", "last", "three", "one", "beyond"])
