@@ -5,11 +5,13 @@ similarity confirms the links within a bucket, and union-find joins the links in
 
 A crowded bucket is compared in tiles. Each band deals its tiles differently, so comparing within tiles already
 connects a large family of near copies. Only the lines that this leaves outside a bucket's main component are
-then compared with its other tiles. So no candidate is passed over unless it is connected anyway.
+then compared with its other tiles. Lines from one template share bands without being near copies, and nearly all
+stay outsiders; they meet by their rarest shingles instead. So no near copy in a bucket is passed over unless it is
+connected anyway.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,15 @@ from reelwright.llm.corpus import ROW_KEY, WORD, keyed_texts, row_key, whole_tex
 from reelwright.llm.exchange import records_with_shared_keys
 from reelwright.llm.kernels import byte_view, slices_of, small_batches
 from reelwright.llm.minhash import LineSimilarity
+from reelwright.llm.rare_shingles import rare_shingle_buckets
 from reelwright.llm.shared_storage import store
-from reelwright.operators.partitioning import reshuffled
 
 _BYTES_AT_ONCE = 1 << 18
 _SMALL_CELLS_PER_TILE = 8
+# Outsiders that fill no more tiles than this are not worth counting shingles for.
+_FEW_TILES = 2
+# A line that is almost a near copy of many others lies in a crowded bucket in about this share of its bands.
+_CROWDED_SHARE = 0.4
 # The low bits of a bucket's number tell its band.
 _BAND_MASK = np.uint64(63)
 
@@ -65,11 +71,25 @@ def line_components(lines: DataFrame, similarity: LineSimilarity, tile_lines: in
     if crowded.isEmpty():
         return components
 
-    labelled = members.join(crowded, "bucket", "left_semi").join(components, "node", "left")
-    across = store(_cells_across_tiles(store(labelled.withColumn("component", F.nvl("component", "node"))), tile_lines))
-    if across.isEmpty():
-        return components
-    return connected_components(_confirmed_links(across, lines, similarity, tile_lines).union(components))
+    crowds = _with_components(members.join(crowded, "bucket", "left_semi"), components).withColumn("leads", F.lit(True))
+    tilings, links = _tilings(crowds, tile_lines), []
+    templated = _templated_buckets(crowds, tilings, lines, similarity)
+    if not templated.isEmpty():
+        alike = store(texts.join(crowds.join(templated, "bucket", "left_semi"), "node", "left_semi"))
+        cells = cells_by_rare_shingles(alike, components, similarity, tile_lines)
+        links.append(_confirmed_links(cells, alike, similarity, tile_lines, are_bands=False))
+    across = _cells_across_tiles(crowds, tilings.join(templated, "bucket", "left_anti"))
+    if not across.isEmpty():
+        links.append(_confirmed_links(across, lines, similarity, tile_lines))
+    return connected_components(reduce(DataFrame.union, [*links, components])) if links else components
+
+
+def cells_by_rare_shingles(
+    lines: DataFrame, components: DataFrame, similarity: LineSimilarity, tile_lines: int
+) -> DataFrame:
+    """Each ``node``'s ``bucket`` and ``cell``, so that near copies that are not yet in one component share a cell."""
+    members = _with_components(rare_shingle_buckets(lines, similarity), components)
+    return _cells_across_tiles(members, _tilings(members, tile_lines))
 
 
 def _bands(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -79,35 +99,70 @@ def _bands(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Ite
         yield [buckets.ravel(), np.tile(batch["node"], similarity.n_bands)]
 
 
-def _cells_across_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
-    """Tile a bucket's outsiders and its main component apart. A cell is a tile of outsiders with any other tile."""
-    tilings = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            *named(
-                main="max(struct(count, component)).component",
-                n_outer=f"ceil((sum(count) - max(count)) / {tile_lines})",
-                n_inner=f"ceil(max(count) / {tile_lines})",
-            )
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    return store(members.join(components, "node", "left").withColumn("component", F.nvl("component", "node")))
+
+
+def _tilings(members: DataFrame, tile_lines: int) -> DataFrame:
+    """For each bucket with an open pair, how many tiles its inner lines and its outsiders fill.
+
+    Inner lines need no comparing with each other. They are the ``main`` component, or those that do not lead if
+    ``by_role``, whichever are more. A bucket that fits one tile has none.
+    """
+    sizes = members.groupBy("bucket", "component").agg(*named(n="count(*)", n_led="count_if(NOT leads)"))
+    totals = named(
+        main="max(struct(n, component)).component",
+        by_role="sum(n_led) > max(n)",
+        n_settled="greatest(sum(n_led), max(n))",
+        n_lines="sum(n)",
+    )
+    return store(
+        sizes.groupBy("bucket")
+        .agg(*totals)
+        .where("n_settled < n_lines")
+        .selectExpr(
+            "* EXCEPT (n_settled, n_lines)",
+            f"if(n_lines > {tile_lines}, ceil(n_settled / {tile_lines}), 0) AS n_inner",
+            f"ceil((n_lines - n_settled) / {tile_lines}) AS n_outer",
         )
     )
-    drawn = "xxhash64(bucket, node)"
-    return members.join(reshuffled(tilings.where("n_outer > 0")), "bucket").selectExpr(
+
+
+def _cells_across_tiles(members: DataFrame, tilings: DataFrame) -> DataFrame:
+    """Tile a bucket's outsiders and its inner lines apart. A cell is a tile of outsiders with any other tile."""
+    drawn, is_inner = "xxhash64(bucket, node)", "n_inner > 0 AND if(by_role, NOT leads, component = main)"
+    pairings = members.join(tilings, "bucket").selectExpr(
         "bucket",
         "node",
-        f"if(component = main, n_outer + pmod({drawn}, n_inner), pmod({drawn}, n_outer)) AS tile",
-        "explode(sequence(0, n_outer - 1 + if(component = main, 0, n_inner))) AS partner",
-    ).selectExpr("bucket", "node", "shiftleft(least(tile, partner), 32) + greatest(tile, partner) AS cell")
+        f"if({is_inner}, n_outer + pmod({drawn}, n_inner), pmod({drawn}, n_outer)) AS tile",
+        f"explode(sequence(0, n_outer - 1 + if({is_inner}, 0, n_inner))) AS partner",
+    )
+    cell = "shiftleft(least(tile, partner), 32) + greatest(tile, partner) AS cell"
+    return store(pairings.selectExpr("bucket", "node", cell))
 
 
-def _confirmed_links(members: DataFrame, lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
+def _templated_buckets(
+    members: DataFrame, tilings: DataFrame, lines: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """The buckets whose lines would be copied to more tiles, in all their bands, than they have rare shingles."""
+    divided = tilings.where(f"n_outer > {_FEW_TILES}").select("bucket", "n_outer")
+    if divided.isEmpty():
+        return divided
+    lengths = members.join(divided, "bucket").join(lines.selectExpr("node", "length(line) AS n_chars"), "node")
+    n_rare = f"{literal(1 - similarity.threshold)} * avg(n_chars)"
+    costs = lengths.groupBy("bucket", "n_outer").agg(*named(n_rare=n_rare))
+    return store(costs.where(f"n_outer * {literal(_CROWDED_SHARE * similarity.n_bands)} > n_rare"))
+
+
+def _confirmed_links(
+    members: DataFrame, lines: DataFrame, similarity: LineSimilarity, tile_lines: int, are_bands: bool = True
+) -> DataFrame:
     """Compare the lines within each ``cell`` of a ``bucket``.
 
     Much the same lines meet in many bands. So equal cells go once, and small cells with the same lowest line are
     pooled. A line has one such cell per band at most, which keeps a pool to the size of a few tiles. Two lines of a
-    pool are linked only if one of their ``bands`` brought both, so pooling changes no result.
+    pool are linked only if one of their ``bands`` brought both, so pooling changes no result. Unless the buckets
+    ``are_bands``, near copies are checked for a common band, so that the way they met changes none either.
     """
     cells = members.groupBy("bucket", "cell").agg(*named(nodes="sort_array(collect_list(node))"))
     digest = f"if(size(nodes) <= {tile_lines // _SMALL_CELLS_PER_TILE}, 0, xxhash64(nodes)) AS digest"
@@ -118,10 +173,12 @@ def _confirmed_links(members: DataFrame, lines: DataFrame, similarity: LineSimil
     )
     seated = seats.join(lines, "node")
     groups = seated.groupBy("lowest", "digest").agg(*named(members="collect_list(struct(node, bands, line))"))
-    return groups.select("members").mapInArrow(partial(_compare, similarity), LINKS)
+    return groups.select("members").mapInArrow(partial(_compare, similarity, are_bands), LINKS)
 
 
-def _compare(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(
+    similarity: LineSimilarity, are_bands: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members, starts = flatten(batch["members"])
         nodes, bands = (np.asarray(members.field(name)) for name in ("node", "bands"))
@@ -130,6 +187,9 @@ def _compare(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> I
             first, end = starts[cells.start], starts[cells.stop]
             left, right = similarity.similar_pairs(lines[first:end], starts[cells.start : cells.stop + 1] - first)
             have_met = bands[first + left] & bands[first + right] != 0
+            if len(left) and not are_bands:
+                keys = similarity.band_keys(lines[first:end]) & ~_BAND_MASK
+                have_met = reduce(np.logical_or, (band[left] == band[right] for band in keys))
             yield spanning_links(nodes[first + left[have_met]], nodes[first + right[have_met]])
 
 

@@ -74,6 +74,14 @@ class LineSimilarity:
         left, right = map(np.concatenate, zip(*pairs))
         return left[left < right], right[left < right]
 
+    def shingle_sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each distinct shingle of each line, the line's place and a hash. Colliding shingles each count."""
+        points, starts = self._code_points(lines)
+        places, firsts = self._shingle_places(starts)
+        (codes, n_codes), line_of = _renumbered(self._shingle_codes(points)[places]), owners(firsts)
+        _, distinct = np.unique(line_of * n_codes + codes, return_index=True)
+        return line_of[distinct], self._shingle_hashes(points)[places[distinct]]
+
     @property
     def _n_slots(self) -> int:
         return self.n_bands * self.band_rows

@@ -1,15 +1,21 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelwright.llm import minhash
-from reelwright.llm.lines import remove_duplicate_lines
+from reelwright.llm.lines import cells_by_rare_shingles, remove_duplicate_lines
 from reelwright.llm.minhash import LineSimilarity
+from reelwright.llm.rare_shingles import rare_shingle_buckets
 from tests.llm.support import documents, edited, groups_of, odd_rows, prose, stored_rows, tally, words_of
+from tests.support import frame
+
+LINES = "node bigint, line string"
 
 
 @cache
@@ -37,6 +43,13 @@ def brute_force(rows, linked=lambda one, other: jaccard(one, other) >= 0.8):
     return Counter(results[row] for row in rows)
 
 
+def templated(n_lines):
+    """Made-up notices with a similarity of about 0.7."""
+    chance = random.Random(1)
+    notice = "Thank you for shopping with us, order {} is packed and will leave our depot by Friday"
+    return [notice.format(chance.randbytes(6).hex()) for _ in range(n_lines)]
+
+
 def test_rewritten_texts_equal_brute_force(spark, small_dir):
     chain = [prose(1, 30)]
     for step in range(25):
@@ -58,6 +71,32 @@ def test_links_between_tiles_of_a_crowded_bucket_are_found(spark):
     assert tally(remove_duplicate_lines(documents(spark, rows), similarity, tile_lines=8)) == brute_force(rows)
 
 
+def test_near_copies_among_templated_lines_are_found_by_their_rare_shingles(spark):
+    lines = templated(400)
+    rows = list(enumerate(lines + [line[: -1 - place % 14] for place, line in enumerate(lines[:150])]))
+    with patch("reelwright.llm.lines.cells_by_rare_shingles", wraps=cells_by_rare_shingles) as by_shingles:
+        assert tally(remove_duplicate_lines(documents(spark, rows), tile_lines=8)) == brute_force(rows)
+    assert by_shingles.called
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_all_near_copies_share_a_rare_shingle_that_one_of_them_leads(spark, threshold):
+    texts = [prose(1, 30)[first:end] for first in range(0, 24, 3) for end in range(24, 90, 2)] + ["ok", " OK"]
+    members = rare_shingle_buckets(frame(spark, LINES, enumerate(texts)), LineSimilarity(threshold))
+    held, led = defaultdict(set), defaultdict(set)
+    for bucket, node, leads in members.collect():
+        held[node].add(bucket)
+        led[node].update([bucket] * leads)
+    pairs = [pair for pair in combinations(range(len(texts)), 2) if jaccard(*(texts[i] for i in pair)) >= threshold]
+    assert len(pairs) > 1000
+    assert all(led[one] & held[other] or led[other] & held[one] for one, other in pairs)
+
+
+def test_templated_lines_are_copied_a_few_times_each_rather_than_once_per_tile(spark):
+    lines, unlinked = frame(spark, LINES, enumerate(templated(8000))), frame(spark, "node bigint, component bigint", [])
+    assert cells_by_rare_shingles(lines, unlinked, LineSimilarity(), 256).count() < 5 * 8000
+
+
 def test_exactly_the_near_copies_that_share_a_band_are_linked(spark):
     # With so few bands, many near copies share none and meet only in the pool of a third line.
     similarity = LineSimilarity(n_bands=4, band_rows=4)
