@@ -1,8 +1,8 @@
 """Scoring documents with an interpolated modified Kneser-Ney n-gram model.
 
 The model is that of Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998.
-Spark counts it into sorted hash arrays. Scoring memory-maps those, so it shuffles nothing and broadcasts
-nothing, and the workers of a machine share one copy of the pages that they touch.
+Spark counts it into sorted hash arrays. Scoring memory-maps those, so it broadcasts nothing, and the workers of a
+machine share one copy of the pages that they touch. See ``lookups`` for how a large model is shared out among them.
 """
 
 import json
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm.corpus import whole_text
-from reelwright.llm.hash_arrays import HashTable, into_shard
-from reelwright.llm.kernels import extend_hashes, part_sums, scramble, small_batches
+from reelwright.llm.hash_arrays import into_shard
+from reelwright.llm.kernels import extend_hashes, part_sums, scramble
+from reelwright.llm.lookups import Lookup, Step, count_parts, map_with_lookups
 from reelwright.llm.ngram_counts import (
     CONTEXT_WIDTH,
     Counts,
@@ -26,8 +27,9 @@ from reelwright.llm.ngram_counts import (
     count_words,
     longest_ngram_shards,
     read_tokens,
+    vocabulary_step,
 )
-from reelwright.llm.shared_storage import MappedFiles
+from reelwright.llm.shared_storage import NumberedFiles
 from reelwright.runtime.array_files import shared_folder
 from reelwright.runtime.files import Files
 
@@ -57,8 +59,7 @@ class LanguageModel:
             raise ValueError("the order must be at least 2")
         spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
         folder = shared_folder(spark, "language-model", folder)
-        n_shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1
-        words = count_words(texts, folder, n_shards, shard_bytes)
+        words = count_words(texts, folder, count_parts(texts, shard_bytes), shard_bytes)
         model = cls(folder, words, count_ngrams(texts, folder, words, order, shard_bytes // 2))
         tables = [asdict(counts) for counts in (words, *model.ngrams)]
         Files(spark, folder).create_text(f"{folder}/{_MANIFEST}", json.dumps(tables))
@@ -68,7 +69,7 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Open a model that ``fit`` stored."""
         tables = json.loads(Files(spark, str(folder)).read_text(f"{folder}/{_MANIFEST}"))
-        words, *ngrams = (Counts(**fields) for fields in tables)
+        words, *ngrams = (Counts(NumberedFiles(**fields.pop("files")), **fields) for fields in tables)
         return cls(shared_folder(spark, "language-model", folder), words, ngrams)
 
     def score(self, docs: DataFrame, batch_bytes: int = 4 << 20) -> DataFrame:
@@ -78,37 +79,48 @@ class LanguageModel:
         add-one word counts. All words that training never saw share the probability of one unknown word. A null
         text is empty, and repeated rows each get their row. A model of no documents scores everything 0.
         """
-
-        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = MappedFiles(self.folder)
-            for batch in small_batches(batches, "text", batch_bytes):
-                tokens = read_tokens(batch["text"], HashTable(files, self.words.files, 1), len(self.ngrams))
-                counts = tokens.counts[tokens.places]
-                terms = {
-                    "n_known": counts > 0,
-                    "base_score": np.log10((counts + 1) / (self.words.total + self.words.n_distinct + 1)),
-                    "score": np.log10(self._probabilities(tokens, files)),
-                }
-                sums = {name: part_sums(values, tokens.starts) for name, values in terms.items()}
-                yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(tokens.starts), **sums})
-
+        widths = [CONTEXT_WIDTH] * (len(self.ngrams) - 1) + [1]
+        tables = [(counts.files, width) for counts, width in zip(self.ngrams, widths)]
+        ngram_step = Step(tables, lambda batch, lookups: list(self._ngram_hashes(self._tokens(batch, lookups))))
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        return texts.mapInArrow(score_batches, _SCORES).selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
-
-    def _probabilities(self, tokens: Tokens, files: MappedFiles) -> np.ndarray:
+        steps = [vocabulary_step(self.words), ngram_step]
+        scores = map_with_lookups(texts, self.folder, steps, self._score_batch, _SCORES, batch_bytes)
+        return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
+
+    def _tokens(self, batch: pa.RecordBatch, lookups: list[Lookup]) -> Tokens:
+        return read_tokens(batch["text"], lookups[0], len(self.ngrams))
+
+    def _score_batch(self, batch: pa.RecordBatch, lookups: list[Lookup]) -> pa.RecordBatch:
+        tokens = self._tokens(batch, lookups)
+        counts = tokens.counts[tokens.places]
+        terms = {
+            "n_known": counts > 0,
+            "base_score": np.log10((counts + 1) / (self.words.total + self.words.n_distinct + 1)),
+            "score": np.log10(self._probabilities(tokens, lookups[1:])),
+        }
+        sums = {name: part_sums(values, tokens.starts) for name, values in terms.items()}
+        return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(tokens.starts), **sums})
+
+    def _ngram_hashes(self, tokens: Tokens) -> Iterator[np.ndarray]:
+        """For each length, the n-grams that end at every place; for the longest, only at real tokens."""
+        hashes = scramble(tokens.ids)
+        for _ in self.ngrams[:-1]:
+            yield hashes
+            hashes = extend_hashes(np.roll(hashes, 1), tokens.ids)
+        hashes = hashes[tokens.places]
+        yield into_shard(hashes, longest_ngram_shards(hashes, tokens, tokens.places, self.words), len(self.words.files))
+
+    def _probabilities(self, tokens: Tokens, lookups: list[Lookup]) -> np.ndarray:
         """Start from the uniform distribution and interpolate upwards. An n-gram is also the next token's context."""
         places, unigrams = tokens.places, self.ngrams[0]
         once, twice = unigrams.n_with_count[:2]
         contexts = np.array([[unigrams.total, once, twice, unigrams.n_distinct - once - twice]])
-        probabilities, hashes = np.full(len(places), 1 / (self.words.n_distinct + 1)), scramble(tokens.ids)
-        for table in self.ngrams[:-1]:
-            _, rows = HashTable(files, table.files, CONTEXT_WIDTH).look_up(hashes)
+        probabilities = np.full(len(places), 1 / (self.words.n_distinct + 1))
+        found = (lookup.look_up(hashes)[1] for lookup, hashes in zip(lookups, self._ngram_hashes(tokens)))
+        for table, rows in zip(self.ngrams[:-1], found):
             probabilities = _interpolate(rows[:, 0][places], contexts, discounts(table), probabilities)
-            contexts, hashes = rows.take(places - 1, axis=0)[:, 1:], extend_hashes(np.roll(hashes, 1), tokens.ids)
-
-        table, shards = self.ngrams[-1], longest_ngram_shards(hashes[places], tokens, places, self.words)
-        _, rows = HashTable(files, table.files, 1).look_up(into_shard(hashes[places], shards, len(table.files)))
-        return _interpolate(rows[:, 0], contexts, discounts(table), probabilities)
+            contexts = rows.take(places - 1, axis=0)[:, 1:]
+        return _interpolate(next(found)[:, 0], contexts, discounts(self.ngrams[-1]), probabilities)
 
 
 def discounts(table: Counts) -> np.ndarray:

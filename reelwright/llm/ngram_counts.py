@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 
 from reelwright.functions.arrays import ranges
 from reelwright.llm.exchange import BLOCKS, deal, gather, shard_of
-from reelwright.llm.hash_arrays import HashTable, into_shard, write_shard
+from reelwright.llm.hash_arrays import into_shard, write_shard
 from reelwright.llm.kernels import as_bytes, digests, hash_order, opens_run, row_hashes, small_batches, split_words
-from reelwright.llm.shared_storage import MappedFiles, store
+from reelwright.llm.lookups import Lookup, Step, map_with_lookups
+from reelwright.llm.shared_storage import NumberedFiles, store
+from reelwright.runtime.array_files import publish_arrays
 
 # Below the longest length, a row holds the n-gram's count, and then of its continuations
 # the total count and how many were seen once, twice and more often.
@@ -28,7 +30,7 @@ CONTEXT_WIDTH = 5
 # No word is empty, so the empty string can stand for the end of a text.
 _END_TOKEN = b""
 _PADDING_ID, _FIRST_WORD_ID = 0, 2
-_SUMMARY = "shard bigint, name string, total bigint, n_distinct bigint, n_with_count array<bigint>"
+_SUMMARY = "shard bigint, total bigint, n_distinct bigint, n_with_count array<bigint>"
 _PARTS_PER_SHARD = 8
 
 
@@ -36,7 +38,7 @@ _PARTS_PER_SHARD = 8
 class Counts:
     """A stored table: each shard's file, the sum of the counts, the entries, and how many count 1, 2, 3 and 4."""
 
-    files: list[str | None]
+    files: NumberedFiles
     total: int
     n_distinct: int
     n_with_count: list[int]
@@ -54,7 +56,12 @@ class Tokens(NamedTuple):
     starts: np.ndarray
 
 
-def read_tokens(texts: pa.Array, vocabulary: HashTable, order: int) -> Tokens:
+def vocabulary_step(words: Counts) -> Step:
+    """The lookups that ``read_tokens`` makes."""
+    return Step([(words.files, 1)], lambda batch, _: _token_codes(batch["text"])[:1])
+
+
+def read_tokens(texts: pa.Array, vocabulary: Lookup, order: int) -> Tokens:
     """Look up the tokens of texts. All unknown words share one id; padding counts as often as the end token."""
     hashes, codes, starts = _token_codes(texts)
     numbers, counts = vocabulary.look_up(hashes)
@@ -77,6 +84,7 @@ def longest_ngram_shards(hashes: np.ndarray, tokens: Tokens, ends: np.ndarray, w
 
 def count_words(texts: DataFrame, folder: str, n_shards: int, batch_bytes: int) -> Counts:
     """Count the tokens of the column ``text``."""
+    files = NumberedFiles.new(n_shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", batch_bytes):
@@ -87,31 +95,31 @@ def count_words(texts: DataFrame, folder: str, n_shards: int, batch_bytes: int)
         firsts, (counts,) = _add_up(columns[0], columns[1:])
         ranked = np.lexsort((columns[0][firsts], ~counts))
         name = write_shard(folder, n_shards, columns[0][firsts[ranked]], np.arange(len(counts)), counts[ranked, None])
-        return _summary(shard, name, counts)
+        publish_arrays(folder, name, files[shard])
+        return _summary(shard, counts)
 
-    return _collect(store(gather(texts.mapInArrow(send, BLOCKS), n_shards, write, _SUMMARY)), n_shards)
+    return _complete(store(gather(texts.mapInArrow(send, BLOCKS), n_shards, write, _SUMMARY)), folder, files, 1)
 
 
 def count_ngrams(texts: DataFrame, folder: str, words: Counts, order: int, batch_bytes: int) -> list[Counts]:
     """The tables of all lengths from 1 to ``order``. Each length is a stored step of its own."""
     n_shards = len(words.files)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = HashTable(MappedFiles(folder), words.files, 1)
-        for batch in small_batches(batches, "text", batch_bytes):
-            tokens = read_tokens(batch["text"], vocabulary, order)
-            ngrams = np.stack([tokens.ids[tokens.places - back] for back in reversed(range(order))])
-            hashes = row_hashes(ngrams)
-            firsts, counts = _add_up(hashes, np.ones((1, len(hashes)), np.uint64))
-            shards = longest_ngram_shards(hashes[firsts], tokens, tokens.places[firsts], words)
-            yield deal([*ngrams.take(firsts, axis=1), *counts], shards, n_shards)
-
-    blocks, tables = texts.mapInArrow(send, BLOCKS), []
+    def send(batch: pa.RecordBatch, lookups: list[Lookup]) -> pa.RecordBatch:
+        tokens = read_tokens(batch["text"], lookups[0], order)
+        ngrams = np.stack([tokens.ids[tokens.places - back] for back in reversed(range(order))])
+        hashes = row_hashes(ngrams)
+        firsts, counts = _add_up(hashes, np.ones((1, len(hashes)), np.uint64))
+        shards = longest_ngram_shards(hashes[firsts], tokens, tokens.places[firsts], words)
+        return deal([*ngrams.take(firsts, axis=1), *counts], shards, n_shards)
+
+    blocks, tables = map_with_lookups(texts, folder, [vocabulary_step(words)], send, BLOCKS, batch_bytes), []
     for length in range(order, 0, -1):
-        write = partial(_write_ngrams, folder, n_shards, length, length == order)
+        files, width = NumberedFiles.new(n_shards), 1 if length == order else CONTEXT_WIDTH
+        write = partial(_write_ngrams, folder, files, length, length == order)
         step = store(gather(blocks, n_shards, write, f"{_SUMMARY}, {BLOCKS}" if length > 1 else _SUMMARY))
-        tables.insert(0, _collect(step.where("shard IS NOT NULL"), n_shards))
-        blocks = step.where("shard IS NULL").drop("shard", "name", "total", "n_distinct", "n_with_count")
+        tables.insert(0, _complete(step.where("shard IS NOT NULL"), folder, files, width))
+        blocks = step.where("shard IS NULL").drop("shard", "total", "n_distinct", "n_with_count")
     return tables
 
 
@@ -123,14 +131,14 @@ def _token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _write_ngrams(
-    folder: str, n_shards: int, length: int, is_longest: bool, shard: int, columns: np.ndarray
+    folder: str, files: NumberedFiles, length: int, is_longest: bool, shard: int, columns: np.ndarray
 ) -> pa.Table:
     """Add up and store one shard, and pass on what it tells about the next shorter length."""
-    hashes = row_hashes(columns[:length])
+    n_shards, hashes = len(files), row_hashes(columns[:length])
     firsts, values = _add_up(hashes, columns[length:])
     hashes = into_shard(hashes[firsts], np.uint64(shard), n_shards) if is_longest else hashes[firsts]
-    summary = _summary(shard, write_shard(folder, n_shards, hashes, *_distinct_rows(values)), values[0])
-    seen = np.flatnonzero(values[0])
+    publish_arrays(folder, write_shard(folder, n_shards, hashes, *_distinct_rows(values)), files[shard])
+    summary, seen = _summary(shard, values[0]), np.flatnonzero(values[0])
     if length == 1:
         return summary
     blocks = _deal_shorter(columns[:length].take(firsts[seen], axis=1), values[0][seen], n_shards)
@@ -168,18 +176,26 @@ def _distinct_rows(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, values[:, firsts].T
 
 
-def _summary(shard: int, name: str, counts: np.ndarray) -> pa.Table:
+def _summary(shard: int, counts: np.ndarray) -> pa.Table:
     tallies = {"total": int(counts.sum()), "n_distinct": int(np.count_nonzero(counts))}
     n_with_count = [int(np.count_nonzero(counts == count)) for count in (1, 2, 3, 4)]
-    return pa.Table.from_pylist([{"shard": shard, "name": name, **tallies, "n_with_count": n_with_count}])
-
-
-def _collect(summaries: DataFrame, n_shards: int) -> Counts:
-    shards = summaries.select("shard", "name", "total", "n_distinct", "n_with_count").collect()
-    names = {row.shard: row.name for row in shards}
-    return Counts(
-        files=[names.get(shard) for shard in range(n_shards)],
-        total=sum(row.total for row in shards),
-        n_distinct=sum(row.n_distinct for row in shards),
-        n_with_count=[sum(row.n_with_count[place] for row in shards) for place in range(4)],
-    )
+    return pa.Table.from_pylist([{"shard": shard, **tallies, "n_with_count": n_with_count}])
+
+
+def _complete(summaries: DataFrame, folder: str, files: NumberedFiles, width: int) -> Counts:
+    """Add up the shards of a table. Those without entries get a file too, so that a missing file is always an error."""
+
+    def write_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing, zeros = np.empty(0, np.uint64), np.zeros((1, width), np.uint64)
+        for batch in batches:
+            for shard in batch["shard"].to_pylist():
+                publish_arrays(folder, write_shard(folder, len(files), nothing, nothing, zeros), files[shard])
+            yield batch
+
+    added = ["total", "n_distinct", *(f"n_with_count[{place}]" for place in range(4))]
+    sums = summaries.selectExpr("count(*)", *(f"nvl(sum({column}), 0)" for column in added))
+    n_written, total, n_distinct, *n_with_count = sums.first()
+    if n_written < len(files):
+        unwritten = summaries.sparkSession.range(len(files)).toDF("shard").join(summaries, "shard", "left_anti")
+        store(unwritten.mapInArrow(write_empty, "shard bigint"))
+    return Counts(files, total, n_distinct, n_with_count)

@@ -1,5 +1,10 @@
 """The large intermediate tables and lookup files of the corpus operators, in the cluster's shared folder."""
 
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,6 +26,24 @@ def store(table: DataFrame) -> DataFrame:
         return materialize(table)
 
 
+@dataclass(frozen=True)
+class NumberedFiles(Sequence):
+    """The names of a series of files. They follow from the numbers, so no list of them is gathered or sent."""
+
+    stem: str
+    n_files: int
+
+    @classmethod
+    def new(cls, n_files: int) -> Self:
+        return cls(uuid.uuid4().hex, n_files)
+
+    def __len__(self) -> int:
+        return self.n_files
+
+    def __getitem__(self, number: int) -> str:
+        return f"{self.stem}-{range(self.n_files)[number]}.arrow"
+
+
 class MappedFiles:
     """The files of one folder as a task uses them: mapped on first use, and kept while that costs no memory."""
 

@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelwright.llm import exchange, lookups, shared_storage
 from reelwright.llm.language_model import LanguageModel
 from reelwright.llm.queries import language_model_scores
+from reelwright.runtime.array_files import map_arrays
 from tests.llm.support import documents, odd_rows, stored_rows, tally, words_of
 from tests.support import assert_same_rows
 
@@ -61,6 +63,36 @@ def test_scores_equal_the_definition_however_the_model_is_sharded(spark, small_d
     assert_same_rows(scores, [plain.row(*row) for row in rows])
 
 
+def test_scores_equal_the_definition_when_lookups_travel_over_several_hops(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_MAPPED_SHARDS", 1)
+    monkeypatch.setattr(exchange, "FAN_OUT", 2)
+    rows = stored_rows(small_dir) + odd_rows()[:-1]
+    model = LanguageModel.fit(documents(spark, rows[40:]), shard_bytes=80_000)
+    plain = PlainModel([text for _, text in rows[40:]], 3)
+    assert len(model.words.files) > 2
+    scores = model.score(documents(spark, rows), batch_bytes=100_000).drop("perplexity")
+    assert_same_rows(scores, [plain.row(*row) for row in rows])
+
+
+def test_files_that_cannot_be_mapped_are_read_once_for_all_batches(spark, tmp_path, monkeypatch):
+    docs, log = documents(spark, [(number, "to be or not to be") for number in range(50)]), str(tmp_path / "reads")
+    # With more shards than words, some stay empty.
+    model = LanguageModel.fit(docs, shard_bytes=130)
+    mapped = tally(model.score(docs))
+
+    def read_and_log(address):
+        with open(log, "a") as reads:
+            reads.write(f"{address}\n")
+        return map_arrays(address)
+
+    monkeypatch.setattr(shared_storage, "map_arrays", read_and_log)
+    for module in (lookups, shared_storage):
+        monkeypatch.setattr(module, "mounted_path", lambda address: None)
+    assert tally(model.score(docs, batch_bytes=130)) == mapped
+    assert set(Counter((tmp_path / "reads").read_text().split()).values()) == {1}
+    assert model.score(documents(spark, [])).isEmpty()
+
+
 def test_the_definition_is_a_distribution(small_dir):
     plain = PlainModel([text for _, text in stored_rows(small_dir)[:40]], 3)
     for context in [(START, START), ("of", "the"), ("unheard", "the"), ("never", "seen")]:
