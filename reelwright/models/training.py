@@ -16,7 +16,7 @@ from functools import partial
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwright.models import training_tasks as tasks
@@ -99,14 +99,21 @@ class Weights:
         work = partial(work, self.learners, self.n_shards, *arguments)
         holders = "explode(holders) AS holder", "array(holder) AS holders"
         delivered = self.messages.selectExpr("* EXCEPT (holders)", *holders)
-        by_task = deal_groups(delivered, "holder", self.n_shards * len(self.learners))
-        return by_task.applyInArrow(lambda messages: work(messages), schema)
+        return self._dealt(delivered, "holder").applyInArrow(lambda messages: work(messages), schema)
 
     def _per_row(self, reports: DataFrame, team_size: int, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Bring the reports on each row within each team of one learner's consecutive shards together."""
         seat = f"pmod(xxhash64(task div {team_size}, table, nvl(id, task)), {self.n_shards})"
         seated = reports.selectExpr("*", f"int(task - task % {self.n_shards} + {seat}) AS owner")
-        return deal_groups(seated, "owner", self.n_shards * len(self.learners)).applyInArrow(combine, _MESSAGES)
+        return self._dealt(seated, "owner").applyInArrow(combine, _MESSAGES)
+
+    def _dealt(self, messages: DataFrame, number: str) -> GroupedData:
+        """One Spark task steps a shard's learners one after another, unless that would leave cores idle.
+
+        Starting a task costs as much as a pass over a small shard, and a search trains dozens of learners.
+        """
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        return deal_groups(messages, number, min(self.n_shards * len(self.learners), max(self.n_shards, cores)))
 
 
 class Trainer:
