@@ -1,8 +1,7 @@
 """A latent-factor rating model: mean + user bias + movie bias + user factors . movie factors."""
 
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from typing import ClassVar, NamedTuple, Self
+from typing import ClassVar, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -96,15 +95,6 @@ def score_all(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
     return scores
 
 
-class _Batch(NamedTuple):
-    """Some users or movies with all their ratings in the shard, padded to the same number."""
-
-    rows: np.ndarray
-    partners: np.ndarray
-    targets: np.ndarray
-    is_real: np.ndarray
-
-
 @dataclass(frozen=True)
 class FactorLearner(Learner):
     """Alternating least squares with one step per row and pass in place of a full solve.
@@ -129,10 +119,23 @@ class FactorLearner(Learner):
         return rows
 
     def run_pass(self, shard: Shard, rng: np.random.Generator) -> dict[str, np.ndarray]:
-        users, movies = shard.weights["user"], shard.weights["movie"]
-        for batch in self._batches(shard, "user", "movie", ~shard.is_shared["user"]):
-            self._search_line(users, movies, batch)
-        return {"user": self._gradients(shard, "user", "movie"), "movie": self._gradients(shard, "movie", "user")}
+        """A user's step also gives the errors that remain, so each rating is predicted only once in a pass."""
+        users, movies, is_spread = shard.weights["user"], shard.weights["movie"], shard.is_shared["user"]
+        trained_on = np.flatnonzero(self._is_trained_on(shard))
+        raters, rated, ratings = (shard.columns[name].take(trained_on) for name in (*PAIR, "rating"))
+        targets = (ratings - self.mean_rating).astype(np.float32)
+        errors, of_spread = np.empty_like(targets), np.flatnonzero(is_spread[raters])
+        for rows, examples, is_real in padded_batches(raters, ~is_spread[raters]):
+            vectors, partners = users.take(rows, axis=0), movies.take(rated.take(examples), axis=0)
+            errors[examples] = self._search_line(vectors, partners, targets.take(examples), is_real)
+            users[rows] = vectors
+        for chunk in chunks(len(of_spread), _BATCH_RATINGS):
+            examples = of_spread[chunk]
+            errors[examples] = targets[examples] - score_rows(users[raters[examples]], movies[rated[examples]])
+        return {
+            "user": _gradients(is_spread, raters[of_spread], rated[of_spread], errors[of_spread], movies),
+            "movie": _gradients(shard.is_shared["movie"], rated, raters, errors, users),
+        }
 
     def merge(self, table: str, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
         counts, curvatures, errors, pulls = np.hsplit(sums, [1, 2, 3])
@@ -150,39 +153,27 @@ class FactorLearner(Learner):
             errors[chunk] = np.clip(predicted, MIN_RATING, MAX_RATING) - shard.columns["rating"][held_out[chunk]]
         return {"n": len(errors), "squared": errors @ errors, "absolute": np.abs(errors).sum()} if len(errors) else {}
 
-    def _gradients(self, shard: Shard, table: str, partner_table: str) -> np.ndarray:
-        """Per shared row, sums over its ratings: 1, the partner's squared length, the error, and the error's pull."""
-        own, other, shared = shard.weights[table], shard.weights[partner_table], shard.is_shared[table]
-        squares, places = np.vecdot(other[:, 1:], other[:, 1:]), np.cumsum(shared) - 1
-        sums = np.zeros((shared.sum(), 3 + self.factors), np.float32)
-        for batch in self._batches(shard, table, partner_table, shared):
-            partners = other[batch.partners]
-            errors = _errors(own[batch.rows], partners, batch)
-            totals = [part.sum(axis=1) for part in (batch.is_real, squares[batch.partners] * batch.is_real, errors)]
-            sums[places[batch.rows]] = np.column_stack([*totals, (errors[:, None, :] @ partners[:, :, 1:])[:, 0]])
-        return sums
-
-    def _search_line(self, own: np.ndarray, other: np.ndarray, batch: _Batch) -> None:
-        vectors, partners = own[batch.rows], other[batch.partners]
-        biases, factors, partner_factors = vectors[:, 0], vectors[:, 1:], partners[:, :, 1:]
-        counts, errors = batch.is_real.sum(axis=1), _errors(vectors, partners, batch)
-
-        shift = (errors.sum(axis=1) - _BIAS_PRIOR * biases) / (counts + _BIAS_PRIOR)
-        biases += shift
-        errors -= shift[:, None] * batch.is_real
+    def _search_line(
+        self, vectors: np.ndarray, partners: np.ndarray, targets: np.ndarray, is_real: np.ndarray
+    ) -> np.ndarray:
+        """Step some users in place, given the movies and targets of their padded ratings. Returns the new errors."""
+        counts, biases = is_real.sum(axis=1), vectors[:, 0].copy()
+        # With a one in place of the user's bias, a product of whole rows includes the movie's.
+        vectors[:, 0] = 1
+        errors = targets - biases[:, None] - np.vecdot(partners, vectors[:, None])
+        shift = (np.vecdot(errors, is_real) - _BIAS_PRIOR * biases) / (counts + _BIAS_PRIOR)
+        errors -= shift[:, None]
 
         penalty = self.regularization * (counts + _FACTOR_PRIOR)
-        direction = (errors[:, None, :] @ partner_factors)[:, 0] - penalty[:, None] * factors
-        effect = np.einsum("rpf,rf->rp", partner_factors, direction) * batch.is_real
-        slope = np.vecdot(direction, direction)
-        factors += direction * (slope / (np.vecdot(effect, effect) + penalty * slope + 1e-20))[:, None]
-        own[batch.rows] = vectors
-
-    def _batches(self, shard: Shard, table: str, partner_table: str, is_wanted: np.ndarray) -> Iterator[_Batch]:
-        own, partners = shard.columns[f"{table}_id"], shard.columns[f"{partner_table}_id"]
-        targets = (shard.columns["rating"] - self.mean_rating).astype(np.float32)
-        for rows, examples, is_real in padded_batches(own, self._is_trained_on(shard) & is_wanted[own]):
-            yield _Batch(rows, partners[examples], targets[examples], is_real)
+        direction = _weighted_sums(errors * is_real, partners)
+        direction -= penalty[:, None] * vectors
+        direction[:, 0] = 0
+        effect, slope = np.vecdot(partners, direction[:, None]), np.vecdot(direction, direction)
+        stride = (slope / (np.vecdot(effect * is_real, effect) + penalty * slope + 1e-20))[:, None]
+        direction *= stride
+        vectors += direction
+        vectors[:, 0] = biases + shift
+        return errors - stride * effect
 
     def _is_trained_on(self, shard: Shard) -> np.ndarray:
         if self.held_out_fold is None:
@@ -190,6 +181,20 @@ class FactorLearner(Learner):
         return shard.columns["fold"] != self.held_out_fold
 
 
-def _errors(vectors: np.ndarray, partners: np.ndarray, batch: _Batch) -> np.ndarray:
-    predicted = vectors[:, :1] + partners[:, :, 0] + np.einsum("rpf,rf->rp", partners[:, :, 1:], vectors[:, 1:])
-    return (batch.targets - predicted) * batch.is_real
+def _gradients(
+    is_shared: np.ndarray, own: np.ndarray, partners: np.ndarray, errors: np.ndarray, partner_table: np.ndarray
+) -> np.ndarray:
+    """Per shared row, sums over its ratings: 1, the partner's squared length, the error, and the error's pull."""
+    squares, places = np.vecdot(partner_table[:, 1:], partner_table[:, 1:]), (np.cumsum(is_shared) - 1).take(own)
+    sums = np.zeros((is_shared.sum(), 2 + partner_table.shape[1]), np.float32)
+    for rows, examples, is_real in padded_batches(places):
+        vectors = partner_table.take(partners.take(examples), axis=0)
+        sums[rows, 3:] = _weighted_sums(errors.take(examples) * is_real, vectors)[:, 1:]
+    for column, weights in enumerate([None, squares.take(partners), errors]):
+        sums[:, column] = np.bincount(places, weights, len(sums))
+    return sums
+
+
+def _weighted_sums(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    # NumPy's matrix product takes a slow path for a single term.
+    return weights * vectors[:, 0] if weights.shape[1] == 1 else (weights[:, None, :] @ vectors)[:, 0]
