@@ -1,9 +1,11 @@
 """Delivered CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwright.functions.list_literals import parse_list_literal
 from reelwright.operators.ranking import number_rows
+from reelwright.sources.csv_records import has_broken_lines, has_split_files, read_records
 from reelwright.sources.schemas import SCHEMAS, ddl, require_columns
 
 # UTF-8 with a header line. Quotes are doubled, a backslash is an ordinary character, padding is data.
@@ -17,8 +19,8 @@ CSV_DIALECT = {
 # Header names that public rating exports use for the declared columns.
 HEADER_ALIASES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "ts_epoch", "tag": "tag_text"}
 
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# ``from_csv`` takes U+FFFF for the end of a line, so that character is escaped while a record is parsed.
+_ESCAPES = [("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1")]
 _LIST_TYPE = "array<string>"
 _AS_FIELD = {"double": "nanvl({}, NULL)", "string": "nullif({}, '')", "array": "to_json({})", "struct": "to_json({})"}
 
@@ -29,17 +31,21 @@ def read_csv(spark: SparkSession, path: str, dataset: str, number_lines: bool =
     Columns are found by header name and further ones are ignored. Empty fields are null, lists are
     read from their literals, and a field that does not fit its type fails the job. With
     ``number_lines``, ratings may lack ``line_no`` and are numbered in the order of their files and lines.
+    A large file is read by many tasks, also if its quoted fields hold line breaks.
     """
     declared = SCHEMAS[dataset]
-    # Files whose records all keep to one line stay splittable, so one huge file is read in parallel.
-    spans_lines = any("string" in data_type for data_type in declared.values()) and _has_broken_lines(spark, path)
+    spans_lines = any("string" in data_type for data_type in declared.values()) and has_broken_lines(spark, path)
     reader = spark.read.options(**CSV_DIALECT, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
     columns = {header: HEADER_ALIASES.get(header, header) for header in reader.csv(path).columns}
     require_columns(path, columns.values(), set(declared) - {"line_no"} if number_lines else declared)
 
     scalars = {name: data_type for name, data_type in declared.items() if data_type != _LIST_TYPE}
-    schema = ddl({header: scalars.get(name, "string") for header, name in columns.items()})
-    records = reader.schema(schema).csv(path)
+    types = {header: scalars.get(name, "string") for header, name in columns.items()}
+    # Spark's own reader gives a whole file to one task if records may span lines.
+    if spans_lines and has_split_files(spark, path):
+        records = _parse(read_records(spark, path), types)
+    else:
+        records = reader.schema(ddl(types)).csv(path)
     if "line_no" in declared and "line_no" not in columns:
         records = _number_lines(records)
     return records.withColumnsRenamed(columns).selectExpr(
@@ -56,10 +62,24 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.selectExpr(*fields).toDF(*rows.columns).write.options(**CSV_DIALECT).csv(path)
 
 
-def _has_broken_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line is no whole record, as happens where a quoted field holds a line break. Checked in parallel."""
-    lines = spark.read.text(path)
-    return not lines.where(~lines["value"].rlike(_WHOLE_RECORD)).isEmpty()
+def _parse(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The typed fields of the result of ``read_records``. A file with other headers fails the job."""
+    options = {**CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
+    headers = F.from_csv("record", ddl(dict.fromkeys(types, "string")), options)
+    names = F.array(*(F.lower(headers[header]) for header in types))
+    differs = ~names.eqNullSafe(F.lit([header.lower() for header in types]))
+    complaint = F.raise_error(F.concat("file", F.lit(f" does not have the header {','.join(types)}")))
+    is_data = F.when(~F.col("is_header"), True).when(differs, complaint).otherwise(False)
+    fields = F.from_csv(_replaced(F.col("record"), _ESCAPES), ddl(types), options)
+    parsed, undo = records.where(is_data).select(fields.alias("fields")), [pair[::-1] for pair in reversed(_ESCAPES)]
+    values = (_replaced(parsed["fields"][header], undo if kind == "string" else []) for header, kind in types.items())
+    return parsed.select(*values).toDF(*types)
+
+
+def _replaced(text: Column, replacements: list[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _number_lines(records: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
+import csv
 import random
+from unittest.mock import Mock
 
 import pytest
 
-from reelwright.errors import MissingColumnsError, MissingInputError
+from reelwright.errors import MissingColumnsError, MissingInputError, ReelwrightError
+from reelwright.sources import csv_records
 from reelwright.sources.csv_files import write_csv
 from reelwright.sources.tables import read_delivery, read_table
 from tests.support import assert_same_rows, data_folder, frame, rows_of
@@ -27,6 +30,54 @@ def test_one_large_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_
     assert read.selectExpr("spark_partition_id()").distinct().count() > 4
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_are_read_by_several_tasks(spark, tmp_path, configure, monkeypatch, ending):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    # Random runs of the characters that CSV treats specially, made up for the test.
+    rng = random.Random(2)
+    pieces = ['"', '"', ",", "\\", "\n", "\n", "\r", "\r\n", " ", "#", "a", "é", "😀", "\uffff", "\ufffe", "1,2,x,3"]
+    tags = [(index, 1, "".join(rng.choices(pieces, k=rng.randint(1, 8))), -index) for index in range(2000)]
+    # One field covers whole splits with lines that look like records, and another repeats the header.
+    header = ["userId", "movieId", "tag", "timestamp"]
+    tags[700:700] = [(1, 1, "7,8,tag,9\n" * 1500, 1), (2, 2, f"\n{','.join(header)}\n", 2), (None,) * 4] * 2
+    (folder := tmp_path / "movie_tags.csv").mkdir()
+    for name, rows in [("a.csv", tags[:1500]), ("b.csv", tags[1500:]), ("c.csv", [])]:
+        with open(folder / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([header, *rows])
+
+    monkeypatch.setattr(csv_records, "materialize", storing := Mock(wraps=csv_records.materialize))
+    assert_same_rows(read_table(spark, tmp_path, "movie_tags"), tags)
+    splits = storing.call_args.args[0]
+    assert splits.count() > 15 and splits.where("begins_within").count() > 5
+
+
+def test_stray_quotes_and_blank_lines_read_alike_in_whole_and_in_split_files(spark, tmp_path, configure):
+    lines = '1,The 12" single,A\n\n2,"Two\n\n""lines""","B\nC"\n3,5" by 7",\n4,"\n",D"\n'
+    movies = [(1, 'The 12" single', "A"), (2, 'Two\n\n"lines"', "B\nC"), (3, '5" by 7"', None), (4, "\n", 'D"')]
+    (tmp_path / "movies.csv").write_text("\nmovie_id,title,genres\n" + (lines * 12).rstrip())
+    assert_same_rows(read_table(spark, tmp_path, "movies"), movies * 12)
+    configure({"spark.sql.files.minPartitionNum": "40", "spark.sql.files.openCostInBytes": "1"})
+    assert_same_rows(read_table(spark, tmp_path, "movies"), movies * 12)
+
+
+@pytest.mark.parametrize(
+    ("second_file", "error", "message"),
+    [
+        ('movie_id,title,genres\n1,"never closed,A\n2,B,C\n', ReelwrightError, "b.csv ends within a quoted field"),
+        ("movie_id,genres,title\n1,A,B\n", Exception, "does not have the header"),
+        ('movie_id,title,genres\nseven,"A\nB",C\n', Exception, "MALFORMED"),
+    ],
+)
+def test_damaged_files_fail_a_split_read(spark, tmp_path, configure, second_file, error, message):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    (folder := tmp_path / "movies.csv").mkdir()
+    (folder / "a.csv").write_text("movie_id,title,genres\n" + '1,"A\nB",C\n' * 600)
+    # The damage is made up for the test.
+    (folder / "b.csv").write_text(second_file)
+    with pytest.raises(error, match=message):
+        read_table(spark, tmp_path, "movies").collect()
+
+
 def test_nan_and_empty_text_become_null(spark, tmp_path):
     write_csv(frame(spark, "ratings", [(1, 2, 3, float("nan"), 4)]), f"{tmp_path}/ratings.csv")
     write_csv(frame(spark, "movies", [(3, "", " ")]), f"{tmp_path}/movies.csv")
