@@ -15,6 +15,7 @@ from reelwright.operators.frames import with_totals
 from reelwright.operators.ranking import top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.similarity.index import indexed_search
+from reelwright.similarity.overlaps import listed_totals
 from reelwright.similarity.sparse import BY_SIMILARITY, HITS, PAIR_TOTALS, best_matches, pair_totals
 from reelwright.similarity.tiles import SHARD_ROWS, count_blocks, scan
 
@@ -26,6 +27,8 @@ ABOVE_A_TENTH = 0.1 + 10.0**-COMPARED_DECIMALS
 # A search through the index costs about as much as scanning one shard per this many features of a vector.
 _FEATURES_PER_SHARD = 3
 _BLOCKS_PER_SHARD = 16
+# Totals by posting lists move a vector twice per feature, where a scan moves it once per shard.
+_SHARDS_PER_FEATURE = 2
 # 128 bits that tell vectors apart.
 _DIGEST = "struct(xxhash64(features, weights) AS high, xxhash64(weights, features) AS low) AS digest"
 
@@ -35,7 +38,7 @@ Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 def exact_search(probes: DataFrame, corpus: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Probes pass through all of a corpus that fits a few shards, and through an index of a larger one."""
-    n_rows, n_features = corpus.selectExpr("count(*)", "coalesce(avg(size(features)), 0D)").first()
+    n_rows, n_features = _extent(corpus)
     if n_rows / shard_rows > max(2, n_features / _FEATURES_PER_SHARD):
         return indexed_search(probes, corpus, k, block_rows=count_blocks(shard_rows, _BLOCKS_PER_SHARD))
     return scan(probes, corpus, partial(best_matches, k=k), HITS, shard_rows)
@@ -68,12 +71,18 @@ def nearest_among(
 def similarity_statistics(vectors: DataFrame, threshold: float, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row on all ordered pairs of stored vectors, each with itself too, that reach a positive threshold.
 
-    Every distinct vector reads every shard's pruned posting lists; tiles return totals, never pairs.
+    Each distinct vector passes through all of a corpus of a few dozen shards. In a larger one, bounds pick the blocks
+    of posting lists that it visits. Either way, tiles return totals and never pairs.
     """
     columns = {column: f"any_value({column})" for column in vectors.columns}
     distinct = vectors.selectExpr("*", _DIGEST).groupBy("digest").agg(*named(**columns, copies="count(*)"))
     distinct = materialize(distinct.drop("digest"))
-    totals = scan(distinct, distinct, partial(pair_totals, threshold=threshold), PAIR_TOTALS, shard_rows).selectExpr(
+    n_rows, n_features = _extent(distinct)
+    if n_rows / shard_rows > max(2, n_features * _SHARDS_PER_FEATURE):
+        tiles = listed_totals(distinct, threshold, shard_rows)
+    else:
+        tiles = scan(distinct, distinct, partial(pair_totals, threshold=threshold), PAIR_TOTALS, shard_rows)
+    totals = tiles.selectExpr(
         "coalesce(sum(n_pairs), 0) AS n_pairs",
         "sum(total) / sum(n_pairs) AS mean_similarity",
         "min(lowest) AS min_similarity",
@@ -85,6 +94,11 @@ def similarity_statistics(vectors: DataFrame, threshold: float, shard_rows: int
     )
 
 
+def _extent(vectors: DataFrame) -> tuple[int, float]:
+    """The number of vectors, and their mean number of features."""
+    return vectors.selectExpr("count(*)", "coalesce(avg(size(features)), 0D)").first()
+
+
 def _first_copies(members: DataFrame, k: int) -> DataFrame:
     """Identical vectors tie and ties go to the smaller id, so only the first ``k`` of them can ever be listed."""
     return materialize(top_per_group(members, ["digest"], ["movie_id"], k, "copy"))

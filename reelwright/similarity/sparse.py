@@ -49,10 +49,21 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
 def pair_totals(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator[dict]:
     """Count, sum and range of the similarities that reach a positive threshold. A row stands for its ``copies``."""
     probe_copies, block_copies = np.asarray(probes["copies"]), np.asarray(block["copies"])
+    for rows, columns, scores in reaching_pairs(probes, block, threshold):
+        yield from totals_of(scores, probe_copies[rows] * block_copies[columns])
+
+
+def reaching_pairs(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator[Pairs]:
+    """The rows of both sides whose dot product reaches a positive threshold, with that product, some at a time."""
     for rows, columns, scores in candidate_pairs(*_cells(probes, block), np.full(probes.num_rows, threshold)):
-        if (kept := reaches(scores, threshold)).any():
-            found, n = scores[kept], probe_copies[rows[kept]] * block_copies[columns[kept]]
-            yield {"n_pairs": [n.sum()], "total": [found @ n], "lowest": [found.min()], "highest": [found.max()]}
+        kept = reaches(scores, threshold)
+        yield rows[kept], columns[kept], scores[kept]
+
+
+def totals_of(scores: np.ndarray, n: np.ndarray) -> Iterator[dict]:
+    """The ``PAIR_TOTALS`` of similarities that stand for ``n`` pairs each, unless there are none."""
+    if len(scores):
+        yield {"n_pairs": [n.sum()], "total": [scores @ n], "lowest": [scores.min()], "highest": [scores.max()]}
 
 
 def _cells(probes: pa.Table, block: pa.Table) -> tuple[Cells, Cells]:

@@ -8,7 +8,7 @@ from reelwright.functions.arrays import best_cells, flatten
 from reelwright.plans import similar_movies
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
-from reelwright.similarity import cones, neighbours, sparse, tiles
+from reelwright.similarity import cones, neighbours, overlaps, sparse, tiles
 from reelwright.similarity.index import indexed_search, strong_feature_search
 from reelwright.similarity.postings import Cells, candidate_pairs
 from reelwright.similarity.routing import cosine_ceiling, product_ceiling, route
@@ -75,6 +75,24 @@ def test_statistics_add_up_over_shards_and_copies(spark):
     assert_same_rows(neighbours.similarity_statistics(stored_vectors(spark, matrix), 0.1, shard_rows=40), [wanted])
 
 
+@pytest.mark.parametrize(("n_features", "threshold"), [(9, 0.1), (60, 0.1), (60, 0.5), (60, 1.0)])
+def test_statistics_of_many_shards_count_every_pair_once(spark, monkeypatch, n_features, threshold):
+    monkeypatch.setattr(neighbours, "scan", Mock(side_effect=AssertionError("every shard was visited")))
+    matrix = odd_matrix(6, 300, n_features)
+    kept = (cosines := matrix @ matrix.T)[cosines.round(9) >= threshold]
+    wanted = (300, len(kept), len(kept) / 300**2, *map(float, (kept.mean(), kept.min(), kept.max())))
+    assert_same_rows(neighbours.similarity_statistics(stored_vectors(spark, matrix), threshold, shard_rows=9), [wanted])
+
+
+def test_a_weak_feature_of_all_vectors_draws_no_visits(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "meet_unevenly", meeting := Mock(wraps=tiles.meet_unevenly))
+    # Groups of four vectors have a feature of their own, and all vectors a little of a common one.
+    matrix = np.column_stack([np.eye(100).repeat(4, axis=0), np.linspace(0.15, 0.3, 400)])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert neighbours.similarity_statistics(stored_vectors(spark, matrix), 0.1, shard_rows=8).first().n_pairs == 1600
+    assert meeting.call_args.args[0].count() == 400
+
+
 @pytest.mark.parametrize("ceiling", [product_ceiling, cosine_ceiling])
 def test_ceilings_are_never_exceeded(ceiling):
     rng = np.random.default_rng(0)
