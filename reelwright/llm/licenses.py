@@ -5,8 +5,8 @@ for its *diagonal*: its place in the document minus its place in the template. A
 one diagonal, and each inserted or deleted word moves the rest to the next. So neighbouring diagonals are merged
 around their strongest one, and the span of a band with enough votes is verified by its edit distance.
 
-A hit is confirmed word by word, so the hits alone spell out a span. Texts are therefore never shuffled, only votes,
-and no group is larger than one document's.
+A hit is confirmed word by word, so a diagonal with all votes is an exact copy and needs no second look. Only for the
+other bands are the documents read again, to compare their real words. No group is larger than one document's votes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,8 @@ BROADCAST_WORDS = 500_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _DOCUMENT = ", ".join(ROW_KEY)
-# For the edit distance, each distinct word of a template becomes one of this many characters from U+10000 on.
-_N_SYMBOLS = 1 << 20
+# For the edit distance, each distinct word of a template becomes one of the characters after this one.
+_FIRST_SYMBOL = 0x10000
 _MATCH = "struct<first_word: bigint, end_word: bigint, label: string, template: string, similarity: double>"
 
 
@@ -46,9 +46,9 @@ def scan_licenses(
     ``templates`` has a name (``template``), a ``label``, a ``text`` and the ``min_similarity`` that a match needs;
     null asks for an exact one. A match names its template and label, the ``first_word`` and ``end_word`` of its
     span, counted from 0, and its ``similarity``: one minus the edited words over the template's. A-Z count as
-    lower case. A word counts as unedited only within ``gram_words`` unedited ones in a row, or within as many as the
-    shortest template has. Every place of an exact template is reported. Of the others, only the most similar one
-    is where they share a span, with ties to the longer and then to the first by name.
+    lower case. A match must have ``gram_words`` unedited words in a row somewhere, or as many as the shortest
+    template has. Every place of an exact template is reported. Of the others, only the most similar one is where
+    they share a span, with ties to the longer and then to the first by name.
 
     Null and empty texts have no words and match nothing, as documents or as templates. Repeated documents each
     give their row and repeated templates count once. Other columns are ignored, and an empty table gives no rows.
@@ -65,8 +65,8 @@ def scan_licenses(
     is_confirmed = "gram <= template_gram AND gram >= template_gram"
     hits = grams.join(lookup(index.withColumnRenamed("gram", "template_gram")), "hash").where(is_confirmed)
 
-    spellings = prepared.select("template_key", "template", "label", "codes")
-    spans = _best_per_span(_verify(_bands(hits, k).join(lookup(spellings), "template_key"), k))
+    spellings = prepared.selectExpr("template_key", "template", "label", "words AS template_words", "spelling")
+    spans = _best_per_span(_verify(store(_bands(hits, k)), docs, lookup(spellings), k))
     match = f"CAST(struct(first_word, end_word, label, template, similarity) AS {_MATCH})"
     found = store(spans.groupBy(*ROW_KEY).agg(*named(matches=f"sort_array(collect_list({match}))")))
 
@@ -80,7 +80,7 @@ def _words() -> Column:
 
 
 def _prepare(templates: DataFrame) -> DataFrame:
-    """The distinct templates with their ``words``, a code for each word, and how many edits a match may have."""
+    """The distinct templates with their ``words``, the ``spelling`` of those, and how many edits a match may have."""
     least = F.expr("greatest(0D, least(1D, nvl(double(min_similarity), 1D)))").alias("least")
     names = (F.col(name).cast("string") for name in ("template", "label"))
     return (
@@ -92,7 +92,7 @@ def _prepare(templates: DataFrame) -> DataFrame:
             "xxhash64(template IS NULL, template, label, least, words) AS template_key",
             "size(words) AS n_template_words",
             "int(floor(round((1 - least) * size(words), 9))) AS max_edits",
-            "transform(words, word -> array_position(words, word)) AS codes",
+            f"{_spelled('words', 'words')} AS spelling",
         )
     )
 
@@ -105,10 +105,12 @@ def _grams(texts: DataFrame, k: int, place: str) -> DataFrame:
 
 
 def _bands(hits: DataFrame, k: int) -> DataFrame:
-    """For each diagonal that outvotes its neighbours, the ``band`` of all their hits, if those are enough.
+    """A band for each diagonal that outvotes its neighbours, if all their hits together are enough.
 
     Diagonals are neighbours if the template's allowed edits could lead from one to the other. Every edit spoils at
-    most ``k`` runs, which gives the fewest votes that a match can have.
+    most ``k`` runs, which gives the fewest votes that a match can have. A band ``is_copy`` if its ``diagonal`` has
+    all votes. Its ``head`` and ``tail`` are the hits that are earliest and latest in the template; where there are
+    several, the stronger diagonal decides.
     """
     diagonals = hits.groupBy(
         *ROW_KEY, "template_key", "max_edits", "n_template_words", F.expr("`at` - place").alias("diagonal")
@@ -129,33 +131,70 @@ def _bands(hits: DataFrame, k: int) -> DataFrame:
             f"collect_list(transform(places, place -> {hit})) OVER ({near}) AS neighbours",
         )
         .where(f"diagonal = peak AND votes >= {needed}")
-        .selectExpr(*ROW_KEY, "template_key", "max_edits", "n_template_words", "flatten(neighbours) AS band")
+        .selectExpr(
+            *ROW_KEY,
+            "template_key",
+            "max_edits",
+            "n_template_words",
+            "diagonal",
+            f"size(places) = n_template_words - {k - 1} AS is_copy",
+            "array_min(transform(flatten(neighbours), h -> struct(h.place, -h.strength AS weakness, h.word))) AS head",
+            "array_max(transform(flatten(neighbours), h -> struct(h.place, h.strength, h.word))) AS tail",
+        )
     )
 
 
-def _verify(bands: DataFrame, k: int) -> DataFrame:
-    """The bands whose span lies within the allowed edits of their template.
+def _verify(bands: DataFrame, docs: DataFrame, spellings: DataFrame, k: int) -> DataFrame:
+    """The spans of stored bands that lie within the allowed edits of their template, with their ``similarity``.
 
-    A span runs from the hit that is earliest in the template to the latest; where there are several, the stronger
-    diagonal decides. It is written with a character per word, and a question mark for each word outside all hits.
+    A span runs from a band's head to its tail. At either end it takes in as many more words as best fit what the
+    template has before the head or after the tail.
     """
-    covered = f"transform(sequence(0, {k - 1}), i -> (hit.word + i) * {_N_SYMBOLS}L + codes[hit.place + i])"
-    inside = f"filter(band, hit -> hit.word BETWEEN first_word AND end_word - {k})"
-    gap = f"if(i = 0, 0, int(cell DIV {_N_SYMBOLS} - cells[i - 1] DIV {_N_SYMBOLS} - 1))"
-    span = f"array_join(transform(cells, (cell, i) -> repeat('?', {gap}) || {_symbol(f'cell % {_N_SYMBOLS}')}), '')"
-    wanted = f"array_join(transform(codes, code -> {_symbol('code')}), '')"
-    return (
-        bands.selectExpr(
+    copies = bands.where("is_copy").join(spellings, "template_key")
+    copies = copies.selectExpr("*", "diagonal AS first_word", "diagonal + n_template_words AS end_word", "0 AS edits")
+    edited = (
+        _excerpts(bands.where("NOT is_copy AND head.word <= tail.word"), docs, k)
+        .join(spellings, "template_key")
+        .withColumns({part: F.expr(_spelled(part, "template_words")) for part in ("lead", "core", "trail")})
+        .selectExpr(
+            "*",
+            f"{_best_fit('right', 'lead', 'left(spelling, head.place)')} AS n_lead",
+            f"{_best_fit('left', 'trail', f'substring(spelling, tail.place + {k + 1})')} AS n_trail",
+        )
+        .selectExpr(
             "*",
-            "array_min(transform(band, hit -> struct(hit.place, -hit.strength, hit.word))).word AS first_word",
-            f"array_max(transform(band, hit -> struct(hit.place, hit.strength, hit.word))).word + {k} AS end_word",
+            "head.word - n_lead AS first_word",
+            f"tail.word + {k} + n_trail AS end_word",
+            # Exploding a list of one keeps Spark from working out the distance again for the filter.
+            "explode(array(levenshtein(right(lead, n_lead) || core || left(trail, n_trail), spelling))) AS edits",
         )
-        .selectExpr("*", f"sort_array(array_distinct(flatten(transform({inside}, hit -> {covered})))) AS cells")
-        # Exploding a list of one keeps Spark from working out the distance again for the filter.
-        .selectExpr("* EXCEPT (band, cells, codes)", f"explode(array(levenshtein({span}, {wanted}))) AS edits")
-        .where("edits <= max_edits AND first_word < end_word")
-        .selectExpr("*", "1 - edits / n_template_words AS similarity")
+        .where("edits <= max_edits")
     )
+    spans = copies.union(edited.select(*copies.columns))
+    return spans.selectExpr("* EXCEPT (template_words, spelling)", "1 - edits / n_template_words AS similarity")
+
+
+def _excerpts(bands: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """Add a band's real words: the ``core`` from head to tail, and the ``lead`` and ``trail`` that a match could reach.
+
+    The bands are stored first. While they are few, Spark therefore sends them to the texts and shuffles none of those.
+    """
+    wanted = store(bands.groupBy(*ROW_KEY).agg(*named(bands=f"collect_list(struct(* EXCEPT ({_DOCUMENT})))")))
+    texts = docs.select(*row_key(), "text").join(wanted, ROW_KEY).select(*ROW_KEY, "bands", _words().alias("words"))
+    n_lead = "least(head.word, head.place + max_edits)"
+    excerpts = texts.selectExpr(*ROW_KEY, "words", "inline(bands)").selectExpr(
+        "* EXCEPT (words)",
+        f"slice(words, head.word - {n_lead} + 1, {n_lead}) AS lead",
+        f"slice(words, head.word + 1, tail.word + {k} - head.word) AS core",
+        f"slice(words, tail.word + {k + 1}, n_template_words - tail.place - {k} + max_edits) AS trail",
+    )
+    return excerpts.distinct()
+
+
+def _best_fit(side: str, text: str, wanted: str) -> str:
+    """How many characters from one side of a text are closest to the wanted ones. Ties go to the likest length."""
+    fit = f"struct(levenshtein({side}({text}, n), {wanted}), abs(n - length({wanted})), n AS n)"
+    return f"array_min(transform(sequence(0, least(length({text}), 2 * length({wanted}))), n -> {fit})).n"
 
 
 def _best_per_span(spans: DataFrame) -> DataFrame:
@@ -171,5 +210,7 @@ def _best_per_span(spans: DataFrame) -> DataFrame:
     return first_per_group(contests, [*ROW_KEY, "is_exact", "contest"], by_merit)
 
 
-def _symbol(code: str) -> str:
-    return f"decode(unhex(lpad(hex({0x10000} + {code}), 8, '0')), 'UTF-32')"
+def _spelled(words: str, template_words: str) -> str:
+    """A string with a character per word. All words that the template lacks get the same one."""
+    code = f"{_FIRST_SYMBOL} + array_position({template_words}, word)"
+    return f"decode(unhex(array_join(transform({words}, word -> lpad(hex({code}), 8, '0')), '')), 'UTF-32')"

@@ -34,6 +34,16 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return row[-1]
 
 
+def closest_distance(template: list[str], words: list[str]) -> int:
+    """The edit distance between a template and the closest of all stretches of some words."""
+    row = [0] * (len(words) + 1)
+    for wanted in template:
+        above, row = row, [row[0] + 1]
+        for place, word in enumerate(words):
+            row.append(min(above[place] + (word != wanted), above[place + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
 def reworded(words: list[str], places: list[int], chance: random.Random) -> list[str]:
     """Replace, delete or insert a word at each of the places."""
     words = list(words)
@@ -89,10 +99,33 @@ def test_edits_shift_diagonals_and_the_verified_similarity_is_the_edit_distance(
     for text, matches in zip(texts, found):
         for match in matches:
             span = words_in(text)[match.first_word : match.end_word]
-            assert 0.8 <= match.similarity <= 1 - edit_distance(span, template) / len(template) + 1e-9
+            assert 0.8 <= match.similarity == pytest.approx(1 - edit_distance(span, template) / len(template))
     assert all(found[len(spaced) :][:10]) and not any(found[-10:])
 
 
+@pytest.mark.parametrize("label", ["mit", "gpl-3", "bsd-3-clause"])
+def test_densely_edited_notices_are_found_as_by_trying_every_stretch(spark, label):
+    chance, template = random.Random(2), words_in(NOTICES[label])
+    size, texts = len(template), []
+    for n_edits in [*range(size // 4)] * 4:
+        edited = " ".join(reworded(template, chance.sample(range(size), n_edits), chance))
+        texts.append(f"{prose(6, chance.choice([0, 1, 30]))} {edited} {prose(7, chance.choice([0, 1, 30]))}")
+    found = matches_of(spark, texts, frame(spark, TEMPLATES, [(label, label, NOTICES[label], 0.8)]))
+
+    distances = [closest_distance(template, words_in(text)) for text in texts]
+    wanted = [[distance] if distance <= size // 5 else [] for distance in distances]
+    assert [[round((1 - match.similarity) * size) for match in matches] for matches in found] == wanted
+    assert [size // 5] in wanted and [] in wanted
+
+
+def test_repeated_rows_with_many_edited_notices_list_each_once(spark):
+    notice = NOTICES["mit"].replace("hereby", "now")
+    text, size = " ".join([notice] * 200), len(words_in(notice))
+    scanned = scan_licenses(documents(spark, [(1, text), (1, text), (None, text)]), standard_templates(spark)).collect()
+    wanted = [(first, first + size, "mit", "mit notice", 1 - 1 / size) for first in range(0, 200 * size, size)]
+    assert [row.matches for row in scanned] == [wanted] * 3
+
+
 def test_votes_without_the_right_order_are_no_match(spark):
     words = words_in(NOTICES["mit"])
     blocks = [words[first : first + 8] for first in range(0, len(words), 8)]
