@@ -3,6 +3,7 @@
 Spark spends about a microsecond and twenty bytes on every shuffled row, more than such a record is worth.
 So a task packs the records that go to the same shard into one row. Records are columns of non-negative
 whole numbers. With more shards than ``FAN_OUT`` they travel in several hops, which keeps the blocks large.
+Each hop leaves a copy on disk, so the bulkiest records wait in a ``Spool`` and make their hops a part at a time.
 """
 
 import math
@@ -12,14 +13,21 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.llm.kernels import as_bytes, hash_order, in_long_run, opens_run, rough_order, row_hashes, starts_of
+from reelwright.llm.shared_storage import SPARE_DISK
 from reelwright.operators.partitioning import deal_groups
+from reelwright.runtime.scratch import temporary_folder
+from reelwright.runtime.session import with_settings
 
 BLOCKS = "target int, n_records bigint, widths binary, planes binary"
+NO_BLOCKS = pa.schema({"target": "int32", "n_records": "int64", "widths": "binary", "planes": "binary"}).empty_table()
 FAN_OUT = 256
 RECORDS_PER_SHARD = 1_000_000
+_SPOOL_PARTS = 8
+
+ShardWork = Callable[[int, np.ndarray], pa.Table]
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -32,15 +40,42 @@ def deal(columns: Sequence[np.ndarray], shards: np.ndarray, n_shards: int) -> pa
     return _pack([shards, *columns], _strides(n_shards)[0])
 
 
-def gather(blocks: DataFrame, n_shards: int, work: Callable[[int, np.ndarray], pa.Table], schema: str) -> DataFrame:
+def gather(blocks: DataFrame, n_shards: int, work: ShardWork, schema: str) -> DataFrame:
     """Call ``work(shard, columns)`` on all records of each shard that has any, in no particular order."""
-    for stride, finer in pairwise(_strides(n_shards)):
-        blocks = _forward(blocks, n_shards, stride, finer)
+    return _deliver(blocks, n_shards, n_shards, "spark_partition_id()", work, schema)
 
-    def unpack_and_work(table: pa.Table) -> pa.Table:
-        return work(table["target"][0].as_py(), _unpack(table)[1:])
 
-    return deal_groups(blocks, "target", n_shards).applyInArrow(unpack_and_work, schema)
+def gather_in_parts(blocks: DataFrame, n_shards: int, work: ShardWork, schema: str) -> Iterable[DataFrame]:
+    """``gather`` that never holds two copies of all blocks. Store each part before asking for the next."""
+    if n_shards <= FAN_OUT:
+        return [gather(blocks, n_shards, work, schema)]
+    return Spool(blocks.sparkSession, [blocks], BLOCKS, n_shards).gather(work, schema)
+
+
+class Spool:
+    """The stored rows of some tables. Those with a ``target`` are blocks, filed by the range of shards they go to."""
+
+    def __init__(self, spark: SparkSession, tables: Iterable[DataFrame], schema: str, n_shards: int):
+        stride = _strides(n_shards)[0]
+        n_targets = n_shards if stride == 1 else math.ceil(n_shards / stride / _SPOOL_PARTS)
+        self._folder, self._n_shards, self._part_shards = temporary_folder(spark, "spool"), n_shards, n_targets * stride
+        for table in tables:
+            with with_settings(spark, SPARE_DISK):
+                filed = table.selectExpr("*", f"int(nvl(target div {n_targets}, -1)) AS part")
+                filed.write.parquet(self._folder.path, mode="append", partitionBy="part")
+        self._rows = spark.read.schema(f"{schema}, part int").parquet(self._folder.path)
+
+    def other_rows(self) -> DataFrame:
+        """The rows that are no blocks."""
+        return self._rows.where("part = -1").drop("part")
+
+    def gather(self, work: ShardWork, schema: str) -> Iterator[DataFrame]:
+        """``gather`` the blocks, once. Store each part before asking for the next, which removes its blocks."""
+        for part in range(math.ceil(self._n_shards / self._part_shards)):
+            blocks = self._rows.where(f"part = {part}").select("target", "n_records", "widths", "planes")
+            # Stored blocks never change, so each may count as a sender of its own.
+            yield _deliver(blocks, self._n_shards, self._part_shards, "xxhash64(planes)", work, schema)
+            self._folder.remove_partition(part)
 
 
 def records_with_shared_keys(
@@ -94,7 +129,18 @@ def _strides(n_shards: int) -> list[int]:
     return [fan_out**hop for hop in reversed(range(n_hops))]
 
 
-def _forward(blocks: DataFrame, n_shards: int, stride: int, finer: int) -> DataFrame:
+def _deliver(blocks: DataFrame, n_shards: int, n_tasks: int, sender: str, work: ShardWork, schema: str) -> DataFrame:
+    """``gather`` for blocks that go to at most ``n_tasks`` consecutive shards."""
+    for stride, finer in pairwise(_strides(n_shards)):
+        blocks = _forward(blocks, n_shards, n_tasks, sender, stride, finer)
+
+    def unpack_and_work(table: pa.Table) -> pa.Table:
+        return work(table["target"][0].as_py(), _unpack(table)[1:])
+
+    return deal_groups(blocks, "target", n_tasks).applyInArrow(unpack_and_work, schema)
+
+
+def _forward(blocks: DataFrame, n_shards: int, n_tasks: int, sender: str, stride: int, finer: int) -> DataFrame:
     """One hop: as many tasks as a target has shards share its blocks, and repack them for finer targets.
 
     They share by sender, so a sender that is run again delivers the same records, however it packs them.
@@ -103,8 +149,8 @@ def _forward(blocks: DataFrame, n_shards: int, stride: int, finer: int) -> DataF
     def repack(table: pa.Table) -> pa.Table:
         return pa.table(_pack(_unpack(table), finer))
 
-    relay = f"int(target * {stride} + spark_partition_id() % least({stride}, {n_shards} - target * {stride})) AS relay"
-    return deal_groups(blocks.selectExpr("*", relay), "relay", n_shards).applyInArrow(repack, BLOCKS)
+    relay = f"int(target * {stride} + pmod({sender}, least({stride}, {n_shards} - target * {stride}))) AS relay"
+    return deal_groups(blocks.selectExpr("*", relay), "relay", n_tasks).applyInArrow(repack, BLOCKS)
 
 
 def _pack(columns: Sequence[np.ndarray], stride: int) -> pa.RecordBatch:

@@ -8,7 +8,10 @@ hashes are evenly spread, a small directory of their leading bits puts a search
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
+from reelwright.functions.arrays import chunks
 from reelwright.llm.exchange import shard_of
 from reelwright.llm.kernels import hash_order
 from reelwright.llm.shared_storage import MappedFiles
@@ -16,6 +19,9 @@ from reelwright.runtime.array_files import write_arrays
 
 _END = np.uint64(2**64 - 1)
 _ENTRIES_PER_DIRECTORY_SLOT = 8
+# A search compares this many entries at once, so that a shard costs little even if it is asked for few hashes.
+_WINDOW = 16
+_CHUNK_KEYS = 2048
 
 
 def into_shard(hashes: np.ndarray, shards: np.ndarray, n_shards: int) -> np.ndarray:
@@ -38,37 +44,57 @@ class HashTable:
 
     def __init__(self, files: MappedFiles, names: Sequence[str | None], width: int):
         self._files, self._names, self._width = files, names, width
+        self._opened: dict[int, _Shard | None] = {}
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each hash, a number that only its row has, and the row's values. An absent hash gets -1 and zeros."""
         n_shards, order = len(self._names), hash_order(hashes)
         hashes = hashes[order]
-        bounds = shard_of(hashes, n_shards).searchsorted(np.arange(n_shards + 1, dtype=np.uint64))
-        numbers, values = np.full(len(hashes), -1), np.zeros((len(hashes), self._width), np.int64)
-        for shard in np.flatnonzero(np.diff(bounds)):
-            if name := self._names[shard]:
-                asked = slice(bounds[shard], bounds[shard + 1])
-                found, rows, their_values = self._search(name, hashes[asked] * n_shards)
-                numbers[asked][found], values[asked][found] = rows * n_shards + shard, their_values
+        shards, keys = shard_of(hashes, n_shards).view(np.int64), hashes * n_shards
+        bounds = shards.searchsorted(np.arange(n_shards + 1))
+        rows, values = np.full(len(hashes), -1), np.zeros((len(hashes), self._width), np.int64)
+        for number in np.flatnonzero(np.diff(bounds)).tolist():
+            if shard := self._open(number):
+                asked = slice(bounds[number], bounds[number + 1])
+                rows[asked] = shard.rows_of(keys[asked])
+                values[asked] = shard.values.take(rows[asked], axis=0)
+        values[rows < 0] = 0
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return numbers[back], values.take(back, axis=0)
-
-    def _search(self, name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        shard = self._files[name]
-        entries, directory, values = (np.asarray(shard[part]) for part in ("entries", "directory", "values"))
-        values = values.reshape(-1, self._width)
-        mask = _row_mask(len(values))
-        keys = keys & ~mask
-        places = directory[(keys >> 65 - len(directory).bit_length()).view(np.int64)].astype(np.int64)
-        behind = np.flatnonzero(entries[places] < keys)
-        while len(behind):
-            places[behind] = ahead = places[behind] + 1
-            behind = behind[entries[ahead] < keys[behind]]
-        rows = entries[places] ^ keys
-        found = np.flatnonzero((rows <= mask) & (places < len(entries) - 1))
-        rows = rows[found].view(np.int64)
-        return found, rows, values.take(rows, axis=0)
+        return np.where(rows < 0, -1, rows * n_shards + shards)[back], values.take(back, axis=0)
+
+    def _open(self, number: int) -> "_Shard | None":
+        if number not in self._opened:
+            name = self._names[number]
+            self._opened[number] = _Shard(self._files[name], self._width) if name else None
+        return self._opened[number]
+
+
+class _Shard:
+    """The arrays of one file, ready to be searched."""
+
+    def __init__(self, arrays: dict[str, pa.Array], width: int):
+        self.values = np.asarray(arrays["values"]).reshape(-1, width)
+        self._entries, self._directory = np.asarray(arrays["entries"]), np.asarray(arrays["directory"])
+        self._mask, self._shift = _row_mask(len(self.values)), 65 - len(self._directory).bit_length()
+        self._windows = sliding_window_view(self._entries, min(_WINDOW, len(self._entries)))
+
+    def rows_of(self, keys: np.ndarray) -> np.ndarray:
+        """The row of ``values`` that each key stands for, or -1."""
+        keys, places = keys & ~self._mask, np.empty(len(keys), np.int64)
+        for chunk in chunks(len(keys), _CHUNK_KEYS):
+            places[chunk] = self._first_from(keys[chunk])
+        rows = self._entries.take(places) ^ keys
+        return np.where((rows <= self._mask) & (places < len(self._entries) - 1), rows.view(np.int64), -1)
+
+    def _first_from(self, keys: np.ndarray) -> np.ndarray:
+        """The place of the first entry that is at least each key."""
+        starts = np.minimum(self._directory.take((keys >> self._shift).view(np.int64)), len(self._windows) - 1)
+        is_reached = self._windows[starts] >= keys[:, None]
+        places = starts + is_reached.argmax(axis=1)
+        beyond = ~is_reached[:, -1]
+        places[beyond] = self._entries.searchsorted(keys[beyond])
+        return places
 
 
 def _row_mask(n_rows: int) -> np.uint64:

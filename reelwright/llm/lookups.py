@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from reelwright.llm.exchange import BLOCKS, deal, gather, shard_of
 from reelwright.llm.hash_arrays import HashTable
 from reelwright.llm.kernels import hash_order, opens_run, small_batches
-from reelwright.llm.shared_storage import MappedFiles, NumberedFiles, store
+from reelwright.llm.shared_storage import MOST_MAPPINGS, MappedFiles, NumberedFiles, store
 from reelwright.operators.partitioning import deal_groups
 from reelwright.runtime.array_files import map_arrays, mounted_path, publish_arrays, shared_folder, write_arrays
 
-MAX_MAPPED_SHARDS = 1024
+MAX_MAPPED_SHARDS = 8192
+# Mapping this many shards takes a task long enough that there should be only a few tasks per core.
+_MANY_SHARDS, _TASKS_PER_CORE = 256, 8
 
 
 class Answers:
@@ -62,8 +64,10 @@ def map_with_lookups(
 
     The tables lie in ``folder`` and have equally many shards. ``work`` may look up only what the steps ask for.
     """
-    n_shards = len(steps[0].tables[0][0])
-    if mounted_path(folder) and n_shards <= MAX_MAPPED_SHARDS:
+    n_shards, n_tables = len(steps[0].tables[0][0]), sum(len(step.tables) for step in steps)
+    if mounted_path(folder) and n_shards <= min(MAX_MAPPED_SHARDS, MOST_MAPPINGS // n_tables):
+        if n_shards > _MANY_SHARDS:
+            texts = texts.coalesce(_TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
         return texts.mapInArrow(partial(_work_in_place, folder, steps, work, batch_bytes), schema)
 
     n_batches = count_parts(texts, batch_bytes)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelwright.functions.arrays import ranges
-from reelwright.llm.exchange import BLOCKS, deal, gather, shard_of
+from reelwright.llm.exchange import BLOCKS, NO_BLOCKS, Spool, deal, gather, gather_in_parts, shard_of
 from reelwright.llm.hash_arrays import into_shard, write_shard
 from reelwright.llm.kernels import as_bytes, digests, hash_order, opens_run, row_hashes, small_batches, split_words
 from reelwright.llm.lookups import Lookup, Step, map_with_lookups
@@ -113,13 +113,14 @@ def count_ngrams(texts: DataFrame, folder: str, words: Counts, order: int, batch
         shards = longest_ngram_shards(hashes[firsts], tokens, tokens.places[firsts], words)
         return deal([*ngrams.take(firsts, axis=1), *counts], shards, n_shards)
 
-    blocks, tables = map_with_lookups(texts, folder, [vocabulary_step(words)], send, BLOCKS, batch_bytes), []
+    blocks = map_with_lookups(texts, folder, [vocabulary_step(words)], send, BLOCKS, batch_bytes)
+    deliver, schema, tables = partial(gather_in_parts, blocks, n_shards), f"{_SUMMARY}, {BLOCKS}", []
     for length in range(order, 0, -1):
         files, width = NumberedFiles.new(n_shards), 1 if length == order else CONTEXT_WIDTH
         write = partial(_write_ngrams, folder, files, length, length == order)
-        step = store(gather(blocks, n_shards, write, f"{_SUMMARY}, {BLOCKS}" if length > 1 else _SUMMARY))
-        tables.insert(0, _complete(step.where("shard IS NOT NULL"), folder, files, width))
-        blocks = step.where("shard IS NULL").drop("shard", "total", "n_distinct", "n_with_count")
+        step = Spool(texts.sparkSession, deliver(write, schema), schema, n_shards)
+        tables.insert(0, _complete(step.other_rows(), folder, files, width))
+        deliver = step.gather
     return tables
 
 
@@ -140,8 +141,9 @@ def _write_ngrams(
     publish_arrays(folder, write_shard(folder, n_shards, hashes, *_distinct_rows(values)), files[shard])
     summary, seen = _summary(shard, values[0]), np.flatnonzero(values[0])
     if length == 1:
-        return summary
-    blocks = _deal_shorter(columns[:length].take(firsts[seen], axis=1), values[0][seen], n_shards)
+        blocks = NO_BLOCKS
+    else:
+        blocks = _deal_shorter(columns[:length].take(firsts[seen], axis=1), values[0][seen], n_shards)
     return pa.concat_tables([summary, pa.table(blocks)], promote_options="default")
 
 

@@ -12,17 +12,18 @@ from reelwright.runtime.array_files import map_arrays, mounted_path
 from reelwright.runtime.scratch import materialize
 from reelwright.runtime.session import with_settings
 
-_SPARE_DISK = {
+SPARE_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }
-_MOST_MAPPINGS = 8192
+# Half of what Linux allows a process by default.
+MOST_MAPPINGS = 32_768
 
 
 def store(table: DataFrame) -> DataFrame:
     """``materialize`` a table compactly, and free its shuffle files now rather than at a later garbage collection."""
-    with with_settings(table.sparkSession, _SPARE_DISK):
+    with with_settings(table.sparkSession, SPARE_DISK):
         return materialize(table)
 
 
@@ -49,7 +50,7 @@ class MappedFiles:
 
     def __init__(self, folder: str, max_in_memory: int = 1):
         self._folder = folder
-        self._capacity = _MOST_MAPPINGS if mounted_path(folder) else max_in_memory
+        self._capacity = MOST_MAPPINGS if mounted_path(folder) else max_in_memory
         self._open: dict[str, dict[str, pa.Array]] = {}
 
     def __getitem__(self, name: str) -> dict[str, pa.Array]:

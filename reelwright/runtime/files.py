@@ -60,5 +60,9 @@ class TemporaryFolder(Files):
     def remove(self) -> None:
         self._system.delete(self._created, True)
 
+    def remove_partition(self, number: int) -> None:
+        """Remove the rows with one number of a table that was written here, partitioned by a column ``part``."""
+        self._system.delete(self._path(self._created, f"part={number:d}"), True)
+
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._created)

@@ -10,6 +10,7 @@ from reelwright.llm.components import LINKS, connected_components
 from reelwright.llm.hash_arrays import HashTable, into_shard, write_shard
 from reelwright.llm.kernels import hash_order, scramble
 from reelwright.llm.shared_storage import MappedFiles, store
+from reelwright.runtime.files import TemporaryFolder
 from tests.llm.support import tally
 from tests.support import frame
 
@@ -83,3 +84,29 @@ def test_storing_a_table_leaves_the_settings_as_they_were(spark):
     before = spark.conf.getAll
     assert store(spark.range(5).distinct()).count() == 5
     assert spark.conf.getAll == before
+
+
+def test_spooled_records_reach_their_shards_and_leave_the_disk_part_by_part(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    monkeypatch.setattr(exchange, "temporary_folder", lambda own, label: TemporaryFolder(own, str(tmp_path), label))
+
+    def send(batches):
+        for batch in batches:
+            yield exchange.deal([np.asarray(batch["id"])], np.asarray(batch["id"]) % 8, 8)
+
+    def receive(shard, columns):
+        return pa.table([np.full(columns.shape[1], shard), *columns.view(np.int64)], ["shard", "number"])
+
+    blocks, received, n_left = spark.range(0, 900, numPartitions=2).mapInArrow(send, exchange.BLOCKS), Counter(), []
+    for part in exchange.gather_in_parts(blocks, 8, receive, "shard bigint, number bigint"):
+        received += tally(part)
+        n_left.append(len(list(tmp_path.rglob("part=*"))))
+    assert received == Counter((number % 8, number) for number in range(900))
+    assert n_left == [3, 2, 1] and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_hashes_that_crowd_one_directory_slot_are_found(tmp_path):
+    hashes, values = np.arange(400, dtype=np.uint64) << 20, np.arange(200)[:, None]
+    name = write_shard(tmp_path.as_uri(), 1, hashes[::2], np.arange(200), values)
+    numbers, _ = HashTable(MappedFiles(tmp_path.as_uri()), [name], 1).look_up(hashes)
+    assert numbers.tolist() == [-1 if place % 2 else place // 2 for place in range(400)]

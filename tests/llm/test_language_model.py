@@ -120,3 +120,11 @@ def test_a_model_of_nothing_scores_zero(spark):
     scores = model.score(documents(spark, [(1, "a b"), (2, None)]))
     assert tally(scores) == Counter([(1, 3, 0, 0, 0, 1), (2, 1, 0, 0, 0, 1)])
     assert model.score(documents(spark, [])).isEmpty()
+
+
+def test_a_mounted_model_of_thousands_of_shards_needs_no_copy_of_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "store", lambda _: pytest.fail("the texts were copied"))
+    step = lookups.Step([(shared_storage.NumberedFiles.new(5000), 1)] * 4, lambda batch, tables: [])
+    texts = documents(spark, [(1, "to be")]).select("text")
+    worked = lookups.map_with_lookups(texts, tmp_path.as_uri(), [step], lambda batch, _: batch, "text string", 100)
+    assert tally(worked) == Counter([("to be",)])
