@@ -17,7 +17,7 @@ from reelwright.operators.sequences import sequence_steps
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.array_files import mounted_path, shared_folder
 from reelwright.runtime.scratch import materialize
-from tests.support import frame, rows_of
+from tests.support import folder_bytes, frame, rows_of
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, fold int"
 
@@ -190,3 +190,25 @@ def test_recurrent_gradients_match_finite_differences():
     assert backpropagate(direction, gradients) == pytest.approx(numeric_slope(total_loss, inputs), abs=1e-6)
     for name, layer in layers.items():
         assert gradients[name] == pytest.approx(numeric_slope(total_loss, layer), abs=1e-6)
+
+
+def test_training_stores_every_row_once_and_leaves_only_the_tables(spark):
+    ratings = materialize(frame(spark, RATINGS, low_rank_ratings()).where("user_id > 0"))
+    scratch = Path(mounted_path(shared_folder(spark, "probe"))).parent
+    before = set(scratch.iterdir())
+    weights = Trainer(ratings, [FactorLearner(255, 0.1, 3.0, seed=1)], group="user_id").fit(3)
+    (folder,) = set(scratch.glob("weights-*")) - before
+    assert folder_bytes(folder) < 1.1 * (299 + 100) * 256 * 4
+    assert [table.count() for table in weights.finish(user="user_id", movie="movie_id")] == [299, 100]
+    assert {path.name.partition("-")[0] for path in set(scratch.iterdir()) - before} == {"table"}
+
+
+def test_rows_that_cannot_be_mapped_are_sent_and_give_the_same_model(spark, monkeypatch):
+    ratings = materialize(frame(spark, RATINGS, low_rank_ratings()))
+    trainer = Trainer(ratings, [FactorLearner(3, 0.1, 3.0, seed=1, held_out_fold=1)], group="user_id")
+    mapped = trainer.fit(2)
+    measures = mapped.measures()[0]
+    monkeypatch.setattr(training, "mounted_path", lambda address: None)
+    sent = trainer.fit(2)
+    assert sent.measures()[0] == pytest.approx(measures, rel=1e-12)
+    assert rows_of(*sent.tables(movie="movie_id")) == rows_of(*mapped.tables(movie="movie_id"))
