@@ -212,3 +212,14 @@ def test_rows_that_cannot_be_mapped_are_sent_and_give_the_same_model(spark, monk
     sent = trainer.fit(2)
     assert sent.measures()[0] == pytest.approx(measures, rel=1e-12)
     assert rows_of(*sent.tables(movie="movie_id")) == rows_of(*mapped.tables(movie="movie_id"))
+
+
+def test_a_large_search_holds_few_models_at_once_and_measures_the_same(spark, monkeypatch):
+    ratings, n_held = materialize(frame(spark, RATINGS, low_rank_ratings())), []
+    learners = [FactorLearner(factors, 0.05, 3.0, seed=1, held_out_fold=1) for factors in (2, 3, 4)]
+    together, measures = Trainer(ratings, learners, group="user_id").learning_curves([2]), training.Weights.measures
+    monkeypatch.setattr(training, "MAX_EXAMPLES_AT_ONCE", 2 * ratings.count())
+    monkeypatch.setattr(training.Weights, "measures", lambda it: n_held.append(len(it.state.learners)) or measures(it))
+    in_turn = Trainer(ratings, learners, group="user_id").learning_curves([2])
+    assert n_held == [2, 1]
+    assert in_turn == {run: pytest.approx(sums, rel=1e-12) for run, sums in together.items()}
