@@ -22,7 +22,8 @@ from reelwright.models.persistence import (
 )
 from reelwright.operators.evaluation import paired_comparison
 from reelwright.operators.frames import constant_rows, stack
-from reelwright.runtime.session import concurrently
+from reelwright.runtime.scratch import scratch_scope
+from reelwright.runtime.session import concurrently, freeing_shuffles
 from reelwright.settings import LIST_LENGTH
 from reelwright.sources.store import Release, Store
 from reelwright.sources.tables import read_requests
@@ -107,9 +108,10 @@ def _measure(store: Store, challenger: int, incumbent: int | None, test: DataFra
     versions = {"challenger": load_version(store, challenger)}
     if incumbent is not None:
         versions["incumbent"] = load_version(store, incumbent)
-    asked = users_of(test)
-    steps = [partial(lists_of, {role: own.model}, asked, own.history, LIST_LENGTH) for role, own in versions.items()]
-    return paired_comparison(stack(concurrently(store.spark, *steps)), test, *versions).first()
+    with scratch_scope(store.spark), freeing_shuffles(store.spark):
+        listing = partial(lists_of, users=users_of(test), n=LIST_LENGTH)
+        steps = [partial(listing, {role: own.model}, history=own.history) for role, own in versions.items()]
+        return paired_comparison(stack(concurrently(store.spark, *steps)), test, *versions).first()
 
 
 def _exceeds(value: float, bar: float) -> bool:

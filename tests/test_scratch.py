@@ -4,10 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from reelwright.jobs.promotion import offer
 from reelwright.models.base import lists_of
 from reelwright.models.content import NeighbourRecommender
+from reelwright.models.persistence import save_models
 from reelwright.operators.exploration import movie_totals
 from reelwright.runtime.array_files import mounted_path, shared_folder
+from reelwright.sources.store import Store
 from tests.support import frame, rows_of
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
@@ -25,3 +28,12 @@ def test_making_lists_leaves_nothing_but_the_lists(spark, scratch):
     lists = lists_of({"a": model, "b": model}, ratings.select("user_id"), ratings, 3)
     assert len(set(scratch.iterdir()) - before) == 2
     assert rows_of(lists) == [("a", 7, 2, 0.5, 1), ("b", 7, 2, 0.5, 1)]
+
+
+def test_an_offer_keeps_none_of_the_lists_that_it_measured(spark, scratch, tmp_path):
+    store, model = Store(spark, tmp_path), NeighbourRecommender(frame(spark, NEIGHBOURS, [(1, 2, 0.5, 1)]))
+    with store.release() as release:
+        save_models(release, frame(spark, RATINGS, [(7, 1, 5.0)]), text=model)
+    before = set(scratch.iterdir())
+    assert offer(store, 1, frame(spark, RATINGS, [(7, 2, 5.0)])).first().f1 == 1
+    assert set(scratch.iterdir()) == before
