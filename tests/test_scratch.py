@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelwright.jobs.promotion import offer
@@ -9,9 +10,10 @@ from reelwright.models.base import lists_of
 from reelwright.models.content import NeighbourRecommender
 from reelwright.models.persistence import save_models
 from reelwright.operators.exploration import movie_totals
+from reelwright.plans.learned_models import train_svdpp_model
 from reelwright.runtime.array_files import mounted_path, shared_folder
 from reelwright.sources.store import Store
-from tests.support import frame, rows_of
+from tests.support import data_folder, frame, rows_of
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 NEIGHBOURS = "movie_id bigint, neighbour_id bigint, similarity double, rank int"
@@ -37,3 +39,12 @@ def test_an_offer_keeps_none_of_the_lists_that_it_measured(spark, scratch, tmp_p
     before = set(scratch.iterdir())
     assert offer(store, 1, frame(spark, RATINGS, [(7, 2, 5.0)])).first().f1 == 1
     assert set(scratch.iterdir()) == before
+
+
+def test_comparing_two_factor_models_keeps_no_working_copy_of_either(spark, scratch, tmp_path):
+    lines = [(line, line // 6, line % 6, 1.0 + line % 5, 1_600_000_000) for line in range(60)]
+    data_dir, before = data_folder(tmp_path / "data", ratings=lines), set(scratch.rglob("*"))
+    assert train_svdpp_model(spark, data_dir, tmp_path / "store", factors=2, passes=1).count() == 12
+    left = set(scratch.rglob("*")) - before
+    assert not [path for path in left if path.suffix == ".arrow"]
+    assert not [path for path in left if path.suffix == ".parquet" and "vector" in pq.read_schema(path).names]
