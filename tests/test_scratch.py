@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelwright.jobs.promotion import offer
+from reelwright.ml import validation
+from reelwright.ml.estimators import NeighbourEstimator
 from reelwright.models.base import lists_of
 from reelwright.models.content import NeighbourRecommender
 from reelwright.models.persistence import save_models
@@ -48,3 +50,19 @@ def test_comparing_two_factor_models_keeps_no_working_copy_of_either(spark, scra
     left = set(scratch.rglob("*")) - before
     assert not [path for path in left if path.suffix == ".arrow"]
     assert not [path for path in left if path.suffix == ".parquet" and "vector" in pq.read_schema(path).names]
+
+
+def test_cross_validation_holds_the_tables_of_one_large_fit_at_a_time(spark, scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "_RATINGS_AT_ONCE", 1)
+    frame(spark, NEIGHBOURS, [(1, 2, 0.5, 1)]).write.parquet(path := str(tmp_path / "neighbours"))
+    ratings = frame(spark, RATINGS, [(user, movie, 5.0) for user in range(9) for movie in (1, 2)])
+    stage, before, n_tables = NeighbourEstimator(neighboursPath=path), set(scratch.rglob("_SUCCESS")), []
+
+    class Counting(validation.ListEvaluator):
+        def _evaluate(self, dataset):
+            n_tables.append(len(set(scratch.rglob("_SUCCESS")) - before))
+            return super()._evaluate(dataset)
+
+    (outcome,) = validation.validate_settings(stage, [{stage.threshold: 0.2}], Counting(), ratings, n_folds=2)
+    assert outcome.mean > 0 and n_tables[0] == n_tables[1]
+    assert set(scratch.rglob("_SUCCESS")) == before
