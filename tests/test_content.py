@@ -1,6 +1,7 @@
 """The neighbour recommender against plain counting, with users whose rows span many batches."""
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -47,3 +48,19 @@ def test_predictions_weigh_the_rated_neighbours_without_shuffling_them(spark, mo
     predicted = model.predict(frame(spark, "user_id bigint, movie_id bigint", pairs), history)
     assert_same_rows(predicted.where("basis = 'neighbours'"), wanted)
     assert_no_neighbour_is_shuffled(predicted)
+
+
+@pytest.mark.parametrize("exclude_seen", [True, False])
+def test_lists_sum_all_offers_without_shuffling_them(model, history, exclude_seen):
+    wanted = []
+    for user, own in RATED.items():
+        sums = defaultdict(float)
+        for movie, rating in own.items():
+            for other, similarity in NEAREST.get(movie, []):
+                if rating >= 4 and not (exclude_seen and other in own):
+                    sums[other] += similarity * rating / 5
+        best = sorted(sums.items(), key=lambda entry: (-round(entry[1], 9), entry[0]))[:4]
+        wanted += [(user, *entry, rank) for rank, entry in enumerate(best, 1)]
+    lists = model.personal_lists(history, 4, exclude_seen)
+    assert_same_rows(lists, wanted)
+    assert_no_neighbour_is_shuffled(lists)
