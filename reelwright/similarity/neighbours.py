@@ -4,9 +4,11 @@ Results have one row per ``movie_id`` and ``neighbour_id`` with their ``similari
 Ties go to the smaller id.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelwright.functions.columns import literal, named
@@ -16,8 +18,9 @@ from reelwright.operators.ranking import top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.similarity.index import indexed_search
 from reelwright.similarity.overlaps import listed_totals
+from reelwright.similarity.shelves import read_block, scan_shelves
 from reelwright.similarity.sparse import BY_SIMILARITY, HITS, PAIR_TOTALS, best_matches, pair_totals
-from reelwright.similarity.tiles import SHARD_ROWS, count_blocks, scan
+from reelwright.similarity.tiles import SHARD_ROWS, count_blocks, hash_blocks, scan
 
 # Thresholds on the similarity: none, at least 0.1, and strictly above 0.1.
 ANY_SIMILARITY = -1.0
@@ -27,6 +30,7 @@ ABOVE_A_TENTH = 0.1 + 10.0**-COMPARED_DECIMALS
 # A search through the index costs about as much as scanning one shard per this many features of a vector.
 _FEATURES_PER_SHARD = 3
 _BLOCKS_PER_SHARD = 16
+_SCANNED_BLOCKS_PER_SHARD = 8
 # Totals by posting lists move a vector twice per feature, where a scan moves it once per shard.
 _SHARDS_PER_FEATURE = 2
 # 128 bits that tell vectors apart.
@@ -80,6 +84,9 @@ def similarity_statistics(vectors: DataFrame, threshold: float, shard_rows: int
     n_rows, n_features = _extent(distinct)
     if n_rows / shard_rows > max(2, n_features * _SHARDS_PER_FEATURE):
         tiles = listed_totals(distinct, threshold, shard_rows)
+    elif (n_blocks := count_blocks(n_rows * _SCANNED_BLOCKS_PER_SHARD, shard_rows)) > 1:
+        probes = hash_blocks(distinct, distinct.columns[0], n_blocks).withColumnRenamed("block", "home")
+        tiles = scan_shelves(probes, distinct, n_blocks, partial(_shelf_totals, threshold=threshold), PAIR_TOTALS)
     else:
         tiles = scan(distinct, distinct, partial(pair_totals, threshold=threshold), PAIR_TOTALS, shard_rows)
     totals = tiles.selectExpr(
@@ -94,6 +101,15 @@ def similarity_statistics(vectors: DataFrame, threshold: float, shard_rows: int
     )
 
 
+def _shelf_totals(probes: pa.Table, shelf: pa.Table, threshold: float) -> Iterator[dict]:
+    """A vector meets its ``home`` block and the earlier ones, where a pair stands for both of its orders."""
+    for entry in shelf.to_pylist():
+        n_orders = 1 + np.sign(np.asarray(probes["home"]) - entry["box"])
+        weighted = probes.drop_columns("copies").append_column("copies", [n_orders * np.asarray(probes["copies"])])
+        if n_orders.any():
+            yield from pair_totals(weighted.filter(n_orders > 0), read_block(entry), threshold)
+
+
 def _extent(vectors: DataFrame) -> tuple[int, float]:
     """The number of vectors, and their mean number of features."""
     return vectors.selectExpr("count(*)", "coalesce(avg(size(features)), 0D)").first()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from reelwright.functions.arrays import TIE_MARGIN, best_pairs, contiguous, to_lists, to_matrix
 from reelwright.runtime.array_files import map_arrays, shared_folder, write_arrays
 from reelwright.runtime.scratch import materialize
-from reelwright.similarity.tiles import Kernel
+from reelwright.similarity.tiles import Kernel, count_blocks, hash_blocks, meet_evenly, to_every_block
 
 SHELF_BLOCKS = 128
 
@@ -36,6 +36,13 @@ def shelve(blocks: DataFrame) -> DataFrame:
     return materialize(entries.selectExpr("*", f"box div {SHELF_BLOCKS} AS block"))
 
 
+def scan_shelves(probes: DataFrame, searched: DataFrame, n_blocks: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Run every stored probe past every shelf of a table's ``hash_blocks``. Each side's first column is its key."""
+    entries = shelve(hash_blocks(searched, searched.columns[0], n_blocks))
+    n_shelves, key = count_blocks(n_blocks, SHELF_BLOCKS), probes.columns[0]
+    return meet_evenly(to_every_block(probes, n_shelves), key, probes.count(), entries, n_shelves, kernel, schema)
+
+
 def corners(entries: DataFrame) -> DataFrame:
     """Points that span the same box per shelf as its rows do, by which probes can be routed to shelves."""
     return entries.selectExpr("block", "explode(array(low, high)) AS point")

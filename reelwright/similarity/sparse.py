@@ -49,8 +49,11 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
 def pair_totals(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator[dict]:
     """Count, sum and range of the similarities that reach a positive threshold. A row stands for its ``copies``."""
     probe_copies, block_copies = np.asarray(probes["copies"]), np.asarray(block["copies"])
+    parts, combined = [], {"n_pairs": sum, "total": sum, "lowest": min, "highest": max}
     for rows, columns, scores in reaching_pairs(probes, block, threshold):
-        yield from totals_of(scores, probe_copies[rows] * block_copies[columns])
+        parts += totals_of(scores, probe_copies[rows] * block_copies[columns])
+    if parts:
+        yield {name: [combine(part[name][0] for part in parts)] for name, combine in combined.items()}
 
 
 def reaching_pairs(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator[Pairs]:

@@ -191,3 +191,22 @@ def test_approximate_metadata_neighbours_are_nearly_all_true(spark, request, fol
     last = {movie: similarity for movie, _, similarity, rank in exact if rank == 20}
     assert len(found) == len(exact)
     assert sum(similarity >= last[movie] - 1e-9 for movie, _, similarity, _ in found) >= 0.9 * len(found)
+
+
+def logging_tiles(kernel, log: str):
+    """The kernel, noting the numbers of probes and of searched rows of every call in a file."""
+
+    def logged(probes, block, *settings):
+        with open(log, "a") as sizes:
+            sizes.write(f"{probes.num_rows} {block.num_rows}\n")
+        return kernel(probes, block, *settings)
+
+    return logged
+
+
+def test_statistics_score_a_pair_in_only_one_of_its_orders(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "pair_totals", logging_tiles(sparse.pair_totals, str(tmp_path / "sizes")))
+    matrix = np.unique(odd_matrix(8, 300, 60), axis=0)
+    found = neighbours.similarity_statistics(stored_vectors(spark, matrix), 0.1, shard_rows=100).first()
+    assert found.n_pairs == ((matrix @ matrix.T).round(9) >= 0.1).sum()
+    assert np.loadtxt(tmp_path / "sizes").prod(axis=1).sum() < 0.6 * len(matrix) ** 2
