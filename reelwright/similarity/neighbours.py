@@ -18,8 +18,8 @@ from reelwright.operators.ranking import top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.similarity.index import indexed_search
 from reelwright.similarity.overlaps import listed_totals
-from reelwright.similarity.shelves import read_block, scan_shelves
-from reelwright.similarity.sparse import BY_SIMILARITY, HITS, PAIR_TOTALS, best_matches, pair_totals
+from reelwright.similarity.shelves import read_block, scan_shelves, search_shelf
+from reelwright.similarity.sparse import BY_SIMILARITY, HIT_COLUMNS, HITS, PAIR_TOTALS, best_matches, pair_totals
 from reelwright.similarity.tiles import SHARD_ROWS, count_blocks, hash_blocks, scan
 
 # Thresholds on the similarity: none, at least 0.1, and strictly above 0.1.
@@ -29,6 +29,8 @@ ABOVE_A_TENTH = 0.1 + 10.0**-COMPARED_DECIMALS
 
 # A search through the index costs about as much as scanning one shard per this many features of a vector.
 _FEATURES_PER_SHARD = 3
+# Longer vectors share features with so many others that their visits to the index grow with the square of the corpus.
+_MOST_INDEXED_FEATURES = 16
 _BLOCKS_PER_SHARD = 16
 _SCANNED_BLOCKS_PER_SHARD = 8
 # Totals by posting lists move a vector twice per feature, where a scan moves it once per shard.
@@ -41,11 +43,14 @@ Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
 def exact_search(probes: DataFrame, corpus: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Probes pass through all of a corpus that fits a few shards, and through an index of a larger one."""
-    n_rows, n_features = _extent(corpus)
-    if n_rows / shard_rows > max(2, n_features / _FEATURES_PER_SHARD):
+    """Probes pass through an index of a large corpus of short vectors, and through all blocks of any other."""
+    (n_rows, n_features), kernel = _extent(corpus), partial(best_matches, k=k)
+    if n_features <= _MOST_INDEXED_FEATURES and n_rows / shard_rows > max(2, n_features / _FEATURES_PER_SHARD):
         return indexed_search(probes, corpus, k, block_rows=count_blocks(shard_rows, _BLOCKS_PER_SHARD))
-    return scan(probes, corpus, partial(best_matches, k=k), HITS, shard_rows)
+    if (n_blocks := count_blocks(n_rows * _SCANNED_BLOCKS_PER_SHARD, shard_rows)) > 1:
+        on_shelf = partial(search_shelf, kernel=kernel, columns=HIT_COLUMNS, k=k)
+        return scan_shelves(probes, corpus, n_blocks, on_shelf, HITS)
+    return scan(probes, corpus, kernel, HITS, shard_rows)
 
 
 def nearest_movies(vectors: DataFrame, k: int, threshold: float, search: Search = exact_search) -> DataFrame:

@@ -14,6 +14,7 @@ from reelwright.runtime.scratch import materialize
 from reelwright.similarity.postings import Cells, candidate_pairs
 
 HITS = "movie_id bigint, neighbour_id bigint, similarity double"
+HIT_COLUMNS = ("movie_id", "neighbour_id", "similarity")
 BY_SIMILARITY = [highest_first("similarity"), "neighbour_id"]
 PAIR_TOTALS = "n_pairs bigint, total double, lowest double, highest double"
 

@@ -210,3 +210,11 @@ def test_statistics_score_a_pair_in_only_one_of_its_orders(spark, monkeypatch, t
     found = neighbours.similarity_statistics(stored_vectors(spark, matrix), 0.1, shard_rows=100).first()
     assert found.n_pairs == ((matrix @ matrix.T).round(9) >= 0.1).sum()
     assert np.loadtxt(tmp_path / "sizes").prod(axis=1).sum() < 0.6 * len(matrix) ** 2
+
+
+def test_a_scan_of_several_shards_returns_one_list_per_probe(spark):
+    matrix = np.random.default_rng(9).random((120, 20))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = stored_vectors(spark, matrix)
+    hits = neighbours.exact_search(vectors.selectExpr("*", "0.1D AS floor"), vectors, 3, shard_rows=24)
+    assert_same_rows(hits, [row[:3] for row in brute_force(matrix @ matrix.T, 3, 0.1)])
