@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelwright.functions.arrays import best_cells, best_pairs, chunks, flatten, ranges, reaches
+from reelwright.functions.arrays import TIE_MARGIN, best_cells, best_pairs, chunks, flatten, ranges, reaches
 from reelwright.functions.columns import named
 from reelwright.functions.numbers import highest_first
 from reelwright.operators.ranking import top_per_group
@@ -18,8 +18,10 @@ HIT_COLUMNS = ("movie_id", "neighbour_id", "similarity")
 BY_SIMILARITY = [highest_first("similarity"), "neighbour_id"]
 PAIR_TOTALS = "n_pairs bigint, total double, lowest double, highest double"
 
-# Scores are held for this many pairs at a time.
-_CHUNK_CELLS = 1 << 21
+# Scores are held for this many pairs at a time, so that they stay in the processor's cache.
+_CHUNK_CELLS = 1 << 18
+# From this many shared features per pair on, scoring all pairs of a large tile is faster than pruning them.
+_CROWDED_OVERLAP, _LARGE_TILE = 1 / 8, 1 << 20
 # A feature that more than this share of a tile's pairs have in common is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 200
 _FIRST_PART_ROWS = 2048
@@ -30,15 +32,15 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 def best_matches(probes: pa.Table, block: pa.Table, k: int) -> Iterator[dict]:
     """The ``k`` most similar rows of the block for every probe, as far as they reach the probe's ``floor``.
 
-    Posting lists prune the search, unless nearly all pairs overlap anyway or a floor admits pairs that do not.
+    Posting lists prune the search, unless many pairs overlap anyway or a floor admits pairs that do not.
     """
     block = block.sort_by("movie_id")
     probe_ids, block_ids = np.asarray(probes["movie_id"]), np.asarray(block["movie_id"])
     floors, (asked, held) = np.asarray(probes["floor"]), _cells(probes, block)
-    is_sparse = floors.min() > 0 and asked.per_column @ held.per_column < asked.n_rows * held.n_rows
+    is_sparse = floors.min() > 0 and not _is_crowded(asked, held)
     found = [_best_by_postings(probes, block, k, floors)] if is_sparse else _best_by_products(asked, held, k, floors)
-    for rows, columns, scores in found:
-        yield {"movie_id": probe_ids[rows], "neighbour_id": block_ids[columns], "similarity": scores}
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    yield {"movie_id": probe_ids[rows], "neighbour_id": block_ids[columns], "similarity": scores}
 
 
 def best_hits(hits: DataFrame, k: int) -> DataFrame:
@@ -59,7 +61,9 @@ def pair_totals(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator
 
 def reaching_pairs(probes: pa.Table, block: pa.Table, threshold: float) -> Iterator[Pairs]:
     """The rows of both sides whose dot product reaches a positive threshold, with that product, some at a time."""
-    for rows, columns, scores in candidate_pairs(*_cells(probes, block), np.full(probes.num_rows, threshold)):
+    asked, held = _cells(probes, block)
+    candidates = _scored_pairs if _is_crowded(asked, held) else candidate_pairs
+    for rows, columns, scores in candidates(asked, held, np.full(probes.num_rows, threshold)):
         kept = reaches(scores, threshold)
         yield rows[kept], columns[kept], scores[kept]
 
@@ -75,6 +79,11 @@ def _cells(probes: pa.Table, block: pa.Table) -> tuple[Cells, Cells]:
     return Cells(probes, known), Cells(block, known)
 
 
+def _is_crowded(asked: Cells, held: Cells) -> bool:
+    n_pairs = asked.n_rows * held.n_rows
+    return asked.per_column @ held.per_column >= n_pairs * (_CROWDED_OVERLAP if n_pairs > _LARGE_TILE else 1)
+
+
 def _best_by_postings(probes: pa.Table, block: pa.Table, k: int, floors: np.ndarray) -> Pairs:
     """Search the block in parts of doubling size. Each probe's k-th score so far is its floor for the next part."""
     best, floors, first = [], floors.copy(), 0
@@ -90,11 +99,38 @@ def _best_by_postings(probes: pa.Table, block: pa.Table, k: int, floors: np.ndar
 
 
 def _best_by_products(asked: Cells, held: Cells, k: int, floors: np.ndarray) -> Iterator[Pairs]:
+    for chunk, scores in _products(asked, held):
+        rows, columns = _best_of_many(scores, k, floors[chunk])
+        yield rows + chunk.start, columns, scores[rows, columns]
+
+
+def _best_of_many(scores: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``best_cells`` in any order. Once floors have risen, few rows have more than ``k`` cells and need ranking."""
+    is_near = scores >= floors[:, None] - TIE_MARGIN
+    if np.count_nonzero(is_near) > 2 * k * len(scores):
+        return best_cells(scores, k, floors)
+    rows, columns = np.divmod(np.flatnonzero(is_near), scores.shape[1])
+    is_overfull = np.bincount(rows)[rows] > k
+    whole = ~is_overfull & reaches(scores[rows, columns], floors[rows])
+    contested = rows[is_overfull], columns[is_overfull]
+    best_rows, best_columns, _ = best_pairs(*contested, scores[contested], k, floors)
+    return np.concatenate([rows[whole], best_rows]), np.concatenate([columns[whole], best_columns])
+
+
+def _scored_pairs(asked: Cells, held: Cells, floors: np.ndarray) -> Iterator[Pairs]:
+    """The pairs that may reach the asked row's floor, from the scores of all."""
+    for chunk, scores in _products(asked, held):
+        cells = np.flatnonzero(scores >= floors[chunk, None] - TIE_MARGIN)
+        yield cells // held.n_rows + chunk.start, cells % held.n_rows, scores.take(cells)
+
+
+def _products(asked: Cells, held: Cells) -> Iterator[tuple[slice, np.ndarray]]:
     """Score a few probes at a time against the whole block: common features densely, the others by their lists."""
     is_dense = asked.per_column * held.per_column > _DENSE_SHARE * asked.n_rows * held.n_rows
     dense_asked, dense_held = asked.dense(is_dense), held.dense(is_dense)
 
-    by_feature = np.argsort(held.columns, kind="stable")
+    # NumPy sorts narrow numbers by radix, which is several times faster.
+    by_feature = np.argsort(held.columns.astype(np.min_scalar_type(len(is_dense))), kind="stable")
     posted_rows, posted_weights = held.rows[by_feature], held.weights[by_feature]
     firsts, posting_lengths = np.cumsum(held.per_column) - held.per_column, np.where(is_dense, 0, held.per_column)
 
@@ -103,7 +139,8 @@ def _best_by_products(asked: Cells, held: Cells, k: int, floors: np.ndarray) ->
         cells = slice(asked.starts[chunk.start], asked.starts[chunk.stop])
         lengths = posting_lengths[asked.columns[cells]]
         postings = ranges(firsts[asked.columns[cells]], lengths)
-        targets = np.repeat((asked.rows[cells] - chunk.start) * held.n_rows, lengths) + posted_rows[postings]
-        np.add.at(scores.reshape(-1), targets, np.repeat(asked.weights[cells], lengths) * posted_weights[postings])
-        rows, columns = best_cells(scores, k, floors[chunk])
-        yield rows + chunk.start, columns, scores[rows, columns]
+        targets, gains = posted_rows.take(postings), posted_weights.take(postings)
+        targets += ((asked.rows[cells] - chunk.start) * held.n_rows).repeat(lengths)
+        gains *= asked.weights[cells].repeat(lengths)
+        np.add.at(scores.reshape(-1), targets, gains)
+        yield chunk, scores

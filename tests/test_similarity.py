@@ -12,7 +12,7 @@ from reelwright.similarity import cones, neighbours, overlaps, sparse, tiles
 from reelwright.similarity.index import indexed_search, strong_feature_search
 from reelwright.similarity.postings import Cells, candidate_pairs
 from reelwright.similarity.routing import cosine_ceiling, product_ceiling, route
-from tests.support import assert_ranked, assert_same_rows, expected, frame, rows_of
+from tests.support import arrow_table, assert_ranked, assert_same_rows, expected, frame, rows_of
 
 SEARCHES = {
     "scanned": partial(neighbours.exact_search, shard_rows=200),
@@ -218,3 +218,15 @@ def test_a_scan_of_several_shards_returns_one_list_per_probe(spark):
     vectors = stored_vectors(spark, matrix)
     hits = neighbours.exact_search(vectors.selectExpr("*", "0.1D AS floor"), vectors, 3, shard_rows=24)
     assert_same_rows(hits, [row[:3] for row in brute_force(matrix @ matrix.T, 3, 0.1)])
+
+
+def test_a_large_tile_in_which_many_pairs_overlap_is_scored_without_pruning(monkeypatch):
+    monkeypatch.setattr(sparse, "candidate_pairs", Mock(side_effect=AssertionError("the slower way was taken")))
+    rng = np.random.default_rng(7)
+    matrix = (rng.random((1100, 400)) < 0.03) * rng.random((1100, 400))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = [(i, np.flatnonzero(row).tolist(), row[row > 0].tolist(), 0.1) for i, row in enumerate(matrix)]
+    vectors = arrow_table("movie_id bigint, features array<int>, weights array<double>, floor double", rows)
+    (found,), cosines = sparse.best_matches(vectors, vectors, 3), matrix @ matrix.T
+    assert np.array_equal(found["neighbour_id"].reshape(-1, 3), np.argsort(-cosines)[:, :3])
+    assert sum(len(scores) for *_, scores in sparse.reaching_pairs(vectors, vectors, 0.1)) == (cosines >= 0.1).sum()
