@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
-from reelwright.functions.arrays import TIE_MARGIN, to_blobs, to_lists
+from reelwright.functions.arrays import TIE_MARGIN, to_blobs, to_lists, to_matrix
 from reelwright.functions.columns import literal, named
 from reelwright.operators.frames import stack
 from reelwright.operators.ranking import number_rows, top_overall, top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.similarity.postings import Cells
 from reelwright.similarity.routing import cosine_ceiling, route
-from reelwright.similarity.sparse import HITS, best_hits, best_matches
+from reelwright.similarity.shelves import corners, search_shelf, shelve
+from reelwright.similarity.sparse import HIT_COLUMNS, HITS, best_hits, best_matches
 from reelwright.similarity.tiles import meet_in_place, meet_unevenly
 
 N_AXES = 32
@@ -59,9 +60,7 @@ def indexed_search(probes: DataFrame, corpus: DataFrame, k: int, block_rows: int
         other_visits = postings.promising_visits(placed).join(first_visits, ["movie_id", "block"], "left_anti")
         from_lists.append(visit(other_visits, placed, postings.blocks))
 
-    nearby = route(placed.selectExpr("movie_id", "point", "aim AS floor"), curve, len(axes) + 1, cosine_ceiling)
-    from_curve = visit(nearby.join(placed, ["movie_id", "block"], "left_anti"), placed, curve.drop("point"))
-    return best_hits(stack([best, from_curve, *from_lists]), k)
+    return best_hits(stack([best, _search_curve(placed, curve, len(axes) + 1, k), *from_lists]), k)
 
 
 def strong_feature_search(
@@ -96,6 +95,22 @@ def strong_feature_search(
     return best_hits(stack([best, visit(other_visits, raised)]), k)
 
 
+def _search_curve(placed: DataFrame, curve: DataFrame, width: int, k: int) -> DataFrame:
+    """The hits in the other blocks of the curve. A probe may need many of them, so it visits them by the shelf."""
+    entries = shelve(curve)
+    nearby = route(placed.selectExpr("movie_id", "point", "aim AS floor"), corners(entries), width, cosine_ceiling)
+    kernel = partial(search_shelf, kernel=partial(best_matches, k=k), columns=HIT_COLUMNS, k=k, ceilings=_in_aim)
+    return meet_unevenly(nearby, placed.withColumnRenamed("block", "home"), entries, kernel, HITS)
+
+
+def _in_aim(probes: pa.Table, entries: list[dict]) -> Iterator[np.ndarray]:
+    """The ceilings in each block, for the probes that have not searched it yet and whose aim it may reach."""
+    points, aims, homes = to_matrix(probes["point"]), np.asarray(probes["aim"]), np.asarray(probes["home"])
+    for entry in entries:
+        ceilings = cosine_ceiling(points, np.array(entry["low"]), np.array(entry["high"]))
+        yield np.where((ceilings >= aims - TIE_MARGIN) & (homes != entry["box"]), ceilings, -np.inf)
+
+
 def _raise_floors(probes: DataFrame, best: DataFrame, k: int, slack: float) -> DataFrame:
     """Probes with the floor of their best hits so far, and the ``aim`` that makes a block worth a visit."""
     reached = best.groupBy("movie_id").agg(*named(kth=f"if(count(*) = {k}, min(similarity), NULL)"))

@@ -8,7 +8,7 @@ from reelwright.functions.arrays import best_cells, flatten
 from reelwright.plans import similar_movies
 from reelwright.plans.inputs import Inputs
 from reelwright.runtime.scratch import materialize
-from reelwright.similarity import cones, neighbours, overlaps, sparse, tiles
+from reelwright.similarity import cones, index, neighbours, overlaps, sparse, tiles
 from reelwright.similarity.index import indexed_search, strong_feature_search
 from reelwright.similarity.postings import Cells, candidate_pairs
 from reelwright.similarity.routing import cosine_ceiling, product_ceiling, route
@@ -230,3 +230,13 @@ def test_a_large_tile_in_which_many_pairs_overlap_is_scored_without_pruning(monk
     (found,), cosines = sparse.best_matches(vectors, vectors, 3), matrix @ matrix.T
     assert np.array_equal(found["neighbour_id"].reshape(-1, 3), np.argsort(-cosines)[:, :3])
     assert sum(len(scores) for *_, scores in sparse.reaching_pairs(vectors, vectors, 0.1)) == (cosines >= 0.1).sum()
+
+
+def test_a_probe_that_needs_most_of_the_curve_travels_once_per_shelf(spark, monkeypatch):
+    monkeypatch.setattr(index, "meet_unevenly", meeting := Mock(wraps=tiles.meet_unevenly))
+    matrix = np.random.default_rng(10).normal(size=(300, 12))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = stored_vectors(spark, matrix)
+    hits = indexed_search(vectors.selectExpr("*", "0.1D AS floor"), vectors, 4, block_rows=2)
+    assert_same_rows(hits, [row[:3] for row in brute_force(matrix @ matrix.T, 4, 0.1)])
+    assert meeting.call_args.args[0].count() <= 2 * 300
