@@ -114,7 +114,7 @@ def _write_ratings(release: Release, inputs: Inputs) -> DataFrame:
     users, *_ = concurrently(
         inputs.spark,
         lambda: release.write_keyed("users", dimensions.user_dimension(ratings), ["user_id"]),
-        lambda: release.write_keyed("clean_ratings", ratings, PAIR),
+        lambda: release.write_keyed("clean_ratings", ratings, PAIR, in_buckets=True),
         lambda: release.write_keyed("movie_totals", changes.exact_totals(ratings), ["movie_id"]),
         lambda: release.write_keyed("early_lines", early, PAIR),
         lambda: release.write_table("line_tally", quality.line_tally(lines, inputs.as_of)),

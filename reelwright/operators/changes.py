@@ -48,13 +48,12 @@ def changed_totals(winners: DataFrame, totals: DataFrame | None, as_of: datetime
 def describe_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``action`` on every pair that is stored before or after some changes, with its values afterwards."""
     values = ["rating", "rated_at"]
-    old = before.join(changes, PAIR, "left_semi").selectExpr(*PAIR, f"struct({', '.join(values)}) AS old")
-    new = changes.selectExpr(*PAIR, f"if(is_deleted, NULL, struct({', '.join(values)})) AS new")
+    old = before.selectExpr(*PAIR, f"struct({', '.join(values)}) AS old")
+    new = changes.selectExpr(*PAIR, f"if(is_deleted, NULL, struct({', '.join(values)})) AS new", "true AS is_touched")
+    both = old.join(new, PAIR, "full").selectExpr(*PAIR, "old", "if(is_touched, new, old) AS new")
     action = """CASE WHEN new IS NULL THEN 'deleted' WHEN old IS NULL THEN 'inserted'
         WHEN new = old THEN 'unchanged' ELSE 'updated' END"""
-    touched = new.join(old, PAIR, "left").where("new IS NOT NULL OR old IS NOT NULL")
-    untouched = before.join(changes, PAIR, "left_anti").selectExpr(*PAIR, "'unchanged' AS action", *values)
-    return untouched.unionByName(touched.selectExpr(*PAIR, f"{action} AS action", "new.*"))
+    return both.where("new IS NOT NULL OR old IS NOT NULL").selectExpr(*PAIR, f"{action} AS action", "new.*")
 
 
 def _summed(totals: DataFrame) -> DataFrame:

@@ -118,11 +118,14 @@ class Release:
         self.outputs[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "paths": [path]}
         return self.table(name)
 
-    def write_keyed(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace a table that later runs will merge into."""
+    def write_keyed(self, name: str, rows: DataFrame, key: Sequence[str], in_buckets: bool = False) -> DataFrame:
+        """Replace a table that later runs will merge into.
+
+        Rows that are read straight from a table with the same key are ``in_buckets`` already and need no shuffle.
+        """
         n_buckets = int(self.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         layout = {"key": list(key), "bucket": f"pmod(xxhash64({key[0]}), {n_buckets})", "layers": {}, "paths": []}
-        self._add_layer(name, {"format": "parquet", "schema": rows.schema.jsonValue(), **layout}, rows)
+        self._add_layer(name, {"format": "parquet", "schema": rows.schema.jsonValue(), **layout}, rows, in_buckets)
         return self.table(name)
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
@@ -169,10 +172,12 @@ class Release:
         self.store.files.create_text(f"{self.store.root}/{path}", json.dumps(content, indent=2, default=str))
         self.outputs[name] = {"format": "document", "paths": [path]}
 
-    def _add_layer(self, name: str, output: dict, rows: DataFrame) -> None:
+    def _add_layer(self, name: str, output: dict, rows: DataFrame, in_buckets: bool = False) -> None:
         layer, files = f"{name}/{uuid.uuid4().hex}", self.store.files
-        # Rebalancing gives a small bucket one file and a hot one many writers.
-        dealt = rows.selectExpr("*", f"{output['bucket']} AS key_bucket").hint("rebalance", "key_bucket")
+        dealt = rows.selectExpr("*", f"{output['bucket']} AS key_bucket")
+        if not in_buckets:
+            # Rebalancing gives a small bucket one file and a hot one many writers.
+            dealt = dealt.hint("rebalance", "key_bucket")
         with freeing_shuffles(rows.sparkSession):
             dealt.write.partitionBy("key_bucket").parquet(folder := f"{self.store.root}/{layer}")
         paths = [*output["paths"], *(f"{layer}/{bucket}" for bucket in files.folders_in(folder))]
