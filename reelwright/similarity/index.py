@@ -10,7 +10,7 @@ on the curve, and the heads of the lists of its heaviest rare features. The k-th
 floor. It then visits just those blocks whose proven ceiling reaches the floor, so no true match is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,12 +22,14 @@ from reelwright.functions.arrays import TIE_MARGIN, to_blobs, to_lists, to_matri
 from reelwright.functions.columns import literal, named
 from reelwright.operators.frames import stack
 from reelwright.operators.ranking import number_rows, top_overall, top_per_group
+from reelwright.runtime.parking import Claim, park
 from reelwright.runtime.scratch import materialize
+from reelwright.runtime.session import concurrently
 from reelwright.similarity.postings import Cells
 from reelwright.similarity.routing import cosine_ceiling, route
 from reelwright.similarity.shelves import corners, search_shelf, shelve
 from reelwright.similarity.sparse import HIT_COLUMNS, HITS, best_hits, best_matches
-from reelwright.similarity.tiles import meet_in_place, meet_unevenly
+from reelwright.similarity.tiles import SHARD_ROWS, claiming, count_blocks, meet_in_place, meet_unevenly
 
 N_AXES = 32
 
@@ -46,19 +48,16 @@ def indexed_search(probes: DataFrame, corpus: DataFrame, k: int, block_rows: int
     common = top_overall(frequencies, ["-count", "feature"], N_AXES)
     axes = common.toArrow().sort_by("rank")["feature"].combine_chunks()
 
-    def visit(visits: DataFrame, visitors: DataFrame, blocks: DataFrame) -> DataFrame:
-        return meet_unevenly(visits, visitors.select(*probes.columns), blocks, kernel, HITS)
-
     placed, curve = _lay_out_on_curve(probes, corpus, axes, block_rows)
     best = materialize(meet_in_place(placed.drop("point"), curve.drop("point"), kernel, HITS))
     placed, from_lists = _raise_floors(placed, best, k, slack), []
     if len(axes) == N_AXES:
         postings = _Postings(probes, corpus, materialize(frequencies.join(common, "feature", "left_anti")), block_rows)
-        first_visits = postings.likeliest_visits()
-        best = best_hits(stack([best, visit(first_visits, placed, postings.blocks)]), k)
+        visit, first_visits = _list_visits(probes, corpus, postings.entries, k), postings.likeliest_visits()
+        best = best_hits(stack([best, visit(first_visits, placed)]), k)
         placed = _raise_floors(placed, best, k, slack)
         other_visits = postings.promising_visits(placed).join(first_visits, ["movie_id", "block"], "left_anti")
-        from_lists.append(visit(other_visits, placed, postings.blocks))
+        from_lists.append(visit(other_visits, placed))
 
     return best_hits(stack([best, _search_curve(placed, curve, len(axes) + 1, k), *from_lists]), k)
 
@@ -75,13 +74,10 @@ def strong_feature_search(
     cell = "inline(arrays_zip(features, weights)) AS (feature, weight)"
     postings = number_rows(corpus.selectExpr("movie_id", cell), ["feature", "-abs(weight)", "movie_id"], "place")
     postings = postings.selectExpr("*", f"place div {block_rows} AS block")
-    blocks = postings.select("movie_id", "block").distinct().join(corpus, "movie_id")
+    visit = _list_visits(probes, corpus, postings, k)
     spans = materialize(postings.groupBy("feature", "block").agg(*named(heaviest="max(abs(weight))")))
     heads = materialize(spans.groupBy("feature").agg(*named(block="min(block)")))
 
-    def visit(visits: DataFrame, visitors: DataFrame) -> DataFrame:
-        return meet_unevenly(visits, visitors.select(*probes.columns), blocks, partial(best_matches, k=k), HITS)
-
     own_cells = probes.selectExpr("movie_id", cell)
     strongest = top_per_group(own_cells, ["movie_id"], ["-abs(weight)", "feature"], _FIRST_LISTS)
     first_visits = materialize(strongest.join(heads, "feature").select("movie_id", "block").distinct())
@@ -95,6 +91,30 @@ def strong_feature_search(
     return best_hits(stack([best, visit(other_visits, raised)]), k)
 
 
+def _list_visits(
+    probes: DataFrame, corpus: DataFrame, postings: DataFrame, k: int
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A function from visits to blocks of postings, and the probes' current floors, to the hits there.
+
+    A vector stands in a block for each of its features and visits about as many, so both sides are parked.
+    """
+    sides = (partial(_park_vectors, side) for side in (probes, corpus))
+    (asked, of_probes), (held, of_corpus) = concurrently(probes.sparkSession, *sides)
+    blocks = materialize(postings.select("movie_id", "block").join(held, "movie_id").distinct())
+    kernel = claiming(partial(best_matches, k=k), of_probes, of_corpus)
+
+    def visit(visits: DataFrame, floors: DataFrame) -> DataFrame:
+        return meet_unevenly(visits, floors.select("movie_id", "floor").join(asked, "movie_id"), blocks, kernel, HITS)
+
+    return visit
+
+
+def _park_vectors(vectors: DataFrame) -> tuple[DataFrame, Claim]:
+    # A small tile picks a few rows from every file, so there should not be many.
+    gathered = vectors.coalesce(count_blocks(vectors.count(), 2 * SHARD_ROWS))
+    return park(gathered.select("movie_id", "features", "weights"), "features", "weights")
+
+
 def _search_curve(placed: DataFrame, curve: DataFrame, width: int, k: int) -> DataFrame:
     """The hits in the other blocks of the curve. A probe may need many of them, so it visits them by the shelf."""
     entries = shelve(curve)
@@ -159,7 +179,7 @@ class _Postings:
     def __init__(self, probes: DataFrame, corpus: DataFrame, rare: DataFrame, block_rows: int):
         postings = number_rows(self._tails(corpus, rare), ["feature", "-tail", "movie_id"], "place")
         postings = postings.selectExpr("*", f"place div {block_rows} AS block")
-        self.blocks = postings.select("movie_id", "block").distinct().join(corpus, "movie_id")
+        self.entries = postings
         self._spans = materialize(postings.groupBy("feature", "block").agg(*named(longest_tail="max(tail)")))
         self._asked = materialize(self._tails(probes, rare))
 

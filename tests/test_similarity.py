@@ -240,3 +240,12 @@ def test_a_probe_that_needs_most_of_the_curve_travels_once_per_shelf(spark, monk
     hits = indexed_search(vectors.selectExpr("*", "0.1D AS floor"), vectors, 4, block_rows=2)
     assert_same_rows(hits, [row[:3] for row in brute_force(matrix @ matrix.T, 4, 0.1)])
     assert meeting.call_args.args[0].count() <= 2 * 300
+
+
+def test_visits_to_posting_lists_copy_no_vectors(spark, monkeypatch):
+    monkeypatch.setattr(index, "meet_unevenly", meeting := Mock(wraps=tiles.meet_unevenly))
+    vectors = stored_vectors(spark, np.eye(10).repeat(2, axis=0))
+    hits = strong_feature_search(vectors.selectExpr("*", "0.1D AS floor"), vectors, 2, block_rows=3)
+    assert rows_of(hits) == [(movie, movie // 2 * 2 + twin, 1.0) for movie in range(20) for twin in (0, 1)]
+    shipped = {kind for call in meeting.call_args_list for side in call.args[:3] for _, kind in side.dtypes}
+    assert shipped == {"bigint", "double"}
