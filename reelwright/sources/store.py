@@ -178,8 +178,10 @@ class Release:
         if not in_buckets:
             # Rebalancing gives a small bucket one file and a hot one many writers.
             dealt = dealt.hint("rebalance", "key_bucket")
+        # The writer must sort by bucket anyway, and rows in the order of their keys compress better.
+        ordered, folder = dealt.sortWithinPartitions("key_bucket", *output["key"]), f"{self.store.root}/{layer}"
         with freeing_shuffles(rows.sparkSession):
-            dealt.write.partitionBy("key_bucket").parquet(folder := f"{self.store.root}/{layer}")
+            ordered.write.parquet(folder, partitionBy="key_bucket")
         paths = [*output["paths"], *(f"{layer}/{bucket}" for bucket in files.folders_in(folder))]
         self.outputs[name] = {**output, "layers": {**output["layers"], layer: files.size(folder)}, "paths": paths}
 

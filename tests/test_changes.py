@@ -1,5 +1,8 @@
+import pyarrow.parquet as pq
+
 from reelwright.operators.changes import describe_changes
 from reelwright.runtime.scratch import materialize
+from reelwright.sources.store import Store
 from tests.support import frame, rows_of
 
 FACTS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
@@ -18,3 +21,14 @@ def test_changes_are_described_in_one_reading_of_the_stored_ratings(spark):
         (3, "deleted", None),
         (4, "inserted", 5.0),
     ]
+
+
+def test_merged_rows_are_stored_compactly_in_the_order_of_their_keys(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id * 7 % 100 AS user_id", "-id AS movie_id", "false AS is_deleted")
+    with Store(spark, tmp_path).release() as release:
+        release.merge_rows("pairs", rows, ["user_id", "movie_id"])
+    files = [pq.ParquetFile(path) for path in tmp_path.rglob("*.parquet")]
+    assert sum(file.metadata.num_rows for file in files) == 3000
+    for file in files:
+        keys = list(zip(*file.read().to_pydict().values()))
+        assert keys == sorted(keys)
