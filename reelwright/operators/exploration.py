@@ -11,12 +11,15 @@ from reelwright.functions.numbers import comparable, half_even, ratio
 from reelwright.functions.times import utc_hour, utc_month, whole_days
 from reelwright.operators.frames import stack, with_totals
 from reelwright.operators.genres import UNKNOWN_GENRE, genre_links, parent_links
+from reelwright.operators.partitioning import MAX_TASKS
 from reelwright.operators.ranking import number_rows, top_per_group
 from reelwright.runtime.scratch import materialize
 from reelwright.settings import LIST_LENGTH
 
 # Movies need this many ratings to get features and a place in the charts.
 MIN_CHART_RATINGS = 100
+# A task counts the months and genres of about this many ratings.
+PROFILE_TASK_RATINGS = 500_000
 
 # A movie's mean rating as it is shown, from its totals.
 ROUNDED_MEAN = half_even(ratio("rating_sum", "num_ratings"), 2)
@@ -90,9 +93,16 @@ def user_segments(users: DataFrame) -> DataFrame:
 
 
 def user_profiles(ratings: DataFrame, genres: DataFrame, n_favorites: int = 3) -> DataFrame:
-    """Every user's totals, count per whole star, favourite genres and busiest month."""
-    stars = range(1, 6)
-    months = ratings.groupBy("user_id", *named(month=utc_month("rated_at"))).agg(
+    """Every user's totals, count per whole star, favourite genres and busiest month.
+
+    There are nearly as many counts by user and month, or genre, as ratings. So users are dealt to tasks of a fixed
+    size before anything is counted, and each task finishes its own.
+    """
+    ratings, stars = materialize(ratings.select("user_id", "movie_id", "rating", "rated_at")), range(1, 6)
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(cores, ratings.count() // PROFILE_TASK_RATINGS), MAX_TASKS)
+    by_user = ratings.repartition(n_tasks, "user_id")
+    months = by_user.groupBy("user_id", *named(month=utc_month("rated_at"))).agg(
         *named(n="count(*)", rating_sum="sum(rating)"),
         *named(**{f"stars_{star}": f"count_if(ceil(rating) = {star})" for star in stars}),
     )
@@ -105,7 +115,8 @@ def user_profiles(ratings: DataFrame, genres: DataFrame, n_favorites: int = 3) -
         )
     )
     telling = genres.selectExpr("movie_id", f"array_except(genres_list, array('', '{UNKNOWN_GENRE}')) AS names")
-    rated = ratings.join(materialize(telling), "movie_id").selectExpr("user_id", "explode(names) AS genre")
+    described = ratings.join(materialize(telling), "movie_id").select("user_id", "names")
+    rated = described.repartition(n_tasks, "user_id").selectExpr("user_id", "explode(names) AS genre")
     favorites = (
         top_per_group(rated.groupBy("user_id", "genre").count(), ["user_id"], ["-count", "genre"], n_favorites)
         .groupBy("user_id")
