@@ -1,7 +1,9 @@
 import pyarrow as pa
 import pytest
 
+from reelwright.operators.variety import diversity_and_novelty
 from reelwright.runtime import parking
+from tests.support import assert_same_rows, frame
 
 
 @pytest.mark.parametrize("is_mounted", [True, False])
@@ -21,3 +23,14 @@ def test_parked_columns_come_back_in_any_order_with_repeats_and_nulls(spark, mon
         "name": [None if number is None else str(number) for number in asked],
     }
     assert claim(stored["parked"].take(pa.nulls(2, pa.int64())))["run"].to_pylist() == [None, None]
+
+
+def test_the_diversity_of_lists_is_measured_without_shuffling_vectors(spark):
+    entries = [("a", 1, 1, 1), ("a", 1, 2, 2), ("a", 1, 9, 3), ("a", 2, 9, 1)]
+    lists = frame(spark, "model_name string, user_id bigint, movie_id bigint, rank int", entries)
+    cells = [(1, [0], [1.0]), (2, [0, 1], [0.6, 0.8])]
+    vectors = frame(spark, "movie_id bigint, features array<int>, weights array<double>", cells)
+    popularity = frame(spark, "movie_id bigint, popularity double", [(1, 0.25)])
+    measured = diversity_and_novelty(lists, vectors, popularity, 0.1, [3])
+    assert "weights" not in measured._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(measured, [("a", 1, 3, 0.4, 0.75), ("a", 2, 3, 1.0, 0.0)])
