@@ -1,5 +1,6 @@
 """Long jobs give back the disk space of the steps that they have finished."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ from reelwright.models.base import lists_of
 from reelwright.models.content import NeighbourRecommender
 from reelwright.models.persistence import save_models
 from reelwright.operators.exploration import movie_totals
-from reelwright.plans.learned_models import train_svdpp_model
+from reelwright.plans.learned_models import train_factor_model, train_svdpp_model
 from reelwright.runtime.array_files import mounted_path, shared_folder
+from reelwright.runtime.scratch import scratch_scope
 from reelwright.sources.store import Store
 from tests.support import data_folder, frame, rows_of
 
@@ -26,6 +28,18 @@ def scratch(spark) -> Path:
     return Path(mounted_path(shared_folder(spark, "probe"))).parent
 
 
+def working_vectors(scratch: Path) -> set[Path]:
+    """The files of arrays and the tables of vectors that lie in the scratch folder."""
+    tables = {path for path in scratch.rglob("*.parquet") if path.is_file() and "vector" in pq.read_schema(path).names}
+    return tables | set(scratch.rglob("*.arrow"))
+
+
+@pytest.fixture
+def own_scratch(spark) -> Iterator[Path]:
+    with scratch_scope(spark):
+        yield Path(mounted_path(shared_folder(spark, "probe"))).parent
+
+
 def test_making_lists_leaves_nothing_but_the_lists(spark, scratch):
     ratings, before = frame(spark, RATINGS, [(7, 1, 5.0)]), set(scratch.iterdir())
     model = NeighbourRecommender(frame(spark, NEIGHBOURS, [(1, 2, 0.5, 1)]), movie_totals(ratings))
@@ -66,3 +80,9 @@ def test_cross_validation_holds_the_tables_of_one_large_fit_at_a_time(spark, scr
     (outcome,) = validation.validate_settings(stage, [{stage.threshold: 0.2}], Counting(), ratings, n_folds=2)
     assert outcome.mean > 0 and n_tables[0] == n_tables[1]
     assert set(scratch.rglob("_SUCCESS")) == before
+
+
+def test_a_saved_factor_model_leaves_only_its_split_and_its_predictions(spark, own_scratch, odd_dir, tmp_path):
+    assert train_factor_model(spark, odd_dir, tmp_path, factors=2, passes=1).count()
+    assert not working_vectors(own_scratch)
+    assert len(list(own_scratch.rglob("_SUCCESS"))) == 2

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelwright.functions.arrays import sigmoid
-from reelwright.models import training
+from reelwright.models import training, training_tasks
 from reelwright.models.factors import FactorLearner, FactorModel, FactorSettings
 from reelwright.models.learner import Shard, scattered_rows
 from reelwright.models.neural import RATING_LEARNER, NeuralLearner, score_all
@@ -223,3 +223,23 @@ def test_a_large_search_holds_few_models_at_once_and_measures_the_same(spark, mo
     in_turn = Trainer(ratings, learners, group="user_id").learning_curves([2])
     assert n_held == [2, 1]
     assert in_turn == {run: pytest.approx(sums, rel=1e-12) for run, sums in together.items()}
+
+
+def test_many_shards_add_up_their_reports_before_the_shuffle_as_far_as_memory_allows(spark, monkeypatch):
+    ratings, n_reported = materialize(frame(spark, RATINGS, low_rank_ratings())), []
+    trainer = Trainer(ratings, [FactorLearner(3, 0.1, 3.0, seed=1)], group="user_id", shard_examples=500)
+    per_group = training.Weights._per_group
+
+    def counting(weights, reports, *others):
+        n_reported.append(reports.where("`table` = 'movie'").selectExpr("sum(length(ids)) / 8").first()[0])
+        return per_group(weights, reports, *others)
+
+    def vectors() -> list[list[float]]:
+        return [row[1] for table in trainer.fit(1).tables(user="user_id", movie="movie_id") for row in rows_of(table)]
+
+    monkeypatch.setattr(training.Weights, "_per_group", counting)
+    in_crews = vectors()
+    assert n_reported[0] <= 5900 + 12 * 100
+    monkeypatch.setattr(training_tasks, "_CREW_BYTES", 0)
+    assert np.allclose(in_crews, vectors(), atol=1e-6)
+    assert n_reported[1] > 5900 + 24 * 100
