@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelwright.functions.arrays import sigmoid
-from reelwright.models import training, training_tasks
+from reelwright.models import people, training, training_tasks
 from reelwright.models.factors import FactorLearner, FactorModel, FactorSettings
 from reelwright.models.learner import Shard, scattered_rows
 from reelwright.models.neural import RATING_LEARNER, NeuralLearner, score_all
@@ -243,3 +243,14 @@ def test_many_shards_add_up_their_reports_before_the_shuffle_as_far_as_memory_al
     monkeypatch.setattr(training_tasks, "_CREW_BYTES", 0)
     assert np.allclose(in_crews, vectors(), atol=1e-6)
     assert n_reported[1] > 5900 + 24 * 100
+
+
+def test_in_a_large_catalogue_a_person_is_in_no_more_shards_than_movies(spark, monkeypatch):
+    casts = [(movie, [f"Actor {(4 * movie + seat) % 24_000}" for seat in range(8)]) for movie in range(6000)]
+    enriched, trainers = materialize(frame(spark, "movie_id bigint, cast_names array<string>", casts)), []
+    fit = Trainer.fit
+    monkeypatch.setattr(Trainer, "fit", lambda trainer, passes: trainers.append(trainer) or fit(trainer, passes))
+    assert people.role_embeddings(enriched, "actor", passes=1, shard_pairs=20_000).count() == 24_000
+    seats = trainers[0].examples.selectExpr("explode(array(person, partner)) AS person", "shard").distinct()
+    assert seats.select("shard").distinct().count() > 8
+    assert max(n_shards for _, n_shards in rows_of(seats.groupBy("person").count())) == 2
