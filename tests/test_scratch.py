@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from reelwright.jobs import serving
 from reelwright.jobs.promotion import offer
 from reelwright.ml import validation
 from reelwright.ml.estimators import NeighbourEstimator
@@ -86,3 +87,8 @@ def test_a_saved_factor_model_leaves_only_its_split_and_its_predictions(spark, o
     assert train_factor_model(spark, odd_dir, tmp_path, factors=2, passes=1).count()
     assert not working_vectors(own_scratch)
     assert len(list(own_scratch.rglob("_SUCCESS"))) == 2
+
+
+def test_training_for_a_store_keeps_one_working_copy_of_the_ratings(spark, own_scratch, odd_dir, tmp_path):
+    assert len(serving.train_serving_models(spark, odd_dir, tmp_path, factors=2, passes=1).collect()) == 2
+    assert len({path.parent for path in own_scratch.rglob("*.parquet") if "rating" in pq.read_schema(path).names}) == 1
