@@ -12,6 +12,7 @@ from reelwright.ml import validation
 from reelwright.ml.estimators import NeighbourEstimator
 from reelwright.models.base import lists_of
 from reelwright.models.content import NeighbourRecommender
+from reelwright.models.factors import FactorModel, FactorSettings
 from reelwright.models.persistence import save_models
 from reelwright.operators.exploration import movie_totals
 from reelwright.plans.learned_models import train_factor_model, train_svdpp_model
@@ -92,3 +93,14 @@ def test_a_saved_factor_model_leaves_only_its_split_and_its_predictions(spark, o
 def test_training_for_a_store_keeps_one_working_copy_of_the_ratings(spark, own_scratch, odd_dir, tmp_path):
     assert len(serving.train_serving_models(spark, odd_dir, tmp_path, factors=2, passes=1).collect()) == 2
     assert len({path.parent for path in own_scratch.rglob("*.parquet") if "rating" in pq.read_schema(path).names}) == 1
+
+
+def test_serving_leaves_nothing_but_the_served_lists(spark, own_scratch, tmp_path):
+    ratings, store = frame(spark, RATINGS, [(7, 1, 5.0), (8, 2, 3.0)]), Store(spark, tmp_path / "store")
+    ratings.write.parquet(users_file := str(tmp_path / "users.parquet"))
+    with store.release() as release, scratch_scope(spark):
+        text = NeighbourRecommender(frame(spark, NEIGHBOURS, [(1, 2, 0.5, 1)]))
+        save_models(release, ratings, text=text, factor=FactorModel.fit(ratings, FactorSettings(2, 1)))
+    served = [serving.serve_recommendations(spark, store.root, users_file, name) for name in ("text", "factor")]
+    assert [rows_of(lists, "user_id", "movie_id") for lists in served] == [[(7, 2)], [(7, 2), (8, 1)]]
+    assert {path.name.partition("-")[0] for path in own_scratch.iterdir()} == {"probe", "store"}
