@@ -13,6 +13,7 @@ from reelwright.ml.estimators import NeighbourEstimator
 from reelwright.models.base import lists_of
 from reelwright.models.content import NeighbourRecommender
 from reelwright.models.factors import FactorModel, FactorSettings
+from reelwright.models.hybrids import WeightedHybrid
 from reelwright.models.persistence import save_models
 from reelwright.operators.exploration import movie_totals
 from reelwright.plans.learned_models import train_factor_model, train_svdpp_model
@@ -104,3 +105,12 @@ def test_serving_leaves_nothing_but_the_served_lists(spark, own_scratch, tmp_pat
     served = [serving.serve_recommendations(spark, store.root, users_file, name) for name in ("text", "factor")]
     assert [rows_of(lists, "user_id", "movie_id") for lists in served] == [[(7, 2)], [(7, 2), (8, 1)]]
     assert {path.name.partition("-")[0] for path in own_scratch.iterdir()} == {"probe", "store"}
+
+
+def test_tuning_a_hybrid_keeps_none_of_its_candidates(spark, own_scratch):
+    schema = "model_name string, user_id bigint, movie_id bigint, score double, rank int"
+    offers = [("a", 7, movie, 1.0, movie) for movie in range(1, 7)] + [("b", 7, 9, 1.0, 1)]
+    lists, validation = frame(spark, schema, offers), frame(spark, RATINGS, [(7, 9, 5.0)])
+    hybrid = WeightedHybrid.tuned(dict.fromkeys("ab"), lists, validation, [{"a": 8, "b": 1}, {"a": 1, "b": 8}])
+    assert hybrid.weights == {"a": 0.1, "b": 0.8}
+    assert not list(own_scratch.rglob("*.parquet"))
