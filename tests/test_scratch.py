@@ -15,8 +15,9 @@ from reelwright.models.content import NeighbourRecommender
 from reelwright.models.factors import FactorModel, FactorSettings
 from reelwright.models.hybrids import WeightedHybrid
 from reelwright.models.persistence import save_models
+from reelwright.models.training import Trainer
 from reelwright.operators.exploration import movie_totals
-from reelwright.plans.learned_models import train_factor_model, train_svdpp_model
+from reelwright.plans.learned_models import latent_correlations, train_factor_model, train_svdpp_model
 from reelwright.runtime.array_files import mounted_path, shared_folder
 from reelwright.runtime.scratch import scratch_scope
 from reelwright.sources.store import Store
@@ -37,6 +38,11 @@ def working_vectors(scratch: Path) -> set[Path]:
     return tables | set(scratch.rglob("*.arrow"))
 
 
+@pytest.fixture
+def large_tables(monkeypatch) -> None:
+    monkeypatch.setattr("reelwright.runtime.scratch.MAX_ROWS_AT_ONCE", 1)
+
+
 @pytest.fixture
 def own_scratch(spark) -> Iterator[Path]:
     with scratch_scope(spark):
@@ -114,3 +120,11 @@ def test_tuning_a_hybrid_keeps_none_of_its_candidates(spark, own_scratch):
     hybrid = WeightedHybrid.tuned(dict.fromkeys("ab"), lists, validation, [{"a": 8, "b": 1}, {"a": 1, "b": 8}])
     assert hybrid.weights == {"a": 0.1, "b": 0.8}
     assert not list(own_scratch.rglob("*.parquet"))
+
+
+def test_correlations_keep_none_of_the_vectors(spark, own_scratch, large_tables, odd_dir, monkeypatch):
+    fit = Trainer.fit
+    monkeypatch.setattr(Trainer, "fit", lambda trainer, passes: fit(trainer, 1))
+    sizes = rows_of(latent_correlations(spark, odd_dir).groupBy("space").count())
+    assert sizes == [("movie_embeddings", 200**2), ("movie_factors", 100**2), ("user_factors", 100**2)]
+    assert not working_vectors(own_scratch)
