@@ -128,3 +128,11 @@ def test_correlations_keep_none_of_the_vectors(spark, own_scratch, large_tables,
     sizes = rows_of(latent_correlations(spark, odd_dir).groupBy("space").count())
     assert sizes == [("movie_embeddings", 200**2), ("movie_factors", 100**2), ("user_factors", 100**2)]
     assert not working_vectors(own_scratch)
+
+
+def test_a_hybrid_keeps_only_the_estimates_of_its_models(spark, own_scratch, large_tables):
+    history, pairs = frame(spark, RATINGS, [(7, 2, 4.0)]), frame(spark, RATINGS, [(7, 1, 5.0)])
+    model = NeighbourRecommender(frame(spark, NEIGHBOURS, [(1, 2, 0.5, 1)]))
+    estimates = WeightedHybrid.evenly({"a": model, "b": model}).estimates(pairs, history)
+    assert rows_of(estimates) == [("a", 7, 1, 4.0), ("b", 7, 1, 4.0)]
+    assert not working_vectors(own_scratch)
