@@ -1,12 +1,13 @@
 """Long jobs give back the disk space of the steps that they have finished."""
 
+import time
 from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from reelwright.jobs import serving
+from reelwright.jobs import retraining, serving
 from reelwright.jobs.promotion import offer
 from reelwright.ml import validation
 from reelwright.ml.estimators import NeighbourEstimator
@@ -17,6 +18,7 @@ from reelwright.models.hybrids import WeightedHybrid
 from reelwright.models.persistence import save_models
 from reelwright.models.training import Trainer
 from reelwright.operators.exploration import movie_totals
+from reelwright.plans.inputs import Inputs
 from reelwright.plans.learned_models import latent_correlations, train_factor_model, train_svdpp_model
 from reelwright.runtime.array_files import mounted_path, shared_folder
 from reelwright.runtime.scratch import scratch_scope
@@ -136,3 +138,26 @@ def test_a_hybrid_keeps_only_the_estimates_of_its_models(spark, own_scratch, lar
     estimates = WeightedHybrid.evenly({"a": model, "b": model}).estimates(pairs, history)
     assert rows_of(estimates) == [("a", 7, 1, 4.0), ("b", 7, 1, 4.0)]
     assert not working_vectors(own_scratch)
+
+
+def test_models_make_their_lists_in_turn_from_a_large_history(spark, own_scratch, large_tables):
+    ratings, n_at_work = frame(spark, RATINGS, [(7, 1, 5.0)]), []
+
+    class Watched(NeighbourRecommender):
+        def recommend(self, *arguments):
+            time.sleep(0.3)
+            n_at_work.append(len(list(own_scratch.glob("scope-*"))))
+            return super().recommend(*arguments)
+
+    model = Watched(frame(spark, NEIGHBOURS, [(1, 2, 0.5, 1)]))
+    assert lists_of({"a": model, "b": model}, ratings.select("user_id"), ratings, 3).count() == 2
+    assert n_at_work == [1, 1]
+
+
+def test_retrained_models_are_compared_without_their_working_copies(spark, own_scratch, odd_dir, tmp_path, monkeypatch):
+    fit, stores = Trainer.fit, [Store(spark, tmp_path / name) for name in ("main", "cycle")]
+    monkeypatch.setattr(Trainer, "fit", lambda trainer, passes: fit(trainer, 1))
+    monkeypatch.setattr(retraining, "compare", lambda inputs, experiment, models: models)
+    models = retraining._retrain(Inputs(spark, odd_dir), *stores)
+    assert len(models) == 5 and models["factor"].users.count()
+    assert not working_vectors(own_scratch)
