@@ -87,6 +87,13 @@ def fills_batches(n_examples: int, batch_size: int) -> bool:
 
 def descend_rows(embeddings: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
     """A gradient step on embedding rows, damped for rows that fill much of the batch so they cannot overshoot."""
-    _, row_of_example, repeats = np.unique(rows, return_inverse=True, return_counts=True)
-    steps = (-rate / np.sqrt(repeats)).astype(np.float32)
-    add_rows(embeddings, rows, gradients * steps[row_of_example, None])
+    # Sorting the two numbers packed into one is much faster than a stable argsort.
+    packed = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+    order, rows = packed & 0xFFFFFFFF, packed >> 32
+    is_first = np.concatenate(([True], rows[1:] != rows[:-1]))
+    row_of_example = is_first.cumsum()
+    changes = gradients.take(order, axis=0)
+    changes *= (-rate / np.sqrt(np.bincount(row_of_example)[row_of_example])).astype(np.float32)[:, None]
+    # Whole rows move several times faster than single numbers, which only a row's further changes need.
+    embeddings[rows[is_first]] = embeddings.take(rows[is_first], axis=0) + changes.compress(is_first, axis=0)
+    add_rows(embeddings, rows[~is_first], changes.compress(~is_first, axis=0))

@@ -14,6 +14,8 @@ from reelwright.functions.arrays import chunks
 # The table that holds a model's layers. Its size depends on the architecture alone, and every shard has all of it.
 NETWORK = "network"
 
+_COPIED_ROWS = 512
+
 
 @dataclass
 class Shard:
@@ -69,13 +71,19 @@ class DescentLearner(Learner):
         """The row of a table that each update of a pass goes to."""
 
     def run_pass(self, shard: Shard, rng: np.random.Generator) -> dict[str, np.ndarray]:
-        before = {table: matrix[shard.is_shared[table]] for table, matrix in shard.weights.items()}
+        # Shared rows are most of a large shard. Their only copy is the one that turns into their sums.
+        shared, sums = {table: np.flatnonzero(marks) for table, marks in shard.is_shared.items()}, {}
+        for table, matrix in shard.weights.items():
+            sums[table] = np.empty((len(shared[table]), 1 + matrix.shape[1]), matrix.dtype)
+            sums[table][:, 0] = self._loads(shard, table)[shared[table]]
+            for chunk in chunks(len(shared[table]), _COPIED_ROWS):
+                sums[table][chunk, 1:] = matrix.take(shared[table][chunk], axis=0)
         self.descend(shard, rng)
-        sums = {}
         for table, matrix in shard.weights.items():
-            shared = shard.is_shared[table]
-            sums[table] = np.column_stack([self._loads(shard, table)[shared], matrix[shared] - before[table]])
-            matrix[shared] = before[table]
+            for chunk in chunks(len(shared[table]), _COPIED_ROWS):
+                rows, before = shared[table][chunk], sums[table][chunk, 1:]
+                after, matrix[rows] = matrix.take(rows, axis=0), before
+                np.subtract(after, before, out=before)
         return sums
 
     def merge(self, table: str, rows: np.ndarray, sums: np.ndarray) -> np.ndarray:

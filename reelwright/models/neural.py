@@ -83,7 +83,8 @@ class NeuralLearner(DescentLearner):
         return {"fitted_squares": squares[~is_held_out].sum(), "held_out_squares": squares[is_held_out].sum()}
 
     def _inputs(self, shard: Shard, batch: np.ndarray | slice) -> np.ndarray:
-        return np.hstack([shard.weights[table][shard.columns[f"{table}_id"][batch]] for table in self.tables])
+        halves = [shard.weights[table].take(shard.columns[f"{table}_id"][batch], axis=0) for table in self.tables]
+        return np.concatenate(halves, axis=1)
 
     def learn_from(self, shard: Shard, batch: np.ndarray, optimiser: Adam) -> None:
         """One gradient step on the examples with the given numbers."""
@@ -97,12 +98,14 @@ class NeuralLearner(DescentLearner):
         for name, below in (("output", second), ("second", first), ("first", inputs)):
             np.matmul(below.T, slope, out=optimiser.gradients[name])
             slope.sum(axis=0, out=optimiser.gradients[f"{name}_bias"])
-            slope = slope @ optimiser.layers[name].T
+            # Unlike @, dot is also fast for the single column of the output layer.
+            slope = slope.dot(optimiser.layers[name].T)
             if below is not inputs:
                 slope *= below > 0
         optimiser.step()
-        decay = np.repeat(np.float32([self.user_decay, self.movie_decay]), self.embedding_size)
-        for table, gradients in zip(self.tables, np.hsplit(slope + decay * inputs, 2)):
+        inputs *= np.float32([self.user_decay, self.movie_decay]).repeat(self.embedding_size)
+        slope += inputs
+        for table, gradients in zip(self.tables, (slope[:, : self.embedding_size], slope[:, self.embedding_size :])):
             descend_rows(shard.weights[table], shard.columns[f"{table}_id"][batch], gradients, self.embedding_rate)
 
 
@@ -228,10 +231,16 @@ def _score_rows(layers: Layers, users: np.ndarray, movies: np.ndarray) -> np.nda
 
 
 def _forward(layers: Layers, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first = np.maximum(inputs @ layers["first"] + layers["first_bias"], 0)
-    second = np.maximum(first @ layers["second"] + layers["second_bias"], 0)
+    first = _rectified(inputs @ layers["first"], layers["first_bias"])
+    second = _rectified(first @ layers["second"], layers["second_bias"])
     return first, second, second @ layers["output"] + layers["output_bias"]
 
 
+def _rectified(sums: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``relu(sums + bias)`` in place. NumPy compares with a row of zeros much faster than with the number."""
+    sums += bias
+    return np.maximum(sums, np.zeros(len(bias), sums.dtype), out=sums)
+
+
 def _as_rating(logit: str) -> str:
     return f"{MIN_RATING}D + {RATING_SPAN}D / (1 + exp(-{logit}))"
