@@ -58,16 +58,20 @@ def search_shelf(
     """Every probe's ``k`` best hits on a shelf that reach its ``floor``, which rises from block to block.
 
     The kernel finds the same in one block. Its ``columns`` are the probe's key, the id found and their score.
+    Merging hits sorts whole lists. Without ceilings no floor can spare a block, so hits wait until they are many.
     """
     key, entries, floors = columns[0], shelf.sort_by("box").to_pylist(), np.asarray(probes["floor"]).copy()
     ids, scores = np.zeros((len(floors), k), np.int64), np.full((len(floors), k), -np.inf)
     carried = probes.select([name for name in probes.column_names if name not in (key, "floor", "point")])
+    waiting, enough = [], 0 if ceilings else ids.size // 2
     for entry, highest in zip(entries, ceilings(probes, entries) if ceilings else repeat(np.inf)):
         picked = np.flatnonzero(highest >= floors - TIE_MARGIN)
         if len(picked):
             visitors = carried.take(picked).append_column(key, [picked]).append_column("floor", [floors[picked]])
-            parts = list(kernel(visitors, read_block(entry)))
-            keep_best(ids, scores, floors, [np.concatenate([part[name] for part in parts]) for name in columns])
+            waiting += kernel(visitors, read_block(entry))
+        if waiting and (entry is entries[-1] or sum(len(part[key]) for part in waiting) >= enough):
+            keep_best(ids, scores, floors, [np.concatenate([part[name] for part in waiting]) for name in columns])
+            waiting = []
     rows, places = np.nonzero(scores > -np.inf)
     yield dict(zip(columns, (probes[key].take(rows), ids[rows, places], scores[rows, places])))
 

@@ -25,6 +25,7 @@ _CROWDED_OVERLAP, _LARGE_TILE = 1 / 8, 1 << 20
 # A feature that more than this share of a tile's pairs have in common is cheaper to multiply densely.
 _DENSE_SHARE = 1 / 200
 _FIRST_PART_ROWS = 2048
+_PAGE_POSTINGS = 16
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -129,18 +130,30 @@ def _products(asked: Cells, held: Cells) -> Iterator[tuple[slice, np.ndarray]]:
     is_dense = asked.per_column * held.per_column > _DENSE_SHARE * asked.n_rows * held.n_rows
     dense_asked, dense_held = asked.dense(is_dense), held.dense(is_dense)
 
-    # NumPy sorts narrow numbers by radix, which is several times faster.
-    by_feature = np.argsort(held.columns.astype(np.min_scalar_type(len(is_dense))), kind="stable")
-    posted_rows, posted_weights = held.rows[by_feature], held.weights[by_feature]
-    firsts, posting_lengths = np.cumsum(held.per_column) - held.per_column, np.where(is_dense, 0, held.per_column)
+    n_pages = np.where(is_dense, 0, -(-held.per_column // _PAGE_POSTINGS))
+    (paged_rows, paged_weights), firsts = _posting_pages(held, n_pages), np.cumsum(n_pages) - n_pages
 
     for chunk in chunks(asked.n_rows, _CHUNK_CELLS // held.n_rows):
         scores = dense_asked[chunk] @ dense_held.T
         cells = slice(asked.starts[chunk.start], asked.starts[chunk.stop])
-        lengths = posting_lengths[asked.columns[cells]]
-        postings = ranges(firsts[asked.columns[cells]], lengths)
-        targets, gains = posted_rows.take(postings), posted_weights.take(postings)
-        targets += ((asked.rows[cells] - chunk.start) * held.n_rows).repeat(lengths)
-        gains *= asked.weights[cells].repeat(lengths)
+        lengths = n_pages[asked.columns[cells]]
+        pages = ranges(firsts[asked.columns[cells]], lengths)
+        targets, gains = paged_rows.take(pages, axis=0).ravel(), paged_weights.take(pages, axis=0).ravel()
+        targets += ((asked.rows[cells] - chunk.start) * held.n_rows).repeat(lengths * _PAGE_POSTINGS)
+        gains *= asked.weights[cells].repeat(lengths * _PAGE_POSTINGS)
         np.add.at(scores.reshape(-1), targets, gains)
         yield chunk, scores
+
+
+def _posting_pages(held: Cells, n_pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and weights of each feature on its pages, which are copied much faster than single postings.
+
+    A feature's last page is filled up with weights of zero.
+    """
+    listed = np.flatnonzero(n_pages[held.columns])
+    # NumPy sorts narrow numbers by radix, which is several times faster.
+    by_feature = listed[np.argsort(held.columns[listed].astype(np.min_scalar_type(len(n_pages))), kind="stable")]
+    places = ranges((np.cumsum(n_pages) - n_pages) * _PAGE_POSTINGS, held.per_column * (n_pages > 0))
+    rows, weights = (np.zeros((n_pages.sum(), _PAGE_POSTINGS), kind) for kind in (np.int64, np.float64))
+    rows.flat[places], weights.flat[places] = held.rows[by_feature], held.weights[by_feature]
+    return rows, weights
