@@ -6,7 +6,9 @@ import pytest
 
 from reelwright.models import recurrent
 from reelwright.models.learner import NETWORK, Shard
-from reelwright.models.recurrent import RecurrentLearner
+from reelwright.models.recurrent import RecurrentLearner, RecurrentModel
+from reelwright.models.training import Trainer
+from tests.support import frame, rows_of
 from tests.test_training import numeric_slope
 
 LEARNER = RecurrentLearner(embedding_size=3, units=4, batch_size=32)
@@ -54,3 +56,13 @@ def test_runs_give_the_gradients_of_histories_that_are_read_one_by_one():
     LEARNER.learn_from(shard, batch, SimpleNamespace(layers=layers, gradients=gradients, step=lambda: None), runs)
     for name, layer in layers.items():
         assert gradients[name] == pytest.approx(numeric_slope(total_loss, layer), abs=1e-6)
+
+
+def test_one_sample_too_many_does_not_leave_a_shard_to_train_alone(spark, monkeypatch):
+    rows = [(user, (user + place) % 20, place, 2) for user in range(24 * 50 + 1) for place in (1, 2)]
+    steps = frame(spark, "user_id bigint, movie_id bigint, place int, seq_length bigint", rows)
+    fit, trainers = Trainer.fit_until_stalled, []
+    monkeypatch.setattr(Trainer, "fit_until_stalled", lambda *given: trainers.append(given[0]) or fit(*given))
+    RecurrentModel.fit(steps, steps.select("movie_id").distinct(), LEARNER, max_passes=1, shard_samples=50)
+    sizes = [size for _, size in rows_of(trainers[0].examples.groupBy("shard").count())]
+    assert (len(sizes), sum(sizes)) == (24, 24 * 50 + 1)
